@@ -1,0 +1,138 @@
+"""Parquet tables that take upserts, for the jobs that change a few keys of a large table.
+
+Plain Parquet has no MERGE, and rewriting the table for every small batch would cost far more than
+the batch. So an update writes only its own rows, to a new folder, and a marker file then commits
+that folder under a version number. Reading keeps the newest rows of each key. After `fold_after`
+updates the table is written out whole, which keeps reads short.
+
+Repeating a committed version does nothing, and a folder without a marker is never read. A job that
+numbers its updates can therefore be stopped anywhere and started again. A table has one writer.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.schema import FLAG, WHOLE, layout
+from tallyhouse.sources.files import list_names, put_marker
+
+_BOOKKEEPING = layout(_version=WHOLE, _cleared=FLAG)
+
+
+class _Commit(NamedTuple):
+    version: int
+    is_whole: bool
+    name: str
+
+
+@dataclass(frozen=True)
+class _VersionedTable(ABC):
+    """A table in `folder`. Among the rows of a key the greatest `newest_by` wins, then the later version."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    key: Sequence[str]
+    newest_by: Sequence[str] = ()
+    fold_after: int = 16
+
+    def last_version(self) -> int:
+        """The greatest committed version; -1 if there is none."""
+        return max((commit.version for commit in self._commits()), default=-1)
+
+    def has(self, version: int) -> bool:
+        """Whether this version, or a later one, is committed."""
+        return version <= self.last_version()
+
+    def _commit(self, rows: DataFrame, cleared: DataFrame | None, version: int) -> None:
+        if self.has(version):
+            return
+        entries = rows.select(*self.schema.names, F.lit(False).alias("_cleared"))
+        if cleared is not None:
+            markers = cleared.select(*self.key, *self.newest_by, F.lit(True).alias("_cleared"))
+            entries = entries.unionByName(markers, allowMissingColumns=True)
+        self._write(entries, version, "update")
+        live = self._live()
+        if len(live) > self.fold_after:
+            self._write(self._fold(self._scan(live)), version, "whole")
+
+    def _write(self, entries: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:012d}-{kind}-{uuid4().hex}"
+        entries.withColumn("_version", F.lit(version).cast(WHOLE)).write.parquet(f"{self.folder}/data/{name}")
+        put_marker(self.spark, f"{self.folder}/commits/{name}")
+
+    def _commits(self) -> list[_Commit]:
+        names = list_names(self.spark, f"{self.folder}/commits")
+        return [_Commit(int(name.partition("-")[0]), "-whole-" in name, name) for name in names]
+
+    def _live(self, before: int | None = None) -> list[_Commit]:
+        """The last whole copy and the updates since."""
+        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        return commits[max((place for place, commit in enumerate(commits) if commit.is_whole), default=0) :]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
+        entries = reader.parquet(*(f"{self.folder}/data/{commit.name}" for commit in commits))
+        return entries if commits else entries.limit(0)
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~F.col("_cleared")).select(*self.schema.names)
+
+    @abstractmethod
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        """The entries that no other one supersedes."""
+
+
+class KeyedTable(_VersionedTable):
+    """A table of one row per key."""
+
+    def upsert(self, rows: DataFrame, version: int, delete: DataFrame | None = None) -> None:
+        """Insert or update `rows` and remove the keys in `delete`. No key may occur twice among them."""
+        self._commit(rows, delete, version)
+
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those from just before a version.
+
+        `matching` holds some of the key columns and restricts the read to those keys, before any
+        versions are compared.
+        """
+        live = self._live(before)
+        entries = self._scan(live)
+        if matching is not None:
+            entries = entries.join(matching, matching.columns, "semi")
+        return self._rows(self._fold(entries) if len(live) > 1 else entries)
+
+    def written_at(self, version: int) -> DataFrame:
+        """The rows that one version inserted or updated."""
+        commits = [commit for commit in self._commits() if commit.version == version and not commit.is_whole]
+        return self._rows(self._scan(commits))
+
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        versions = Window.partitionBy(*self.key).orderBy(*self.newest_by, "_version")
+        return entries.withColumn("_next", F.lead("_version").over(versions)).where("_next IS NULL").drop("_next")
+
+
+class GroupedTable(_VersionedTable):
+    """A table in which a key has any number of rows, which are only ever replaced together."""
+
+    def replace(self, groups: DataFrame, rows: DataFrame, version: int) -> None:
+        """Replace the rows of `groups` (their key and `newest_by` columns); a group may be left without any."""
+        self._commit(rows, groups, version)
+
+    def read(self) -> DataFrame:
+        """The current rows of all groups."""
+        live = self._live()
+        entries = self._scan(live)
+        return self._rows(self._fold(entries) if len(live) > 1 else entries)
+
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        order = [*self.newest_by, "_version"]
+        newest = entries.where("_cleared").groupBy(*self.key).agg(F.max(F.struct(*order)).alias("newest"))
+        return salted_join(entries, newest.select(*self.key, "newest.*"), [*self.key, *order], "semi")
