@@ -1,0 +1,136 @@
+"""Jobs that look at every single report, rather than at the current one of each cell."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import hour_start
+from tallyhouse.functions.measures import holds
+from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.streaming.runner import StreamJob
+
+_HOUR = timedelta(hours=1)
+
+_HOURLY = layout(
+    hour_start=INSTANT,
+    dataset=TEXT,
+    report_count=WHOLE,
+    null_reports=WHOLE,
+    negative_reports=WHOLE,
+    late_reports=WHOLE,
+)
+_PAIR_KEY = ("confirmed_report_id", "deaths_report_id")
+_PAIRS = layout(
+    confirmed_report_id=WHOLE,
+    deaths_report_id=WHOLE,
+    country_region=TEXT,
+    province_state=TEXT,
+    obs_date=DAY,
+    cumulative_confirmed=WHOLE,
+    cumulative_deaths=WHOLE,
+    deaths_exceed=FLAG,
+)
+
+
+class _ReportLog:
+    """Every report received so far, once. The publication time is part of the key, so reads can skip files by it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, f"{folder}/reports", COUNT_REPORTS, ["report_id", "published_at"])
+
+    def record(self, batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch. Returns its reports, and all reports published during its span or within an hour of it."""
+        self._table.upsert(batch.distinct(), number)
+        arrived = self._table.written_at(number)
+        first, last = (arrived.agg(end("published_at")).scalar() for end in (F.min, F.max))
+        span = F.col("published_at").between(first - F.lit(_HOUR), last + F.lit(_HOUR))
+        return arrived, self._table.read().where(span)
+
+
+class HourlyQuality(StreamJob):
+    """Per dataset and hour of publication: all reports, and those that are withdrawn, negative or late."""
+
+    input_schema = COUNT_REPORTS
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._log = _ReportLog(spark, folder)
+        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY, ["hour_start", "dataset"])
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        arrived, nearby = self._log.record(batch, number)
+        key = [hour_start("published_at").alias("hour_start"), "dataset"]
+        recounted = nearby.groupBy(*key).agg(
+            F.count("*").alias("report_count"),
+            F.count_if(F.col("cumulative_count").isNull()).alias("null_reports"),
+            F.count_if(F.col("cumulative_count") < 0).alias("negative_reports"),
+            F.count_if(F.date_diff(F.to_date("published_at"), "obs_date") > 1).alias("late_reports"),
+        )
+        self._hours.upsert(recounted.join(arrived.select(*key).distinct(), [*self._hours.key], "semi"), number)
+
+    def read(self) -> DataFrame:
+        return self._hours.read()
+
+
+class MeasurePairs(StreamJob):
+    """Pairs of a confirmed and a deaths report on one series and day, published at most an hour apart.
+
+    A report without a partner is stored alone at once, and that row is removed when one arrives.
+    """
+
+    input_schema = COUNT_REPORTS
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._log = _ReportLog(spark, folder)
+        self._pairs = KeyedTable(spark, f"{folder}/pairs", _PAIRS, _PAIR_KEY)
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        arrived, nearby = self._log.record(batch.where(F.col("dataset").isin(*DATASETS)), number)
+        found = _with_partners(arrived, nearby).groupBy(*_PAIRS.names).count()
+        # A pair that only one of its reports found has a partner from an earlier batch.
+        joined_later = found.where("count = 1").dropna(subset=[*_PAIR_KEY])
+        lone_rows = joined_later.select(_PAIR_KEY[0]).unionByName(
+            joined_later.select(_PAIR_KEY[1]), allowMissingColumns=True
+        )
+        self._pairs.upsert(found, number, delete=lone_rows.distinct())
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+
+def _with_partners(reports: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A row for each of `reports` and each of its partners among `candidates`, or one row if it has none.
+
+    The clock hour is part of the join key, so an often restated cell is split by hour and only
+    reports of adjacent hours are compared.
+    """
+    report = F.struct("dataset", "report_id", "published_at", "cumulative_count")
+    is_confirmed, hour = F.col("dataset") == "confirmed", hour_start("published_at")
+    seeking = reports.select(*SERIES_DAY, hour.alias("hour"), is_confirmed.alias("side"), report.alias("own"))
+    offering = candidates.select(
+        *SERIES_DAY,
+        F.explode(F.array(hour - F.lit(_HOUR), hour, hour + F.lit(_HOUR))).alias("hour"),
+        (~is_confirmed).alias("side"),
+        report.alias("partner"),
+    )
+    keys = [F.col(f"seeking.{name}") == F.col(f"offering.{name}") for name in (*SERIES_DAY, "hour", "side")]
+    close = F.abs(F.col("own.published_at") - F.col("partner.published_at")) <= F.lit(_HOUR)
+
+    def side(dataset: str) -> Column:
+        return F.when(F.col("own.dataset") == dataset, F.col("own")).otherwise(F.col("partner"))
+
+    confirmed, deaths = (side(dataset)["cumulative_count"] for dataset in DATASETS)
+    return (
+        seeking.alias("seeking")
+        .join(offering.alias("offering"), [*keys, close], "left")
+        .select(
+            *(side(dataset)["report_id"].alias(f"{dataset}_report_id") for dataset in DATASETS),
+            *(f"seeking.{name}" for name in SERIES_DAY),
+            confirmed.alias("cumulative_confirmed"),
+            deaths.alias("cumulative_deaths"),
+            holds(deaths > confirmed).alias("deaths_exceed"),
+        )
+    )
