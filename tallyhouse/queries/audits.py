@@ -1,0 +1,69 @@
+"""Audits, repairs and exports of the raw table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analytics import repairs
+from tallyhouse.plans import exports
+from tallyhouse.quality import series_audits, table_audits
+from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.tables import read_raw
+
+
+def deaths_within_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country, whether deaths stay within confirmed cases on over 99% of its rows."""
+    return table_audits.plausibility_by_country(read_raw(spark, data_dir))
+
+
+def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a series has more than one row, which the marts would count twice."""
+    return table_audits.repeated_days(read_raw(spark, data_dir))
+
+
+def delta_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' stored increments add up to its latest totals."""
+    return table_audits.reconcile_increments(read_raw(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country lags behind the newest day, and how many of its series have gone quiet."""
+    return table_audits.freshness(read_raw(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases and deaths that each country withdrew through corrections, month by month."""
+    return table_audits.monthly_corrections(read_raw(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of calendar days that are missing inside each series."""
+    return series_audits.gaps(read_raw(spark, data_dir))
+
+
+def stalled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a series kept repeating one total, and the jump that ended them."""
+    return series_audits.stalls(read_raw(spark, data_dir))
+
+
+def backlog_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose new cases are far above the series' recent level."""
+    return series_audits.spikes(read_raw(spark, data_dir))
+
+
+def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series made dense with its last known totals, so that sums do not dip on days without a report."""
+    return repairs.carry_forward(read_raw(spark, data_dir))
+
+
+def monotone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed totals repaired into the nearest curve that never falls."""
+    return repairs.never_falling(read_raw(spark, data_dir))
+
+
+def ordered_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the totals in country, province and date order with a gapless index. Returns the export."""
+    return exports.export_ordered(read_raw(spark, data_dir), fresh_folder(spark, "ordered-export"))
+
+
+def long_to_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the totals as wide CSV files. Returns the cells of every line."""
+    return exports.export_wide(read_raw(spark, data_dir), fresh_folder(spark, "wide-export"))

@@ -1,0 +1,50 @@
+"""The dashboard's panels, one by one and as a whole page."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.analytics import dashboard
+from tallyhouse.functions.dates import last_date
+from tallyhouse.operators.marts import country_mart, global_mart, staging
+from tallyhouse.plans import models
+from tallyhouse.queries.warehouse import country_daily, loaded_warehouse
+from tallyhouse.sources.tables import read_raw
+
+
+def latest_global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the latest day. Only that day's rows are aggregated."""
+    raw = read_raw(spark, data_dir)
+    return dashboard.headline(global_mart(country_mart(staging(raw.where(F.col("obs_date") == last_date(raw))))))
+
+
+def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worldwide curve of new cases, as reported and as smoothed at country level."""
+    return dashboard.world_curve(country_daily(spark, data_dir))
+
+
+def country_picker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted list of countries, with the default set to compare."""
+    return dashboard.country_list(read_raw(spark, data_dir))
+
+
+def compare_countries(spark: SparkSession, data_dir: str, chosen: Sequence[str] | None = None) -> DataFrame:
+    """Smoothed new-case curves of the chosen countries. The choice is pushed down to the scan."""
+    return dashboard.comparison(country_daily(spark, data_dir), chosen)
+
+
+def latest_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's case fatality rate on its own latest day."""
+    return dashboard.latest_rates(country_daily(spark, data_dir))
+
+
+def correction_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many countries were ever corrected, and the earliest 20 corrected days. Only flagged rows are read."""
+    return dashboard.quality_notes(country_mart(staging(read_raw(spark, data_dir).where("is_data_correction"))))
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str, chosen: Sequence[str] | None = None) -> DataFrame:
+    """Store both marts, then answer the whole dashboard page from them."""
+    stored = models.build(loaded_warehouse(spark, data_dir, "dashboard"))
+    return dashboard.page(stored["country_daily"], stored["global_daily"], chosen)

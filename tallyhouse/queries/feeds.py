@@ -1,0 +1,42 @@
+"""Queries over the downloaded CSV files of many feeds."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analytics.snapshot_changes import latest_changes
+from tallyhouse.operators.skew import fill_cores
+from tallyhouse.plans.feeds import record_unreadable_files, refresh_feeds, store_current_files
+from tallyhouse.sources import snapshots
+from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the newest download of each feed and known dataset untouched, and account for every file."""
+    return store_current_files(_files(spark, data_dir), Warehouse.for_job(spark, "landing"))
+
+
+def date_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date label of every header, to expose bad and repeated ones before a load."""
+    return snapshots.header_labels(_files(spark, data_dir))
+
+
+def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed cells of all readable files. The unreadable ones are logged and listed in a table."""
+    files = _files(spark, data_dir)
+    record_unreadable_files(files, Warehouse.for_job(spark, "snapshot_scan"))
+    return snapshots.read_cells(fill_cores(files.select("file_id", "csv_text")))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed's newest snapshot added, removed and restated."""
+    return latest_changes(_files(spark, data_dir))
+
+
+def multi_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all feeds from their CSV text, with a gate for each. Returns every feed's status."""
+    aliases = read_table(spark, data_dir, "country_aliases")
+    return refresh_feeds(_files(spark, data_dir), Warehouse.for_job(spark, "feed_refresh"), aliases)
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "snapshot_files")

@@ -1,0 +1,45 @@
+"""Queries over the clean tables that are offered to the quality gate as text."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.plans.offers import GatedTargets, load_with_quarantine
+from tallyhouse.quality import gate
+from tallyhouse.quality.conform import conform
+from tallyhouse.schema import CLEAN_TABLE
+from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offered rows in the clean table's types, with the columns that did not convert."""
+    return conform(_offers(spark, data_dir)).select(
+        "row_id", "batch_id", *CLEAN_TABLE.names, "remarks", "failed_columns"
+    )
+
+
+def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's failures by kind, and whether it passes the gate."""
+    return gate.verdicts(_offers(spark, data_dir), ["batch_id"]).drop(gate.TABLE_CHECK, "total_cases")
+
+
+def gate_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's error report: each failing batch's number of failure cases, and the first 20."""
+    return gate.failure_cases(_offers(spark, data_dir), ["batch_id"], ["row_id"])
+
+
+def gated_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each target keep its last good batch. Returns the targets' stored rows."""
+    targets = GatedTargets(spark, fresh_folder(spark, "gated-targets"))
+    targets.offer(_offers(spark, data_dir))
+    return targets.contents()
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good rows and set the bad ones aside. Returns the reasons for each of the latter."""
+    quarantined = load_with_quarantine(_offers(spark, data_dir), Warehouse.for_job(spark, "quarantine"))
+    return quarantined.select("row_id", "batch_id", "reasons", "failure_count")
+
+
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candidate_rows")

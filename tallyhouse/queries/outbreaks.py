@@ -1,0 +1,80 @@
+"""Situation reports on the outbreak itself."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analytics import geography, mortality, periods, sketches, spread
+from tallyhouse.queries.warehouse import country_daily
+from tallyhouse.sources.tables import read_raw, read_table
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def weekly_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's weekly cases and deaths, change on the week before and world rank."""
+    return periods.country_weeks(read_raw(spark, data_dir))
+
+
+def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five provinces with the most new cases in each country and week."""
+    return periods.leading_provinces(read_raw(spark, data_dir))
+
+
+def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly increments and closing totals at province, country and world level."""
+    return periods.months_by_level(read_raw(spark, data_dir))
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's day-of-week reporting pattern."""
+    return periods.weekday_effects(read_raw(spark, data_dir))
+
+
+def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' new cases of the last seven days per 100,000 residents."""
+    return spread.incidence(read_raw(spark, data_dir), read_table(spark, data_dir, "populations"))
+
+
+def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each series' total took to double, on an axis that starts at its hundredth case."""
+    return spread.doubling_times(read_raw(spark, data_dir))
+
+
+def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exponential trend of every series' new cases, month by month."""
+    return spread.monthly_growth(read_raw(spark, data_dir))
+
+
+def outbreak_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's waves, with start, peak, end and size."""
+    return spread.waves(read_raw(spark, data_dir))
+
+
+def lagged_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per hundred cases that were confirmed two weeks earlier."""
+    return mortality.lagged_rates(country_daily(spark, data_dir))
+
+
+def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each country's deaths follow its cases after 0 to 28 days."""
+    return mortality.lag_correlations(country_daily(spark, data_dir))
+
+
+def map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new cases and deaths on a one-degree grid."""
+    return geography.weekly_grid(read_raw(spark, data_dir))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring series with rising cases, grouped into outbreak areas."""
+    return geography.outbreak_areas(read_raw(spark, data_dir))
+
+
+def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small sketch per day, and estimate from them the series with cases or corrections in 28 days."""
+    warehouse = Warehouse.for_job(spark, "sketches")
+    daily = sketches.daily_sketches(read_raw(spark, data_dir))
+    return sketches.trailing_series_counts(warehouse.replace_table(f"{warehouse.marts}.daily_sketches", daily))
+
+
+def approx_new_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily spread of new cases across locations."""
+    return sketches.new_case_quantiles(read_raw(spark, data_dir))

@@ -1,0 +1,46 @@
+"""Queries that fit models. Those with a held-out period log their scores."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.learning import change_points, corrections, curves, forecasts, reproduction
+from tallyhouse.sources.tables import read_raw, read_reports
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' cases in the final week, as forecast a week ahead and as reported."""
+    return forecasts.forecast_cases(read_raw(spark, data_dir)).reported("the case forecast")
+
+
+def deaths_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's deaths in the last four weeks, as predicted from earlier cases and as reported."""
+    return forecasts.predict_deaths(read_raw(spark, data_dir)).reported("the prediction of deaths")
+
+
+def correction_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' risk of a correction in the last four weeks, and whether one came."""
+    return corrections.score_correction_risk(read_raw(spark, data_dir)).reported("the correction risk")
+
+
+def revision_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest first figures were expected to become, and what they became."""
+    return corrections.nowcast_revisions(read_reports(spark, data_dir)).reported("the nowcast")
+
+
+def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every series, the five others whose outbreaks ran most alike."""
+    return curves.most_alike(read_raw(spark, data_dir))
+
+
+def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series in up to six groups by the shape of their outbreak."""
+    return curves.shape_groups(read_raw(spark, data_dir))
+
+
+def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which each series' growth changed, apart from weekday noise, backlogs and corrections."""
+    return change_points.growth_changes(read_raw(spark, data_dir))
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's daily reproduction number with a 95% band."""
+    return reproduction.reproduction_numbers(read_raw(spark, data_dir), read_reports(spark, data_dir))

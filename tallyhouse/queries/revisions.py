@@ -1,0 +1,36 @@
+"""Queries over the log of published and restated totals."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.analytics import revisions
+from tallyhouse.sources.tables import read_reports
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def daily_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current totals as daily increments, with downward corrections flagged."""
+    return revisions.current_increments(read_reports(spark, data_dir))
+
+
+def counts_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 5, 20)) -> DataFrame:
+    """The totals as they were known at a past instant."""
+    return revisions.known_at(read_reports(spark, data_dir), instant)
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the table of every value that each total has had, and return it."""
+    warehouse = Warehouse.for_job(spark, "revisions")
+    history = revisions.versions(read_reports(spark, data_dir))
+    return warehouse.replace_table(f"{warehouse.marts}.revision_history", history)
+
+
+def append_only_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a load that kept only first figures would be from the restated ones."""
+    return revisions.drift_of_first_figures(read_reports(spark, data_dir))
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each country takes to publish a total and to stop revising it."""
+    return revisions.publication_delays(read_reports(spark, data_dir))

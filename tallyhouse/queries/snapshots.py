@@ -1,0 +1,103 @@
+"""Queries over the two wide snapshots, up to the whole daily refresh."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.clean_table import clean_table, pair_measures
+from tallyhouse.operators.increments import is_correction
+from tallyhouse.operators.locations import standardize_names, with_raw_names
+from tallyhouse.operators.reshape import to_histories, to_long
+from tallyhouse.plans import ingest, models
+from tallyhouse.plans.daily_refresh import DailyRefresh
+from tallyhouse.quality.gate import DataQualityError
+from tallyhouse.quality.snapshot_audits import key_conflicts, unknown_countries
+from tallyhouse.schema import CLEAN_TABLE, COUNTRY_MART, GLOBAL_MART, LOCATION
+from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.tables import read_table, read_wide_tables
+from tallyhouse.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both snapshots as one row per location and date, exactly as they were given."""
+    return to_long(to_histories(read_wide_tables(spark, data_dir)))
+
+
+def clean_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot row's location under both the source's names and the warehouse's."""
+    histories = to_histories(read_wide_tables(spark, data_dir))
+    named = with_raw_names(histories, read_table(spark, data_dir, "country_aliases"))
+    return named.select("dataset", "raw_province", "raw_country", *LOCATION)
+
+
+def location_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that would split, multiply or lose a measure when the snapshots are paired."""
+    return key_conflicts(clean_locations(spark, data_dir))
+
+
+def unmapped_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries that the population table does not know, with a suggestion for the alias dictionary."""
+    return unknown_countries(clean_locations(spark, data_dir), read_table(spark, data_dir, "populations"))
+
+
+def align_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed cases and deaths side by side per location and date, losing neither side's rows."""
+    return pair_measures(_named_histories(spark, data_dir))
+
+
+def clean_table_deaths_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with a flag that looks at deaths only, and the corrections that this flag misses."""
+    rows = clean_table(_named_histories(spark, data_dir), flagged_by=["deaths"])
+    return rows.withColumn("missed_correction", is_correction("new_confirmed") & ~F.col("is_data_correction"))
+
+
+def transform_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, clean, gate and store the snapshots. Returns the stored rows, or none if the gate refuses them."""
+    folder = fresh_folder(spark, "transform")
+    ingest.land(read_wide_tables(spark, data_dir), folder)
+    try:
+        ingest.transform(spark, folder, read_table(spark, data_dir, "country_aliases"))
+    except DataQualityError as refusal:
+        return _nothing_published(spark, refusal, CLEAN_TABLE)
+    return ingest.read_handoff(spark, folder)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole daily job. Returns the published country mart, or no rows if the gate refuses the data."""
+    refresh = _refresh(spark, data_dir, "daily_refresh")
+    try:
+        refresh.run()
+    except DataQualityError as refusal:
+        return _nothing_published(spark, refusal, COUNTRY_MART)
+    return models.read(refresh.warehouse)["country_daily"]
+
+
+def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the daily job after the load and resume it. Returns the published global mart."""
+    refresh = _refresh(spark, data_dir, "resumed_refresh")
+    try:
+        refresh.run(stop_after="load")
+    except DataQualityError as refusal:
+        return _nothing_published(spark, refusal, GLOBAL_MART)
+    refresh.run()
+    return models.read(refresh.warehouse)["global_daily"]
+
+
+def _named_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    histories = to_histories(read_wide_tables(spark, data_dir))
+    return standardize_names(histories, read_table(spark, data_dir, "country_aliases"))
+
+
+def _refresh(spark: SparkSession, data_dir: str, job: str) -> DailyRefresh:
+    warehouse = Warehouse.for_job(spark, job)
+    aliases = read_table(spark, data_dir, "country_aliases")
+    return DailyRefresh(read_wide_tables(spark, data_dir), warehouse, f"{warehouse.root}/run", aliases)
+
+
+def _nothing_published(spark: SparkSession, refusal: DataQualityError, columns: StructType) -> DataFrame:
+    log.error("nothing was published, because %s", refusal)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns))

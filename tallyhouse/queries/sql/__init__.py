@@ -1,0 +1,13 @@
+"""What the exact queries return, stated independently as DuckDB SQL over the input tables.
+
+The tests compare each query with its file. A file includes another by naming it in double braces.
+"""
+
+import re
+from importlib.resources import files
+
+
+def expected_sql(name: str) -> str:
+    """The statement in `<name>.sql`, with the statements that it includes written out."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{expected_sql(included[1])})", text)

@@ -1,0 +1 @@
+SELECT * FROM {{current_cells}}

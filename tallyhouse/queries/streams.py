@@ -1,0 +1,47 @@
+"""The streaming jobs, each backfilled from a stored table with one stop and restart midway."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.tables import read_reports, read_table
+from tallyhouse.streaming.counts import CorrectionAlerts, CountryTotals, LatestCounts
+from tallyhouse.streaming.monitors import HourlyQuality, MeasurePairs
+from tallyhouse.streaming.runner import StreamJob, replay
+from tallyhouse.streaming.snapshots import SnapshotRefresh
+
+
+def stream_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current total of every cell, kept up to date from the report stream."""
+    return _replay_reports(spark, data_dir, LatestCounts)
+
+
+def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live country totals and fatality rates, in which a restated figure replaces its predecessor."""
+    return _replay_reports(spark, data_dir, CountryTotals)
+
+
+def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open alerts on falling totals."""
+    return _replay_reports(spark, data_dir, CorrectionAlerts)
+
+
+def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report stream's volume and its withdrawn, negative and late reports, by hour of publication."""
+    return _replay_reports(spark, data_dir, HourlyQuality)
+
+
+def stream_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed and deaths reports paired as they stream in, and those without a partner."""
+    return _replay_reports(spark, data_dir, MeasurePairs)
+
+
+def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's long table, replaced whenever a newer readable snapshot arrives."""
+    job = SnapshotRefresh(spark, fresh_folder(spark, "stream"), read_table(spark, data_dir, "country_aliases"))
+    landing_hour = F.unix_date(F.to_date("landed_at")) * 24 + F.hour("landed_at")
+    return replay(job, read_table(spark, data_dir, "snapshot_files"), landing_hour)
+
+
+def _replay_reports(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
+    return replay(job(spark, fresh_folder(spark, "stream")), read_reports(spark, data_dir), F.col("report_id"))

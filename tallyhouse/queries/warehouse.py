@@ -1,0 +1,94 @@
+"""Queries that load the raw table and build, test, update and publish the models."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators import marts
+from tallyhouse.operators.ordering import slice_number
+from tallyhouse.plans import models
+from tallyhouse.plans.incremental import IncrementalMart, MergedTable
+from tallyhouse.quality.conform import convert
+from tallyhouse.quality.model_tests import run_model_tests
+from tallyhouse.schema import CLEAN_TABLE, TOTALS
+from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.sources.tables import read_raw, read_reports, read_table, table_path
+from tallyhouse.sources.warehouse import Warehouse
+
+_INCREMENTS = 2
+
+
+def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hand-off, then load it again over itself. Returns the raw table with the last load's count."""
+    warehouse = Warehouse.for_job(spark, "load")
+    models.load_raw(warehouse, read_raw(spark, data_dir))
+    loaded = models.load_raw(warehouse, read_raw(spark, data_dir))
+    return spark.table(models.raw_table_name(warehouse)).withColumn("rows_loaded", F.lit(loaded).cast("bigint"))
+
+
+def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table through the staging view: the models' column names, and missing measures as 0."""
+    return models.build_staging(loaded_warehouse(spark, data_dir, "staging_view"))
+
+
+def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country mart: daily totals, increments, correction flag, fatality rate and 7-day average."""
+    return marts.country_mart(marts.staging(read_raw(spark, data_dir)))
+
+
+def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global mart in date order: worldwide totals, increments and reporting countries."""
+    return marts.global_mart(country_daily(spark, data_dir)).orderBy("report_date")
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the staging view and both marts. Returns a summary of each as stored."""
+    warehouse = loaded_warehouse(spark, data_dir, "models")
+    models.build(warehouse)
+    return models.describe(warehouse)
+
+
+def model_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine model tests, on the models of the gated raw table and on those of rows that skipped the gate."""
+    ungated = Warehouse.for_job(spark, "ungated")
+    offered = convert(read_table(spark, data_dir, "candidate_rows")).select(*CLEAN_TABLE.names)
+    # Totals that nobody has checked can add up to more than a bigint holds.
+    models.load_raw(ungated, offered.withColumns({name: F.col(name).cast("decimal(18,0)") for name in TOTALS}))
+    sources = {"location_daily": loaded_warehouse(spark, data_dir, "gated"), "candidate_rows": ungated}
+    gated_results, ungated_results = (
+        run_model_tests(models.build(warehouse)).select(F.lit(source).alias("source_table"), "*")
+        for source, warehouse in sources.items()
+    )
+    return gated_results.unionByName(ungated_results).drop("row_count")
+
+
+def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Replace both marts in a relational database. Returns the country mart as a query reads it back."""
+    database = Database.locate(spark, url)
+    return models.publish(models.build(loaded_warehouse(spark, data_dir, "publish")), database)["country_daily"]
+
+
+def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all reports into the stored raw table. Returns it whole, marking inserted and updated rows."""
+    table = MergedTable(spark, fresh_folder(spark, "merged-table"))
+    table.start(read_raw(spark, data_dir))
+    table.merge(read_reports(spark, data_dir), 1)
+    return table.read()
+
+
+def incremental_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the country mart and apply the reports to it in increments, in order of arrival. Returns the mart."""
+    mart = IncrementalMart(spark, fresh_folder(spark, "incremental-mart"))
+    mart.start(read_raw(spark, data_dir))
+    reports = read_reports(spark, data_dir)
+    increment = slice_number(reports, F.col("report_id"), _INCREMENTS) + 1
+    for number in range(1, _INCREMENTS + 1):
+        mart.apply(reports.where(increment == number), number)
+    return mart.read()
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A job's own warehouse, whose raw table is the data folder's."""
+    warehouse = Warehouse.for_job(spark, job)
+    models.attach_raw(warehouse, table_path(data_dir, "location_daily"))
+    return warehouse
