@@ -9,7 +9,7 @@ from tallyhouse.analytics import dashboard
 from tallyhouse.functions.dates import last_date
 from tallyhouse.operators.marts import country_mart, global_mart, staging
 from tallyhouse.plans import models
-from tallyhouse.queries.warehouse import country_daily, loaded_warehouse
+from tallyhouse.queries.warehouse import country_daily
 from tallyhouse.sources.tables import read_raw
 
 
@@ -46,5 +46,5 @@ def correction_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, data_dir: str, chosen: Sequence[str] | None = None) -> DataFrame:
     """Store both marts, then answer the whole dashboard page from them."""
-    stored = models.build(loaded_warehouse(spark, data_dir, "dashboard"))
+    stored = models.build(models.warehouse_over(spark, data_dir, "dashboard"))
     return dashboard.page(stored["country_daily"], stored["global_daily"], chosen)

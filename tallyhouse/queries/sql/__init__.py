@@ -7,6 +7,11 @@ import re
 from importlib.resources import files
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of this name. Approximate and fitted results have none."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def expected_sql(name: str) -> str:
     """The statement in `<name>.sql`, with the statements that it includes written out."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -12,7 +12,7 @@ from tallyhouse.quality.model_tests import run_model_tests
 from tallyhouse.schema import CLEAN_TABLE, TOTALS
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.scratch import fresh_folder
-from tallyhouse.sources.tables import read_raw, read_reports, read_table, table_path
+from tallyhouse.sources.tables import read_raw, read_reports, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 _INCREMENTS = 2
@@ -28,7 +28,7 @@ def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table through the staging view: the models' column names, and missing measures as 0."""
-    return models.build_staging(loaded_warehouse(spark, data_dir, "staging_view"))
+    return models.build_staging(models.warehouse_over(spark, data_dir, "staging_view"))
 
 
 def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the staging view and both marts. Returns a summary of each as stored."""
-    warehouse = loaded_warehouse(spark, data_dir, "models")
+    warehouse = models.warehouse_over(spark, data_dir, "models")
     models.build(warehouse)
     return models.describe(warehouse)
 
@@ -54,7 +54,7 @@ def model_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = convert(read_table(spark, data_dir, "candidate_rows")).select(*CLEAN_TABLE.names)
     # Totals that nobody has checked can add up to more than a bigint holds.
     models.load_raw(ungated, offered.withColumns({name: F.col(name).cast("decimal(18,0)") for name in TOTALS}))
-    sources = {"location_daily": loaded_warehouse(spark, data_dir, "gated"), "candidate_rows": ungated}
+    sources = {"location_daily": models.warehouse_over(spark, data_dir, "gated"), "candidate_rows": ungated}
     gated_results, ungated_results = (
         run_model_tests(models.build(warehouse)).select(F.lit(source).alias("source_table"), "*")
         for source, warehouse in sources.items()
@@ -65,7 +65,7 @@ def model_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace both marts in a relational database. Returns the country mart as a query reads it back."""
     database = Database.locate(spark, url)
-    return models.publish(models.build(loaded_warehouse(spark, data_dir, "publish")), database)["country_daily"]
+    return models.publish(models.build(models.warehouse_over(spark, data_dir, "publish")), database)["country_daily"]
 
 
 def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +85,3 @@ def incremental_country_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(1, _INCREMENTS + 1):
         mart.apply(reports.where(increment == number), number)
     return mart.read()
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
-    """A job's own warehouse, whose raw table is the data folder's."""
-    warehouse = Warehouse.for_job(spark, job)
-    models.attach_raw(warehouse, table_path(data_dir, "location_daily"))
-    return warehouse
