@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window, month_start, week_start
 from tallyhouse.functions.measures import closing_total, or_zero, ratio, total
-from tallyhouse.operators.daily import daily_counts
+from tallyhouse.operators.daily import daily_cases
 from tallyhouse.operators.ordering import first_rows, with_rank_of_count
 from tallyhouse.schema import INCREMENTS, SERIES
+from tallyhouse.sources.scratch import checkpoint
 
 
 def country_weeks(raw: DataFrame) -> DataFrame:
     """Each country's new cases and deaths per week, their growth on the week before, and its world rank."""
     weekdays_seen = F.bit_or(F.expr("shiftleft(1, weekday(obs_date))"))
-    weeks = raw.groupBy("country_region", _week()).agg(
-        F.bit_count(weekdays_seen).alias("days_reported"), *(total(name).alias(name) for name in INCREMENTS)
-    )
+    figures = (F.bit_count(weekdays_seen).alias("days_reported"), *(total(name).alias(name) for name in INCREMENTS))
+    weeks = checkpoint(raw.groupBy("country_region", _week()).agg(*figures))
     week_before = F.sum("new_confirmed").over(calendar_window(["country_region"], "week_start", -7, -7))
     ranked = with_rank_of_count(weeks, ["week_start"], "new_confirmed", "week_rank")
     return ranked.select(*weeks.columns, ratio(F.col("new_confirmed"), week_before).alias("growth_ratio"), "week_rank")
@@ -61,7 +61,7 @@ def months_by_level(raw: DataFrame) -> DataFrame:
 def weekday_effects(raw: DataFrame) -> DataFrame:
     """Each country's mean new cases per weekday, also as a factor of its mean over all days."""
     weekdays = (
-        daily_counts(raw, ["country_region"])
+        daily_cases(raw, ["country_region"])
         .groupBy("country_region", (F.weekday("report_date") + 1).alias("weekday_no"))
         .agg(
             F.count("*").alias("day_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_window, month_start
 from tallyhouse.functions.measures import at_least_zero
 from tallyhouse.functions.sequences import map_arrays, places_of_last_half
-from tallyhouse.operators.daily import confirmed_histories, daily_counts, with_missing_days
+from tallyhouse.operators.daily import confirmed_histories, daily_cases, with_missing_days
 from tallyhouse.schema import SERIES
 
 
@@ -15,7 +15,7 @@ def incidence(raw: DataFrame, populations: DataFrame) -> DataFrame:
     """Each series' new cases of the last seven calendar days, also per 100,000 residents."""
     residents = populations.where("population > 0").groupBy(*SERIES).agg(F.max("population").alias("population"))
     week = calendar_window(SERIES, "report_date", -6, 0)
-    days = daily_counts(raw).select(
+    days = daily_cases(raw).select(
         *SERIES,
         "report_date",
         F.sum("new_confirmed").over(week).alias("cases_7day"),
@@ -48,7 +48,7 @@ def monthly_growth(raw: DataFrame, min_days: int = 7) -> DataFrame:
     """An exponential trend of each series' new cases per month: a straight line through ln(1 + cases)."""
     x, y = F.dayofmonth("report_date") - 1, F.log1p(at_least_zero("new_confirmed"))
     months = (
-        daily_counts(raw)
+        daily_cases(raw)
         .groupBy(*SERIES, month_start("report_date").alias("month_start"))
         .agg(
             F.count("*").cast("int").alias("days_used"),
@@ -64,7 +64,7 @@ def waves(raw: DataFrame, min_days: int = 14) -> DataFrame:
     country = Window.partitionBy("country_region")
     by_date = country.orderBy("report_date")
     days = (
-        with_missing_days(daily_counts(raw, ["country_region"]), ["country_region"])
+        with_missing_days(daily_cases(raw, ["country_region"]), ["country_region"])
         .withColumn("cases", F.when(F.col("is_added"), 0).otherwise(F.col("new_confirmed")))
         .withColumn("level", F.sum("cases").over(by_date.rowsBetween(-6, 0)))
         .withColumn("threshold", at_least_zero(F.avg("level").over(country)))

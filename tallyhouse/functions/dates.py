@@ -1,11 +1,18 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """A literal array of dates. It is sent as one SQL text, because a call per date adds up over a long header."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"array({literals})").cast("array<date>")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before `day`."""
     return F.date_sub(day, F.weekday(day))
@@ -21,6 +28,11 @@ def hour_start(instant: Column | str) -> Column:
     return F.to_date(instant).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(instant))
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The whole hours from the start of 1970 to a zoneless timestamp."""
+    return F.unix_date(F.to_date(instant)).cast("bigint") * 24 + F.hour(instant)
+
+
 def last_date(rows: DataFrame, day: str = "obs_date") -> Column:
     """The greatest date of a whole table, as a scalar subquery."""
     return rows.agg(F.max(day)).scalar()

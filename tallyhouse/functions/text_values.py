@@ -13,6 +13,7 @@ MISSING_WORDS = ("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
 _DECIMAL = r"\A *[+-]?\d{1,18}(?:\.\d+)? *\z"
 _WHOLE_NUMBER = r"\A *[+-]?\d{1,18}(?:\.0+)? *\z"
+_LINES_OF_DIGITS = r"\A(?:\d{1,18}+\n)*+\d{1,18}\z"
 _FLAG = r"(?i)\A *(?:true|false) *\z"
 _ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *\z"
 _DATE_LABEL = r"\A(\d\d?)/(\d\d?)/(\d\d)\z"
@@ -33,6 +34,12 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
+def parse_whole_numbers(fields: Column) -> Column:
+    """`parse_whole_number` of each field of a line. Most lines hold bare digits, and take one match and one cast."""
+    is_plain = F.array_join(fields, "\n").rlike(_LINES_OF_DIGITS)
+    return F.when(is_plain, fields.try_cast("array<bigint>")).otherwise(F.transform(fields, parse_whole_number))
+
+
 def parse_flag(text: Column) -> Column:
     """`true` or `false`, in any ASCII case."""
     return F.when(text.rlike(_FLAG), text.try_cast("boolean"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.repairs import evened_cases
 from tallyhouse.functions.measures import at_least_zero, total
-from tallyhouse.operators.daily import confirmed_totals, with_missing_days
+from tallyhouse.operators.daily import daily_totals, with_missing_days
 from tallyhouse.operators.reports import current_reports
-from tallyhouse.schema import SERIES
+from tallyhouse.schema import SERIES, SERIES_DAY
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,16 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
 
 
 def _current_totals(raw: DataFrame, reports: DataFrame) -> DataFrame:
-    """Confirmed totals per series and day, where a report replaces or withdraws the loaded one."""
-    reported = current_reports(reports.where(F.col("dataset") == "confirmed")).withColumnRenamed("obs_date", "report_date")
-    current = F.when(F.col("report_id").isNull(), F.col("cumulative_confirmed")).otherwise(F.col("cumulative_count"))
-    merged = confirmed_totals(raw).join(reported, [*SERIES, "report_date"], "full")
-    return merged.select(*SERIES, "report_date", current.alias("cumulative_confirmed")).where("cumulative_confirmed >= 0")
+    """Confirmed totals per series and day, where a report replaces the loaded one.
+
+    A report that withdraws its total counts like a negative one: the day is left out.
+    """
+    reported = current_reports(reports.where(F.col("dataset") == "confirmed")).select(
+        *SERIES_DAY, F.coalesce("cumulative_count", F.lit(-1)).alias("reported")
+    )
+    days = daily_totals(raw.unionByName(reported, allowMissingColumns=True), ["cumulative_confirmed", "reported"])
+    current = F.coalesce("reported", "cumulative_confirmed")
+    return days.select(*SERIES, "report_date", current.alias("cumulative_confirmed")).where("cumulative_confirmed >= 0")
 
 
 def _country_days(series_days: DataFrame) -> DataFrame:

@@ -1,43 +1,49 @@
 """Reduce the raw table to one row per group and day.
 
-The raw table may repeat a key any number of times. These reductions combine rows before the
-shuffle, and after them a group is no longer than the calendar. Every window or array over a
-series or a country starts from one of them.
+The raw table may repeat a key any number of times, so its rows are combined before any shuffle.
+Afterwards a group is no longer than the calendar, and every window or array over a series starts
+from there.
+
+Grouping by day would hardly shrink a table with few repeats: each row would carry its names
+through one shuffle to be combined and through another to meet its group. Here the days are pivoted
+into *blocks*, only the blocks are shuffled, and they are unpacked where their group has arrived.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total
-from tallyhouse.schema import INCREMENTS, SERIES, TOTALS
+from tallyhouse.schema import SERIES, TOTALS
 
+# Longer blocks shuffle fewer rows, but cost every raw row one more comparison per day and measure.
+BLOCK_DAYS = 16
 
-def daily_counts(raw: DataFrame, group: Sequence[str] = SERIES) -> DataFrame:
-    """Both increments summed per group and `report_date`, with nulls as 0."""
-    return raw.groupBy(*group, F.col("obs_date").alias("report_date")).agg(
-        *(total(name).alias(name) for name in INCREMENTS)
-    )
 
+def daily_cases(raw: DataFrame, group: Sequence[str] = SERIES) -> DataFrame:
+    """`new_confirmed` summed per group and `report_date`, with nulls as 0."""
+    return _unpack(day_blocks(raw, group, "sum", ["new_confirmed"]), group, ["new_confirmed"]).fillna(0)
 
-def daily_totals(raw: DataFrame) -> DataFrame:
+
+def daily_totals(raw: DataFrame, totals: Sequence[str] = TOTALS) -> DataFrame:
     """The greatest non-null value of each running total per series and `report_date`, else null."""
-    return raw.groupBy(*SERIES, F.col("obs_date").alias("report_date")).agg(
-        *(F.max(name).alias(name) for name in TOTALS)
-    )
+    return _unpack(day_blocks(raw, SERIES, "max", totals), SERIES, totals)
 
 
 def confirmed_totals(raw: DataFrame) -> DataFrame:
     """`cumulative_confirmed` per series and `report_date`, for the dates that have one."""
-    return daily_totals(raw.where(F.col("cumulative_confirmed").isNotNull())).drop("cumulative_deaths")
+    return daily_totals(raw.where("cumulative_confirmed IS NOT NULL"), ["cumulative_confirmed"])
 
 
 def confirmed_histories(raw: DataFrame) -> DataFrame:
     """One row per series, with its confirmed totals in date order as the arrays `dates` and `counts`."""
-    days = F.sort_array(F.collect_list(F.struct("report_date", "cumulative_confirmed")))
-    series = confirmed_totals(raw).groupBy(*SERIES).agg(days.alias("days"))
-    return series.select(*SERIES, F.col("days.report_date").alias("dates"), F.col("days.cumulative_confirmed").alias("counts"))
+    blocks = day_blocks(raw.where("cumulative_confirmed IS NOT NULL"), SERIES, "max", ["cumulative_confirmed"])
+    counts = F.col("cumulative_confirmed")
+    dates = F.transform(counts, lambda count, slot: F.when(count.isNotNull(), F.date_add("block_start", slot)))
+    block = F.struct("block_start", F.array_compact(dates).alias("dates"), F.array_compact(counts).alias("counts"))
+    series = blocks.repartition(*SERIES).groupBy(*SERIES).agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    return series.select(*SERIES, *(F.flatten(f"blocks.{name}").alias(name) for name in ("dates", "counts")))
 
 
 def with_missing_days(days: DataFrame, group: Sequence[str], through: Column | None = None) -> DataFrame:
@@ -54,3 +60,36 @@ def with_missing_days(days: DataFrame, group: Sequence[str], through: Column | N
         .withColumn("report_date", F.date_from_unix_date("_day"))
         .drop("_until", "_day")
     )
+
+
+def day_blocks(raw: DataFrame, group: Sequence[str], aggregate: str = "max", measures: Sequence[str] = ()) -> DataFrame:
+    """One row per group and block, with an array per measure that holds the SQL `aggregate` of each day.
+
+    `row_count` counts the block's rows, and the bit set `seen` marks the days that have any.
+    """
+    arrays = (
+        F.array(*(F.expr(f"{aggregate}({name}) FILTER (WHERE slot = {slot})") for slot in range(BLOCK_DAYS))).alias(name)
+        for name in measures
+    )
+    seen = F.expr("bit_or(shiftleft(1, slot))")
+    return with_block(raw).groupBy(*group, "block_start").agg(F.count("*").alias("row_count"), seen.alias("seen"), *arrays)
+
+
+def with_block(raw: DataFrame) -> DataFrame:
+    """Add the first day of each row's block as `block_start`, and the row's `slot` in it."""
+    slotted = raw.withColumn("slot", F.pmod(F.unix_date("obs_date"), BLOCK_DAYS))
+    return slotted.withColumn("block_start", F.date_sub("obs_date", "slot"))
+
+
+def block_start(day: date) -> date:
+    """The first day of the block that holds a date."""
+    return day - timedelta((day - date(1970, 1, 1)).days % BLOCK_DAYS)
+
+
+def _unpack(blocks: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The days of the blocks, partitioned by group, so that windows over a group need no further shuffle."""
+    slots = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)))
+    days = blocks.repartition(*group).withColumn("slot", slots).where("getbit(seen, slot) = 1")
+    return days.selectExpr(
+        *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in measures)
+    )

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.daily import daily_totals
+from tallyhouse.functions.columns import once
+from tallyhouse.functions.dates import date_array
+from tallyhouse.operators.daily import BLOCK_DAYS, block_start, day_blocks
 from tallyhouse.operators.ordering import with_row_index
 from tallyhouse.operators.reshape import date_label
 from tallyhouse.schema import DATASETS, SERIES, SERIES_DAY, SOURCE_HEADER, TOTALS
@@ -30,11 +32,12 @@ def export_ordered(raw: DataFrame, folder: str) -> DataFrame:
 def export_wide(raw: DataFrame, folder: str) -> DataFrame:
     """Replace `confirmed.csv` and `deaths.csv` in `folder` with one line per series and one column per date.
 
-    Returns each line's `cells` as written, and how many of them are filled.
+    Returns each line's `cells` as written, and how many of them are filled. Only the header's dates
+    are collected, and two-digit years cannot name more than a century of them.
     """
     calendar = sorted(day for (day,) in raw.select("obs_date").distinct().collect())
-    lines = materialize(_wide_lines(raw, calendar), "wide-lines")
     header = [*SOURCE_HEADER[:2], *map(date_label, calendar)]
+    lines = materialize(_wide_lines(raw, calendar), "wide-lines")
     for dataset in DATASETS:
         cells = (f"{dataset}[{place}]" for place in range(len(calendar)))
         wide = lines.selectExpr("province_state", "country_region", *cells).toDF(*header)
@@ -49,22 +52,20 @@ def export_wide(raw: DataFrame, folder: str) -> DataFrame:
 
 def _wide_lines(raw: DataFrame, calendar: Sequence[date]) -> DataFrame:
     """Per series and dataset, an array with a total or a null for every date of the calendar."""
-    places = raw.sparkSession.createDataFrame(enumerate(calendar), "place int, report_date date")
-    days = F.sort_array(F.collect_list(F.struct("place", *TOTALS)))
-    series = daily_totals(raw).join(F.broadcast(places), "report_date").groupBy(*SERIES).agg(days.alias("days"))
-    return series.select(
-        *SERIES,
-        *(
-            _scatter(F.col(f"days.cumulative_{dataset}"), F.col("days.place"), len(calendar)).alias(dataset)
-            for dataset in DATASETS
-        ),
-    )
+    starts = sorted(set(map(block_start, calendar)))
+    offsets = {start: number * BLOCK_DAYS for number, start in enumerate(starts)}
+    places = ", ".join(str(offsets[block_start(day)] + (day - block_start(day)).days) for day in calendar)
 
+    def all_days(running_total: str) -> Column:
+        blank = F.array_repeat(F.lit(None), BLOCK_DAYS)
+        blocks = F.transform(date_array(starts), lambda start: F.coalesce(F.col("blocks")[start][running_total], blank))
+        return F.flatten(blocks)
 
-def _scatter(values: Column, places: Column, size: int) -> Column:
-    """An array of `size` with the values at their ascending places and nulls between them."""
-    ends = F.array_append(F.slice(places, 2, size), size)
-    gaps = F.zip_with(places, ends, lambda place, end: end - place - 1)
-    padded = F.zip_with(values, gaps, lambda value, gap: F.concat(F.array(value), F.array_repeat(F.lit(None), gap)))
-    sparse = F.concat(F.array_repeat(F.lit(None), places[0]), F.flatten(padded))
-    return F.when(F.size(values) == size, values).otherwise(sparse)
+    return (
+        day_blocks(raw, SERIES, "max", TOTALS)
+        .repartition(*SERIES)
+        .groupBy(*SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("block_start", F.struct(*TOTALS)))).alias("blocks"))
+        .select(*SERIES, *(once(all_days(name)).alias(dataset) for dataset, name in zip(DATASETS, TOTALS)))
+        .selectExpr(*SERIES, *(f"transform(array({places}), place -> {name}[place]) AS {name}" for name in DATASETS))
+    )

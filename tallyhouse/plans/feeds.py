@@ -72,7 +72,7 @@ def refresh_feeds(files: DataFrame, warehouse: Warehouse, aliases: Aliases = STA
     """
     current = _current_files(files)
     histories = materialize(standardize_names(read_histories(current), aliases), "feed-histories")
-    candidates = materialize(clean_table(histories, scope=["feed_id"]), "feed-rows")
+    candidates = clean_table(histories, scope=["feed_id"], reused=True)
     statuses = materialize(_feed_statuses(files, current, histories, candidates), "feed-statuses")
     published = statuses.where(F.col("status") == "published").select("feed_id")
     warehouse.replace_table(f"{warehouse.raw}.feed_daily", salted_join(candidates, published, ["feed_id"], "semi"))

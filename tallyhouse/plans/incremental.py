@@ -4,11 +4,11 @@ Callers number their increments from 1. An increment whose number is recorded al
 so a stopped run is resumed by running it again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.measures import holds, total
+from tallyhouse.functions.measures import holds, or_zero, total
 from tallyhouse.operators.daily import daily_totals
 from tallyhouse.operators.increments import with_increments
 from tallyhouse.operators.marts import with_indicators
@@ -28,66 +28,61 @@ from tallyhouse.schema import (
     WHOLE,
     layout,
 )
-from tallyhouse.sources.keyed_table import KeyedTable
-
-_MERGED = layout(
-    country_region=TEXT,
-    province_state=TEXT,
-    obs_date=DAY,
-    cumulative_confirmed=WHOLE,
-    cumulative_deaths=WHOLE,
-    new_confirmed=REAL,
-    new_deaths=REAL,
-    is_data_correction=FLAG,
-    change_kind=TEXT,
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import Ledger
+
+_FIGURES = layout(
+    cumulative_confirmed=WHOLE, cumulative_deaths=WHOLE, new_confirmed=REAL, new_deaths=REAL, is_data_correction=FLAG
+)
+_MERGED = StructType(
+    [*layout(country_region=TEXT, province_state=TEXT, obs_date=DAY), *_FIGURES, *layout(change_kind=TEXT)]
 )
 
-# Stored with each row: its totals as first loaded, and the reports that have replaced them since.
+# Stored with each row that a merge writes: its totals as first loaded, the reports that have set
+# them since, and the figures of the row that it replaced.
 _REPORT = layout(published_at=INSTANT, report_id=WHOLE, cumulative_count=WHOLE)
-_ORIGINS = layout(loaded=layout(**dict.fromkeys(TOTALS, WHOLE)), confirmed_report=_REPORT, deaths_report=_REPORT)
+_ORIGINS = layout(
+    loaded=layout(**dict.fromkeys(TOTALS, WHOLE)), confirmed_report=_REPORT, deaths_report=_REPORT, replaced=_FIGURES
+)
 
 
 class MergedTable:
     """The raw table at one row per series and day, into which reports are merged in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, StructType([*_MERGED, *_ORIGINS]), SERIES_DAY)
+        self._table = Ledger(spark, folder, StructType([*_MERGED, *_ORIGINS]), SERIES_DAY)
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table; of a day's repeated totals the greatest counts."""
-        origins = daily_totals(raw).select(
-            *SERIES,
-            F.col("report_date").alias("obs_date"),
-            F.struct(*TOTALS).alias("loaded"),
-            *(F.lit(None).cast(_REPORT).alias(f"{dataset}_report") for dataset in DATASETS),
-        )
-        self._table.upsert(_derive(origins), version=0)
+        rows = _with_increments(daily_totals(raw).withColumnRenamed("report_date", "obs_date"))
+        untouched = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGINS}
+        self._table.append(rows.withColumns({"change_kind": F.lit("unchanged"), **untouched}), version=0)
 
     def merge(self, reports: DataFrame, number: int) -> None:
         """Update and insert the reported totals, and repair the increment that follows each.
 
-        Only the reported series are recomputed, and only those rows are written.
+        Only the reported series are shuffled, and only the rows that can have changed are written.
         """
-        offered = (
-            reports.where(F.col("dataset").isin(*DATASETS))
-            .groupBy(*SERIES_DAY)
-            .agg(*(last_report_of(name).alias(f"{name}_report") for name in DATASETS), F.lit(True).alias("reported"))
-        )
-        stored = self._table.read(matching=offered.select(*SERIES).distinct())
-        # Both sides have at most one row per day, so a series fits a task, and one shuffle serves all steps.
-        origins = (
-            stored.unionByName(offered, allowMissingColumns=True)
-            .repartition(*SERIES)
-            .groupBy(*SERIES_DAY)
-            .agg(*(F.max(name).alias(name) for name in (*_ORIGINS.names, "reported")))
+        if self._table.has(number):
+            return
+        known = reports.where(F.col("dataset").isin(*DATASETS))
+        offered = known.groupBy(*SERIES_DAY).agg(
+            *(last_report_of(name).alias(f"{name}_report") for name in DATASETS), F.lit(True).alias("reported")
         )
+        stored = self._table.read(matching=materialize(known.select(*SERIES).distinct(), "reported-series"))
         affected = holds(F.col("reported") | F.lag("reported").over(_by_date()))
-        self._table.upsert(_derive(origins).withColumn("affected", affected).where("affected"), number)
+        rows = _settle(_origins(stored, offered)).withColumn("affected", affected).where("affected")
+        self._table.upsert(rows, number, is_update=F.col("replaced").isNotNull())
 
-    def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that an increment replaced, and the rows that it wrote."""
+    def moves(self, number: int) -> DataFrame:
+        """For each row that an increment wrote, the change in every measure and in `corrected_rows`."""
         written = self._table.written_at(number)
-        return self._table.read(matching=written.select(*SERIES_DAY), before=number), written
+        flag_before = or_zero(F.col("replaced.is_data_correction").cast(WHOLE))
+        return written.select(
+            *SERIES_DAY,
+            *((or_zero(name) - or_zero(f"replaced.{name}")).alias(name) for name in MEASURES),
+            (F.col("is_data_correction").cast(WHOLE) - flag_before).alias("corrected_rows"),
+        )
 
     def read(self) -> DataFrame:
         """The whole table; `change_kind` compares each row with the starting table."""
@@ -101,55 +96,71 @@ class IncrementalMart:
         self._locations = MergedTable(spark, f"{folder}/locations")
         # A count of corrected rows can go down again, which the mart's flag alone could not.
         columns = StructType([*COUNTRY_MART, *layout(corrected_rows=WHOLE)])
-        self._countries = KeyedTable(spark, f"{folder}/countries", columns, ["country_region", "report_date"])
+        self._countries = Ledger(spark, f"{folder}/countries", columns, ["country_region"])
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table and its mart."""
         self._locations.start(raw)
-        self._countries.upsert(_mart(_shares(self._locations.read(), sign=1)), version=0)
+        self._countries.append(_mart(self._moves(0)), version=0)
 
     def apply(self, reports: DataFrame, number: int) -> None:
         """Merge reports, and move the sums of the countries that they touch by the rows that changed."""
         if self._countries.has(number):
             return
         self._locations.merge(reports, number)
-        replaced, written = self._locations.changes(number)
-        moves = _shares(written, sign=1).unionByName(_shares(replaced, sign=-1))
-        stored = self._countries.read(matching=written.select("country_region").distinct())
-        self._countries.upsert(_mart(moves.unionByName(stored.select(*moves.columns))), number)
+        moves = self._moves(number)
+        touched = moves.select("country_region").distinct()
+        stored = self._countries.read(matching=touched).select(*moves.columns)
+        self._countries.replace(touched, _mart(moves.unionByName(stored)), number)
 
     def read(self) -> DataFrame:
         """The mart as it is stored."""
         return self._countries.read().select(*COUNTRY_MART.names)
 
+    def _moves(self, number: int) -> DataFrame:
+        return self._locations.moves(number).drop("province_state").withColumnRenamed("obs_date", "report_date")
 
-def _by_date():
+
+def _by_date() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("obs_date")
 
 
-def _derive(origins: DataFrame) -> DataFrame:
+def _with_increments(totals: DataFrame) -> DataFrame:
+    previous = {f"previous_{dataset}": F.lag(name).over(_by_date()) for dataset, name in zip(DATASETS, TOTALS)}
+    return with_increments(totals.withColumns(previous))
+
+
+def _origins(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The origins of every `reported` day and of the stored days on either side of it.
+
+    Both tables have at most one row per day, so a series fits a task, and one shuffle serves all steps.
+    """
+    # An offer sorts after its day's stored row, so the day before it is up to two rows away.
+    around = Window.partitionBy(*SERIES).orderBy("obs_date", "reported").rowsBetween(-1, 2)
+    loaded = F.when(F.col("change_kind") == "unchanged", F.struct(*TOTALS)).otherwise(F.col("loaded"))
+    return (
+        stored.drop("replaced")
+        .unionByName(offered, allowMissingColumns=True)
+        .withColumn("is_near", F.bool_or("reported").over(around))
+        .where("is_near")
+        .withColumns({"loaded": loaded, "replaced": F.when(F.col("reported").isNull(), F.struct(*_FIGURES.names))})
+        .groupBy(*SERIES_DAY)
+        .agg(*(F.max(name).alias(name) for name in (*_ORIGINS.names, "reported")))
+    )
+
+
+def _settle(origins: DataFrame) -> DataFrame:
     """The totals that the origins yield, with increments, flag and `change_kind`."""
-    totals, previous = {}, {}
+    totals = {}
     for dataset, name in zip(DATASETS, TOTALS):
         report = F.col(f"{dataset}_report")
         totals[name] = F.when(report.isNull(), F.col("loaded")[name]).otherwise(report["cumulative_count"])
-        previous[f"previous_{dataset}"] = F.lag(name).over(_by_date())
     change_kind = (
         F.when(F.col("loaded").isNull(), "inserted")
         .when(F.col("loaded") == F.struct(*TOTALS), "unchanged")
         .otherwise("updated")
     )
-    return with_increments(origins.withColumns(totals).withColumns(previous)).withColumn("change_kind", change_kind)
-
-
-def _shares(rows: DataFrame, sign: int) -> DataFrame:
-    """What each row adds to, or with a negative sign takes from, the sums of its country and day."""
-    return rows.select(
-        F.col("obs_date").alias("report_date"),
-        "country_region",
-        *((F.col(name) * sign).alias(name) for name in MEASURES),
-        (F.col("is_data_correction").cast(WHOLE) * sign).alias("corrected_rows"),
-    )
+    return _with_increments(origins.withColumns(totals)).withColumn("change_kind", change_kind)
 
 
 def _mart(shares: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Two ways to load rows that are offered as text: whole batches behind the gate, or row by row."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,9 +10,12 @@ from tallyhouse.operators.skew import salted_join
 from tallyhouse.quality.conform import convert
 from tallyhouse.quality.gate import split_rows, verdicts
 from tallyhouse.schema import CLEAN_TABLE, FLAG, REAL, TEXT, WHOLE, layout
-from tallyhouse.sources.keyed_table import GroupedTable, KeyedTable
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import KeyedTable, Ledger
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _BATCH = ("target_id", "batch_id")
 _VERDICTS = layout(target_id=WHOLE, batch_id=WHOLE, row_count=WHOLE, total_cases=WHOLE, pass_rate=REAL, passed=FLAG)
 _ROWS = StructType([*layout(row_id=WHOLE, batch_id=WHOLE, target_id=WHOLE), *CLEAN_TABLE, *layout(remarks=TEXT)])
@@ -21,7 +26,7 @@ class GatedTargets:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._verdicts = KeyedTable(spark, f"{folder}/verdicts", _VERDICTS, _BATCH)
-        self._targets = GroupedTable(spark, f"{folder}/targets", _ROWS, ["target_id"], newest_by=["batch_id"])
+        self._targets = Ledger(spark, f"{folder}/targets", _ROWS, ["target_id"])
 
     def offer(self, batches: DataFrame) -> DataFrame:
         """Gate any number of batches, let the latest good one replace its target, and return their verdicts.
@@ -32,8 +37,11 @@ class GatedTargets:
         version = self._verdicts.last_version() + 1
         self._verdicts.upsert(verdicts(batches, _BATCH), version)
         judged = self._verdicts.written_at(version)
-        winners = judged.where("passed").groupBy("target_id").agg(F.max("batch_id").alias("batch_id"))
+        latest = self._verdicts.read().where("passed").groupBy("target_id").agg(F.max("batch_id").alias("batch_id"))
+        winners = materialize(judged.join(latest, [*_BATCH], "semi").select(*_BATCH), "winning-batches")
         self._targets.replace(winners, convert(salted_join(batches, winners, _BATCH, "semi")), version)
+        if refused := judged.where("NOT passed").count():
+            log.warning("%d batches failed the gate and left their targets as they were", refused)
         return judged
 
     def contents(self) -> DataFrame:

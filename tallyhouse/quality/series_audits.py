@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.functions.measures import median_of_sorted
-from tallyhouse.operators.daily import confirmed_totals, daily_counts
+from tallyhouse.operators.daily import confirmed_totals, daily_cases
 from tallyhouse.schema import SERIES
 
 
@@ -50,7 +50,7 @@ def spikes(
     """Days whose new cases exceed `factor` times the median of the series' recent days."""
     before = calendar_window(SERIES, "report_date", -lookback_days, -1)
     return (
-        daily_counts(raw)
+        daily_cases(raw)
         .withColumn("recent", F.collect_list("new_confirmed").over(before))
         .where((F.col("new_confirmed") >= min_cases) & (F.size("recent") >= min_days))
         .withColumn("recent", F.sort_array("recent"))

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import last_date, month_start
 from tallyhouse.functions.measures import at_least_zero, closing_total, or_zero, total
+from tallyhouse.operators.daily import day_blocks, with_block
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.quality.gate import holds_mostly, is_plausible, pass_rate
 from tallyhouse.schema import CLEAN_TABLE, COORDINATES, DATASETS, SERIES, SERIES_DAY
+from tallyhouse.sources.scratch import materialize
 
 
 def plausibility_by_country(raw: DataFrame) -> DataFrame:
@@ -24,9 +27,13 @@ def plausibility_by_country(raw: DataFrame) -> DataFrame:
 def repeated_days(raw: DataFrame) -> DataFrame:
     """Days on which a series has several rows, with how many of the rows and their coordinates differ.
 
-    Each step combines its rows before it shuffles them, so a day with very many rows stays cheap.
+    A first pass over the keys alone finds the blocks of days that have more rows than days. Only
+    their rows are compared, and each step combines them before it shuffles them.
     """
-    variants = raw.groupBy(*CLEAN_TABLE.names).agg(F.count("*").alias("row_count"))
+    block = [*SERIES, "block_start"]
+    crowded = materialize(day_blocks(raw, SERIES).where("row_count > bit_count(seen)").select(*block), "crowded-blocks")
+    suspects = salted_join(with_block(raw), crowded, block, "semi")
+    variants = suspects.groupBy(*CLEAN_TABLE.names).agg(F.count("*").alias("row_count"))
     days = variants.groupBy(*SERIES_DAY).agg(
         F.sum("row_count").alias("row_count"),
         F.count("*").alias("distinct_rows"),

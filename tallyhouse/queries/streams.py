@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import hour_number
 from tallyhouse.sources.scratch import fresh_folder
 from tallyhouse.sources.tables import read_reports, read_table
 from tallyhouse.streaming.counts import CorrectionAlerts, CountryTotals, LatestCounts
@@ -39,8 +40,7 @@ def stream_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's long table, replaced whenever a newer readable snapshot arrives."""
     job = SnapshotRefresh(spark, fresh_folder(spark, "stream"), read_table(spark, data_dir, "country_aliases"))
-    landing_hour = F.unix_date(F.to_date("landed_at")) * 24 + F.hour("landed_at")
-    return replay(job, read_table(spark, data_dir, "snapshot_files"), landing_hour)
+    return replay(job, read_table(spark, data_dir, "snapshot_files"), hour_number("landed_at"))
 
 
 def _replay_reports(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:

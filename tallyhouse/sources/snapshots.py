@@ -7,9 +7,10 @@ they are scanned, by built-in expressions, into histories (see `operators.reshap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import once
 from tallyhouse.functions.csv_text import data_lines, header_line, split_fields
 from tallyhouse.functions.measures import holds
-from tallyhouse.functions.text_values import null_if_missing, parse_date_label, parse_decimal, parse_whole_number
+from tallyhouse.functions.text_values import null_if_missing, parse_date_label, parse_decimal, parse_whole_numbers
 from tallyhouse.operators.ordering import first_rows
 from tallyhouse.schema import SOURCE_HEADER
 
@@ -31,7 +32,7 @@ def newest_files(files: DataFrame, count: int = 1) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's date `labels`, their `dates`, and the `problem` that makes it unreadable, if any."""
-    fields = _once(files, "_fields", split_fields(header_line(F.col("csv_text"))))
+    fields = files.withColumn("_fields", once(split_fields(header_line(F.col("csv_text")))))
     labelled = fields.withColumn("labels", F.slice("_fields", _LEAD + 1, F.size("_fields")))
     problem = (
         F.when(F.slice("_fields", 1, _LEAD) != F.lit(list(SOURCE_HEADER)), "wrong_header")
@@ -39,7 +40,7 @@ def with_header(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_compact("dates")) < F.size("dates"), "bad_date")
         .when(F.size(F.array_distinct("dates")) < F.size("dates"), "repeated_date")
     )
-    dated = _once(labelled, "dates", F.transform("labels", parse_date_label))
+    dated = labelled.withColumn("dates", once(F.transform("labels", parse_date_label)))
     return dated.withColumn("problem", problem).drop("_fields")
 
 
@@ -66,42 +67,41 @@ def read_cells(files: DataFrame) -> DataFrame:
 
     `malformed` marks a row whose count or coordinates are text that is no number; that value is null.
     """
-    cell = F.inline(F.arrays_zip("dates", "_cells")).alias("obs_date", "_cell")
-    cells = _lines(files).select("*", cell).withColumn("cumulative_count", parse_whole_number(F.col("_cell")))
-    junk = _is_junk(F.col("_cell"), F.col("cumulative_count"))
-    return cells.withColumn("malformed", F.col("_misplaced") | junk).drop("dates", "_cells", "_cell", "_misplaced")
+    cell = F.inline(F.arrays_zip("dates", "counts", "_cells")).alias("obs_date", "cumulative_count", "_cell")
+    malformed = F.col("_misplaced") | _is_junk(F.col("_cell"), F.col("cumulative_count"))
+    cells = _lines(files).select("*", cell).withColumn("malformed", malformed)
+    return cells.drop("dates", "counts", "_cells", "_cell", "_misplaced")
 
 
 def read_histories(files: DataFrame) -> DataFrame:
     """One history per line of the readable files; it is `malformed` if any of its rows would be."""
-    lines = _lines(files).withColumn("counts", F.zip_with("dates", "_cells", lambda _, cell: parse_whole_number(cell)))
     junk = F.array_contains(F.zip_with("_cells", "counts", _is_junk), True)
-    return lines.withColumn("malformed", F.col("_misplaced") | junk).drop("_cells", "_misplaced")
+    padded = F.concat("counts", F.array_repeat(F.lit(None), F.size("dates") - F.size("counts")))
+    histories = _lines(files).withColumns({"counts": padded, "malformed": F.col("_misplaced") | junk})
+    return histories.drop("_cells", "_misplaced")
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Lines with a typed location and their `_cells` as text: at most one per date, fewer if the line is short."""
+    """Lines with a typed location, and their `_cells` and `counts`: one per date, or fewer if the line is short."""
     kept = [name for name in files.columns if name != "csv_text"]
-    readable = with_header(files).where(F.col("problem").isNull())
-    fields = F.col("_fields")
-    lines = readable.select(*kept, "dates", F.explode(F.transform(data_lines(F.col("csv_text")), split_fields)).alias("_fields"))
-    province, country, latitude, longitude = (F.get(fields, place) for place in range(_LEAD))
-    return lines.select(
+    fields = F.explode(F.transform(data_lines(F.col("csv_text")), split_fields))
+    province, country, latitude, longitude = (F.get("_fields", place) for place in range(_LEAD))
+    typed = {
+        "province_state": null_if_missing(province),
+        "country_region": null_if_missing(country),
+        "latitude": parse_decimal(latitude),
+        "longitude": parse_decimal(longitude),
+        "_cells": F.slice("_fields", _LEAD + 1, F.size("dates")),
+    }
+    lines = with_header(files).where("problem IS NULL").select(*kept, "dates", fields.alias("_fields"))
+    return lines.withColumns(typed).select(
         *kept,
-        null_if_missing(province).alias("province_state"),
-        null_if_missing(country).alias("country_region"),
-        parse_decimal(latitude).alias("latitude"),
-        parse_decimal(longitude).alias("longitude"),
-        (_is_junk(latitude, parse_decimal(latitude)) | _is_junk(longitude, parse_decimal(longitude))).alias("_misplaced"),
+        *typed,
         "dates",
-        F.slice(fields, _LEAD + 1, F.size("dates")).alias("_cells"),
+        parse_whole_numbers(F.col("_cells")).alias("counts"),
+        (_is_junk(latitude, F.col("latitude")) | _is_junk(longitude, F.col("longitude"))).alias("_misplaced"),
     )
 
 
 def _is_junk(text: Column, value: Column) -> Column:
     return value.isNull() & null_if_missing(text).isNotNull()
-
-
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters reuse it instead of inlining it."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,27 +1,14 @@
 """Jobs that follow the current total of every cell through late, repeated and restated reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.measures import total
 from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
-from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports, last_report_of
-from tallyhouse.schema import (
-    CELL,
-    COUNT_REPORTS,
-    DATASETS,
-    DAY,
-    INSTANT,
-    REAL,
-    SERIES,
-    SERIES_DAY,
-    TEXT,
-    TOTALS,
-    WHOLE,
-    layout,
-)
-from tallyhouse.sources.keyed_table import GroupedTable, KeyedTable
+from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
+from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
+from tallyhouse.sources.versioned import KeyedTable, Ledger
 from tallyhouse.streaming.runner import StreamJob
 
 _CELL_TYPES = dict(zip(CELL, (TEXT, TEXT, TEXT, DAY)))
@@ -56,8 +43,8 @@ class LatestCounts(StreamJob):
 class CountryTotals(StreamJob):
     """Totals and fatality rate per country and day.
 
-    A batch moves the stored sums by the difference that it makes to its own cells, so one report
-    from a large country does not add up all the country's provinces again.
+    A batch has the country-days that it reports on summed again from their current cells, so a
+    restated figure replaces its predecessor.
     """
 
     input_schema = COUNT_REPORTS
@@ -69,16 +56,17 @@ class CountryTotals(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch.where(F.col("dataset").isin(*DATASETS))), number)
-        arrived = self._cells.written_at(number)
-        known = self._cells.read(matching=arrived.select(*SERIES_DAY), before=number)
-        moves = _moves(known, arrived).drop("province_state")
-        stored = self._totals.read(matching=arrived.select(*self._totals.key).distinct(), before=number)
+        touched = self._cells.written_at(number).select(*self._totals.key).distinct()
         sums = (
-            moves.unionByName(stored.select(*moves.columns))
+            total(F.when(F.col("dataset") == dataset, F.col("cumulative_count"))).alias(name)
+            for dataset, name in zip(DATASETS, TOTALS)
+        )
+        country_days = (
+            self._cells.read(matching=touched)
             .groupBy(*self._totals.key)
-            .agg(*(F.sum(name).alias(name) for name in (*TOTALS, "provinces_reporting")))
+            .agg(*sums, F.count_distinct("province_state").alias("provinces_reporting"))
         )
-        self._totals.upsert(with_fatality_rate(sums), number)
+        self._totals.upsert(with_fatality_rate(country_days), number)
 
     def read(self) -> DataFrame:
         return self._totals.read().withColumnRenamed("obs_date", "report_date")
@@ -96,14 +84,15 @@ class CorrectionAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._cells = _cell_table(spark, folder)
-        self._alerts = GroupedTable(spark, f"{folder}/alerts", _ALERTS, ["dataset", *SERIES])
+        self._alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, ["dataset", *SERIES])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch), number)
         touched = self._cells.written_at(number).select(*self._alerts.key).distinct()
         by_date = Window.partitionBy(*self._alerts.key).orderBy("obs_date")
+        # The join's shuffle by series also serves the pick of current cells and the window.
         falls = (
-            self._cells.read(matching=touched)
+            self._cells.read(matching=touched.hint("shuffle_hash"))
             .withColumn("previous_date", F.lag("obs_date").over(by_date))
             .withColumn("previous_count", F.lag("cumulative_count").over(by_date))
             .withColumn("new_count", increment(F.col("cumulative_count"), F.col("previous_count")))
@@ -117,17 +106,3 @@ class CorrectionAlerts(StreamJob):
 
 def _cell_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/cells", _CURRENT, CELL, newest_by=PUBLICATION_ORDER)
-
-
-def _moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per series and day, how the arrived reports change each total, and 1 if they are its first."""
-
-    def change(dataset: str) -> Column:
-        after, before = last_report_of(dataset), last_report_of(dataset, among=F.col("was_known"))
-        return or_zero(after["cumulative_count"]) - or_zero(before["cumulative_count"])
-
-    reports = known.withColumn("was_known", F.lit(True)).unionByName(arrived.withColumn("was_known", F.lit(False)))
-    return reports.groupBy(*SERIES_DAY).agg(
-        *(change(dataset).alias(name) for dataset, name in zip(DATASETS, TOTALS)),
-        (~F.bool_or("was_known")).cast(WHOLE).alias("provinces_reporting"),
-    )

@@ -1,18 +1,18 @@
 """Jobs that look at every single report, rather than at the current one of each cell."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import hour_start
+from tallyhouse.functions.dates import hour_number, hour_start
 from tallyhouse.functions.measures import holds
-from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES_DAY, TEXT, WHOLE, layout
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.sources.versioned import KeyedTable, Ledger
 from tallyhouse.streaming.runner import StreamJob
 
-_HOUR = timedelta(hours=1)
-
 _HOURLY = layout(
     hour_start=INSTANT,
     dataset=TEXT,
@@ -33,20 +33,33 @@ _PAIRS = layout(
     deaths_exceed=FLAG,
 )
 
+_PAIRING_HOURS = 1
+# Reports meet in periods of this length. Shorter ones copy more reports, longer ones compare more in vain.
+_PERIOD_HOURS = 4
+
 
 class _ReportLog:
-    """Every report received so far, once. The publication time is part of the key, so reads can skip files by it."""
+    """Every report received so far, once.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, f"{folder}/reports", COUNT_REPORTS, ["report_id", "published_at"])
+    Each version covers a short stretch of publication times, so a read of one stretch skips most files.
+    """
 
-    def record(self, batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-        """Add a batch. Returns its reports, and all reports published during its span or within an hour of it."""
-        self._table.upsert(batch.distinct(), number)
-        arrived = self._table.written_at(number)
-        first, last = (arrived.agg(end("published_at")).scalar() for end in (F.min, F.max))
-        span = F.col("published_at").between(first - F.lit(_HOUR), last + F.lit(_HOUR))
-        return arrived, self._table.read().where(span)
+    def __init__(self, spark: SparkSession, folder: str, without: Sequence[str] = ()):
+        columns = StructType([field for field in COUNT_REPORTS if field.name not in without])
+        self._table = Ledger(spark, f"{folder}/reports", columns.add("arrival", WHOLE), ["report_id"])
+
+    def record(self, batch: DataFrame, number: int) -> DataFrame:
+        """Add the reports that were not received before, and return them. Their `arrival` is the batch's number."""
+        reports = batch.withColumn("arrival", F.lit(number).cast(WHOLE)).select(*self._table.schema.names)
+        seen = self.published_around(batch).select("report_id")
+        self._table.append(reports.dropDuplicates(["report_id"]).join(seen, "report_id", "anti"), number)
+        return self._table.written_at(number)
+
+    def published_around(self, reports: DataFrame, hours: int = 0) -> DataFrame:
+        """The logged reports from `hours` before the first of `reports` to `hours` after the last."""
+        first, last = (reports.agg(end("published_at")).scalar() for end in (F.min, F.max))
+        margin = F.lit(timedelta(hours=hours))
+        return self._table.read().where(F.col("published_at").between(first - margin, last + margin))
 
 
 class HourlyQuality(StreamJob):
@@ -56,19 +69,27 @@ class HourlyQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._log = _ReportLog(spark, folder)
+        self._log = _ReportLog(spark, folder, without=SERIES)
         self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY, ["hour_start", "dataset"])
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        arrived, nearby = self._log.record(batch, number)
-        key = [hour_start("published_at").alias("hour_start"), "dataset"]
-        recounted = nearby.groupBy(*key).agg(
-            F.count("*").alias("report_count"),
-            F.count_if(F.col("cumulative_count").isNull()).alias("null_reports"),
-            F.count_if(F.col("cumulative_count") < 0).alias("negative_reports"),
-            F.count_if(F.date_diff(F.to_date("published_at"), "obs_date") > 1).alias("late_reports"),
+        figures = {
+            "report_count": F.count("*"),
+            "null_reports": F.count_if(F.col("cumulative_count").isNull()),
+            "negative_reports": F.count_if(F.col("cumulative_count") < 0),
+            "late_reports": F.count_if(F.date_diff(F.to_date("published_at"), "obs_date") > 1),
+        }
+        arrived = (
+            self._log.record(batch, number)
+            .groupBy(hour_start("published_at").alias("hour_start"), "dataset")
+            .agg(F.lit(True).alias("changed"), *(figure.alias(name) for name, figure in figures.items()))
         )
-        self._hours.upsert(recounted.join(arrived.select(*key).distinct(), [*self._hours.key], "semi"), number)
+        hours = (
+            arrived.unionByName(self._hours.read(), allowMissingColumns=True)
+            .groupBy(*self._hours.key)
+            .agg(F.bool_or("changed").alias("changed"), *(F.sum(name).alias(name) for name in figures))
+        )
+        self._hours.upsert(hours.where("changed"), number)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -78,6 +99,7 @@ class MeasurePairs(StreamJob):
     """Pairs of a confirmed and a deaths report on one series and day, published at most an hour apart.
 
     A report without a partner is stored alone at once, and that row is removed when one arrives.
+    Each batch makes two versions of the table: one for its pairs and one for its lone reports.
     """
 
     input_schema = COUNT_REPORTS
@@ -85,52 +107,55 @@ class MeasurePairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._log = _ReportLog(spark, folder)
-        self._pairs = KeyedTable(spark, f"{folder}/pairs", _PAIRS, _PAIR_KEY)
+        # `waited` names the dataset whose report came in an earlier batch than its partner, if one did.
+        self._pairs = Ledger(spark, f"{folder}/pairs", StructType([*_PAIRS, *layout(waited=TEXT)]), _PAIR_KEY)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        arrived, nearby = self._log.record(batch.where(F.col("dataset").isin(*DATASETS)), number)
-        found = _with_partners(arrived, nearby).groupBy(*_PAIRS.names).count()
-        # A pair that only one of its reports found has a partner from an earlier batch.
-        joined_later = found.where("count = 1").dropna(subset=[*_PAIR_KEY])
-        lone_rows = joined_later.select(_PAIR_KEY[0]).unionByName(
-            joined_later.select(_PAIR_KEY[1]), allowMissingColumns=True
+        arrived = self._log.record(batch.where(F.col("dataset").isin(*DATASETS)), number)
+        self._pairs.append(_new_pairs(self._log.published_around(arrived, _PAIRING_HOURS), number), 2 * number)
+        pairs = self._pairs.written_at(2 * number)
+        paired = pairs.select(F.explode(F.array(*_PAIR_KEY)).alias("report_id"))
+        no_longer_alone = pairs.where("waited IS NOT NULL").select(
+            *(F.when(F.col("waited") == dataset, F.col(name)).alias(name) for dataset, name in zip(DATASETS, _PAIR_KEY))
         )
-        self._pairs.upsert(found, number, delete=lone_rows.distinct())
+        lone = _lone_rows(arrived.join(paired, "report_id", "anti"))
+        self._pairs.replace(no_longer_alone.distinct(), lone, 2 * number + 1)
 
     def read(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.read().select(*_PAIRS.names)
 
 
-def _with_partners(reports: DataFrame, candidates: DataFrame) -> DataFrame:
-    """A row for each of `reports` and each of its partners among `candidates`, or one row if it has none.
+def _new_pairs(reports: DataFrame, arrival: int) -> DataFrame:
+    """The pairs among logged reports of which at least one has this `arrival`.
 
-    The clock hour is part of the join key, so an often restated cell is split by hour and only
-    reports of adjacent hours are compared.
+    The period of publication is part of the join key, so an often restated cell is split over time.
     """
-    report = F.struct("dataset", "report_id", "published_at", "cumulative_count")
-    is_confirmed, hour = F.col("dataset") == "confirmed", hour_start("published_at")
-    seeking = reports.select(*SERIES_DAY, hour.alias("hour"), is_confirmed.alias("side"), report.alias("own"))
-    offering = candidates.select(
-        *SERIES_DAY,
-        F.explode(F.array(hour - F.lit(_HOUR), hour, hour + F.lit(_HOUR))).alias("hour"),
-        (~is_confirmed).alias("side"),
-        report.alias("partner"),
-    )
-    keys = [F.col(f"seeking.{name}") == F.col(f"offering.{name}") for name in (*SERIES_DAY, "hour", "side")]
-    close = F.abs(F.col("own.published_at") - F.col("partner.published_at")) <= F.lit(_HOUR)
-
-    def side(dataset: str) -> Column:
-        return F.when(F.col("own.dataset") == dataset, F.col("own")).otherwise(F.col("partner"))
-
-    confirmed, deaths = (side(dataset)["cumulative_count"] for dataset in DATASETS)
-    return (
-        seeking.alias("seeking")
-        .join(offering.alias("offering"), [*keys, close], "left")
-        .select(
-            *(side(dataset)["report_id"].alias(f"{dataset}_report_id") for dataset in DATASETS),
-            *(f"seeking.{name}" for name in SERIES_DAY),
-            confirmed.alias("cumulative_confirmed"),
-            deaths.alias("cumulative_deaths"),
-            holds(deaths > confirmed).alias("deaths_exceed"),
-        )
+
+    def period(hours_later: int) -> Column:
+        return F.floor((hour_number("published_at") + hours_later) / _PERIOD_HOURS)
+
+    within_reach = F.explode(F.sequence(period(-_PAIRING_HOURS), period(_PAIRING_HOURS)))
+    confirmed = reports.where("dataset = 'confirmed'").withColumn("period", period(0)).alias("confirmed")
+    deaths = reports.where("dataset = 'deaths'").withColumn("period", within_reach).alias("deaths")
+    conditions = [
+        *(F.expr(f"confirmed.{name} = deaths.{name}") for name in (*SERIES_DAY, "period")),
+        F.expr(f"abs(confirmed.published_at - deaths.published_at) <= INTERVAL {_PAIRING_HOURS} HOUR"),
+        F.greatest("confirmed.arrival", "deaths.arrival") == arrival,
+    ]
+    return confirmed.join(deaths.hint("merge"), conditions).select(
+        *(F.col(f"{dataset}.report_id").alias(f"{dataset}_report_id") for dataset in DATASETS),
+        *(f"confirmed.{name}" for name in SERIES_DAY),
+        *(F.col(f"{dataset}.cumulative_count").alias(f"cumulative_{dataset}") for dataset in DATASETS),
+        holds(F.expr("deaths.cumulative_count > confirmed.cumulative_count")).alias("deaths_exceed"),
+        F.coalesce(*(F.when(F.col(f"{dataset}.arrival") < arrival, dataset) for dataset in DATASETS)).alias("waited"),
     )
+
+
+def _lone_rows(reports: DataFrame) -> DataFrame:
+    """Reports in the layout of pairs, with the other side null."""
+    columns = {"deaths_exceed": F.lit(False), "waited": F.lit(None).cast(TEXT)}
+    for dataset in DATASETS:
+        is_own_side = F.col("dataset") == dataset
+        columns[f"{dataset}_report_id"] = F.when(is_own_side, F.col("report_id"))
+        columns[f"cumulative_{dataset}"] = F.when(is_own_side, F.col("cumulative_count"))
+    return reports.withColumns(columns)

@@ -6,36 +6,39 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
 from tallyhouse.operators.skew import fill_cores
 from tallyhouse.schema import DATASETS, DAY, INSTANT, SNAPSHOT_FILES, TEXT, WHOLE, layout
-from tallyhouse.sources.keyed_table import GroupedTable, KeyedTable
-from tallyhouse.sources.snapshots import FEED_DATASET, LANDING_ORDER, newest_files, read_cells, with_header
+from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
+from tallyhouse.sources.versioned import Ledger
 from tallyhouse.streaming.runner import StreamJob
 
-_FILE = {"feed_id": WHOLE, "dataset": TEXT, "file_id": WHOLE, "landed_at": INSTANT}
-_ARRIVALS = layout(**_FILE, refusal=TEXT)
+_FILE = {"feed_id": WHOLE, "dataset": TEXT, "file_id": WHOLE}
+_ARRIVALS = layout(**_FILE, landed_at=INSTANT, refusal=TEXT)
 _ROWS = layout(**_FILE, province_state=TEXT, country_region=TEXT, obs_date=DAY, cumulative_count=WHOLE)
 
 
 class SnapshotRefresh(StreamJob):
-    """The long table of each feed and dataset, replaced whole by every newer readable file."""
+    """The long table of each feed and dataset, replaced whole by every newer readable file.
+
+    Every file's header is read; its lines are parsed only if no newer readable file has arrived.
+    """
 
     input_schema = SNAPSHOT_FILES
 
     def __init__(self, spark: SparkSession, folder: str, aliases: Aliases = STANDARD_ALIASES):
         super().__init__(spark, folder)
         self._aliases = aliases
-        self._arrivals = KeyedTable(spark, f"{folder}/arrivals", _ARRIVALS, ["file_id"])
-        self._rows = GroupedTable(spark, f"{folder}/rows", _ROWS, FEED_DATASET, newest_by=LANDING_ORDER)
+        self._arrivals = Ledger(spark, f"{folder}/arrivals", _ARRIVALS, ["file_id"])
+        self._rows = Ledger(spark, f"{folder}/rows", _ROWS, FEED_DATASET)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         refusal = F.when(F.col("dataset").isin(*DATASETS), F.col("problem")).otherwise("unknown_dataset")
-        self._arrivals.upsert(with_header(batch).withColumn("refusal", refusal), number)
-        accepted = self._arrivals.written_at(number).where(F.col("refusal").isNull())
-        newest = accepted.join(newest_files(accepted), "file_id", "semi")
-        cells = read_cells(fill_cores(batch).join(newest, "file_id", "semi"))
-        self._rows.replace(newest, standardize_names(cells, self._aliases), number)
+        self._arrivals.append(with_header(batch).withColumn("refusal", refusal), number)
+        current = newest_files(self._arrivals.read().where("refusal IS NULL"))
+        replacing = self._arrivals.written_at(number).join(current, "file_id", "semi")
+        cells = read_cells(fill_cores(batch).join(current, "file_id", "semi"))
+        self._rows.replace(replacing, standardize_names(cells, self._aliases), number)
 
     def read(self) -> DataFrame:
-        return self._rows.read().drop("landed_at")
+        return self._rows.read()
 
     def refused_files(self) -> DataFrame:
         """The files that changed nothing because of their header or dataset, each with its `refusal`."""
