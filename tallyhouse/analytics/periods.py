@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window, month_start, week_start
 from tallyhouse.functions.measures import closing_total, or_zero, ratio, total
 from tallyhouse.operators.daily import daily_cases
@@ -43,9 +44,7 @@ def months_by_level(raw: DataFrame) -> DataFrame:
         "closing_confirmed": or_zero(closing_total("cumulative_confirmed")),
         "series_count": F.lit(1),
     }
-    series = raw.groupBy(month_start("obs_date").alias("month_start"), *SERIES).agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
+    series = raw.groupBy(month_start("obs_date").alias("month_start"), *SERIES).agg(*named(figures))
     levels = [["month_start", *SERIES], ["month_start", "country_region"], ["month_start"]]
     level = (
         F.when(F.grouping("country_region") == 1, "world")

@@ -2,10 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hour_start
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.increments import with_daily_new
 from tallyhouse.operators.reports import current_reports, first_and_last_reports, report_stamp
@@ -53,7 +52,7 @@ def publication_delays(reports: DataFrame) -> DataFrame:
     """
     delays = {f"{end}_delay": F.date_diff(F.to_date(f"{end}.published_at"), "obs_date") for end in ("first", "last")}
     percentiles = [
-        F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {delay})").cast("int").alias(f"{delay}_p{percent}")
+        F.expr(f"int(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {delay})) AS {delay}_p{percent}")
         for delay, percent in (("first_delay", 50), ("first_delay", 90), ("last_delay", 90))
     ]
     return (
@@ -62,58 +61,3 @@ def publication_delays(reports: DataFrame) -> DataFrame:
         .groupBy("dataset", "country_region")
         .agg(F.count("*").alias("cell_count"), *percentiles, F.max("last_delay").alias("last_delay_max"))
     )
-
-
-def versions(reports: DataFrame) -> DataFrame:
-    """Every value that each cell has had, numbered, with the period in which it was the published one.
-
-    One cell may have been reported very often, so no step sorts a whole cell. Changes are found
-    within each hour; the hours' opening reports then meet to settle numbers and ends across hours,
-    and bring the answers back to their hour.
-    """
-    hours = _link_hours(_changes_within_hours(reports))
-    in_hour = Window.partitionBy(*CELL, "hour").orderBy("valid_from")
-    numbered = hours.withColumns(
-        {
-            "version_no": (F.first("versions_before").over(in_hour) + F.count_if("starts").over(in_hour)).cast("int"),
-            "valid_to": F.coalesce(F.lead("valid_from").over(in_hour), F.first("next_start").over(in_hour)),
-        }
-    )
-    return numbered.where("starts").select(*CELL, "version_no", "cumulative_count", "valid_from", "valid_to")
-
-
-def _changes_within_hours(reports: DataFrame) -> DataFrame:
-    """The report that `opens` each hour of a cell and those that change its count, with the hour's summary."""
-    count = F.col("cumulative_count")
-    in_hour = Window.partitionBy(*CELL, "hour").orderBy("valid_from")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        reports.groupBy(*CELL, F.col("published_at").alias("valid_from"))
-        .agg(F.max_by(count, "report_id").alias("cumulative_count"))
-        .withColumn("hour", hour_start("valid_from"))
-        .withColumns({"opens": F.row_number().over(in_hour) == 1, "before": F.lag(count).over(in_hour)})
-        .where(F.col("opens") | ~count.eqNullSafe(F.col("before")))
-        .withColumns(
-            {
-                "closing": F.last(count).over(whole_hour),
-                "changes": F.count("*").over(whole_hour) - 1,
-                "next_change": F.lead("valid_from").over(in_hour),
-            }
-        )
-    )
-
-
-def _link_hours(changes: DataFrame) -> DataFrame:
-    """Mark the rows that start a version; give opening rows the versions before their hour and the start after it."""
-    openers = Window.partitionBy(*CELL, F.when(~F.col("opens"), F.col("hour")))
-    forward, backward = openers.orderBy("hour"), openers.orderBy(F.desc("hour"))
-    differs = ~F.col("cumulative_count").eqNullSafe(F.lag("closing").over(forward))
-    marked = changes.withColumn("starts", ~F.col("opens") | (F.row_number().over(forward) == 1) | differs)
-    started = F.col("starts").cast("int") + F.col("changes")
-    first_start = F.when(F.col("starts"), F.col("valid_from")).otherwise(F.col("next_change"))
-    return marked.withColumns(
-        {
-            "versions_before": F.sum(started).over(forward.rowsBetween(Window.unboundedPreceding, 0)) - started,
-            "next_start": F.min(first_start).over(backward.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )

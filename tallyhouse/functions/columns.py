@@ -1,9 +1,16 @@
-"""A guard against evaluating a costly expression again and again."""
+"""Helpers for naming and reusing expressions."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, for `agg` and `select`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def once(value: Column) -> Column:
     """`value`, computed once per row. Use it as a whole column of `withColumn`.
 

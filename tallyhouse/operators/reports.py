@@ -13,10 +13,9 @@ def report_stamp() -> Column:
     return F.struct(*PUBLICATION_ORDER, "cumulative_count")
 
 
-def last_report_of(dataset: str, among: Column | None = None) -> Column:
-    """Aggregate: the stamp of a dataset's last report, optionally among those that meet a condition."""
-    wanted = F.col("dataset") == dataset
-    return F.max(F.when(wanted if among is None else wanted & among, report_stamp()))
+def last_report_of(dataset: str) -> Column:
+    """Aggregate: the stamp of a dataset's last report."""
+    return F.max(F.when(F.col("dataset") == dataset, report_stamp()))
 
 
 def first_and_last_reports(reports: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -34,6 +36,20 @@ def salted_join(
     return null_safe_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that have at most `max_rows`, and those of the larger groups, or `None` if there are none.
+
+    Only a hash of each group is shuffled to count them. Groups with equal hashes are counted
+    together, and so stay whole on one side.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*group))
+    large = materialize(hashed.groupBy("_group").count().where(F.col("count") > max_rows), "large-groups")
+    if large.isEmpty():
+        return rows, None
+    few, many = (salted_join(hashed, large, ["_group"], how).drop("_group") for how in ("anti", "semi"))
+    return few, many
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], stretch: str, order: Sequence[Column], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.measures import holds, total
 from tallyhouse.operators.clean_table import clean_table
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
@@ -89,9 +90,9 @@ def _feed_statuses(files: DataFrame, current: DataFrame, histories: DataFrame, c
         **{f"total_{name}": total(name) for name in INCREMENTS},
         "correction_rows": F.count_if("is_data_correction"),
     }
-    headers = with_header(current).groupBy("feed_id").agg(F.count("*").alias("files"), F.max("problem").alias("problem"))
+    headers = with_header(current).groupBy("feed_id").agg(*named({"files": F.count("*"), "problem": F.max("problem")}))
     values = histories.groupBy("feed_id").agg(F.bool_or("malformed").alias("malformed"))
-    gates = verdicts(candidates, ["feed_id"], also=[figure.alias(name) for name, figure in figures.items()])
+    gates = verdicts(candidates, ["feed_id"], also=named(figures))
     feeds = files.select("feed_id").distinct()
     for findings in (headers, values, gates):
         feeds = feeds.join(findings, "feed_id", "left")

@@ -29,7 +29,7 @@ from tallyhouse.schema import (
     layout,
 )
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import Ledger
+from tallyhouse.sources.versioned import Ledger, SeriesTable
 
 _FIGURES = layout(
     cumulative_confirmed=WHOLE, cumulative_deaths=WHOLE, new_confirmed=REAL, new_deaths=REAL, is_data_correction=FLAG
@@ -50,29 +50,26 @@ class MergedTable:
     """The raw table at one row per series and day, into which reports are merged in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = Ledger(spark, folder, StructType([*_MERGED, *_ORIGINS]), SERIES_DAY)
+        self._table = SeriesTable(spark, folder, StructType([*_MERGED, *_ORIGINS]), SERIES_DAY)
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table; of a day's repeated totals the greatest counts."""
         rows = _with_increments(daily_totals(raw).withColumnRenamed("report_date", "obs_date"))
         untouched = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGINS}
-        self._table.append(rows.withColumns({"change_kind": F.lit("unchanged"), **untouched}), version=0)
+        self._table.upsert(rows.withColumns({"change_kind": F.lit("unchanged"), **untouched}), version=0)
 
     def merge(self, reports: DataFrame, number: int) -> None:
         """Update and insert the reported totals, and repair the increment that follows each.
 
-        Only the reported series are shuffled, and only the rows that can have changed are written.
+        Only the reports are shuffled, and only the rows that can have changed are written.
         """
         if self._table.has(number):
             return
-        known = reports.where(F.col("dataset").isin(*DATASETS))
-        offered = known.groupBy(*SERIES_DAY).agg(
-            *(last_report_of(name).alias(f"{name}_report") for name in DATASETS), F.lit(True).alias("reported")
-        )
-        stored = self._table.read(matching=materialize(known.select(*SERIES).distinct(), "reported-series"))
+        offered = materialize(_offers(reports), "offered-totals")
+        stored = _around(offered, self._table.read(matching=offered.select(*SERIES)))
+        rows = _settle(_origins(self._table.align(stored.unionByName(offered, allowMissingColumns=True))))
         affected = holds(F.col("reported") | F.lag("reported").over(_by_date()))
-        rows = _settle(_origins(stored, offered)).withColumn("affected", affected).where("affected")
-        self._table.upsert(rows, number, is_update=F.col("replaced").isNotNull())
+        self._table.upsert(rows.withColumn("affected", affected).where("affected"), number)
 
     def moves(self, number: int) -> DataFrame:
         """For each row that an increment wrote, the change in every measure and in `corrected_rows`."""
@@ -130,23 +127,31 @@ def _with_increments(totals: DataFrame) -> DataFrame:
     return with_increments(totals.withColumns(previous))
 
 
-def _origins(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The origins of every `reported` day and of the stored days on either side of it.
+def _offers(reports: DataFrame) -> DataFrame:
+    """Each `reported` day of a series, with the last report of either dataset."""
+    last_reports = (last_report_of(name).alias(f"{name}_report") for name in DATASETS)
+    known = reports.where(F.col("dataset").isin(*DATASETS))
+    return known.groupBy(*SERIES_DAY).agg(*last_reports).withColumn("reported", F.lit(True))
+
+
+def _around(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the offered days, and the nearest one on either side of each."""
+    neighbours = {"before": F.lag("obs_date").over(_by_date()), "after": F.lead("obs_date").over(_by_date())}
+    conditions = [
+        *(F.expr(f"stored.{name} = offered.{name}") for name in SERIES),
+        F.expr("before IS NULL OR offered.obs_date >= before"),
+        F.expr("after IS NULL OR offered.obs_date <= after"),
+    ]
+    near = stored.withColumns(neighbours).alias("stored").join(offered.alias("offered"), conditions, "semi")
+    return near.drop(*neighbours)
 
-    Both tables have at most one row per day, so a series fits a task, and one shuffle serves all steps.
-    """
-    # An offer sorts after its day's stored row, so the day before it is up to two rows away.
-    around = Window.partitionBy(*SERIES).orderBy("obs_date", "reported").rowsBetween(-1, 2)
+
+def _origins(rows: DataFrame) -> DataFrame:
+    """Combine each day's stored row and offer, either of which may be missing. The later report wins."""
     loaded = F.when(F.col("change_kind") == "unchanged", F.struct(*TOTALS)).otherwise(F.col("loaded"))
-    return (
-        stored.drop("replaced")
-        .unionByName(offered, allowMissingColumns=True)
-        .withColumn("is_near", F.bool_or("reported").over(around))
-        .where("is_near")
-        .withColumns({"loaded": loaded, "replaced": F.when(F.col("reported").isNull(), F.struct(*_FIGURES.names))})
-        .groupBy(*SERIES_DAY)
-        .agg(*(F.max(name).alias(name) for name in (*_ORIGINS.names, "reported")))
-    )
+    replaced = F.when(F.col("reported").isNull(), F.struct(*_FIGURES.names))
+    days = rows.withColumns({"loaded": loaded, "replaced": replaced}).groupBy(*SERIES_DAY)
+    return days.agg(*(F.max(name).alias(name) for name in (*_ORIGINS.names, "reported")))
 
 
 def _settle(origins: DataFrame) -> DataFrame:

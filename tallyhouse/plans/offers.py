@@ -32,14 +32,13 @@ class GatedTargets:
         """Gate any number of batches, let the latest good one replace its target, and return their verdicts.
 
         Targets without a good batch are not touched, and batches that would be replaced at once
-        are never written.
+        are never written. The verdicts are recorded last, so an offer that was cut short can be repeated.
         """
-        version = self._verdicts.last_version() + 1
-        self._verdicts.upsert(verdicts(batches, _BATCH), version)
-        judged = self._verdicts.written_at(version)
-        latest = self._verdicts.read().where("passed").groupBy("target_id").agg(F.max("batch_id").alias("batch_id"))
-        winners = materialize(judged.join(latest, [*_BATCH], "semi").select(*_BATCH), "winning-batches")
-        self._targets.replace(winners, convert(salted_join(batches, winners, _BATCH, "semi")), version)
+        judged = materialize(verdicts(batches, _BATCH).select(*_VERDICTS.names), "verdicts")
+        winners = materialize(_winners(judged, self._verdicts.read()), "winning-batches")
+        rows = convert(salted_join(batches, winners, _BATCH, "semi"))
+        self._targets.replace(winners, rows, self._targets.last_version() + 1)
+        self._verdicts.upsert(judged, self._verdicts.last_version() + 1)
         if refused := judged.where("NOT passed").count():
             log.warning("%d batches failed the gate and left their targets as they were", refused)
         return judged
@@ -58,3 +57,16 @@ def load_with_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     accepted, refused = split_rows(rows)
     warehouse.replace_table(f"{warehouse.raw}.accepted_rows", accepted)
     return warehouse.replace_table(f"{warehouse.raw}.quarantined_rows", refused)
+
+
+def _winners(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each target's latest good batch, if that is among the offered ones."""
+    return (
+        offered.withColumn("offered_id", F.col("batch_id"))
+        .unionByName(earlier, allowMissingColumns=True)
+        .where("passed")
+        .groupBy("target_id")
+        .agg(F.max("batch_id").alias("batch_id"), F.max("offered_id").alias("offered_id"))
+        .where("batch_id = offered_id")
+        .select(*_BATCH)
+    )

@@ -5,19 +5,21 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.schema import COORDINATES, DATASETS, SERIES
 
 
 def key_conflicts(locations: DataFrame) -> DataFrame:
-    """Series that would split, multiply or lose a measure: any without one row in each dataset, one
-    spelling and one pair of coordinates. Takes the result of `operators.locations.with_raw_names`.
+    """Series that would split, multiply or lose a measure, from the result of `operators.locations.with_raw_names`.
+
+    A sound series has one row in each dataset, one spelling and one pair of coordinates.
     """
     counts = {
         **{f"{dataset}_rows": F.count_if(F.col("dataset") == dataset) for dataset in DATASETS},
         "spellings": F.count_distinct(F.struct("raw_province", "raw_country")),
         "coordinate_pairs": F.count_distinct(F.struct(*COORDINATES)),
     }
-    series = locations.groupBy(*SERIES).agg(*(count.alias(name) for name, count in counts.items()))
+    series = locations.groupBy(*SERIES).agg(*named(counts))
     return series.where((F.least(*counts) != 1) | (F.greatest(*counts) != 1))
 
 

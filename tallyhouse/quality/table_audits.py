@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import last_date, month_start
 from tallyhouse.functions.measures import at_least_zero, closing_total, or_zero, total
 from tallyhouse.operators.daily import day_blocks, with_block
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.quality.gate import holds_mostly, is_plausible, pass_rate
+from tallyhouse.quality.gate import DEATHS_WITHIN_CONFIRMED
 from tallyhouse.schema import CLEAN_TABLE, COORDINATES, DATASETS, SERIES, SERIES_DAY
 from tallyhouse.sources.scratch import materialize
 
@@ -15,12 +16,13 @@ from tallyhouse.sources.scratch import materialize
 def plausibility_by_country(raw: DataFrame) -> DataFrame:
     """The gate's 99% rule for each country, since a small country's bad rows vanish in the global rate."""
     confirmed, deaths = F.col("cumulative_confirmed"), F.col("cumulative_deaths")
+    good, size = DEATHS_WITHIN_CONFIRMED.good_rows(), F.count("*")
     return raw.groupBy("country_region").agg(
-        F.count("*").alias("row_count"),
+        size.alias("row_count"),
         F.count_if(confirmed.isNull() | deaths.isNull()).alias("null_rows"),
         F.count_if(deaths > confirmed).alias("exceeding_rows"),
-        pass_rate(is_plausible()).alias("pass_rate"),
-        holds_mostly(is_plausible()).alias("passed"),
+        (good / size).alias("pass_rate"),
+        DEATHS_WITHIN_CONFIRMED.is_met(good, size).alias("passed"),
     )
 
 
@@ -77,7 +79,5 @@ def monthly_corrections(raw: DataFrame) -> DataFrame:
         "confirmed_removed": F.sum(at_least_zero(-F.col("new_confirmed"))),
         "deaths_removed": F.sum(at_least_zero(-F.col("new_deaths"))),
     }
-    series = raw.groupBy(*SERIES, month_start("obs_date").alias("month_start")).agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
+    series = raw.groupBy(*SERIES, month_start("obs_date").alias("month_start")).agg(*named(figures))
     return series.groupBy("country_region", "month_start").agg(*(F.sum(name).alias(name) for name in figures))

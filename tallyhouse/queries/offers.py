@@ -20,7 +20,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's failures by kind, and whether it passes the gate."""
-    return gate.verdicts(_offers(spark, data_dir), ["batch_id"]).drop(gate.TABLE_CHECK, "total_cases")
+    return gate.verdicts(_offers(spark, data_dir), ["batch_id"]).drop("total_cases")
 
 
 def gate_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import revisions
+from tallyhouse.analytics import revisions, value_history
 from tallyhouse.sources.tables import read_reports
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def counts_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetim
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table of every value that each total has had, and return it."""
     warehouse = Warehouse.for_job(spark, "revisions")
-    history = revisions.versions(read_reports(spark, data_dir))
+    history = value_history.versions(read_reports(spark, data_dir))
     return warehouse.replace_table(f"{warehouse.marts}.revision_history", history)
 
 

@@ -60,7 +60,7 @@ def transform_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "transform")
     ingest.land(read_wide_tables(spark, data_dir), folder)
     try:
-        ingest.transform(spark, folder, read_table(spark, data_dir, "country_aliases"))
+        ingest.transform(spark, folder, _rules(spark, data_dir))
     except DataQualityError as refusal:
         return _nothing_published(spark, refusal, CLEAN_TABLE)
     return ingest.read_handoff(spark, folder)
@@ -92,10 +92,13 @@ def _named_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_names(histories, read_table(spark, data_dir, "country_aliases"))
 
 
+def _rules(spark: SparkSession, data_dir: str) -> ingest.Rules:
+    return ingest.Rules(aliases=read_table(spark, data_dir, "country_aliases"))
+
+
 def _refresh(spark: SparkSession, data_dir: str, job: str) -> DailyRefresh:
     warehouse = Warehouse.for_job(spark, job)
-    aliases = read_table(spark, data_dir, "country_aliases")
-    return DailyRefresh(read_wide_tables(spark, data_dir), warehouse, f"{warehouse.root}/run", aliases)
+    return DailyRefresh(read_wide_tables(spark, data_dir), warehouse, f"{warehouse.root}/run", _rules(spark, data_dir))
 
 
 def _nothing_published(spark: SparkSession, refusal: DataQualityError, columns: StructType) -> DataFrame:

@@ -7,7 +7,8 @@ from tallyhouse.functions.dates import hour_number
 from tallyhouse.sources.scratch import fresh_folder
 from tallyhouse.sources.tables import read_reports, read_table
 from tallyhouse.streaming.counts import CorrectionAlerts, CountryTotals, LatestCounts
-from tallyhouse.streaming.monitors import HourlyQuality, MeasurePairs
+from tallyhouse.streaming.hourly import HourlyQuality
+from tallyhouse.streaming.pairs import MeasurePairs
 from tallyhouse.streaming.runner import StreamJob, replay
 from tallyhouse.streaming.snapshots import SnapshotRefresh
 

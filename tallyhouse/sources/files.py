@@ -7,6 +7,12 @@ the same credentials. Nothing here deletes anything.
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    store, path = _locate(spark, location)
+    return store.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     store, path = _locate(spark, folder)
@@ -30,6 +36,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def location_clause(spark: SparkSession, location: str) -> str:
+    """The SQL `LOCATION` of a path. It is made absolute, as SQL would resolve it otherwise than a writer does."""
+    store, path = _locate(spark, location)
+    escaped = store.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,32 +1,32 @@
 """Parquet tables that change by numbered versions, for the jobs that touch a few keys of a large table.
 
 Plain Parquet has no MERGE, and rewriting a table for every small batch would cost far more than
-the batch. So a version writes only its own rows, to a new folder, and a marker file then commits
-that folder. Reading leaves out what later versions have replaced. After `fold_after` updates the
+the batch. So a version writes only its own rows, as a new partition, and a marker file then commits
+that partition. Reading leaves out what later versions have replaced. After `fold_after` updates the
 table is written out whole, which keeps reads short.
 
-Repeating a committed version does nothing, and a folder without a marker is never read. A job that
-numbers its changes can therefore be stopped anywhere and started again. A table has one writer.
+Repeating a committed version does nothing, and a partition without a marker is never read. A job
+that numbers its changes can therefore be stopped anywhere and started again. A table has one writer.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import cached_property
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.schema import FLAG, WHOLE, layout
-from tallyhouse.sources.files import list_names, put_marker
-
-_BOOKKEEPING = layout(_version=WHOLE, _is_row=FLAG, _retracts=FLAG)
+from tallyhouse.schema import FLAG, SERIES, WHOLE, layout
+from tallyhouse.sources.files import list_names, location_clause, put_marker
 
 
 class _Commit(NamedTuple):
-    """A committed folder. Its `kind` is `append`, `update` if it may replace rows, or `whole`."""
+    """A committed partition. Its `kind` is `append`, `update` if it may replace rows, or `whole`."""
 
     version: int
     kind: str
@@ -68,22 +68,27 @@ class _VersionedTable(ABC):
     def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
         """The entries that none of the updates replaces."""
 
-    def _entries(self, rows: DataFrame, retracts: Column | bool = False) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(True).alias("_is_row"), F.lit(retracts).alias("_retracts"))
+    @property
+    def _entry_schema(self) -> StructType:
+        """An entry is a row, or just a key if it `_retracts` that key's earlier rows."""
+        return StructType([*self.schema, *layout(_retracts=FLAG, _version=WHOLE)])
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, "false AS _retracts")
 
     def _rows(self, entries: DataFrame) -> DataFrame:
-        return entries.where("_is_row").select(*self.schema.names)
+        return entries.where("NOT _retracts").selectExpr(*self.schema.names)
 
     def _commit(self, entries: DataFrame, version: int, kind: str) -> None:
         if self.has(version):
             return
-        self._write(entries, version, kind)
+        self._add_partition(entries, version, kind)
         if sum(commit.kind == "update" for commit in self._live()) >= self.fold_after:
-            self._write(self._entries(self.read()), version, "whole")
+            self._add_partition(self._entries(self.read()), version, "whole")
 
-    def _write(self, entries: DataFrame, version: int, kind: str) -> None:
+    def _add_partition(self, entries: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid4().hex}"
-        entries.withColumn("_version", F.lit(version).cast(WHOLE)).write.parquet(f"{self.folder}/data/{name}")
+        self._write(entries.withColumn("_version", F.lit(version).cast(WHOLE)), name)
         put_marker(self.spark, f"{self.folder}/commits/{name}")
 
     def _commits(self) -> list[_Commit]:
@@ -98,23 +103,23 @@ class _VersionedTable(ABC):
         commits = self._commits()
         return commits[max((place for place, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
 
+    def _write(self, entries: DataFrame, name: str) -> None:
+        entries.write.parquet(f"{self.folder}/data/part={name}")
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        entries = reader.parquet(*(f"{self.folder}/data/{commit.name}" for commit in commits))
+        partitions = (f"{self.folder}/data/part={commit.name}" for commit in commits)
+        entries = self.spark.read.schema(self._entry_schema).parquet(*partitions)
         return entries if commits else entries.limit(0)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_VersionedTable):
-    """One row per key, for writers that do not look at what is stored.
-
-    Among the rows of a key the greatest `newest_by` wins, and then the later version.
-    """
+    """One row per key. Among the rows of a key the greatest `newest_by` wins, and then the later version."""
 
     newest_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or update rows. No key may occur twice among them."""
+        """Insert or update rows, without reading what is stored. No key may occur twice among them."""
         self._commit(self._entries(rows), version, "update")
 
     def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
@@ -122,6 +127,46 @@ class KeyedTable(_VersionedTable):
         return entries.withColumn("_next", F.lead("_version").over(versions)).where("_next IS NULL")
 
 
+class SeriesTable(KeyedTable):
+    """A keyed table that is bucketed by series, so that no read, join or window by series shuffles it.
+
+    The key must include the series. With one row per key a series is no longer than the calendar,
+    so no bucket can be much larger than the others.
+    """
+
+    def align(self, rows: DataFrame) -> DataFrame:
+        """Partition other rows as the table's are."""
+        return rows.repartition(self._buckets, *SERIES)
+
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of shuffle partitions when the table was first used, as for Spark's own streaming state."""
+        record = f"{self.folder}/buckets"
+        if not list_names(self.spark, record):
+            put_marker(self.spark, f"{record}/{self.spark.conf.get('spark.sql.shuffle.partitions')}")
+        return int(list_names(self.spark, record)[0])
+
+    @cached_property
+    def _catalog_name(self) -> str:
+        """Only the catalog can tell Spark about buckets, so the folder is registered there as an external table."""
+        name = f"series_table_{sha256(self.folder.encode()).hexdigest()[:24]}"
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self._entry_schema.toDDL()}, part STRING) USING parquet"
+                f" PARTITIONED BY (part) CLUSTERED BY ({', '.join(SERIES)}) INTO {self._buckets} BUCKETS"
+                f" {location_clause(self.spark, f'{self.folder}/data')}"
+            )
+            if self._commits():
+                self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _write(self, entries: DataFrame, name: str) -> None:
+        self.align(entries).withColumn("part", F.lit(name)).write.insertInto(self._catalog_name)
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self.spark.table(self._catalog_name).where(F.col("part").isin([commit.name for commit in commits]))
+
+
 class Ledger(_VersionedTable):
     """Any number of rows per key, for writers that know which keys they replace.
 
@@ -133,13 +178,9 @@ class Ledger(_VersionedTable):
         """Add rows."""
         self._commit(self._entries(rows), version, "append")
 
-    def upsert(self, rows: DataFrame, version: int, is_update: Column) -> None:
-        """Add rows; those for which `is_update` holds take the place of their key's stored rows."""
-        self._commit(self._entries(rows, is_update), version, "update")
-
     def replace(self, keys: DataFrame, rows: DataFrame, version: int) -> None:
         """Remove the stored rows of `keys`, and add `rows`. A key may be left without any."""
-        retractions = keys.select(*self.key, F.lit(False).alias("_is_row"), F.lit(True).alias("_retracts"))
+        retractions = keys.selectExpr(*self.key, "true AS _retracts")
         self._commit(self._entries(rows).unionByName(retractions, allowMissingColumns=True), version, "update")
 
     def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
 from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
 from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
-from tallyhouse.sources.versioned import KeyedTable, Ledger
+from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable
 from tallyhouse.streaming.runner import StreamJob
 
 _CELL_TYPES = dict(zip(CELL, (TEXT, TEXT, TEXT, DAY)))
@@ -84,15 +84,14 @@ class CorrectionAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._cells = _cell_table(spark, folder)
-        self._alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, ["dataset", *SERIES])
+        self._alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, SERIES)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch), number)
         touched = self._cells.written_at(number).select(*self._alerts.key).distinct()
-        by_date = Window.partitionBy(*self._alerts.key).orderBy("obs_date")
-        # The join's shuffle by series also serves the pick of current cells and the window.
+        by_date = Window.partitionBy("dataset", *SERIES).orderBy("obs_date")
         falls = (
-            self._cells.read(matching=touched.hint("shuffle_hash"))
+            self._cells.read(matching=touched)
             .withColumn("previous_date", F.lag("obs_date").over(by_date))
             .withColumn("previous_count", F.lag("cumulative_count").over(by_date))
             .withColumn("new_count", increment(F.col("cumulative_count"), F.col("previous_count")))
@@ -104,5 +103,5 @@ class CorrectionAlerts(StreamJob):
         return self._alerts.read()
 
 
-def _cell_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/cells", _CURRENT, CELL, newest_by=PUBLICATION_ORDER)
+def _cell_table(spark: SparkSession, folder: str) -> SeriesTable:
+    return SeriesTable(spark, f"{folder}/cells", _CURRENT, CELL, newest_by=PUBLICATION_ORDER)

@@ -1,26 +1,17 @@
-"""Jobs that look at every single report, rather than at the current one of each cell."""
+"""Pair the separately published reports of confirmed cases and deaths as they arrive."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import hour_number, hour_start
+from tallyhouse.functions.dates import hour_number
 from tallyhouse.functions.measures import holds
-from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES, SERIES_DAY, TEXT, WHOLE, layout
-from tallyhouse.sources.versioned import KeyedTable, Ledger
+from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.sources.versioned import Ledger
 from tallyhouse.streaming.runner import StreamJob
 
-_HOURLY = layout(
-    hour_start=INSTANT,
-    dataset=TEXT,
-    report_count=WHOLE,
-    null_reports=WHOLE,
-    negative_reports=WHOLE,
-    late_reports=WHOLE,
-)
 _PAIR_KEY = ("confirmed_report_id", "deaths_report_id")
 _PAIRS = layout(
     confirmed_report_id=WHOLE,
@@ -44,13 +35,13 @@ class _ReportLog:
     Each version covers a short stretch of publication times, so a read of one stretch skips most files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, without: Sequence[str] = ()):
-        columns = StructType([field for field in COUNT_REPORTS if field.name not in without])
-        self._table = Ledger(spark, f"{folder}/reports", columns.add("arrival", WHOLE), ["report_id"])
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = StructType([*COUNT_REPORTS, *layout(arrival=WHOLE)])
+        self._table = Ledger(spark, f"{folder}/reports", columns, ["report_id"])
 
     def record(self, batch: DataFrame, number: int) -> DataFrame:
         """Add the reports that were not received before, and return them. Their `arrival` is the batch's number."""
-        reports = batch.withColumn("arrival", F.lit(number).cast(WHOLE)).select(*self._table.schema.names)
+        reports = batch.withColumn("arrival", F.lit(number).cast(WHOLE))
         seen = self.published_around(batch).select("report_id")
         self._table.append(reports.dropDuplicates(["report_id"]).join(seen, "report_id", "anti"), number)
         return self._table.written_at(number)
@@ -62,43 +53,11 @@ class _ReportLog:
         return self._table.read().where(F.col("published_at").between(first - margin, last + margin))
 
 
-class HourlyQuality(StreamJob):
-    """Per dataset and hour of publication: all reports, and those that are withdrawn, negative or late."""
-
-    input_schema = COUNT_REPORTS
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._log = _ReportLog(spark, folder, without=SERIES)
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURLY, ["hour_start", "dataset"])
-
-    def absorb(self, batch: DataFrame, number: int) -> None:
-        figures = {
-            "report_count": F.count("*"),
-            "null_reports": F.count_if(F.col("cumulative_count").isNull()),
-            "negative_reports": F.count_if(F.col("cumulative_count") < 0),
-            "late_reports": F.count_if(F.date_diff(F.to_date("published_at"), "obs_date") > 1),
-        }
-        arrived = (
-            self._log.record(batch, number)
-            .groupBy(hour_start("published_at").alias("hour_start"), "dataset")
-            .agg(F.lit(True).alias("changed"), *(figure.alias(name) for name, figure in figures.items()))
-        )
-        hours = (
-            arrived.unionByName(self._hours.read(), allowMissingColumns=True)
-            .groupBy(*self._hours.key)
-            .agg(F.bool_or("changed").alias("changed"), *(F.sum(name).alias(name) for name in figures))
-        )
-        self._hours.upsert(hours.where("changed"), number)
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
-
-
 class MeasurePairs(StreamJob):
     """Pairs of a confirmed and a deaths report on one series and day, published at most an hour apart.
 
     A report without a partner is stored alone at once, and that row is removed when one arrives.
+    Spark's outer join of two streams cannot do that: it needs a watermark, which drops late reports.
     Each batch makes two versions of the table: one for its pairs and one for its lone reports.
     """
 

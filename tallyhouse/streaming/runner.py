@@ -1,9 +1,9 @@
 """Run a streaming job over a folder in which Parquet files arrive.
 
-No report may be dropped for being late, so a watermark could never release Spark's own state.
-The jobs keep what they must remember in stored tables instead (see `sources.keyed_table`), under
-the micro-batch's number. Spark repeats a batch after a failure with the same number and rows, and
-the tables ignore what they have already, so every report takes effect exactly once.
+No report may be dropped for being late, so there is no watermark. Every job stores its result under
+the micro-batch's number (see `sources.versioned`). Spark repeats a batch after a failure with the
+same number and rows, and the tables ignore what they have already, so every report takes effect
+exactly once.
 """
 
 from abc import ABC, abstractmethod
@@ -13,9 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import slice_number
+from tallyhouse.session import default_settings
 from tallyhouse.sources.files import list_names, move
 from tallyhouse.sources.scratch import fresh_folder
 
+# State that no watermark releases has to live on disk, and a batch should upload only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A consumer of micro-batches that keeps its tables and its progress in `folder`."""
@@ -26,9 +35,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run inside the streaming query, on Spark's own state. There are none by default."""
+        return stream
+
     @abstractmethod
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one micro-batch."""
+        """Bring the stored tables up to date with the new and changed rows of one prepared micro-batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -41,9 +54,10 @@ def follow(job: StreamJob, inbox: str, max_batch_bytes: int | None = None, **tri
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # By default the file source ignores files that are a week older than the newest one.
-    stream = reader.option("maxFileAge", "36500d").parquet(inbox)
-    writer = stream.writeStream.foreachBatch(job.absorb).option("checkpointLocation", f"{job.folder}/progress")
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    stream = job.prepare(reader.option("maxFileAge", "36500d").parquet(inbox))
+    writer = stream.writeStream.outputMode("update").foreachBatch(job.absorb)
+    with default_settings(job.spark, _STATE_ON_DISK):
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{job.folder}/progress")
 
 
 def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int = 4) -> DataFrame:
@@ -57,7 +71,7 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     waiting = [name for name in list_names(job.spark, f"{folder}/waiting") if name.startswith("delivery=")]
     half = len(waiting) // 2
-    for names in (waiting[:half], waiting[half:]):
+    for names in filter(None, (waiting[:half], waiting[half:])):
         query = follow(job, f"{folder}/inbox/*")
         try:
             for name in names:
