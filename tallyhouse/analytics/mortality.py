@@ -11,9 +11,8 @@ def lagged_rates(countries: DataFrame, lag_days: int = 14) -> DataFrame:
     """The country mart's deaths per hundred cases that were confirmed exactly `lag_days` earlier."""
     earlier = f"confirmed_{lag_days}_days_before"
     that_day = calendar_window(["country_region"], "report_date", -lag_days, -lag_days)
-    days = countries.select(
-        "report_date", "country_region", "cumulative_deaths", F.max("cumulative_confirmed").over(that_day).alias(earlier)
-    )
+    cases_then = F.max("cumulative_confirmed").over(that_day)
+    days = countries.select("report_date", "country_region", "cumulative_deaths", cases_then.alias(earlier))
     return days.withColumn("lagged_rate_pct", rate_pct(F.col("cumulative_deaths"), F.col(earlier)))
 
 

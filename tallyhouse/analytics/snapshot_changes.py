@@ -1,20 +1,18 @@
-"""What a publisher changed from one snapshot to the next."""
+"""How snapshots differ: a feed's newest from its previous one, and one feed's from another's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
+from tallyhouse.operators.skew import spread
+from tallyhouse.schema import CELL, DATASETS
 from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
 
 
 def latest_changes(files: DataFrame) -> DataFrame:
-    """The cells that each feed's newest readable file added, removed or restated against the one before.
-
-    The two files are brought together as text, so their far more numerous cells are compared in place.
-    """
-    readable = with_header(files).where(F.col("problem").isNull())
-    newest = newest_files(readable, count=2)
-    compared = files.join(newest, "file_id").repartition(*FEED_DATASET)
-    compared = compared.withColumn("has_older", F.expr("max(recency) OVER (PARTITION BY feed_id, dataset) = 2"))
+    """The cells that each feed's newest readable file added, removed or restated against the one before."""
+    has_older = F.max("recency").over(Window.partitionBy(*FEED_DATASET)) == 2
+    compared = _newest_readable(files, count=2).withColumn("has_older", has_older)
     is_new, count = F.col("recency") == 1, F.col("cumulative_count")
     old_count, new_count = F.max(F.when(~is_new, count)), F.max(F.when(is_new, count))
     change = (
@@ -28,3 +26,27 @@ def latest_changes(files: DataFrame) -> DataFrame:
         .agg(change.alias("change_kind"), old_count.alias("old_count"), new_count.alias("new_count"))
         .where(F.col("change_kind").isNotNull())
     )
+
+
+def disputed_cells(files: DataFrame, aliases: Aliases = STANDARD_ALIASES) -> DataFrame:
+    """The cells for which feeds' newest readable files give different totals, with the lowest and the highest.
+
+    A feed that repeats a cell is taken at its greatest total. Of feeds with equal totals the least id is named.
+    """
+    newest = _newest_readable(files.where(F.col("dataset").isin(*DATASETS)), count=1)
+    cells = standardize_names(read_cells(newest), aliases).dropna(subset=["country_region", "cumulative_count"])
+    figures = cells.groupBy("feed_id", *CELL).agg(F.max("cumulative_count").alias("figure"))
+    ranges = figures.groupBy(*CELL).agg(
+        F.count("*").alias("feed_count"),
+        F.min("figure").alias("lowest_count"),
+        F.min_by("feed_id", F.struct("figure", "feed_id")).alias("lowest_feed_id"),
+        F.max("figure").alias("highest_count"),
+        F.min_by("feed_id", F.struct(-F.col("figure"), "feed_id")).alias("highest_feed_id"),
+    )
+    return ranges.where("lowest_count < highest_count")
+
+
+def _newest_readable(files: DataFrame, count: int) -> DataFrame:
+    """A feed's files are brought together as text, so that their far more numerous cells are grouped in place."""
+    newest = newest_files(with_header(files).where("problem IS NULL"), count)
+    return spread(files.join(newest, "file_id"), *FEED_DATASET)

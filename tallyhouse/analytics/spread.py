@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window, month_start
-from tallyhouse.functions.measures import at_least_zero
+from tallyhouse.functions.measures import at_least_zero, closing_total, total
 from tallyhouse.functions.sequences import map_arrays, places_of_last_half
 from tallyhouse.operators.daily import confirmed_histories, daily_cases, with_missing_days
-from tallyhouse.schema import SERIES
+from tallyhouse.schema import DATASETS, SERIES, TOTALS
 
 
 def incidence(raw: DataFrame, populations: DataFrame) -> DataFrame:
     """Each series' new cases of the last seven calendar days, also per 100,000 residents."""
-    residents = populations.where("population > 0").groupBy(*SERIES).agg(F.max("population").alias("population"))
     week = calendar_window(SERIES, "report_date", -6, 0)
     days = daily_cases(raw).select(
         *SERIES,
@@ -22,7 +21,27 @@ def incidence(raw: DataFrame, populations: DataFrame) -> DataFrame:
         F.count("*").over(week).cast("int").alias("days_reported"),
     )
     per_100k = 100_000 * F.col("cases_7day") / F.col("population")
-    return days.join(residents, [*SERIES], "left").withColumn("per_100k", per_100k)
+    return days.join(_residents(populations), [*SERIES], "left").withColumn("per_100k", per_100k)
+
+
+def country_burden(raw: DataFrame, populations: DataFrame) -> DataFrame:
+    """Each country's cases and deaths so far per 100,000 residents, from every series' last known totals.
+
+    Only the `covered_series`, whose population is known, count on either side of the rate.
+    """
+    series = raw.groupBy(*SERIES).agg(*(closing_total(name).alias(name) for name in TOTALS))
+    is_covered, residents = F.col("population").isNotNull(), F.sum("population")
+    rates = (
+        (total(F.when(is_covered, F.col(name))) / residents * 100_000).alias(f"{dataset}_per_100k")
+        for dataset, name in zip(DATASETS, TOTALS)
+    )
+    countries = series.join(_residents(populations), [*SERIES], "left").groupBy("country_region")
+    return countries.agg(
+        F.count("*").alias("series_count"),
+        F.count_if(is_covered).alias("covered_series"),
+        residents.alias("population"),
+        *rates,
+    )
 
 
 def doubling_times(raw: DataFrame) -> DataFrame:
@@ -79,3 +98,8 @@ def waves(raw: DataFrame, min_days: int = 14) -> DataFrame:
         F.sum("cases").alias("wave_cases"),
     )
     return runs.where(F.date_diff("end_date", "start_date") + 1 >= min_days).drop("run")
+
+
+def _residents(populations: DataFrame) -> DataFrame:
+    """One row per series that has a positive population, with the greatest if it has several."""
+    return populations.where("population > 0").groupBy(*SERIES).agg(F.max("population").alias("population"))

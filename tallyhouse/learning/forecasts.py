@@ -78,7 +78,7 @@ def predict_deaths(raw: DataFrame, test_weeks: int = 4) -> Backtest:
 
 
 def _series_features(weeks: DataFrame) -> DataFrame:
-    """The weeks that follow a reported one, described by the four before; a missing week borrows a neighbour's level."""
+    """The weeks that follow a reported one, described by the four before; a missing week borrows a level."""
     previous = _earlier("actual_cases", SERIES, 1)
     known = [_earlier("level", SERIES, back) for back in range(1, 5)]
     levels = [F.coalesce(known[0], known[1], previous)]
@@ -101,7 +101,8 @@ def _country_growth(weeks: DataFrame) -> DataFrame:
 
 
 def _death_features(is_training: Column) -> dict[str, Column]:
-    before = Window.partitionBy("country_region").orderBy(F.desc("weeks_ago")).rowsBetween(Window.unboundedPreceding, -1)
+    by_week = Window.partitionBy("country_region").orderBy(F.desc("weeks_ago"))
+    before = by_week.rowsBetween(Window.unboundedPreceding, -1)
 
     def learned(column: str) -> Column:
         return or_zero(F.sum(F.when(is_training, F.col(column))).over(before))

@@ -15,20 +15,33 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.schema import SERIES, TOTALS
 
 # Longer blocks shuffle fewer rows, but cost every raw row one more comparison per day and measure.
 BLOCK_DAYS = 16
 
 
+def by_day(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per group and `report_date`; each keyword names a column and its SQL aggregate function.
+
+    The result is partitioned by group, so that windows over a group need no further shuffle.
+    """
+    blocks = day_blocks(raw, group, **aggregates).repartition(*group)
+    slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+    return slots.where("getbit(seen, slot) = 1").selectExpr(
+        *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in aggregates)
+    )
+
+
 def daily_cases(raw: DataFrame, group: Sequence[str] = SERIES) -> DataFrame:
     """`new_confirmed` summed per group and `report_date`, with nulls as 0."""
-    return _unpack(day_blocks(raw, group, "sum", ["new_confirmed"]), group, ["new_confirmed"]).fillna(0)
+    return by_day(raw, group, new_confirmed="sum").fillna(0)
 
 
 def daily_totals(raw: DataFrame, totals: Sequence[str] = TOTALS) -> DataFrame:
     """The greatest non-null value of each running total per series and `report_date`, else null."""
-    return _unpack(day_blocks(raw, SERIES, "max", totals), SERIES, totals)
+    return by_day(raw, SERIES, **dict.fromkeys(totals, "max"))
 
 
 def confirmed_totals(raw: DataFrame) -> DataFrame:
@@ -38,7 +51,7 @@ def confirmed_totals(raw: DataFrame) -> DataFrame:
 
 def confirmed_histories(raw: DataFrame) -> DataFrame:
     """One row per series, with its confirmed totals in date order as the arrays `dates` and `counts`."""
-    blocks = day_blocks(raw.where("cumulative_confirmed IS NOT NULL"), SERIES, "max", ["cumulative_confirmed"])
+    blocks = day_blocks(raw.where("cumulative_confirmed IS NOT NULL"), SERIES, cumulative_confirmed="max")
     counts = F.col("cumulative_confirmed")
     dates = F.transform(counts, lambda count, slot: F.when(count.isNotNull(), F.date_add("block_start", slot)))
     block = F.struct("block_start", F.array_compact(dates).alias("dates"), F.array_compact(counts).alias("counts"))
@@ -62,17 +75,16 @@ def with_missing_days(days: DataFrame, group: Sequence[str], through: Column | N
     )
 
 
-def day_blocks(raw: DataFrame, group: Sequence[str], aggregate: str = "max", measures: Sequence[str] = ()) -> DataFrame:
-    """One row per group and block, with an array per measure that holds the SQL `aggregate` of each day.
+def day_blocks(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per group and block, with an array per named column that holds its aggregate for each day.
 
     `row_count` counts the block's rows, and the bit set `seen` marks the days that have any.
     """
-    arrays = (
-        F.array(*(F.expr(f"{aggregate}({name}) FILTER (WHERE slot = {slot})") for slot in range(BLOCK_DAYS))).alias(name)
-        for name in measures
-    )
-    seen = F.expr("bit_or(shiftleft(1, slot))")
-    return with_block(raw).groupBy(*group, "block_start").agg(F.count("*").alias("row_count"), seen.alias("seen"), *arrays)
+    figures = {"row_count": F.count("*"), "seen": F.expr("bit_or(shiftleft(1, slot))")}
+    for name, function in aggregates.items():
+        days = ", ".join(f"{function}({name}) FILTER (WHERE slot = {slot})" for slot in range(BLOCK_DAYS))
+        figures[name] = F.expr(f"array({days})")
+    return with_block(raw).groupBy(*group, "block_start").agg(*named(figures))
 
 
 def with_block(raw: DataFrame) -> DataFrame:
@@ -84,12 +96,3 @@ def with_block(raw: DataFrame) -> DataFrame:
 def block_start(day: date) -> date:
     """The first day of the block that holds a date."""
     return day - timedelta((day - date(1970, 1, 1)).days % BLOCK_DAYS)
-
-
-def _unpack(blocks: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The days of the blocks, partitioned by group, so that windows over a group need no further shuffle."""
-    slots = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)))
-    days = blocks.repartition(*group).withColumn("slot", slots).where("getbit(seen, slot) = 1")
-    return days.selectExpr(
-        *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in measures)
-    )

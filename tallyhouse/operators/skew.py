@@ -87,5 +87,10 @@ def fill_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= _cores(scan) else scan.repartition(_cores(scan))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
+    return rows.repartition(max(_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

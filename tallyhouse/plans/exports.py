@@ -62,7 +62,7 @@ def _wide_lines(raw: DataFrame, calendar: Sequence[date]) -> DataFrame:
         return F.flatten(blocks)
 
     return (
-        day_blocks(raw, SERIES, "max", TOTALS)
+        day_blocks(raw, SERIES, **dict.fromkeys(TOTALS, "max"))
         .repartition(*SERIES)
         .groupBy(*SERIES)
         .agg(F.map_from_entries(F.collect_list(F.struct("block_start", F.struct(*TOTALS)))).alias("blocks"))

@@ -1,11 +1,11 @@
-"""Audits of how each series was reported: gaps, held totals and backlogs."""
+"""Audits of how each series was reported: gaps, held totals, backlogs and miscounted increments."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window
-from tallyhouse.functions.measures import median_of_sorted
-from tallyhouse.operators.daily import confirmed_totals, daily_cases
+from tallyhouse.functions.measures import median_of_sorted, or_zero
+from tallyhouse.operators.daily import by_day, confirmed_totals, daily_cases
 from tallyhouse.schema import SERIES
 
 
@@ -57,3 +57,17 @@ def spikes(
         .select(*SERIES, "report_date", "new_confirmed", median_of_sorted(F.col("recent")).alias("baseline"))
         .where(F.col("new_confirmed") > factor * F.col("baseline"))
     )
+
+
+def miscounted_days(raw: DataFrame) -> DataFrame:
+    """Days whose stored new cases are not the change since the series' last known total, and the `excess`.
+
+    After a null total the load takes the next total as new in full. Such a day `is_recount`.
+    """
+    known = raw.where("cumulative_confirmed IS NOT NULL")
+    held, stored = F.col("cumulative_confirmed"), or_zero("new_confirmed")
+    change = held - or_zero(F.lag(held).over(Window.partitionBy(*SERIES).orderBy("report_date")))
+    days = by_day(known, SERIES, cumulative_confirmed="max", new_confirmed="sum").withColumns(
+        {"new_confirmed": stored, "excess": stored - change, "is_recount": stored == held}
+    )
+    return days.where("excess != 0")

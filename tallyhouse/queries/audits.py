@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import repairs
+from tallyhouse.operators.daily import confirmed_totals
 from tallyhouse.plans import exports
 from tallyhouse.quality import series_audits, table_audits
 from tallyhouse.sources.scratch import fresh_folder
@@ -24,6 +25,11 @@ def delta_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_audits.reconcile_increments(read_raw(spark, data_dir))
 
 
+def increment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the marts overstate or understate new cases, such as totals counted again after a null."""
+    return series_audits.miscounted_days(read_raw(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each country lags behind the newest day, and how many of its series have gone quiet."""
     return table_audits.freshness(read_raw(spark, data_dir))
@@ -59,6 +65,11 @@ def monotone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.never_falling(read_raw(spark, data_dir))
 
 
+def evened_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases with every backlog spread back over the silent days on which it built up."""
+    return repairs.evened_cases(confirmed_totals(read_raw(spark, data_dir)))
+
+
 def ordered_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the totals in country, province and date order with a gapless index. Returns the export."""
     return exports.export_ordered(read_raw(spark, data_dir), fresh_folder(spark, "ordered-export"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics.snapshot_changes import latest_changes
+from tallyhouse.analytics.snapshot_changes import disputed_cells, latest_changes
 from tallyhouse.operators.skew import fill_cores
 from tallyhouse.plans.feeds import record_unreadable_files, refresh_feeds, store_current_files
 from tallyhouse.sources import snapshots
@@ -20,6 +20,11 @@ def date_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.header_labels(_files(spark, data_dir))
 
 
+def unreadable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that no job can read, each with what is wrong with its header, to pass on to the publisher."""
+    return snapshots.unreadable_files(_files(spark, data_dir))
+
+
 def csv_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cells of all readable files. The unreadable ones are logged and listed in a table."""
     files = _files(spark, data_dir)
@@ -32,6 +37,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_changes(_files(spark, data_dir))
 
 
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals on which overlapping feeds currently disagree, with the feeds at either extreme."""
+    return disputed_cells(_files(spark, data_dir), read_table(spark, data_dir, "country_aliases"))
+
+
 def multi_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all feeds from their CSV text, with a gate for each. Returns every feed's status."""
     aliases = read_table(spark, data_dir, "country_aliases")

@@ -33,6 +33,11 @@ def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.incidence(read_raw(spark, data_dir), read_table(spark, data_dir, "populations"))
 
 
+def country_rates_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's cases and deaths so far per 100,000 residents, and how many of its series that covers."""
+    return spread.country_burden(read_raw(spark, data_dir), read_table(spark, data_dir, "populations"))
+
+
 def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each series' total took to double, on an axis that starts at its hundredth case."""
     return spread.doubling_times(read_raw(spark, data_dir))

@@ -13,7 +13,8 @@ SELECT file_id, province_state, country_region,
        CASE WHEN lat SIMILAR TO '[+-]?[0-9]{1,18}(\.[0-9]+)?' THEN lat::DOUBLE END AS latitude,
        CASE WHEN lon SIMILAR TO '[+-]?[0-9]{1,18}(\.[0-9]+)?' THEN lon::DOUBLE END AS longitude,
        obs_date,
-       CASE WHEN cell SIMILAR TO '[+-]?[0-9]{1,18}(\.0+)?' THEN split_part(cell, '.', 1)::BIGINT END AS cumulative_count,
+       CASE WHEN cell SIMILAR TO '[+-]?[0-9]{1,18}(\.0+)?' THEN split_part(cell, '.', 1)::BIGINT END
+           AS cumulative_count,
        (lat IS NOT NULL AND latitude IS NULL) OR (lon IS NOT NULL AND longitude IS NULL)
            OR (cell IS NOT NULL AND cumulative_count IS NULL) AS malformed
 FROM texts

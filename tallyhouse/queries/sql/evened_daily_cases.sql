@@ -1,0 +1,14 @@
+WITH moves AS (
+    SELECT * FROM {{series_day_totals}}
+    WINDOW w AS (PARTITION BY country_region, province_state ORDER BY report_date)
+    QUALIFY cumulative_confirmed IS DISTINCT FROM lag(cumulative_confirmed) OVER w
+), rises AS (
+    SELECT *, cumulative_confirmed - lag(cumulative_confirmed) OVER w AS rise,
+           (report_date - lag(report_date) OVER w)::INT AS days_spanned
+    FROM moves
+    WINDOW w AS (PARTITION BY country_region, province_state ORDER BY report_date)
+)
+SELECT country_region, province_state, report_date - unnest(range(days_spanned))::INT AS report_date,
+       rise / days_spanned AS cases, days_spanned
+FROM rises
+WHERE rise > 0

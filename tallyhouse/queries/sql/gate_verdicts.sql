@@ -13,5 +13,6 @@ WITH failures AS (
 )
 SELECT batch_id, row_count, coerce_failures, null_failures, range_failures, negative_failures,
        good / row_count AS pass_rate,
-       coerce_failures + null_failures + range_failures + negative_failures = 0 AND 100 * good > 99 * row_count AS passed
+       coerce_failures + null_failures + range_failures + negative_failures = 0
+           AND 100 * good > 99 * row_count AS passed
 FROM failures JOIN sizes USING (batch_id)

@@ -1,0 +1,12 @@
+WITH days AS (
+    SELECT country_region, province_state, obs_date AS report_date,
+           max(cumulative_confirmed) AS cumulative_confirmed, coalesce(sum(new_confirmed), 0) AS new_confirmed
+    FROM location_daily
+    WHERE cumulative_confirmed IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT *, new_confirmed - (cumulative_confirmed - lag(cumulative_confirmed, 1, 0) OVER w) AS excess,
+       new_confirmed = cumulative_confirmed AS is_recount
+FROM days
+WINDOW w AS (PARTITION BY country_region, province_state ORDER BY report_date)
+QUALIFY excess <> 0

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT *, lead(cumulative_confirmed) OVER w - cumulative_confirmed AS change,
            row_number() OVER w
-             - row_number() OVER (PARTITION BY country_region, province_state, cumulative_confirmed ORDER BY report_date)
+             - row_number() OVER (PARTITION BY country_region, province_state, cumulative_confirmed
+                                  ORDER BY report_date)
              AS run
     FROM {{series_day_totals}}
     WINDOW w AS (PARTITION BY country_region, province_state ORDER BY report_date)

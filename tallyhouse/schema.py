@@ -38,6 +38,10 @@ LOCATION = ("province_state", "country_region", *COORDINATES)
 SOURCE_HEADER = ("Province/State", "Country/Region", "Lat", "Long")
 
 
+class LayoutError(ValueError):
+    """A table's columns are not those that a job needs."""
+
+
 def layout(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])

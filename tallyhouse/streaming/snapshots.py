@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
-from tallyhouse.operators.skew import fill_cores
+from tallyhouse.operators.skew import spread
 from tallyhouse.schema import DATASETS, DAY, INSTANT, SNAPSHOT_FILES, TEXT, WHOLE, layout
 from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
 from tallyhouse.sources.versioned import Ledger
@@ -19,6 +19,7 @@ class SnapshotRefresh(StreamJob):
     """The long table of each feed and dataset, replaced whole by every newer readable file.
 
     Every file's header is read; its lines are parsed only if no newer readable file has arrived.
+    A file that is delivered again changes nothing.
     """
 
     input_schema = SNAPSHOT_FILES
@@ -31,11 +32,12 @@ class SnapshotRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         refusal = F.when(F.col("dataset").isin(*DATASETS), F.col("problem")).otherwise("unknown_dataset")
-        self._arrivals.append(with_header(batch).withColumn("refusal", refusal), number)
+        listing = with_header(batch).withColumn("refusal", refusal).select(*_ARRIVALS.names).distinct()
+        self._arrivals.append(listing.join(self._arrivals.read(), "file_id", "anti"), number)
         current = newest_files(self._arrivals.read().where("refusal IS NULL"))
         replacing = self._arrivals.written_at(number).join(current, "file_id", "semi")
-        cells = read_cells(fill_cores(batch).join(current, "file_id", "semi"))
-        self._rows.replace(replacing, standardize_names(cells, self._aliases), number)
+        files = spread(batch.join(replacing, "file_id", "semi"), "file_id").dropDuplicates(["file_id"])
+        self._rows.replace(replacing, standardize_names(read_cells(files), self._aliases), number)
 
     def read(self) -> DataFrame:
         return self._rows.read()
