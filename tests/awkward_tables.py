@@ -6,12 +6,11 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse import schema
 from tallyhouse.operators.reshape import date_label
 from tallyhouse.schema import REAL, TEXT, WHOLE, layout
+from tests.builders import arrow_table
 
 ALIASES = [("US", "United States"), ("Upper", "Middle"), ("Middle", "Lower"), ("Tai*", "Tai"), ("a,b", "Tai")]
 COUNTRIES = ["US", "United States", "France", "Upper", "Middle", "Tai*", "a,b", " fr ANCE", "Ａ", "\U0001f600", ""]
@@ -32,6 +31,7 @@ DATE_TEXTS = [
     *("2023-02-29", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01T00:00:00", "2024-03-01\n", "0000-01-01", ""),
 ]
 FLAG_TEXTS = ["TRUE", " fAlSe ", "yes", "1", "t", "", "true\n"]
+BROKEN_FILES = ["", "\n", "busy", "a,b,c,d,1/1/21"]
 HEADER_LABELS = [
     ["1/1/21", "1/2/21", "1/3/21"],
     ["01/01/21", "1/2/21", "1/3/21", "1/4/21"],
@@ -49,12 +49,12 @@ def build(seed: int) -> dict[str, pa.Table]:
     populations = [(*random.choice(series), random.choice([None, 0, -5, 1000, 2500])) for _ in range(25)]
     return {
         **_wide_tables(random),
-        "snapshot_files": _table(_snapshot_files(random), schema.SNAPSHOT_FILES),
+        "snapshot_files": arrow_table(_snapshot_files(random), schema.SNAPSHOT_FILES),
         "candidate_rows": _candidate_rows(random),
-        "location_daily": _table(_raw_rows(random, series[:-3]), schema.CLEAN_TABLE),
-        "count_reports": _table(_reports(random, series[-12:]), schema.COUNT_REPORTS),
-        "populations": _table(populations, schema.POPULATIONS),
-        "country_aliases": _table(ALIASES, schema.COUNTRY_ALIASES),
+        "location_daily": arrow_table(_raw_rows(random, series[:-3]), schema.CLEAN_TABLE),
+        "count_reports": arrow_table(_reports(random, series[-12:]), schema.COUNT_REPORTS),
+        "populations": arrow_table(populations, schema.POPULATIONS),
+        "country_aliases": arrow_table(ALIASES, schema.COUNTRY_ALIASES),
     }
 
 
@@ -65,10 +65,6 @@ def write(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
-def _table(rows: list[tuple], columns: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
-
-
 def _wide_tables(random: Random) -> dict[str, pa.Table]:
     """Snapshots that just pass the gate: deaths are a day behind, and a few locations repeat or do not pair."""
     calendar = [date(1999, 9, 1) + timedelta(days) for days in range(250)]
@@ -85,7 +81,7 @@ def _wide_tables(random: Random) -> dict[str, pa.Table]:
         rows.append((*places[4][:2], float(len(dataset)), None, *cells()))
         columns = dict(zip(schema.LOCATION, (TEXT, TEXT, REAL, REAL)))
         columns |= {"d_" + date_label(day).replace("/", "_"): WHOLE for day in days}
-        tables[f"{dataset}_wide"] = _table(rows, layout(**columns))
+        tables[f"{dataset}_wide"] = arrow_table(rows, layout(**columns))
     return tables
 
 
@@ -104,7 +100,7 @@ def _snapshot_files(random: Random) -> list[tuple]:
                     line[random.randrange(2, len(line))] = random.choice(NUMBER_TEXTS)
                     line = random.choice([line, line, line[: random.randrange(1, len(line))], [*line, "surplus"]])
                 lines.append(line)
-            text = _csv(random, lines) if random.random() < 0.93 else random.choice(["", "\n", "busy", "a,b,c,d,1/1/21"])
+            text = _csv(random, lines) if random.random() < 0.93 else random.choice(BROKEN_FILES)
             files.append((feed, dataset, datetime(2026, 1, random.randint(1, 4)), text))
     random.shuffle(files)
     return [(number, *file) for number, file in enumerate(files)]
@@ -134,7 +130,7 @@ def _candidate_rows(random: Random) -> pa.Table:
     random.shuffle(rows)
     texts = dict.fromkeys([*schema.CLEAN_TABLE.names, "remarks"], TEXT)
     numbered = [(number - 5, *row, random.choice([None, " note "])) for number, row in enumerate(rows)]
-    return _table(numbered, layout(row_id=WHOLE, batch_id=WHOLE, target_id=WHOLE, **texts))
+    return arrow_table(numbered, layout(row_id=WHOLE, batch_id=WHOLE, target_id=WHOLE, **texts))
 
 
 def _raw_rows(random: Random, series: list[tuple]) -> list[tuple]:

@@ -1,6 +1,8 @@
-"""Compare a DataFrame with the result of a DuckDB statement, as multisets of rows."""
+"""Look at results and plans. Rows are compared as multisets."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(actual, rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=2e-9)

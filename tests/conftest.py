@@ -17,8 +17,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.default.parallelism": "8",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -28,6 +30,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    monkeypatch.delenv("WAREHOUSE_URL", raising=False)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -49,6 +56,12 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture
+def data_dir(request) -> str:
+    """One of the folders above, for tests that are parametrized with their names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
