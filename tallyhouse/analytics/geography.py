@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import last_date, week_start
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.proximity import with_cluster
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import COORDINATES, INCREMENTS, SERIES
 from tallyhouse.sources.scratch import checkpoint
 
@@ -38,19 +38,28 @@ def outbreak_areas(raw: DataFrame, link_km: float = 15, days: int = 14) -> DataF
         F.count("*").alias("cluster_size"),
         F.sum("recent").alias("cluster_cases"),
     )
-    return salted_join(members.select(*SERIES, "cluster"), clusters, ["cluster"], salts=4).drop("cluster")
+    return Lookup(clusters, ["cluster"]).join(members.select(*SERIES, "cluster")).drop("cluster")
 
 
 def _rising_series(raw: DataFrame, days: int) -> DataFrame:
     """Placed series with more cases in the last `days` than in the `days` before, at their latest position."""
     age, cases = F.col("age"), F.col("new_confirmed")
-    return (
+    # Only these few rows, rather than all raw ones, have to be sorted to pick a position.
+    positions = (
         raw.withColumn("age", F.date_diff(last_date(raw), "obs_date"))
-        .groupBy(*SERIES)
+        .groupBy(*SERIES, *COORDINATES)
         .agg(
             total(F.when(age < days, cases)).alias("recent"),
             total(F.when(age.between(days, 2 * days - 1), cases)).alias("earlier"),
-            F.min(F.when(_is_placed(), F.struct("age", *COORDINATES))).alias("position"),
+            F.min(age).alias("age"),
+        )
+    )
+    return (
+        positions.groupBy(*SERIES)
+        .agg(
+            F.sum("recent").alias("recent"),
+            F.sum("earlier").alias("earlier"),
+            F.min(F.when(_is_placed(), F.struct(age, *COORDINATES))).alias("position"),
         )
         .where("recent > 0 AND recent > earlier AND position IS NOT NULL")
         .select(*SERIES, "recent", "position.latitude", "position.longitude")

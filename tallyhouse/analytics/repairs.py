@@ -30,8 +30,8 @@ def evened_cases(totals: DataFrame) -> DataFrame:
     """Daily `cases` with the reporting artefacts taken out, from one confirmed total per series and day.
 
     Every rise of the total is spread evenly over the `days_spanned` since it last moved, which
-    undoes gaps, held totals and the backlogs that end them. The days of a fall have no row, nor
-    have those up to the first total and after the last move: what happened on them is unknown.
+    undoes gaps, held totals and the backlogs that end them. What happened on the days of a fall
+    is unknown, so their `cases` are null. The days up to the first total and after the last move have no row.
     """
     by_date = Window.partitionBy(*SERIES).orderBy("report_date")
     moves = (
@@ -39,10 +39,10 @@ def evened_cases(totals: DataFrame) -> DataFrame:
         .where("rise IS NULL OR rise != 0")
         .withColumn("days_spanned", F.date_diff("report_date", F.lag("report_date").over(by_date)))
     )
-    days = moves.where("rise > 0").withColumn("days_back", F.explode(F.sequence(F.col("days_spanned") - 1, F.lit(0))))
+    days = moves.withColumn("days_back", F.explode(F.sequence(F.col("days_spanned") - 1, F.lit(0))))
     return days.select(
         *SERIES,
         F.date_sub("report_date", "days_back").alias("report_date"),
-        (F.col("rise") / F.col("days_spanned")).alias("cases"),
+        F.when(F.col("rise") > 0, F.col("rise") / F.col("days_spanned")).alias("cases"),
         "days_spanned",
     )

@@ -12,7 +12,7 @@ from tallyhouse.analytics import dashboard
 from tallyhouse.operators.locations import STANDARD_ALIASES
 from tallyhouse.plans import models
 from tallyhouse.plans.daily_refresh import DailyRefresh, StageError
-from tallyhouse.plans.ingest import Rules
+from tallyhouse.plans.ingest import Downloads, Rules
 from tallyhouse.quality.gate import DataQualityError
 from tallyhouse.quality.model_tests import ModelTestError
 from tallyhouse.queries.catalog import all_queries
@@ -20,7 +20,6 @@ from tallyhouse.schema import DATASETS, LayoutError
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.wide_csv import read_downloads
 from tallyhouse.streaming.counts import CorrectionAlerts, CountryTotals, LatestCounts
 from tallyhouse.streaming.hourly import HourlyQuality
 from tallyhouse.streaming.pairs import MeasurePairs
@@ -72,7 +71,7 @@ def _refresh(options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     rules = Rules({**STANDARD_ALIASES, **dict(options.alias)}, options.flag_by)
     log.info("starting the run %s", options.run)
-    snapshots = read_downloads(spark, options.downloads)
+    snapshots = Downloads(spark, options.downloads)
     DailyRefresh(snapshots, warehouse, f"{warehouse.root}/runs/{options.run}", rules).run()
     if options.publish:
         models.publish(models.read(warehouse), Database.locate(spark))

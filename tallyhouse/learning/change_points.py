@@ -1,15 +1,18 @@
 """Find the days on which a location's rate of growth changed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.repairs import evened_cases
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window
-from tallyhouse.operators.daily import confirmed_totals, with_missing_days
+from tallyhouse.operators.daily import confirmed_totals
 from tallyhouse.schema import SERIES
 
 # Growth is measured between two whole weeks this many days apart, on each side of a day.
 _SPAN_DAYS = 14
+# The days from the judged one to the end of each compared week.
+_WEEK_ENDS = {"earlier_week": -_SPAN_DAYS, "week_before": 0, "week_after": 6, "later_week": 6 + _SPAN_DAYS}
 _MIN_KNOWN_DAYS = 5
 # Days with fewer cases say little about how noisy a series is, and no series counts as noiseless.
 _MIN_CASES_FOR_NOISE = 10
@@ -23,18 +26,10 @@ def growth_changes(raw: DataFrame, min_score: float = 3.5, min_change: float = 0
     compared, which removes weekday patterns. A day is reported if the two growth rates differ by
     at least `min_change` and by `min_score` standard errors, and no nearby day's differ by more.
     """
-    days = with_missing_days(evened_cases(confirmed_totals(raw)), SERIES).select(
-        *SERIES, "report_date", F.when(~F.col("is_added"), F.col("cases")).alias("cases")
-    )
-    week = _by_date().rowsBetween(-6, 0)
-    weekly = F.when(F.count("cases").over(week) >= _MIN_KNOWN_DAYS, 7 * F.avg("cases").over(week) + 0.5)
-    smoothed = days.withColumns({"weekly": weekly, "excess_variance": _excess_variance()})
-    noise = F.greatest(F.avg("excess_variance").over(Window.partitionBy(*SERIES)), F.lit(_MIN_OVERDISPERSION))
-
-    weeks = [F.lead("weekly", ahead).over(_by_date()) for ahead in (-_SPAN_DAYS, 0, 6, 6 + _SPAN_DAYS)]
+    weeks = [F.col(name) for name in _WEEK_ENDS]
     before, after = F.log(weeks[1] / weeks[0]) / _SPAN_DAYS, F.log(weeks[3] / weeks[2]) / _SPAN_DAYS
-    error = F.sqrt(sum(1 / cases + noise / 7 for cases in weeks)) / _SPAN_DAYS
-    scored = smoothed.select(
+    error = F.sqrt(sum(1 / cases + F.col("noise") / 7 for cases in weeks)) / _SPAN_DAYS
+    scored = _surroundings(evened_cases(confirmed_totals(raw))).select(
         *SERIES,
         F.col("report_date").alias("change_date"),
         before.alias("growth_before"),
@@ -52,10 +47,21 @@ def growth_changes(raw: DataFrame, min_score: float = 3.5, min_change: float = 0
     )
 
 
-def _by_date():
+def _by_date() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("report_date")
 
 
+def _surroundings(days: DataFrame) -> DataFrame:
+    """Each day with the cases of the four compared weeks, and its series' `noise` beyond that of counting."""
+    week = _by_date().rowsBetween(-6, 0)
+    whole = _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weekly = F.when(F.count("cases").over(week) >= _MIN_KNOWN_DAYS, 7 * F.avg("cases").over(week) + 0.5)
+    figures = {name: F.lead("weekly", ahead).over(_by_date()) for name, ahead in _WEEK_ENDS.items()}
+    figures["noise"] = F.greatest(F.avg("excess_variance").over(whole), F.lit(_MIN_OVERDISPERSION))
+    smoothed = days.withColumns({"weekly": weekly, "excess_variance": _excess_variance()})
+    return smoothed.select(*SERIES, "report_date", *named(figures))
+
+
 def _excess_variance() -> Column:
     """One day's estimate of the variance of ln(cases) beyond counting noise.
 

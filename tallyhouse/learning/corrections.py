@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import last_date
 from tallyhouse.learning.backtest import Backtest, linear_formula, score, training_set
 from tallyhouse.operators.reports import first_and_last_reports
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import SERIES, SERIES_DAY
 from tallyhouse.sources.scratch import checkpoint
 
@@ -65,9 +65,9 @@ def nowcast_revisions(reports: DataFrame, test_days: int = 7, min_cells: int = 5
         )
     )
     is_test = F.date_diff(last_date(cells), "obs_date") < test_days
-    factors = _revision_factors(cells.where(~is_test), min_cells)
+    factors = Lookup(_revision_factors(cells.where(~is_test), min_cells), ["country_region"])
     tested = cells.where(is_test).where("first_count >= 0 AND final_count >= 0")
-    predictions = salted_join(tested, factors, ["country_region"], "left").select(
+    predictions = factors.join(tested, "left").select(
         *cells.columns, (F.col("first_count") * F.coalesce("factor", F.lit(1.0))).alias("predicted_count")
     )
     return score(

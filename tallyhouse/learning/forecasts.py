@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import last_date, week_start
 from tallyhouse.functions.measures import at_least_zero, or_zero
 from tallyhouse.learning.backtest import Backtest, fit_linear, log_error, ordinary_increment, score
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import SERIES
 from tallyhouse.sources.scratch import checkpoint
 
@@ -34,7 +34,7 @@ def forecast_cases(raw: DataFrame) -> Backtest:
             (7 * F.avg(ordinary_increment("confirmed"))).alias("level"),
         )
     )
-    examples = checkpoint(salted_join(_series_features(weeks), _country_growth(weeks), _COUNTRY_WEEK, salts=4))
+    examples = checkpoint(Lookup(_country_growth(weeks), _COUNTRY_WEEK).join(_series_features(weeks)))
     shown = [*SERIES, "previous_cases", "actual_cases"]
     features = [name for name in examples.columns if name not in (*shown, "weeks_ago")]
     fitted = fit_linear(examples.where("weeks_ago > 0"), features, F.log1p("actual_cases"), F.col("level_1"))

@@ -51,7 +51,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     weights = enumerate(assume.serial_weights(), start=1)
     pressure = sum(weight * F.lag("estimated_cases", back).over(by_date) for back, weight in weights)
     days = (
-        _country_days(evened_cases(_current_totals(raw, reports)))
+        _country_days(evened_cases(_current_totals(raw, reports)).where("cases IS NOT NULL"))
         .withColumn("pressure", pressure)
         .where(F.col("pressure").isNotNull())
         .withColumns(

@@ -25,9 +25,10 @@ BLOCK_DAYS = 16
 def by_day(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per group and `report_date`; each keyword names a column and its SQL aggregate function.
 
-    The result is partitioned by group, so that windows over a group need no further shuffle.
+    The result is partitioned by group, so that windows over a group need no further shuffle. Sorting
+    the blocks first leaves the days in order, which makes the windows' own sort a single pass.
     """
-    blocks = day_blocks(raw, group, **aggregates).repartition(*group)
+    blocks = day_blocks(raw, group, **aggregates).repartition(*group).sortWithinPartitions(*group, "block_start")
     slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
     return slots.where("getbit(seen, slot) = 1").selectExpr(
         *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in aggregates)

@@ -34,6 +34,7 @@ def nearest_neighbours(
         raise ValueError("a block must hold more than twice the number of matches")
     points = checkpoint(rows.select(F.struct(*key).alias("own"), F.col(unit).alias("unit")))
     size = max(points.count(), 1)
+    lines = 1 if size <= block_rows else lines
     coded = points.select("*", F.posexplode(_codes(points, lines)).alias("line", "code"))
     numbered = with_row_index(coded, ["line", "code", F.xxhash64("own"), "own"], "place")
     blocks = numbered.withColumn("block", F.expr(f"place * {math.ceil(size / block_rows)} div {size}"))

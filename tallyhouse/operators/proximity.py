@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import first_rows
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.scratch import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
@@ -36,7 +36,7 @@ def with_cluster(points: DataFrame, link_km: float, name: str) -> DataFrame:
         raise ValueError(f"a link distance of {link_km} km is too short")
     placed = checkpoint(_place(points, radius))
     components = connected_components(_linked_cubes(placed.select("node", *_AXES).distinct()))
-    labelled = salted_join(placed, components, ["node"], "left", salts=4)
+    labelled = Lookup(components, ["node"]).join(placed, "left")
     return labelled.select(*points.columns, F.coalesce("component", "node").alias(name))
 
 

@@ -1,13 +1,18 @@
 """Joins and windows for tables in which one group may hold a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions.measures import or_zero, total
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import checkpoint
 
 _COPIES_PER_CHUNK = 10_000
+_MAX_BROADCAST_BYTES = 32 << 20
+_SALTS = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,20 +25,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 16
-) -> DataFrame:
-    """Join rows to a shorter table of one fact per group: `inner`, `left`, `semi` or `anti`.
+class Lookup:
+    """One row of plain values per group, to be joined to a far longer table in which a group may be huge.
 
-    Adaptive execution cannot split a skewed join whose other side has just been aggregated on the
-    same keys, and facts usually have. The salt spreads each group over `salts` tasks and gives both
-    sides a shuffle of their own, which adaptive execution can then split further or, if the facts
-    prove small, turn into a broadcast. The salt is a row's input partition, so a retried task
-    repeats it, and it parts exact copies too.
+    The facts are computed once and measured. If they take at most `max_broadcast_bytes` they are
+    broadcast, and the long table is not shuffled. Otherwise the join is salted, so that each group
+    is shared among several tasks, which adaptive execution can split further.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    offered = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return null_safe_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = _MAX_BROADCAST_BYTES):
+        self.facts, self._keys = checkpoint(facts), keys
+        text_bytes = (or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
+        (size,) = self.facts.agg(total(sum(text_bytes, start=F.lit(16 * len(facts.columns))))).first()
+        self.is_empty = size == 0
+        self._is_small = size <= max_broadcast_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to their group's facts, with null equal to null: `inner`, `left`, `semi` or `anti`."""
+        if self._is_small:
+            return null_safe_join(rows, F.broadcast(self.facts), self._keys, how)
+        # A row's input partition parts exact copies too, and a retried task repeats it.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        offered = self.facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return null_safe_join(salted, offered.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -43,11 +57,10 @@ def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple
     together, and so stay whole on one side.
     """
     hashed = rows.withColumn("_group", F.xxhash64(*group))
-    large = materialize(hashed.groupBy("_group").count().where(F.col("count") > max_rows), "large-groups")
-    if large.isEmpty():
+    large = Lookup(hashed.groupBy("_group").count().where(F.col("count") > max_rows), ["_group"])
+    if large.is_empty:
         return rows, None
-    few, many = (salted_join(hashed, large, ["_group"], how).drop("_group") for how in ("anti", "semi"))
-    return few, many
+    return large.join(hashed, "anti").drop("_group"), large.join(hashed, "semi").drop("_group")
 
 
 def with_previous(
@@ -82,6 +95,19 @@ def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     return chunks.repartition(_cores(rows), *chunks.columns).withColumn(number, F.explode(chunk)).drop("_from", copies)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores. A large one is not shuffled."""
     return scan if scan.rdd.getNumPartitions() >= _cores(scan) else scan.repartition(_cores(scan))
@@ -89,7 +115,7 @@ def fill_cores(scan: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply. Adaptive execution would merge them by their present size."""
-    return rows.repartition(max(_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(max(_cores(rows), shuffle_partitions(rows.sparkSession)), *keys)
 
 
 def _cores(rows: DataFrame) -> int:

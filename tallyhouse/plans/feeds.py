@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.measures import holds, total
 from tallyhouse.operators.clean_table import clean_table
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
-from tallyhouse.operators.skew import fill_cores, salted_join
+from tallyhouse.operators.skew import Lookup, fill_cores
 from tallyhouse.quality.gate import verdicts
 from tallyhouse.schema import DATASETS, INCREMENTS, require_dataset
 from tallyhouse.sources.scratch import materialize
@@ -73,10 +73,10 @@ def refresh_feeds(files: DataFrame, warehouse: Warehouse, aliases: Aliases = STA
     """
     current = _current_files(files)
     histories = materialize(standardize_names(read_histories(current), aliases), "feed-histories")
-    candidates = clean_table(histories, scope=["feed_id"], reused=True)
+    candidates = clean_table(histories, scope=["feed_id"])
     statuses = materialize(_feed_statuses(files, current, histories, candidates), "feed-statuses")
-    published = statuses.where(F.col("status") == "published").select("feed_id")
-    warehouse.replace_table(f"{warehouse.raw}.feed_daily", salted_join(candidates, published, ["feed_id"], "semi"))
+    published = Lookup(statuses.where(F.col("status") == "published").select("feed_id"), ["feed_id"])
+    warehouse.replace_table(f"{warehouse.raw}.feed_daily", published.join(candidates, "semi"))
     return warehouse.replace_table(f"{warehouse.raw}.feed_status", statuses)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.quality.conform import convert
 from tallyhouse.quality.gate import split_rows, verdicts
 from tallyhouse.schema import CLEAN_TABLE, FLAG, REAL, TEXT, WHOLE, layout
@@ -35,9 +35,8 @@ class GatedTargets:
         are never written. The verdicts are recorded last, so an offer that was cut short can be repeated.
         """
         judged = materialize(verdicts(batches, _BATCH).select(*_VERDICTS.names), "verdicts")
-        winners = materialize(_winners(judged, self._verdicts.read()), "winning-batches")
-        rows = convert(salted_join(batches, winners, _BATCH, "semi"))
-        self._targets.replace(winners, rows, self._targets.last_version() + 1)
+        winners = Lookup(_winners(judged, self._verdicts.read()), _BATCH)
+        self._targets.replace(winners.facts, convert(winners.join(batches, "semi")), self._targets.last_version() + 1)
         self._verdicts.upsert(judged, self._verdicts.last_version() + 1)
         if refused := judged.where("NOT passed").count():
             log.warning("%d batches failed the gate and left their targets as they were", refused)

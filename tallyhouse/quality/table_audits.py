@@ -7,10 +7,9 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import last_date, month_start
 from tallyhouse.functions.measures import at_least_zero, closing_total, or_zero, total
 from tallyhouse.operators.daily import day_blocks, with_block
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.quality.gate import DEATHS_WITHIN_CONFIRMED
 from tallyhouse.schema import CLEAN_TABLE, COORDINATES, DATASETS, SERIES, SERIES_DAY
-from tallyhouse.sources.scratch import materialize
 
 
 def plausibility_by_country(raw: DataFrame) -> DataFrame:
@@ -33,8 +32,8 @@ def repeated_days(raw: DataFrame) -> DataFrame:
     their rows are compared, and each step combines them before it shuffles them.
     """
     block = [*SERIES, "block_start"]
-    crowded = materialize(day_blocks(raw, SERIES).where("row_count > bit_count(seen)").select(*block), "crowded-blocks")
-    suspects = salted_join(with_block(raw), crowded, block, "semi")
+    crowded = Lookup(day_blocks(raw, SERIES).where("row_count > bit_count(seen)").select(*block), block)
+    suspects = crowded.join(with_block(raw), "semi")
     variants = suspects.groupBy(*CLEAN_TABLE.names).agg(F.count("*").alias("row_count"))
     days = variants.groupBy(*SERIES_DAY).agg(
         F.sum("row_count").alias("row_count"),

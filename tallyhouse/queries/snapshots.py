@@ -58,9 +58,10 @@ def clean_table_deaths_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, clean, gate and store the snapshots. Returns the stored rows, or none if the gate refuses them."""
     folder = fresh_folder(spark, "transform")
-    ingest.land(read_wide_tables(spark, data_dir), folder)
+    snapshots = _snapshots(spark, data_dir, folder)
+    snapshots.land()
     try:
-        ingest.transform(spark, folder, _rules(spark, data_dir))
+        ingest.transform(snapshots, folder, _rules(spark, data_dir))
     except DataQualityError as refusal:
         return _nothing_published(spark, refusal, CLEAN_TABLE)
     return ingest.read_handoff(spark, folder)
@@ -92,13 +93,18 @@ def _named_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize_names(histories, read_table(spark, data_dir, "country_aliases"))
 
 
+def _snapshots(spark: SparkSession, data_dir: str, folder: str) -> ingest.WideTables:
+    return ingest.WideTables(spark, f"{folder}/landing", read_wide_tables(spark, data_dir))
+
+
 def _rules(spark: SparkSession, data_dir: str) -> ingest.Rules:
     return ingest.Rules(aliases=read_table(spark, data_dir, "country_aliases"))
 
 
 def _refresh(spark: SparkSession, data_dir: str, job: str) -> DailyRefresh:
     warehouse = Warehouse.for_job(spark, job)
-    return DailyRefresh(read_wide_tables(spark, data_dir), warehouse, f"{warehouse.root}/run", _rules(spark, data_dir))
+    folder = f"{warehouse.root}/run"
+    return DailyRefresh(_snapshots(spark, data_dir, folder), warehouse, folder, _rules(spark, data_dir))
 
 
 def _nothing_published(spark: SparkSession, refusal: DataQualityError, columns: StructType) -> DataFrame:

@@ -9,6 +9,6 @@ WITH moves AS (
     WINDOW w AS (PARTITION BY country_region, province_state ORDER BY report_date)
 )
 SELECT country_region, province_state, report_date - unnest(range(days_spanned))::INT AS report_date,
-       rise / days_spanned AS cases, days_spanned
+       CASE WHEN rise > 0 THEN rise / days_spanned END AS cases, days_spanned
 FROM rises
-WHERE rise > 0
+WHERE rise IS NOT NULL

@@ -4,6 +4,8 @@ They go through Hadoop's file system client, so they reach the same stores as Sp
 the same credentials. Nothing here deletes anything.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,11 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder, without hidden ones; none if it does not exist."""
     store, path = _locate(spark, folder)
     if not store.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(path))
+    names = (status.getPath().getName() for status in store.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def put_marker(spark: SparkSession, file: str) -> None:
@@ -27,6 +30,22 @@ def put_marker(spark: SparkSession, file: str) -> None:
     store.create(path).close()
 
 
+def put_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a short note. It is written under a hidden name first, so it cannot be seen half written."""
+    folder, _, name = file.rpartition("/")
+    store, draft = _locate(spark, f"{folder}/.{name}")
+    with closing(store.create(draft)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{folder}/.{name}", file)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """Read a note that `put_text` wrote."""
+    store, path = _locate(spark, file)
+    with closing(store.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one store."""
     store, source_path = _locate(spark, source)
@@ -36,10 +55,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def location_clause(spark: SparkSession, location: str) -> str:
-    """The SQL `LOCATION` of a path. It is made absolute, as SQL would resolve it otherwise than a writer does."""
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its store and full path, as readers and writers resolve it."""
     store, path = _locate(spark, location)
-    escaped = store.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+    return store.makeQualified(path).toString()
+
+
+def location_clause(spark: SparkSession, location: str) -> str:
+    """The SQL `LOCATION` of a path."""
+    escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"
 
 

@@ -1,18 +1,19 @@
 """Read a table of downloaded CSV files, in which each row holds a whole file as `csv_text`.
 
 Every file has a header of its own, so no one schema fits them all. The files are parsed where
-they are scanned, by built-in expressions, into histories (see `operators.reshape`).
+they are scanned, by built-in expressions (see `sources.lines`).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import once
 from tallyhouse.functions.csv_text import data_lines, header_line, split_fields
 from tallyhouse.functions.measures import holds
-from tallyhouse.functions.text_values import null_if_missing, parse_date_label, parse_decimal, parse_whole_numbers
+from tallyhouse.functions.text_values import parse_date_label
 from tallyhouse.operators.ordering import first_rows
 from tallyhouse.schema import SOURCE_HEADER
+from tallyhouse.sources.lines import as_cells, as_histories
 
 FEED_DATASET = ("feed_id", "dataset")
 LANDING_ORDER = ("landed_at", "file_id")
@@ -63,45 +64,16 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 
 def read_cells(files: DataFrame) -> DataFrame:
-    """One typed row per line and date of the readable files, after the files' own columns.
-
-    `malformed` marks a row whose count or coordinates are text that is no number; that value is null.
-    """
-    cell = F.inline(F.arrays_zip("dates", "counts", "_cells")).alias("obs_date", "cumulative_count", "_cell")
-    malformed = F.col("_misplaced") | _is_junk(F.col("_cell"), F.col("cumulative_count"))
-    cells = _lines(files).select("*", cell).withColumn("malformed", malformed)
-    return cells.drop("dates", "counts", "_cells", "_cell", "_misplaced")
+    """One typed row per line and date of the readable files, after the files' own columns."""
+    return as_cells(_lines(files))
 
 
 def read_histories(files: DataFrame) -> DataFrame:
-    """One history per line of the readable files; it is `malformed` if any of its rows would be."""
-    junk = F.array_contains(F.zip_with("_cells", "counts", _is_junk), True)
-    padded = F.concat("counts", F.array_repeat(F.lit(None), F.size("dates") - F.size("counts")))
-    histories = _lines(files).withColumns({"counts": padded, "malformed": F.col("_misplaced") | junk})
-    return histories.drop("_cells", "_misplaced")
+    """One history per line of the readable files, after the files' own columns."""
+    return as_histories(_lines(files))
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Lines with a typed location, and their `_cells` and `counts`: one per date, or fewer if the line is short."""
     kept = [name for name in files.columns if name != "csv_text"]
     fields = F.explode(F.transform(data_lines(F.col("csv_text")), split_fields))
-    province, country, latitude, longitude = (F.get("_fields", place) for place in range(_LEAD))
-    typed = {
-        "province_state": null_if_missing(province),
-        "country_region": null_if_missing(country),
-        "latitude": parse_decimal(latitude),
-        "longitude": parse_decimal(longitude),
-        "_cells": F.slice("_fields", _LEAD + 1, F.size("dates")),
-    }
-    lines = with_header(files).where("problem IS NULL").select(*kept, "dates", fields.alias("_fields"))
-    return lines.withColumns(typed).select(
-        *kept,
-        *typed,
-        "dates",
-        parse_whole_numbers(F.col("_cells")).alias("counts"),
-        (_is_junk(latitude, F.col("latitude")) | _is_junk(longitude, F.col("longitude"))).alias("_misplaced"),
-    )
-
-
-def _is_junk(text: Column, value: Column) -> Column:
-    return value.isNull() & null_if_missing(text).isNotNull()
+    return with_header(files).where("problem IS NULL").select(*kept, "dates", fields.alias("fields"))

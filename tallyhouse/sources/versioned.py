@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import FLAG, SERIES, WHOLE, layout
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import list_names, location_clause, put_marker
 
 
@@ -143,7 +144,7 @@ class SeriesTable(KeyedTable):
         """The number of shuffle partitions when the table was first used, as for Spark's own streaming state."""
         record = f"{self.folder}/buckets"
         if not list_names(self.spark, record):
-            put_marker(self.spark, f"{record}/{self.spark.conf.get('spark.sql.shuffle.partitions')}")
+            put_marker(self.spark, f"{record}/{shuffle_partitions(self.spark)}")
         return int(list_names(self.spark, record)[0])
 
     @cached_property

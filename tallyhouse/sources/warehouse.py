@@ -7,11 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import exists, list_names, location_clause, put_marker
+from tallyhouse.sources.files import absolute, exists, list_names, location_clause, put_text, read_text
 from tallyhouse.sources.scratch import fresh_folder
 
-_COMPLETE = "_complete"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -38,25 +36,16 @@ class Warehouse:
         succeeded. So a failed write leaves the earlier contents readable, and a query that is
         still reading them can finish. Earlier folders are left to the store's retention rules.
         """
-        folder = f"{self._folder_of(name)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        folder = f"{self._folder_of(name)}/{_stamp()}"
         rows.write.parquet(folder)
-        put_marker(self.spark, f"{folder}/{_COMPLETE}")
         return self.attach_table(name, folder, rows.schema)
 
     def attach_table(self, name: str, location: str, columns: StructType) -> DataFrame:
-        """Point a table at existing Parquet files without copying them, and return it."""
+        """Let existing Parquet files be a table's whole contents, without copying them, and return the table."""
         if not exists(self.spark, location):
             raise FileNotFoundError(f"there is nothing at {location} for the table {name}")
-        catalog = self.spark.catalog
-        self._create_schema_of(name)
-        if catalog.tableExists(name):
-            if self.spark.table(name).schema.simpleString() == columns.simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET {location_clause(self.spark, location)}")
-                return self.spark.table(name)
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} has other columns, and dropping it would delete its files")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {location_clause(self.spark, location)}")
+        self._register(name, location, columns)
+        put_text(self.spark, f"{self._folder_of(name)}/locations/{_stamp()}", absolute(self.spark, location))
         return self.spark.table(name)
 
     def replace_view(self, name: str, select: str) -> DataFrame:
@@ -66,19 +55,28 @@ class Warehouse:
         return self.spark.table(name)
 
     def recover_tables(self) -> None:
-        """Register the stored tables that the catalog does not know, each with its last complete folder.
+        """Register the tables that the catalog does not know, each at the last location noted under `root`.
 
         Without a metastore, Spark forgets all tables when the application ends.
         """
         for schema in (self.raw, self.marts):
             for name in (f"{schema}.{table}" for table in list_names(self.spark, self._folder_of(schema))):
-                if not self.spark.catalog.tableExists(name) and (folder := self._last_complete_folder(name)):
-                    self.attach_table(name, folder, self.spark.read.parquet(folder).schema)
+                notes = list_names(self.spark, f"{self._folder_of(name)}/locations")
+                if notes and not self.spark.catalog.tableExists(name):
+                    location = read_text(self.spark, f"{self._folder_of(name)}/locations/{notes[-1]}")
+                    self._register(name, location, self.spark.read.parquet(location).schema)
 
-    def _last_complete_folder(self, name: str) -> str | None:
-        parent = self._folder_of(name)
-        newest_first = (f"{parent}/{child}" for child in reversed(list_names(self.spark, parent)))
-        return next((folder for folder in newest_first if exists(self.spark, f"{folder}/{_COMPLETE}")), None)
+    def _register(self, name: str, location: str, columns: StructType) -> None:
+        catalog, clause = self.spark.catalog, location_clause(self.spark, location)
+        self._create_schema_of(name)
+        if catalog.tableExists(name):
+            if self.spark.table(name).schema.simpleString() == columns.simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET {clause}")
+                return
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} has other columns, and dropping it would delete its files")
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {clause}")
 
     def _folder_of(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -86,3 +84,8 @@ class Warehouse:
     def _create_schema_of(self, name: str) -> None:
         schema = name.rpartition(".")[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {location_clause(self.spark, self._folder_of(schema))}")
+
+
+def _stamp() -> str:
+    """A unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

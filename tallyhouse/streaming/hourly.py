@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start
+from tallyhouse.operators.skew import thin_copies
 from tallyhouse.schema import COUNT_REPORTS, INSTANT, TEXT, WHOLE, layout
 from tallyhouse.sources.versioned import KeyedTable
 from tallyhouse.streaming.runner import StreamJob
@@ -32,7 +33,7 @@ class HourlyQuality(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select("report_id", "published_at", "dataset", "obs_date", "cumulative_count")
+            thin_copies(stream.select("report_id", "published_at", "dataset", "obs_date", "cumulative_count"))
             .dropDuplicates(["report_id"])
             .groupBy(hour_start("published_at").alias("hour_start"), "dataset")
             .agg(

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "8",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.value_history import versions
 from tallyhouse.operators.daily import by_day
 from tallyhouse.operators.ordering import slice_number, with_rank_of_count, with_row_index
-from tallyhouse.operators.skew import null_safe_join, repeat_rows, salted_join, split_by_size, with_previous
+from tallyhouse.operators.skew import Lookup, null_safe_join, repeat_rows, split_by_size, thin_copies, with_previous
 from tallyhouse.queries.sql import expected_sql
 from tallyhouse.sources.tables import read_reports
 from tests.builders import table
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 ROWS = 3000
 
@@ -41,9 +41,11 @@ def test_null_keys_match_in_a_full_join(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_one(skewed, how):
+@pytest.mark.parametrize(("limit", "strategy"), [(100, "SortMergeJoin"), (100_000, "BroadcastHashJoin")])
+def test_a_lookup_equals_a_plain_join_and_is_broadcast_only_within_its_limit(skewed, how, limit, strategy):
     facts = skewed.groupBy("key").agg(F.count("*").alias("size")).where("size > 9 OR key IS NULL")
-    joined = salted_join(skewed, facts, ["key"], how)
+    joined = Lookup(facts, ["key"], limit).join(skewed, how)
+    assert strategy in plan_of(joined)
     assert_same_rows(joined, null_safe_join(skewed, facts, ["key"], how).collect())
     assert largest_share(joined) < 0.25
 
@@ -69,6 +71,12 @@ def test_a_huge_count_of_copies_is_shared_among_tasks(spark):
     assert largest_share(copies) < 0.5
 
 
+def test_thinning_leaves_every_distinct_row_and_few_copies(skewed):
+    keys = [row.key for row in thin_copies(skewed.select("key")).collect()]
+    assert set(keys) == {row.key for row in skewed.collect()}
+    assert keys.count("hot") == 16
+
+
 def test_row_index_is_gapless_and_ordered_although_a_third_of_the_rows_are_equal(skewed):
     numbered = with_row_index(skewed.select("key"), ["key"], "place")
     keys = sorted((row.key for row in skewed.collect()), key=lambda key: key or "")

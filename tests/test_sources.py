@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reshape import date_label, to_long
 from tallyhouse.plans import models
-from tallyhouse.schema import LayoutError
+from tallyhouse.plans.ingest import Downloads
+from tallyhouse.quality.gate import DataQualityError
+from tallyhouse.schema import LOCATION, SOURCE_HEADER, LayoutError
 from tallyhouse.session import default_settings
 from tallyhouse.sources.jdbc import EMBEDDED_URL, Database
 from tallyhouse.sources.scratch import checkpoint, materialize, shared_root
@@ -44,15 +47,27 @@ def test_a_landed_table_reads_back_unchanged(spark, folder):
 
 def test_a_download_has_quotes_missing_words_and_short_lines(spark, tmp_path):
     lines = ['NA,"Korea, South",NaN,128,3.0,,null', "", '" a ""b""",Aria,1.5,-2,7']
-    expected = [(None, "Korea, South", None, 128.0, 3, None, None), (' a "b"', "Aria", 1.5, -2.0, 7, None, None)]
-    assert_same_rows(read_download(spark, write_downloads(tmp_path, deaths=lines), "deaths"), expected)
+    histories = read_download(spark, write_downloads(tmp_path, deaths=lines), "deaths")
+    expected = [(None, "Korea, South", None, 128.0, [3, None, None]), (' a "b"', "Aria", 1.5, -2.0, [7, None, None])]
+    assert_same_rows(histories.where("NOT malformed").select(*LOCATION, "counts"), expected)
 
 
-def test_junk_in_a_download_is_named(spark, tmp_path):
+def test_a_long_download_with_a_byte_order_mark_and_falling_dates_is_read_in_splits(spark, folder, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    numbers = range(3000, 0, -1)
+    header = ",".join([*SOURCE_HEADER, *(date_label(day(number)) for number in numbers)])
+    line = ",".join(["North,Aria,1,2", *map(str, numbers)])
+    Path(download_path(folder, "deaths")).write_text("\n".join([header, *[line] * 10]), encoding="utf-8-sig")
+    cells = to_long(read_download(spark, folder, "deaths")).groupBy("obs_date", "cumulative_count").count()
+    assert_same_rows(cells, [(day(number), number, 10) for number in numbers])
+
+
+def test_junk_in_a_download_is_refused_and_its_line_is_named(spark, tmp_path):
     # The broken line is made up for the test.
-    folder = write_downloads(tmp_path, deaths=[",Aria,1,2,3,four,5"])
-    with pytest.raises(PySparkException, match="no number in 1/2/24: four"):
-        read_download(spark, folder, "deaths").collect()
+    folder = write_downloads(tmp_path, confirmed=["North,Aria,1,2,3,4,5"], deaths=["North,Aria,1,2,3,four,5"])
+    with pytest.raises(DataQualityError) as raised:
+        Downloads(spark, folder).histories()
+    assert raised.value.cases == [("deaths", "Aria", "North", "malformed_line")]
 
 
 def test_an_error_page_and_an_unknown_dataset_are_refused(spark, folder):
