@@ -31,11 +31,13 @@ def evened_cases(totals: DataFrame) -> DataFrame:
 
     Every rise of the total is spread evenly over the `days_spanned` since it last moved, which
     undoes gaps, held totals and the backlogs that end them. What happened on the days of a fall
-    is unknown, so their `cases` are null. The days up to the first total and after the last move have no row.
+    is unknown, so their `cases` are null. The days up to the first positive total have no row, as
+    zeros before it are no backlog; nor have the days after the last move.
     """
     by_date = Window.partitionBy(*SERIES).orderBy("report_date")
     moves = (
-        totals.withColumn("rise", F.col("cumulative_confirmed") - F.lag("cumulative_confirmed").over(by_date))
+        totals.where("cumulative_confirmed > 0")
+        .withColumn("rise", F.col("cumulative_confirmed") - F.lag("cumulative_confirmed").over(by_date))
         .where("rise IS NULL OR rise != 0")
         .withColumn("days_spanned", F.date_diff("report_date", F.lag("report_date").over(by_date)))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_number
-from tallyhouse.operators.skew import split_by_size
+from tallyhouse.operators.skew import split_by_size, spread
 from tallyhouse.schema import CELL
 
 _VERSION = (*CELL, "version_no", "cumulative_count", "valid_from", "valid_to")
@@ -37,7 +37,7 @@ def _versions_of_whole_cells(reports: DataFrame) -> DataFrame:
 def _versions_hour_by_hour(reports: DataFrame) -> DataFrame:
     """Find the changes within each hour; the hours' opening reports then meet to settle numbers and ends."""
     in_hour = Window.partitionBy(*CELL, "hour").orderBy("valid_from")
-    numbered = _link_hours(_changes_within_hours(reports)).withColumns(
+    numbered = spread(_link_hours(_changes_within_hours(reports)), *CELL, "hour").withColumns(
         {
             "version_no": (F.first("versions_before").over(in_hour) + F.count_if("starts").over(in_hour)).cast("int"),
             "valid_to": F.coalesce(F.lead("valid_from").over(in_hour), F.first("next_start").over(in_hour)),

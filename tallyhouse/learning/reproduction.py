@@ -44,7 +44,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     Restated totals replace the loaded ones, backlogs go back to the days they built up on, and
     corrections are left out. On a day for which only some provinces have reported, their cases are
     scaled up by their usual share, the `coverage`, and the band rests on the cases really seen.
-    Days with too few cases or too short a past have no row.
+    Days with too short a past, or too few cases in the window or before it, have no row.
     """
     by_date = Window.partitionBy("country_region").orderBy("report_date")
     window = by_date.rowsBetween(1 - assume.window, 0)
@@ -61,7 +61,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
                 "days": F.count("*").over(window),
             }
         )
-        .where((F.col("seen") >= assume.min_window_cases) & (F.col("days") == assume.window))
+        .where((F.least("seen", "exposure") >= assume.min_window_cases) & (F.col("days") == assume.window))
     )
     # Noisy reporting makes each case worth less as evidence, which keeps large countries' bands honest.
     worth = 1 / (1 + assume.overdispersion * F.col("seen") / assume.window)

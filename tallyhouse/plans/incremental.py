@@ -18,6 +18,7 @@ from tallyhouse.schema import (
     DATASETS,
     DAY,
     FLAG,
+    INCREMENTS,
     INSTANT,
     MEASURES,
     REAL,
@@ -29,13 +30,12 @@ from tallyhouse.schema import (
     layout,
 )
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import Ledger, SeriesTable
+from tallyhouse.sources.versioned import Ledger, SeriesTable, matching
 
+_KEY = layout(country_region=TEXT, province_state=TEXT, obs_date=DAY)
+# A row is `at_edge` unless its series has rows on the day before and the day after.
 _FIGURES = layout(
-    cumulative_confirmed=WHOLE, cumulative_deaths=WHOLE, new_confirmed=REAL, new_deaths=REAL, is_data_correction=FLAG
-)
-_MERGED = StructType(
-    [*layout(country_region=TEXT, province_state=TEXT, obs_date=DAY), *_FIGURES, *layout(change_kind=TEXT)]
+    **dict.fromkeys(TOTALS, WHOLE), **dict.fromkeys(INCREMENTS, REAL), is_data_correction=FLAG, at_edge=FLAG
 )
 
 # Stored with each row that a merge writes: its totals as first loaded, the reports that have set
@@ -50,25 +50,27 @@ class MergedTable:
     """The raw table at one row per series and day, into which reports are merged in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SeriesTable(spark, folder, StructType([*_MERGED, *_ORIGINS]), SERIES_DAY)
+        columns = StructType([*_KEY, *_FIGURES, *layout(change_kind=TEXT), *_ORIGINS])
+        self._table = SeriesTable(spark, folder, columns, SERIES_DAY)
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table; of a day's repeated totals the greatest counts."""
-        rows = _with_increments(daily_totals(raw).withColumnRenamed("report_date", "obs_date"))
+        rows = _with_figures(daily_totals(raw).withColumnRenamed("report_date", "obs_date"))
         untouched = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGINS}
         self._table.upsert(rows.withColumns({"change_kind": F.lit("unchanged"), **untouched}), version=0)
 
     def merge(self, reports: DataFrame, number: int) -> None:
         """Update and insert the reported totals, and repair the increment that follows each.
 
-        Only the reports are shuffled, and only the rows that can have changed are written.
+        Only the reports and the rows around them are shuffled, and only rows that can have changed are written.
         """
         if self._table.has(number):
             return
         offered = materialize(_offers(reports), "offered-totals")
-        stored = _around(offered, self._table.read(matching=offered.select(*SERIES)))
+        stored = self._table.read(lambda rows: _around(offered, rows))
         rows = _settle(_origins(self._table.align(stored.unionByName(offered, allowMissingColumns=True))))
-        affected = holds(F.col("reported") | F.lag("reported").over(_by_date()))
+        is_enclosed_now = F.lead("reported").over(_by_date()) & F.col("replaced.at_edge") & ~F.col("at_edge")
+        affected = holds(F.col("reported") | F.lag("reported").over(_by_date()) | is_enclosed_now)
         self._table.upsert(rows.withColumn("affected", affected).where("affected"), number)
 
     def moves(self, number: int) -> DataFrame:
@@ -83,7 +85,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The whole table; `change_kind` compares each row with the starting table."""
-        return self._table.read().select(*_MERGED.names)
+        return self._table.read().select(*SERIES_DAY, *MEASURES, "is_data_correction", "change_kind")
 
 
 class IncrementalMart:
@@ -107,7 +109,7 @@ class IncrementalMart:
         self._locations.merge(reports, number)
         moves = self._moves(number)
         touched = moves.select("country_region").distinct()
-        stored = self._countries.read(matching=touched).select(*moves.columns)
+        stored = self._countries.read(matching(touched)).select(*moves.columns)
         self._countries.replace(touched, _mart(moves.unionByName(stored)), number)
 
     def read(self) -> DataFrame:
@@ -122,9 +124,11 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("obs_date")
 
 
-def _with_increments(totals: DataFrame) -> DataFrame:
+def _with_figures(totals: DataFrame) -> DataFrame:
+    """Derive the other figures from the totals of a row and its neighbours."""
     previous = {f"previous_{dataset}": F.lag(name).over(_by_date()) for dataset, name in zip(DATASETS, TOTALS)}
-    return with_increments(totals.withColumns(previous))
+    span = F.date_diff(F.lead("obs_date").over(_by_date()), F.lag("obs_date").over(_by_date()))
+    return with_increments(totals.withColumns({**previous, "at_edge": ~span.eqNullSafe(2)}))
 
 
 def _offers(reports: DataFrame) -> DataFrame:
@@ -135,15 +139,14 @@ def _offers(reports: DataFrame) -> DataFrame:
 
 
 def _around(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows of the offered days, and the nearest one on either side of each."""
-    neighbours = {"before": F.lag("obs_date").over(_by_date()), "after": F.lead("obs_date").over(_by_date())}
-    conditions = [
-        *(F.expr(f"stored.{name} = offered.{name}") for name in SERIES),
-        F.expr("before IS NULL OR offered.obs_date >= before"),
-        F.expr("after IS NULL OR offered.obs_date <= after"),
-    ]
-    near = stored.withColumns(neighbours).alias("stored").join(offered.alias("offered"), conditions, "semi")
-    return near.drop(*neighbours)
+    """Stored rows that include each offered day's own, its neighbours, and the days next to those.
+
+    A neighbour is either a day away or at the edge of a gap, so no sort is needed to find it. An outdated
+    version of a row that has since left the edge may slip through, but such a row is nobody's neighbour.
+    """
+    same_series = (F.expr(f"stored.{name} = offered.{name}") for name in SERIES)
+    is_near = F.expr("at_edge OR abs(date_diff(stored.obs_date, offered.obs_date)) <= 2")
+    return stored.alias("stored").join(offered.alias("offered"), [*same_series, is_near], "semi")
 
 
 def _origins(rows: DataFrame) -> DataFrame:
@@ -165,7 +168,7 @@ def _settle(origins: DataFrame) -> DataFrame:
         .when(F.col("loaded") == F.struct(*TOTALS), "unchanged")
         .otherwise("updated")
     )
-    return _with_increments(origins.withColumns(totals)).withColumn("change_kind", change_kind)
+    return _with_figures(origins.withColumns(totals)).withColumn("change_kind", change_kind)
 
 
 def _mart(shares: DataFrame) -> DataFrame:

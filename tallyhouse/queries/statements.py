@@ -1,18 +1,25 @@
 """What the exact queries return, stated independently as DuckDB SQL over the input tables.
 
-The tests compare each query with its file. A file includes another by naming it in double braces.
+Each statement is a `.sql` file beside its query, and the tests compare the two. A file includes
+another by naming it in double braces.
 """
 
 import re
-from importlib.resources import files
+from functools import cache
+from pathlib import Path
 
 
 def has_sql(name: str) -> bool:
     """Whether there is a statement of this name. Approximate and fitted results have none."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _files()
 
 
 def expected_sql(name: str) -> str:
     """The statement in `<name>.sql`, with the statements that it includes written out."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{expected_sql(included[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}

@@ -10,7 +10,7 @@ that numbers its changes can therefore be stopped anywhere and started again. A
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 from hashlib import sha256
@@ -24,6 +24,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.schema import FLAG, SERIES, WHOLE, layout
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import list_names, location_clause, put_marker
+from tallyhouse.sources.scratch import fresh_folder
+
+_CATALOG_SCHEMA = "series_tables"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def matching(keys: DataFrame) -> Narrowing:
+    """Narrow a read to the given values of some key columns."""
+    return lambda rows: rows.join(keys, keys.columns, "semi")
 
 
 class _Commit(NamedTuple):
@@ -51,12 +61,10 @@ class _VersionedTable(ABC):
         """Whether this version, or a later one, is committed."""
         return version <= self.last_version()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. `matching` holds some of the key columns, and narrows the read before all other work."""
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows. `narrow` picks among the rows of all versions, before any other work is done on them."""
         live = self._live()
-        entries = self._scan(live)
-        if matching is not None:
-            entries = entries.join(matching, matching.columns, "semi")
+        entries = narrow(self._scan(live)) if narrow else self._scan(live)
         updates = [commit for commit in live[1:] if commit.kind == "update"]
         return self._rows(self._without_replaced(entries, updates) if updates else entries)
 
@@ -150,7 +158,9 @@ class SeriesTable(KeyedTable):
     @cached_property
     def _catalog_name(self) -> str:
         """Only the catalog can tell Spark about buckets, so the folder is registered there as an external table."""
-        name = f"series_table_{sha256(self.folder.encode()).hexdigest()[:24]}"
+        name = f"{_CATALOG_SCHEMA}.folder_{sha256(self.folder.encode()).hexdigest()[:24]}"
+        schema_location = location_clause(self.spark, fresh_folder(self.spark, _CATALOG_SCHEMA))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_CATALOG_SCHEMA} {schema_location}")
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE {name} ({self._entry_schema.toDDL()}, part STRING) USING parquet"

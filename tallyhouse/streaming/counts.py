@@ -8,7 +8,7 @@ from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
 from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
 from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
-from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable
+from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable, matching
 from tallyhouse.streaming.runner import StreamJob
 
 _CELL_TYPES = dict(zip(CELL, (TEXT, TEXT, TEXT, DAY)))
@@ -62,7 +62,7 @@ class CountryTotals(StreamJob):
             for dataset, name in zip(DATASETS, TOTALS)
         )
         country_days = (
-            self._cells.read(matching=touched)
+            self._cells.read(matching(touched))
             .groupBy(*self._totals.key)
             .agg(*sums, F.count_distinct("province_state").alias("provinces_reporting"))
         )
@@ -91,7 +91,7 @@ class CorrectionAlerts(StreamJob):
         touched = self._cells.written_at(number).select(*self._alerts.key).distinct()
         by_date = Window.partitionBy("dataset", *SERIES).orderBy("obs_date")
         falls = (
-            self._cells.read(matching=touched)
+            self._cells.read(matching(touched))
             .withColumn("previous_date", F.lag("obs_date").over(by_date))
             .withColumn("previous_count", F.lag("cumulative_count").over(by_date))
             .withColumn("new_count", increment(F.col("cumulative_count"), F.col("previous_count")))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.queries import audits, outbreaks, predictions
-from tallyhouse.queries.sql import expected_sql
+from tallyhouse.queries.statements import expected_sql
 from tests.compare import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.incremental import IncrementalMart, MergedTable
-from tallyhouse.queries.sql import expected_sql
+from tallyhouse.queries.statements import expected_sql
 from tallyhouse.schema import COUNT_REPORTS
 from tallyhouse.sources.tables import read_raw, read_reports
 from tallyhouse.sources.versioned import Ledger
@@ -41,6 +41,16 @@ def test_a_merge_writes_only_the_reported_days_and_the_row_after_each(spark, fol
     assert_same_rows(moves, [(day(1), 5, 5.0), (day(2), 0, -5.0), (day(5), 70, 30.0), (day(7), 0, -30.0)])
 
 
+def test_appending_day_by_day_never_brings_back_an_outdated_row(spark, folder):
+    merged = MergedTable(spark, folder)
+    merged.start(raw_table(spark, {("Aria", "North"): [1, 2]}))
+    increments = [{1: 3, 2: 4}, {3: 5, 4: 6}, {5: 7}, {9: 20}, {7: 10, -3: 0}]
+    for number, totals in enumerate(increments, start=1):
+        merged.merge(table(spark, COUNT_REPORTS, [report(*cell) for cell in totals.items()]), number)
+    expected = {-3: 0, 0: 1, 1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 7: 3, 9: 10}
+    assert_same_rows(merged.read().select("obs_date", "new_confirmed"), [(day(n), new) for n, new in expected.items()])
+
+
 def test_a_mart_that_was_stopped_halfway_through_an_increment_resumes(spark, awkward_dir, folder, monkeypatch):
     def run() -> IncrementalMart:
         mart = IncrementalMart(spark, folder)

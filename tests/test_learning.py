@@ -144,3 +144,10 @@ def test_the_reproduction_number_of_a_known_epidemic_is_recovered_despite_poor_r
         assert days[day(number)].r_mean == pytest.approx(truth, abs=0.06)
         assert days[day(number)].r_lower < truth < days[day(number)].r_upper < 1.3 * truth
     assert days[day(99)].coverage == pytest.approx(0.5, abs=0.05)
+
+
+def test_the_start_of_reporting_is_not_taken_for_an_explosion(spark):
+    raw = raw_table(spark, {("Aria", "North"): [0] * 40 + running_totals([200] * 60)})
+    days = reproduction_numbers(raw, table(spark, COUNT_REPORTS, [])).collect()
+    assert days and all(row.r_lower < 1 < row.r_upper for row in days)
+    assert growth_changes(raw).collect() == []

@@ -10,7 +10,7 @@ from tallyhouse.analytics.value_history import versions
 from tallyhouse.operators.daily import by_day
 from tallyhouse.operators.ordering import slice_number, with_rank_of_count, with_row_index
 from tallyhouse.operators.skew import Lookup, null_safe_join, repeat_rows, split_by_size, thin_copies, with_previous
-from tallyhouse.queries.sql import expected_sql
+from tallyhouse.queries.statements import expected_sql
 from tallyhouse.sources.tables import read_reports
 from tests.builders import table
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of

@@ -52,10 +52,8 @@ def test_a_series_table_keeps_its_buckets_in_a_new_catalog_and_is_read_without_a
         stored.upsert(table(spark, COLUMNS, [("Aria", str(number), value) for number in range(40)]), value)
         return stored
 
-    known = set(spark.sql("SHOW TABLES").collect())
     upsert(0)
-    (registered,) = set(spark.sql("SHOW TABLES").collect()) - known
-    spark.sql(f"DROP TABLE {registered.tableName}")
+    spark.sql("DROP SCHEMA series_tables CASCADE")
     setting("spark.sql.shuffle.partitions", "5")
     rows = upsert(1).read()
     assert_same_rows(rows, [("Aria", str(number), 1) for number in range(40)])
