@@ -78,9 +78,13 @@ def _refresh(options: Namespace) -> None:
 
 
 def _dashboard(options: Namespace) -> None:
-    warehouse = Warehouse(_session(options), options.warehouse)
-    models.reopen(warehouse)
-    stored = models.read(warehouse)
+    spark = _session(options)
+    if options.warehouse:
+        warehouse = Warehouse(spark, options.warehouse)
+        models.reopen(warehouse)
+        stored = models.read(warehouse)
+    else:
+        stored = models.read_published(Database.locate(spark))
     _emit(dashboard.page(stored["country_daily"], stored["global_daily"], options.countries), options)
 
 
@@ -134,7 +138,7 @@ def _parser() -> ArgumentParser:
     refresh.set_defaults(command=_refresh)
 
     page = commands.add_parser("dashboard", parents=[output], help="answer the dashboard from the stored marts")
-    page.add_argument("warehouse", help="the folder that holds the tables")
+    page.add_argument("warehouse", nargs="?", help="the folder that holds the tables; otherwise WAREHOUSE_URL is read")
     page.add_argument("--countries", nargs="*", help="the countries to compare instead of the default ones")
     page.set_defaults(command=_dashboard)
 

@@ -37,7 +37,8 @@ def nearest_neighbours(
     lines = 1 if size <= block_rows else lines
     coded = points.select("*", F.posexplode(_codes(points, lines)).alias("line", "code"))
     numbered = with_row_index(coded, ["line", "code", F.xxhash64("own"), "own"], "place")
-    blocks = numbered.withColumn("block", F.expr(f"place * {math.ceil(size / block_rows)} div {size}"))
+    blocks_per_line = math.ceil(size / block_rows)
+    blocks = numbered.withColumn("block", F.expr(f"CAST(place AS DECIMAL(19)) * {blocks_per_line} div {size}"))
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")

@@ -20,9 +20,12 @@ def export_ordered(raw: DataFrame, folder: str) -> DataFrame:
     """Replace `ordered.parquet` in `folder` with the totals by country, province and date, and read it back.
 
     Its files, taken in name order, hold the rows in the order of their gapless `row_index`.
+    `raw` must be a stored Parquet table: copies of a row are told apart by where they lie in their
+    file, so that a flood of them is shared among tasks, and alike on every retry.
     """
     columns = [*SERIES_DAY, *TOTALS]
-    numbered = with_row_index(raw.select(*columns), [F.asc_nulls_last(name) for name in columns], "row_index")
+    placed = raw.select(*columns, F.expr("_metadata.row_index div 4096 AS stretch"))
+    numbered = with_row_index(placed, [F.asc_nulls_last(name) for name in placed.columns], "row_index")
     rows = numbered.select("row_index", *columns)
     path = f"{folder}/ordered.parquet"
     rows.write.parquet(path, mode="overwrite")

@@ -1,8 +1,11 @@
 """Queries that load the raw table and build, test, update and publish the models."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.dashboard import headline
 from tallyhouse.operators import marts
 from tallyhouse.operators.ordering import slice_number
 from tallyhouse.plans import models
@@ -15,6 +18,8 @@ from tallyhouse.sources.scratch import fresh_folder
 from tallyhouse.sources.tables import read_raw, read_reports, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _INCREMENTS = 2
 
 
@@ -65,7 +70,10 @@ def model_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace both marts in a relational database. Returns the country mart as a query reads it back."""
     database = Database.locate(spark, url)
-    return models.publish(models.build(models.warehouse_over(spark, data_dir, "publish")), database)["country_daily"]
+    models.publish(models.build(models.warehouse_over(spark, data_dir, "publish")), database)
+    published = models.read_published(database)
+    log.info("the database now shows %s", headline(published["global_daily"]).first())
+    return published["country_daily"]
 
 
 def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:

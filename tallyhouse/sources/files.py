@@ -6,6 +6,7 @@ the same credentials. Nothing here deletes anything.
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +21,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     store, path = _locate(spark, folder)
     if not store.exists(path):
         return []
-    names = (status.getPath().getName() for status in store.listStatus(path))
+    # Joined on the Java side, because fetching a long listing entry by entry is slow.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.split("\n") if line)
     return sorted(name for name in names if not name.startswith("."))
 
 
@@ -67,6 +71,10 @@ def location_clause(spark: SparkSession, location: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, and rewriting a table for every small batch would cost far more than
 the batch. So a version writes only its own rows, as a new partition, and a marker file then commits
-that partition. Reading leaves out what later versions have replaced. After `fold_after` updates the
+that partition. Reading leaves out what later versions have replaced. After `fold_after` versions the
 table is written out whole, which keeps reads short.
 
 Repeating a committed version does nothing, and a partition without a marker is never read. A job
@@ -92,7 +92,7 @@ class _VersionedTable(ABC):
         if self.has(version):
             return
         self._add_partition(entries, version, kind)
-        if sum(commit.kind == "update" for commit in self._live()) >= self.fold_after:
+        if sum(commit.kind != "whole" for commit in self._live()) >= self.fold_after:
             self._add_partition(self._entries(self.read()), version, "whole")
 
     def _add_partition(self, entries: DataFrame, version: int, kind: str) -> None:

@@ -33,11 +33,12 @@ class _ReportLog:
     """Every report received so far, once.
 
     Each version covers a short stretch of publication times, so a read of one stretch skips most files.
+    Nothing is ever replaced, so the log is folded only to limit the number of its folders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = StructType([*COUNT_REPORTS, *layout(arrival=WHOLE)])
-        self._table = Ledger(spark, f"{folder}/reports", columns, ["report_id"])
+        self._table = Ledger(spark, f"{folder}/reports", columns, ["report_id"], fold_after=1024)
 
     def record(self, batch: DataFrame, number: int) -> DataFrame:
         """Add the reports that were not received before, and return them. Their `arrival` is the batch's number."""
