@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
 from tallyhouse.operators.skew import spread
 from tallyhouse.schema import CELL, DATASETS
-from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
+from tallyhouse.sources.snapshots import FEED_DATASET, fetch, newest_files, read_cells, with_header
 
 
 def latest_changes(files: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def disputed_cells(files: DataFrame, aliases: Aliases = STANDARD_ALIASES) -> Dat
 def _newest_readable(files: DataFrame, count: int) -> DataFrame:
     """A feed's files are brought together as text, so that their far more numerous cells are grouped in place."""
     newest = newest_files(with_header(files).where("problem IS NULL"), count)
-    return spread(files.join(newest, "file_id"), *FEED_DATASET)
+    return spread(fetch(files, newest), *FEED_DATASET)

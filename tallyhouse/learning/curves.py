@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import checkpoint
 def weekly_curves(raw: DataFrame) -> DataFrame:
     """Per series with any cases: its `curve` of weekly cases, never negative, with its sum and Euclidean `length`."""
     week = week_start("obs_date").alias("week")
-    calendar = raw.agg(F.sort_array(F.collect_set(week))).scalar()
+    calendar = raw.select(week).distinct().agg(F.sort_array(F.collect_list("week"))).scalar()
     series = (
         raw.groupBy(*SERIES, week)
         .agg(F.sum("new_confirmed").alias("cases"))

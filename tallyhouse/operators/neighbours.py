@@ -35,7 +35,7 @@ def nearest_neighbours(
     points = checkpoint(rows.select(F.struct(*key).alias("own"), F.col(unit).alias("unit")))
     size = max(points.count(), 1)
     lines = 1 if size <= block_rows else lines
-    coded = points.select("*", F.posexplode(_codes(points, lines)).alias("line", "code"))
+    coded = points.select("*", F.posexplode(_codes(_pivot_pool(points, size), lines)).alias("line", "code"))
     numbered = with_row_index(coded, ["line", "code", F.xxhash64("own"), "own"], "place")
     blocks_per_line = math.ceil(size / block_rows)
     blocks = numbered.withColumn("block", F.expr(f"CAST(place AS DECIMAL(19)) * {blocks_per_line} div {size}"))
@@ -53,9 +53,17 @@ def nearest_neighbours(
     return best.select("own.*", "rank_no", "match", "similarity")
 
 
-def _codes(points: DataFrame, lines: int) -> Column:
-    """A row's sort code in each line. The pivots are rows themselves, so dense regions get more of them."""
-    pool = np.array([row.unit for row in points.orderBy(F.xxhash64("own")).select("unit").take(_PIVOT_POOL)] or [[0.0]])
+def _pivot_pool(points: DataFrame, size: int) -> np.ndarray:
+    """A fixed number of the rows themselves, so that dense regions get more pivots.
+
+    They are picked in the tasks, because a plain top-k would fetch that many rows from every partition.
+    """
+    picked = points.where(F.pmod(F.xxhash64("own"), size) < _PIVOT_POOL).orderBy(F.xxhash64("own"))
+    return np.array([row.unit for row in picked.select("unit").take(_PIVOT_POOL)] or [[0.0]])
+
+
+def _codes(pool: np.ndarray, lines: int) -> Column:
+    """A row's sort code in each line."""
     random = np.random.default_rng(0)
     picks = [[random.permutation(len(pool))[:size] for size in _PIVOTS_PER_LEVEL] for _ in range(lines)]
 

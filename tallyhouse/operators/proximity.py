@@ -14,6 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import once
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import first_rows
 from tallyhouse.operators.skew import Lookup
@@ -49,6 +50,7 @@ def _place(points: DataFrame, radius: float) -> DataFrame:
 
 
 def _linked_cubes(spots: DataFrame) -> DataFrame:
+    """The cubes `a` and `b` that hold linked points. Each further level looks only at what is still undecided."""
     links = []
     pairs = _neighbouring(_boxes(spots, level=0))
     for level in count(1):
@@ -58,15 +60,28 @@ def _linked_cubes(spots: DataFrame) -> DataFrame:
         if undecided.isEmpty():
             return reduce(DataFrame.unionByName, links)
         pairs = undecided.join(links[-1], ["a", "b"], "anti")
+        spots = checkpoint(_within(pairs, spots, level - 1))
         boxes = _boxes(spots, level)
         for side in ("one", "other"):
             parent = F.transform("box.index", lambda index: F.shiftright(index, 1)).alias(f"{side}_index")
             pairs = pairs.join(boxes.select(parent, F.col("box").alias(side)), f"{side}_index")
 
 
+def _box_index(level: int) -> Column:
+    """A point's box after halving the cubes `level` times."""
+    return F.array(*(F.floor(F.col(axis) * (1 << level)) for axis in _AXES))
+
+
+def _within(pairs: DataFrame, spots: DataFrame, level: int) -> DataFrame:
+    """The points in the boxes of some pairs."""
+    boxes = pairs.select(F.explode(F.array(F.xxhash64("one_index"), F.xxhash64("other_index"))).alias("box"))
+    placed = spots.withColumn("box", F.xxhash64(_box_index(level)))
+    return Lookup(boxes.distinct(), ["box"]).join(placed, "semi").drop("box")
+
+
 def _boxes(spots: DataFrame, level: int) -> DataFrame:
-    """The occupied boxes after halving the cubes `level` times: extent, size and some of the points of each."""
-    indexed = spots.withColumn("index", F.array(*(F.floor(F.col(axis) * (1 << level)) for axis in _AXES)))
+    """The occupied boxes of a level: extent, size and some of the points of each."""
+    indexed = spots.withColumn("index", _box_index(level))
     some = first_rows(indexed, ["index"], [F.xxhash64(*_AXES)], _POINTS_PER_BOX, "place")
     points = some.groupBy("index").agg(F.collect_list(F.struct(*_AXES)).alias("points"))
     extents = indexed.groupBy("index").agg(
@@ -102,13 +117,14 @@ def _judge(pairs: DataFrame) -> DataFrame:
     )
     return (
         pairs.where(_in_reach(gaps))
-        .where(linked | (F.greatest(one["size"], other["size"]) > _POINTS_PER_BOX))
+        .withColumn("linked", once(linked))
+        .where(F.col("linked") | (F.greatest(one["size"], other["size"]) > _POINTS_PER_BOX))
         .select(
             one["node"].alias("a"),
             other["node"].alias("b"),
             one["index"].alias("one_index"),
             other["index"].alias("other_index"),
-            linked.alias("linked"),
+            "linked",
         )
     )
 

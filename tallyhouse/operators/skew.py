@@ -11,8 +11,6 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 _COPIES_PER_CHUNK = 10_000
-_MAX_BROADCAST_BYTES = 32 << 20
-_SALTS = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,13 +26,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class Lookup:
     """One row of plain values per group, to be joined to a far longer table in which a group may be huge.
 
-    The facts are computed once and measured. If they take at most `max_broadcast_bytes` they are
-    broadcast, and the long table is not shuffled. Otherwise the join is salted, so that each group
-    is shared among several tasks, which adaptive execution can split further.
+    Spark's estimate of a filtered or aggregated table can be far off, so the facts are computed once
+    and measured. If they take at most `max_broadcast_bytes` they are broadcast, and the long table is
+    not shuffled. Otherwise each group is shared among `salts` tasks, which adaptive execution can split further.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = _MAX_BROADCAST_BYTES):
-        self.facts, self._keys = checkpoint(facts), keys
+    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = 32 << 20, salts: int = 16):
+        self.facts, self._keys, self._salts = checkpoint(facts), keys, salts
         text_bytes = (or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
         (size,) = self.facts.agg(total(sum(text_bytes, start=F.lit(16 * len(facts.columns))))).first()
         self.is_empty = size == 0
@@ -45,8 +43,8 @@ class Lookup:
         if self._is_small:
             return null_safe_join(rows, F.broadcast(self.facts), self._keys, how)
         # A row's input partition parts exact copies too, and a retried task repeats it.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        offered = self.facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
+        offered = self.facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         return null_safe_join(salted, offered.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 

@@ -13,7 +13,14 @@ from tallyhouse.operators.skew import Lookup, fill_cores
 from tallyhouse.quality.gate import verdicts
 from tallyhouse.schema import DATASETS, INCREMENTS, require_dataset
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_histories, unreadable_files, with_header
+from tallyhouse.sources.snapshots import (
+    FEED_DATASET,
+    fetch,
+    newest_files,
+    read_histories,
+    unreadable_files,
+    with_header,
+)
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.wide_csv import DOWNLOAD_SUFFIX
 
@@ -81,7 +88,7 @@ def refresh_feeds(files: DataFrame, warehouse: Warehouse, aliases: Aliases = STA
 
 
 def _current_files(files: DataFrame) -> DataFrame:
-    return fill_cores(files).join(newest_files(files.where(F.col("dataset").isin(*DATASETS))), "file_id", "semi")
+    return fetch(fill_cores(files), newest_files(files.where(F.col("dataset").isin(*DATASETS))).select("file_id"))
 
 
 def _feed_statuses(files: DataFrame, current: DataFrame, histories: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.functions.csv_text import data_lines, header_line, split_fields
 from tallyhouse.functions.measures import holds
 from tallyhouse.functions.text_values import parse_date_label
 from tallyhouse.operators.ordering import first_rows
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import SOURCE_HEADER
 from tallyhouse.sources.lines import as_cells, as_histories
 
@@ -24,13 +25,18 @@ _LEAD = len(SOURCE_HEADER)
 def newest_files(files: DataFrame, count: int = 1) -> DataFrame:
     """The `file_id` of the `count` newest files of each feed and dataset, with their `recency` from 1.
 
-    Only ids and landing times are shuffled; the caller fetches the texts by `file_id`.
+    Only ids and landing times are shuffled; `fetch` brings the texts.
     """
     listing = files.select(*FEED_DATASET, *LANDING_ORDER)
     newest = first_rows(listing, FEED_DATASET, [F.desc(name) for name in LANDING_ORDER], count, "recency")
     return newest.select("file_id", "recency")
 
 
+def fetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files with the chosen `file_id`s. Their texts stay where they are, unless there are very many ids."""
+    return Lookup(chosen, ["file_id"], salts=1).join(files)
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's date `labels`, their `dates`, and the `problem` that makes it unreadable, if any."""
     fields = files.withColumn("_fields", once(split_fields(header_line(F.col("csv_text")))))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import FLAG, SERIES, WHOLE, layout
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import list_names, location_clause, put_marker
@@ -181,8 +182,7 @@ class SeriesTable(KeyedTable):
 class Ledger(_VersionedTable):
     """Any number of rows per key, for writers that know which keys they replace.
 
-    A read is a scan with an anti join against those keys. Spark broadcasts them while their files
-    are small, so that the rows are not shuffled at all, and otherwise splits the join where it is skewed.
+    A read is a scan that looks up when each key was last replaced.
     """
 
     def append(self, rows: DataFrame, version: int) -> None:
@@ -195,7 +195,5 @@ class Ledger(_VersionedTable):
         self._commit(self._entries(rows).unionByName(retractions, allowMissingColumns=True), version, "update")
 
     def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
-        retractions = self._scan(updates).where("_retracts").select(*self.key, "_version")
-        same_key = [F.expr(f"stored.{name} <=> gone.{name}") for name in self.key]
-        is_older = F.expr("stored._version < gone._version")
-        return entries.alias("stored").join(retractions.alias("gone"), [*same_key, is_older], "anti")
+        retractions = self._scan(updates).where("_retracts").groupBy(*self.key).agg(F.max("_version").alias("_since"))
+        return Lookup(retractions, self.key).join(entries, "left").where("_since IS NULL OR _version >= _since")

@@ -7,6 +7,7 @@ from tallyhouse.functions.measures import total
 from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
 from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
 from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable, matching
 from tallyhouse.streaming.runner import StreamJob
@@ -56,13 +57,13 @@ class CountryTotals(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch.where(F.col("dataset").isin(*DATASETS))), number)
-        touched = self._cells.written_at(number).select(*self._totals.key).distinct()
+        touched = Lookup(self._cells.written_at(number).select(*self._totals.key).distinct(), self._totals.key)
         sums = (
             total(F.when(F.col("dataset") == dataset, F.col("cumulative_count"))).alias(name)
             for dataset, name in zip(DATASETS, TOTALS)
         )
         country_days = (
-            self._cells.read(matching(touched))
+            self._cells.read(lambda cells: touched.join(cells, "semi"))
             .groupBy(*self._totals.key)
             .agg(*sums, F.count_distinct("province_state").alias("provinces_reporting"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import hour_number
 from tallyhouse.functions.measures import holds
-from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES_DAY, TEXT, WHOLE, layout
 from tallyhouse.sources.versioned import Ledger
 from tallyhouse.streaming.runner import StreamJob
 
@@ -29,31 +29,6 @@ _PAIRING_HOURS = 1
 _PERIOD_HOURS = 4
 
 
-class _ReportLog:
-    """Every report received so far, once.
-
-    Each version covers a short stretch of publication times, so a read of one stretch skips most files.
-    Nothing is ever replaced, so the log is folded only to limit the number of its folders.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        columns = StructType([*COUNT_REPORTS, *layout(arrival=WHOLE)])
-        self._table = Ledger(spark, f"{folder}/reports", columns, ["report_id"], fold_after=1024)
-
-    def record(self, batch: DataFrame, number: int) -> DataFrame:
-        """Add the reports that were not received before, and return them. Their `arrival` is the batch's number."""
-        reports = batch.withColumn("arrival", F.lit(number).cast(WHOLE))
-        seen = self.published_around(batch).select("report_id")
-        self._table.append(reports.dropDuplicates(["report_id"]).join(seen, "report_id", "anti"), number)
-        return self._table.written_at(number)
-
-    def published_around(self, reports: DataFrame, hours: int = 0) -> DataFrame:
-        """The logged reports from `hours` before the first of `reports` to `hours` after the last."""
-        first, last = (reports.agg(end("published_at")).scalar() for end in (F.min, F.max))
-        margin = F.lit(timedelta(hours=hours))
-        return self._table.read().where(F.col("published_at").between(first - margin, last + margin))
-
-
 class MeasurePairs(StreamJob):
     """Pairs of a confirmed and a deaths report on one series and day, published at most an hour apart.
 
@@ -66,25 +41,39 @@ class MeasurePairs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._log = _ReportLog(spark, folder)
+        # Every report once, with the number of the batch of its `arrival`. Each version covers a short stretch of
+        # publication times, so a read of one stretch skips most files, and folding is seldom worth while.
+        logged = StructType([*COUNT_REPORTS, *layout(arrival=WHOLE)])
+        self._log = Ledger(spark, f"{folder}/reports", logged, ["report_id"], fold_after=1024)
         # `waited` names the dataset whose report came in an earlier batch than its partner, if one did.
         self._pairs = Ledger(spark, f"{folder}/pairs", StructType([*_PAIRS, *layout(waited=TEXT)]), _PAIR_KEY)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        arrived = self._log.record(batch.where(F.col("dataset").isin(*DATASETS)), number)
-        self._pairs.append(_new_pairs(self._log.published_around(arrived, _PAIRING_HOURS), number), 2 * number)
+        is_in_reach = _published_around(batch)
+        reports = batch.where(F.col("dataset").isin(*DATASETS)).distinct()
+        unseen = reports.join(self._log.read().where(is_in_reach), "report_id", "anti")
+        self._log.append(unseen.withColumn("arrival", F.lit(number).cast(WHOLE)), number)
+        self._pairs.append(_new_pairs(self._log.read().where(is_in_reach), number), 2 * number)
         pairs = self._pairs.written_at(2 * number)
         paired = pairs.select(F.explode(F.array(*_PAIR_KEY)).alias("report_id"))
         no_longer_alone = pairs.where("waited IS NOT NULL").select(
             *(F.when(F.col("waited") == dataset, F.col(name)).alias(name) for dataset, name in zip(DATASETS, _PAIR_KEY))
         )
-        lone = _lone_rows(arrived.join(paired, "report_id", "anti"))
+        lone = _lone_rows(self._log.written_at(number).join(paired, "report_id", "anti"))
         self._pairs.replace(no_longer_alone.distinct(), lone, 2 * number + 1)
 
     def read(self) -> DataFrame:
         return self._pairs.read().select(*_PAIRS.names)
 
 
+def _published_around(batch: DataFrame) -> Column:
+    """Whether a report was published close enough to a batch's to be a copy or a partner of one of them."""
+    ends = batch.agg(*(end("published_at").cast(TEXT) for end in (F.min, F.max))).first()
+    first, last = (F.lit(text).cast(INSTANT) for text in ends)
+    margin = F.lit(timedelta(hours=_PAIRING_HOURS))
+    return F.col("published_at").between(first - margin, last + margin)
+
+
 def _new_pairs(reports: DataFrame, arrival: int) -> DataFrame:
     """The pairs among logged reports of which at least one has this `arrival`.
 

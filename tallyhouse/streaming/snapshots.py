@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
-from tallyhouse.operators.skew import spread
+from tallyhouse.operators.skew import Lookup, spread
 from tallyhouse.schema import DATASETS, DAY, INSTANT, SNAPSHOT_FILES, TEXT, WHOLE, layout
 from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
 from tallyhouse.sources.versioned import Ledger
@@ -35,9 +35,10 @@ class SnapshotRefresh(StreamJob):
         listing = with_header(batch).withColumn("refusal", refusal).select(*_ARRIVALS.names).distinct()
         self._arrivals.append(listing.join(self._arrivals.read(), "file_id", "anti"), number)
         current = newest_files(self._arrivals.read().where("refusal IS NULL"))
-        replacing = self._arrivals.written_at(number).join(current, "file_id", "semi")
-        files = spread(batch.join(replacing, "file_id", "semi"), "file_id").dropDuplicates(["file_id"])
-        self._rows.replace(replacing, standardize_names(read_cells(files), self._aliases), number)
+        arrived = self._arrivals.written_at(number).select(*_FILE)
+        replacing = Lookup(arrived.join(current, "file_id", "semi"), ["file_id"], salts=1)
+        files = spread(replacing.join(batch, "semi"), "file_id").dropDuplicates(["file_id"])
+        self._rows.replace(replacing.facts, standardize_names(read_cells(files), self._aliases), number)
 
     def read(self) -> DataFrame:
         return self._rows.read()
