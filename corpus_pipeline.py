@@ -52,7 +52,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the standard mix takes it: twice, once or never. Texts without words go."""
     sizes = mixing.document_sizes(docs)
-    return mixing.mixed_documents(docs.select(COLUMNS), mixing.mix(sizes, standard_targets(sizes), MAX_EPOCHS))
+    mixed = mixing.mixed_documents(docs.select(COLUMNS), mixing.mix(sizes, standard_targets(sizes), MAX_EPOCHS))
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
