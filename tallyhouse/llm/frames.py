@@ -1,7 +1,6 @@
 """DataFrame building blocks that the corpus operators share. None sends a large group to one task."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +24,14 @@ def utf8(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
-def unused_name() -> str:
-    """A name for a working column that cannot clash with any of the caller's."""
-    return f"_{uuid4().hex}"
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column, with underscores in front until it clashes with none of the caller's."""
+    return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once per row, and add its fields as columns. They replace columns of the same names."""
-    name = unused_name()
+    name = unused_name(rows, "fields")
     rows = rows.withColumn(name, once(struct))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 

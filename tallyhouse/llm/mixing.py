@@ -115,7 +115,7 @@ def mixed_documents(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     The one copy with which a source reaches its target ends after the last word that is taken.
     """
-    key, length = unused_name(), unused_name()
+    key, length = unused_name(docs, "document"), unused_name(docs, "length")
     copies = runs.groupBy(F.struct(*_DOCUMENT).alias(key), "epoch").agg(F.sum("length").alias(length)).drop("epoch")
     keyed = docs.withColumn(key, once(F.struct("doc_id", "source", _size().alias("size")))).dropDuplicates([key])
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), 0)

@@ -33,7 +33,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     Rows are independent, so repeated rows stay repeated. Other columns pass through, unless they bear
     one of the new names.
     """
-    name, text = unused_name(), text_or_empty()
+    name, text = unused_name(docs, "parts"), text_or_empty()
     parts = {"words": F.regexp_extract_all(text, F.lit(WORD), 0), "lines": F.array_remove(F.split(text, "\n"), "")}
     words, lines = F.col(name)["words"], F.col(name)["lines"]
 

@@ -58,7 +58,7 @@ def remove_repeats(
     row_key = _digest(F.concat(F.format_string("%s ", "doc_id").cast("binary"), utf8()))
     texts = docs.select(row_key.alias("key"), utf8().alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = [max(1, round(share * length)) for share in _ANCHOR_SHARES]
-    key, spans = unused_name(), unused_name()
+    key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     with interim_steps(docs.sparkSession, "repeats") as store:
         found = _repeated_spans(texts, length, anchor_lengths, max_anchor_segments, store)
         by_row = found.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("start", "stop")).alias(spans))
