@@ -44,7 +44,7 @@ class Banding:
 
     @classmethod
     def for_similarity(cls, similarity: float, miss: float) -> "Banding":
-        """The shortest signature with which a pair of exactly this similarity is lost with at most the chance `miss`."""
+        """The shortest signature that loses a pair of exactly this similarity with at most the chance `miss`."""
         rows = max((rows for rows in range(1, 6) if similarity**rows >= 0.3), default=1)
         bands = next(n for n in count(_SHARED_BANDS) if _fewer_than(_SHARED_BANDS, n, similarity**rows) <= miss / 2)
         size = bands * rows

@@ -55,7 +55,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, max
     while True:
         is_capped = weight * level > cap
         spare = F.sum(F.col("source_size") * total_share - F.when(is_capped, cap).otherwise(0.0))
-        raised, count = sources.agg(F.try_divide(spare, F.sum(F.when(~is_capped, weight))), F.count_if(is_capped)).first()
+        free_weight = F.sum(F.when(~is_capped, weight))
+        raised, count = sources.agg(F.try_divide(spare, free_weight), F.count_if(is_capped)).first()
         if raised is None or count == capped:
             return sources.select("source", "source_size", F.least(weight * level, cap).alias("target"))
         level, capped = max(level, raised), count
@@ -80,7 +81,8 @@ def schedule(targets: DataFrame, block_size: int, seed: int = 0) -> DataFrame:
     slots = points.withColumn("cell", F.expr(f"point DIV {cell}")).join(stored(cells, "source-ranges"), "cell")
     slots = slots.where("point BETWEEN low AND low + blocks - 1").select("slot", "source", "quota")
 
-    ranked = with_offset(slots, ["source"], F.shiftright("slot", max(0, digits - stretches)), ["slot"], F.lit(1), "block")
+    stretch = F.shiftright("slot", max(0, digits - stretches))
+    ranked = with_offset(slots, ["source"], stretch, ["slot"], F.lit(1), "block")
     words = F.least(F.lit(block_size), F.col("quota") - F.col("block") * block_size)
     return ranked.select("slot", "source", "block", words.alias("words"))
 
@@ -97,7 +99,8 @@ def mix(sizes: DataFrame, targets: DataFrame, max_epochs: int, block_size: int =
     laid_out = with_offset(copies, ["source"], stretch, [draw, "doc_id", "size"], F.col("size"), "offset")
 
     touched = F.expr(f"explode(sequence(offset DIV {block_size}, (offset + size - 1) DIV {block_size}))")
-    runs = null_safe_join(laid_out.withColumn("block", touched), schedule(targets, block_size, seed), ["source", "block"])
+    slots = schedule(targets, block_size, seed)
+    runs = null_safe_join(laid_out.withColumn("block", touched), slots, ["source", "block"])
     block_start = F.col("block") * block_size
     first, stop = F.greatest("offset", block_start), F.least(F.expr("offset + size"), block_start + F.col("words"))
     places = {"position": first - block_start, "start": first - F.col("offset"), "length": stop - first}

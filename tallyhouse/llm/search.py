@@ -10,7 +10,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _TILE_CELLS = 1 << 20
@@ -28,7 +28,12 @@ def quantized(embedding: str, scale: int = 256) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 32_768, block_rows: int = 16_384, fan_in: int = 32
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    shard_rows: int = 32_768,
+    block_rows: int = 16_384,
+    fan_in: int = 32,
 ) -> DataFrame:
     """Each query's `k` highest scores as `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -59,7 +64,7 @@ def top_k(
     return hits.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "-col.cost AS score")
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
     """Give every usable vector to one part of its `own` kind, and copy it to each part of the `other` kind."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = vectors.where("vec_id IS NOT NULL AND forall(vector, value -> value IS NOT NULL)").distinct()
@@ -69,7 +74,7 @@ def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count
 
 
 def _top_lists(block: pa.Table, shard: pa.Table, shard_number: int, k: int) -> pa.Table:
-    """Each query's best candidates in a shard, in no order. Their `cost` is the negated score, which sorts best first."""
+    """Each query's best candidates in a shard. Their `cost` is the negated score, so that the best sort first."""
     if not len(block) or not len(shard):
         return _TOP_LISTS.empty_table()
     shard = shard.sort_by("vec_id")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import tuples
-from tallyhouse.llm.frames import per_group
 from tallyhouse.llm.steps import Store
 
 # From a tile's payloads to a function that tells which of some rows are linked with one row.

@@ -5,6 +5,7 @@ in any direction and over any number of hops, form an alias group. Only built-in
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from tallyhouse.llm.steps import Store, interim_steps, stored
 
 ALLOW, BLOCK = "allow", "block"
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only so that the tags in them are not.
 _HEAD_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
@@ -80,7 +80,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def host(url: str) -> Column:
     """What follows the first `://` up to `/`, `?`, `#` or the end, with A to Z lower-cased."""
-    return F.translate(F.regexp_extract(text_or_empty(url), _URL, 1), _UPPER, _UPPER.lower())
+    return _lower_case(F.regexp_extract(text_or_empty(url), _URL, 1))
 
 
 def path(url: str) -> Column:
@@ -115,6 +115,10 @@ def resolve(base: Column, reference: Column) -> Column:
     )
 
 
+def _lower_case(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _attribute(name: str) -> Column:
     """An attribute's value in the column `tag`, whichever way it is quoted."""
     pattern = rf"""(?is)\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))"""
@@ -128,7 +132,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
     prefixes of those lengths.
     """
     usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "") & F.col("path").isNotNull())
-    rules = usable.select(F.translate("host", _UPPER, _UPPER.lower()), "path", "action").toDF("domain", "prefix", "action")
+    rules = usable.select(_lower_case(F.col("host")), "path", "action").toDF("domain", "prefix", "action")
     lengths = store(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
     (most_labels,) = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()
 

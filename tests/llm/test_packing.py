@@ -79,6 +79,7 @@ def test_values_that_the_item_type_cannot_hold_are_refused(spark):
 
 def test_the_query_packs_every_token_with_little_padding(spark, medium_dir, vocabulary, expected_ids):
     sequences = packed_sequences(spark, medium_dir)
-    docs = {doc.doc_id: expected_ids(doc.text) for doc in read_table(spark, medium_dir, "documents").collect() if doc.text}
+    texts = read_table(spark, medium_dir, "documents").where("text != ''")
+    docs = {doc.doc_id: expected_ids(doc.text) for doc in texts.collect()}
     assert rebuilt(segments_of(sequences, Layout(SEQUENCE_LENGTH, vocabulary.size, "<u2"))) == docs
     assert sum(map(len, docs.values())) > 0.99 * SEQUENCE_LENGTH * sequences.count()

@@ -73,16 +73,17 @@ def test_blocks_reach_all_aliases_but_those_that_are_allowed(spark):
     pages = {row.page_id: row for row in judged.collect()}
     assert sorted(pages) == list(range(1, 12))
     assert {page_id for page_id, row in pages.items() if row.verdict == "block"} == {1, 2, 3, 5, 6}
-    assert [pages[page_id].alias_group for page_id in (1, 4, 7, 9, 11)] == [*["behind.test/"] * 2, None, "clean.test/a", None]
+    groups = {1: "behind.test/", 4: "behind.test/", 7: None, 9: "clean.test/a", 11: None}
+    assert {page_id: pages[page_id].alias_group for page_id in groups} == groups
 
 
 def test_only_real_tags_are_links(spark):
     html = (
         f"<!-- {canonical('/comment')} --><script>'{canonical('/script')}'</script>"
         '<link rel="stylesheet" href="/style"><meta http-equiv="refresh" content="30"><a rel="canonical" href="/a">'
-        "<LINK href='/one?a=1&amp;b=2' REL='Canonical' /><meta content='5;/two' http-equiv='refresh'>" + "<p>long" * 100_000
+        "<LINK href='/one?a=1&amp;b=2' REL='Canonical' /><meta content='5;/two' http-equiv='refresh'>"
     )
-    links = page_links(spark.createDataFrame([(1, "u", html)], PAGES))
+    links = page_links(spark.createDataFrame([(1, "u", html + "<p>long" * 100_000)], PAGES))
     assert [row.target for row in links.collect()] == ["/one?a=1&b=2", "/two"]
 
 
