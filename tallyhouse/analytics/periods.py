@@ -25,7 +25,8 @@ def country_weeks(raw: DataFrame) -> DataFrame:
 def leading_provinces(raw: DataFrame, count: int = 5) -> DataFrame:
     """The provinces with the most new cases in each country and week, and their share of the country's."""
     country_week = ["country_region", "week_start"]
-    weeks = raw.groupBy(*SERIES, _week()).agg(F.sum("new_confirmed").alias("new_confirmed")).where("new_confirmed > 0")
+    weeks = raw.groupBy(*SERIES, _week()).agg(F.sum("new_confirmed").alias("new_confirmed"))
+    weeks = checkpoint(weeks.where("new_confirmed > 0"))
     leaders = first_rows(weeks, country_week, [F.desc("new_confirmed"), "province_state"], count, "rank_no")
     countries = weeks.groupBy(*country_week).agg(F.sum("new_confirmed").alias("country_cases"))
     share = (F.col("new_confirmed") / F.col("country_cases")).alias("country_share")

@@ -1,11 +1,12 @@
 """Repaired views of the running totals, for consumers who need dense or never-falling curves."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import let, named
 from tallyhouse.functions.dates import last_date
-from tallyhouse.functions.sequences import isotonic_fit, map_arrays
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.sequences import isotonic_fit, places_of_slips
 from tallyhouse.operators.daily import confirmed_histories, daily_totals, with_missing_days
 from tallyhouse.schema import SERIES, TOTALS
 
@@ -19,32 +20,73 @@ def carry_forward(raw: DataFrame) -> DataFrame:
 
 def never_falling(raw: DataFrame) -> DataFrame:
     """Each series' confirmed totals beside the nearest curve, in least squares, that never falls."""
-    fitted = map_arrays(isotonic_fit, "counts", pa.float64())
-    days = F.inline(F.arrays_zip("dates", "counts", fitted))
+    days = F.inline(F.arrays_zip("dates", "counts", isotonic_fit(F.col("counts"))))
     return confirmed_histories(raw).select(
         *SERIES, days.alias("report_date", "cumulative_confirmed", "fitted_confirmed")
     )
 
 
-def evened_cases(totals: DataFrame) -> DataFrame:
-    """Daily `cases` with the reporting artefacts taken out, from one confirmed total per series and day.
+def evened_cases(totals: DataFrame, max_pending_days: int = 7) -> DataFrame:
+    """Daily `cases` without reporting artefacts, for every day from a series' first row to its last.
 
-    Every rise of the total is spread evenly over the `days_spanned` since it last moved, which
-    undoes gaps, held totals and the backlogs that end them. What happened on the days of a fall
-    is unknown, so their `cases` are null. The days up to the first positive total have no row, as
-    zeros before it are no backlog; nor have the days after the last move.
+    `totals` has at most one confirmed total per series and day. Dips and spikes that the series itself
+    takes back count as missing. Unless a correction lasts, a series' cases add up to its last total.
+    `basis` says how each day's figure came about:
+
+    - `counted`, `spread`: a rise of the total, shared evenly among the `days_spanned` since it last moved.
+      This undoes gaps, held totals and the backlogs that end them.
+    - `held`: the total was filed unchanged and no backlog followed, so there were no cases.
+    - `pending`: likewise, but for at most `max_pending_days` up to the last total. A backlog may yet come.
+    - `not_started`, `opening`: no cases before the first positive total, and all of that total on its day.
+    - `correction`, `unreported`: the total fell for good, or none follows. The cases are unknown, and null.
     """
-    by_date = Window.partitionBy(*SERIES).orderBy("report_date")
-    moves = (
-        totals.where("cumulative_confirmed > 0")
-        .withColumn("rise", F.col("cumulative_confirmed") - F.lag("cumulative_confirmed").over(by_date))
-        .where("rise IS NULL OR rise != 0")
-        .withColumn("days_spanned", F.date_diff("report_date", F.lag("report_date").over(by_date)))
+    series, day, filed = Window.partitionBy(*SERIES), F.col("report_date"), F.col("filed")
+    before = series.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    onward = series.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    moved_on, filed_on = F.when(F.col("rise") != 0, day), F.when(filed.isNotNull(), day)
+    ahead = {
+        "moves_on": F.min(moved_on).over(onward),
+        "next_move": F.last(F.nullif("rise", F.lit(0)), ignorenulls=True).over(onward),
+        "next_rise": F.last("rise", ignorenulls=True).over(onward),
+        "last_filed_on": F.max(filed_on).over(onward),
+    }
+    days = (
+        with_missing_days(_without_slips(totals), SERIES)
+        .withColumn("filed", F.when(~F.col("is_added"), filed))
+        .withColumn("rise", filed - or_zero(F.last(filed, ignorenulls=True).over(before)))
+        .withColumn("moved_on", F.max(moved_on).over(before))
+        .withColumns(ahead)
     )
-    days = moves.withColumn("days_back", F.explode(F.sequence(F.col("days_spanned") - 1, F.lit(0))))
-    return days.select(
-        *SERIES,
-        F.date_sub("report_date", "days_back").alias("report_date"),
-        F.when(F.col("rise") > 0, F.col("rise") / F.col("days_spanned")).alias("cases"),
-        "days_spanned",
+    is_new, rises, span = F.col("moved_on").isNull(), F.col("next_move") > 0, F.date_diff("moves_on", "moved_on")
+    basis = (
+        F.when(F.col("next_rise").isNull(), "unreported")
+        .when(is_new, F.when(F.col("rise") > 0, "opening").otherwise("not_started"))
+        .when(rises, F.when(span == 1, "counted").otherwise("spread"))
+        .when(F.col("next_rise") < 0, "correction")
+        .when(F.col("next_move").isNull() & (F.date_diff("last_filed_on", "moved_on") <= max_pending_days), "pending")
+        .otherwise("held")
     )
+    cases = F.when(is_new, or_zero("rise")).when(rises, F.col("next_move") / span).otherwise(0.0)
+    figures = {"cases": F.when(F.col("next_rise") >= 0, cases), "days_spanned": F.when(rises, span), "basis": basis}
+    return days.select(*SERIES, "report_date", *named(figures))
+
+
+def observed_cases() -> Column:
+    """The evened `cases` on the days whose figure says something about that day's spread, and else null."""
+    return F.when(F.col("basis").isin("counted", "spread", "held"), F.col("cases"))
+
+
+def _without_slips(totals: DataFrame) -> DataFrame:
+    """The days with their totals as `filed`, which is null where the series took the total back."""
+    reports = F.sort_array(F.collect_list(F.struct("report_date", F.col("cumulative_confirmed").alias("filed"))))
+
+    def cleaned(known: Column) -> Column:
+        def blank(slips: Column, report: Column, place: Column) -> Column:
+            return report.withField("filed", F.when(~F.array_contains(slips, place), report["filed"]))
+
+        slips = let(known["filed"], places_of_slips)
+        return let(slips, lambda places: F.transform(known, lambda report, place: blank(places, report, place)))
+
+    known = let(F.filter("reports", lambda report: report["filed"].isNotNull()), cleaned)
+    unknown = F.filter("reports", lambda report: report["filed"].isNull())
+    return totals.groupBy(*SERIES).agg(reports.alias("reports")).select(*SERIES, F.inline(F.concat(known, unknown)))

@@ -1,12 +1,11 @@
 """How fast and how far cases spread: incidence, doubling times, growth and waves."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window, month_start
 from tallyhouse.functions.measures import at_least_zero, closing_total, total
-from tallyhouse.functions.sequences import map_arrays, places_of_last_half
+from tallyhouse.functions.sequences import places_of_last_half
 from tallyhouse.operators.daily import confirmed_histories, daily_cases, with_missing_days
 from tallyhouse.schema import DATASETS, SERIES, TOTALS
 
@@ -47,15 +46,15 @@ def country_burden(raw: DataFrame, populations: DataFrame) -> DataFrame:
 def doubling_times(raw: DataFrame) -> DataFrame:
     """For every day with at least 100 cases: the days since the hundredth, and since half the day's total."""
     hundredth = F.array_position(F.transform("counts", lambda count: count >= 100), True).cast("int") - 1
-    series = confirmed_histories(raw).withColumn("halves", map_arrays(places_of_last_half, "counts", pa.int32()))
     days = F.arrays_zip(
         "dates",
         "counts",
         F.array_repeat(F.get("dates", hundredth), F.size("dates")),
-        F.transform("halves", lambda place: F.get("dates", place)),
+        F.transform(places_of_last_half(F.col("counts")), lambda place: F.get("dates", place)),
     )
     return (
-        series.select(*SERIES, F.inline(days).alias("report_date", "cumulative_confirmed", "hundredth_on", "half_on"))
+        confirmed_histories(raw)
+        .select(*SERIES, F.inline(days).alias("report_date", "cumulative_confirmed", "hundredth_on", "half_on"))
         .where("cumulative_confirmed >= 100")
         .withColumn("days_since_100", F.date_diff("report_date", "hundredth_on"))
         .withColumn("doubling_days", F.date_diff("report_date", "half_on"))

@@ -1,6 +1,6 @@
 """Helpers for naming and reusing expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def sql_text(text: str) -> str:
+    """Text as a literal of Spark SQL, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def once(value: Column) -> Column:
     """`value`, computed once per row. Use it as a whole column of `withColumn`.
 
@@ -18,3 +23,8 @@ def once(value: Column) -> Column:
     column. It cannot do so with the result of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed once however often the body names it. Unlike `once`, it nests."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

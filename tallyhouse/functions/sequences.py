@@ -1,55 +1,96 @@
-"""Two passes over a series' totals that need a stack, which no window or array function offers.
+"""Passes over one series' totals, given as an array in date order. Places count from 0.
 
-Each takes one array per series, no longer than the calendar, and gets its arrays in Arrow batches.
+Totals seldom fall, so each pass does real work only around the falls.
 """
 
-import sys
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sent with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.functions.columns import let
+from tallyhouse.functions.measures import at_least_zero, median_of_sorted
+
+# The usual rise near a fall is the median over this many reports on either side.
+_NEARBY_REPORTS = 7
 
 
-def isotonic_fit(values: Sequence[int]) -> list[float]:
+def isotonic_fit(values: Column) -> Column:
     """The non-decreasing sequence nearest to `values` in least squares, by pooling adjacent violators."""
-    pools: list[tuple[int, int]] = []
-    for value in values:
-        amount, size = value, 1
-        while pools and pools[-1][0] * size > amount * pools[-1][1]:
-            earlier_amount, earlier_size = pools.pop()
-            amount, size = amount + earlier_amount, size + earlier_size
-        pools.append((amount, size))
-    return [amount / size for amount, size in pools for _ in range(size)]
-
-
-def places_of_last_half(values: Sequence[int]) -> list[int | None]:
-    """For each value, the place of the latest earlier one that is at most half of it."""
-    lows: list[int] = []
-    places: list[int] = []
-    found: list[int | None] = []
-    for place, value in enumerate(values):
-        below = bisect_right(lows, value // 2)
-        found.append(places[below - 1] if below else None)
-        # An earlier value that is not below this one can never be the answer again.
-        while lows and lows[-1] >= value:
-            lows.pop()
-            places.pop()
-        lows.append(value)
-        places.append(place)
-    return found
-
-
-def map_arrays(function: Callable[[list], list], arrays: Column | str, element: pa.DataType) -> Column:
-    """Apply one of the functions above to every array of a column."""
-
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.array((function(row.values.to_numpy().tolist()) for row in batch), pa.list_(element))
-
-    element_type = "double" if pa.types.is_floating(element) else "int"
-    return F.arrow_udf(apply, f"array<{element_type}>")(arrays)
+
+    def pool(amount: Column, size: Column, place: Column) -> Column:
+        return F.struct(amount.alias("amount"), size.alias("size"), place.alias("place"))
+
+    def mean(pooled: Column) -> Column:
+        return pooled["amount"] / pooled["size"]
+
+    def absorb(last: Column, earlier: Column) -> Column:
+        both = pool(earlier["amount"] + last["amount"], earlier["size"] + last["size"], earlier["place"])
+        return F.when(mean(earlier) > mean(last), both).otherwise(last)
+
+    def push(pools: Column, value: Column) -> Column:
+        single = pool(value, F.lit(1), F.size(pools))
+        widened = F.aggregate(F.reverse(pools), single, absorb)
+        repaired = let(widened, lambda last: F.concat(F.slice(pools, 1, last["place"]), F.array(last)))
+        falls = mean(F.try_element_at(pools, F.lit(-1))) > value
+        return F.when(falls, repaired).otherwise(F.concat(pools, F.array(single)))
+
+    reals = values.cast("array<double>")
+    pools = F.aggregate(reals, F.array().cast("array<struct<amount: double, size: int, place: int>>"), push)
+    fitted = F.flatten(F.transform(pools, lambda pooled: F.array_repeat(mean(pooled), pooled["size"])))
+    return F.when(F.sort_array(values) == values, reals).otherwise(fitted)
+
+
+def places_of_last_half(values: Column) -> Column:
+    """For each value, the place of the latest earlier one that is at most half of it.
+
+    That value lies in the last rising stretch that starts low enough, and is found there by bisection.
+    """
+
+    def search(starts: Column, strides: Column, value: Column, place: Column) -> Column:
+        def is_half(other: Column) -> Column:
+            return (other < place) & (F.get(values, other) <= F.shiftright(value, 1))
+
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(is_half(found + stride), found + stride).otherwise(found)
+
+        return F.aggregate(strides, F.array_max(F.filter(starts, is_half)), advance)
+
+    powers = F.filter(F.lit([1 << power for power in range(30, -1, -1)]), lambda stride: stride < F.size(values))
+    return let(
+        F.array(F.array_prepend(_falls(values), 0), powers),
+        lambda aids: F.transform(values, lambda value, place: search(aids[0], aids[1], value, place)),
+    )
+
+
+def places_of_slips(values: Column) -> Column:
+    """The places of totals that the series itself takes back: dips that rebound, and spikes that collapse.
+
+    A fall is a slip if one step crosses half of it the other way, and that step is nearer to the size of
+    a rebound (the fall and two usual rises) than to a usual rise. A spike lasts at most a week of reports.
+    If a fall can be read both ways, the shorter slip is taken. Other falls are lasting corrections.
+    """
+
+    def step(place: Column) -> Column:
+        return F.get(values, place) - F.get(values, place - 1)
+
+    def slip(fall: Column) -> Column:
+        last = F.size(values) - 1
+        nearby = F.sequence(F.greatest(fall - _NEARBY_REPORTS, F.lit(1)), F.least(fall + _NEARBY_REPORTS, last))
+        usual = let(F.sort_array(F.transform(nearby, step).cast("array<double>")), median_of_sorted)
+        jump, halfway = 1.5 * at_least_zero(usual) - step(fall) / 2, F.get(values, fall) - step(fall) / 2
+        back = F.array_min(F.filter(F.sequence(fall, last), lambda place: F.get(values, place) > halfway))
+        up = F.array_max(F.filter(F.sequence(F.lit(0), fall - 1), lambda place: F.get(values, place) < halfway)) + 1
+        dip = F.when(step(back) >= jump, F.sequence(fall, back - 1))
+        spike = F.when((step(up) >= jump) & (fall - up <= _NEARBY_REPORTS), F.sequence(up, fall - 1))
+        return let(F.array(dip, spike), _shorter)
+
+    return F.flatten(F.array_compact(F.transform(_falls(values), slip)))
+
+
+def _shorter(pair: Column) -> Column:
+    """The shorter of two arrays, the first if they are equally long, or the one that is not null."""
+    return F.when(F.array_size(pair[1]) < F.array_size(pair[0]), pair[1]).otherwise(F.coalesce(pair[0], pair[1]))
+
+
+def _falls(values: Column) -> Column:
+    """The places of values that are below the one before."""
+    return F.array_compact(F.transform(values, lambda value, place: F.when(value < F.get(values, place - 1), place)))

@@ -1,9 +1,11 @@
 """Find the days on which a location's rate of growth changed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.repairs import evened_cases
+from tallyhouse.analytics.repairs import evened_cases, observed_cases
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.operators.daily import confirmed_totals
@@ -14,6 +16,8 @@ _SPAN_DAYS = 14
 # The days from the judged one to the end of each compared week.
 _WEEK_ENDS = {"earlier_week": -_SPAN_DAYS, "week_before": 0, "week_after": 6, "later_week": 6 + _SPAN_DAYS}
 _MIN_KNOWN_DAYS = 5
+# From one week to the next, a factor of three beyond the trend is a break rather than a bend.
+_MIN_BREAK = math.log(3)
 # Days with fewer cases say little about how noisy a series is, and no series counts as noiseless.
 _MIN_CASES_FOR_NOISE = 10
 _MIN_OVERDISPERSION = 0.01
@@ -25,25 +29,34 @@ def growth_changes(raw: DataFrame, min_score: float = 3.5, min_change: float = 0
     Cases are first evened out, which removes backlogs and corrections, and only whole weeks are
     compared, which removes weekday patterns. A day is reported if the two growth rates differ by
     at least `min_change` and by `min_score` standard errors, and no nearby day's differ by more.
+    Where cases break off or leap within days, that `drop` or `surge` is reported instead of the bends around it.
     """
     weeks = [F.col(name) for name in _WEEK_ENDS]
     before, after = F.log(weeks[1] / weeks[0]) / _SPAN_DAYS, F.log(weeks[3] / weeks[2]) / _SPAN_DAYS
-    error = F.sqrt(sum(1 / cases + F.col("noise") / 7 for cases in weeks)) / _SPAN_DAYS
-    scored = _surroundings(evened_cases(confirmed_totals(raw))).select(
+    apart = _WEEK_ENDS["week_after"]
+    step = F.log(weeks[2] / weeks[1])
+    beyond_trend = step - F.least(F.greatest(step, apart * F.least(before, after)), apart * F.greatest(before, after))
+    error = F.sqrt(sum(1 / cases + F.col("noise") / 7 for cases in weeks))
+    days = _surroundings(evened_cases(confirmed_totals(raw)).withColumn("cases", observed_cases()))
+    measured = days.dropna(subset=[*_WEEK_ENDS]).select(
         *SERIES,
         F.col("report_date").alias("change_date"),
         before.alias("growth_before"),
         after.alias("growth_after"),
-        (F.abs(after - before) / error).alias("score"),
+        F.when(F.abs(beyond_trend) >= F.greatest(F.lit(_MIN_BREAK), min_score * error), beyond_trend).alias("leap"),
+        error.alias("error"),
     )
-    change = F.abs(F.col("growth_after") - F.col("growth_before"))
+    bend = F.abs(F.col("growth_after") - F.col("growth_before"))
+    change = F.coalesce(F.abs("leap") / apart, bend)
+    score = F.coalesce(F.abs("leap"), bend * _SPAN_DAYS) / F.col("error")
     nearby = calendar_window(SERIES, "change_date", -_SPAN_DAYS, _SPAN_DAYS)
     return (
-        scored.where((F.col("score") >= min_score) & (change >= min_change))
+        measured.withColumn("score", score)
+        .where((F.col("score") >= min_score) & (change >= min_change))
         .withColumn("sharpest", F.max(F.struct(change, "change_date")).over(nearby))
         .where("change_date = sharpest.change_date")
-        .drop("sharpest")
         .withColumn("change_kind", _kind())
+        .drop("sharpest", "leap", "error")
     )
 
 
@@ -76,7 +89,9 @@ def _excess_variance() -> Column:
 def _kind() -> Column:
     before, after = F.col("growth_before"), F.col("growth_after")
     return (
-        F.when((before > 0) & (after < 0), "peak")
+        F.when(F.col("leap") < 0, "drop")
+        .when(F.col("leap") > 0, "surge")
+        .when((before > 0) & (after < 0), "peak")
         .when((before < 0) & (after > 0), "trough")
         .when(after > before, "upturn")
         .otherwise("downturn")

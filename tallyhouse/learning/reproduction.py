@@ -7,8 +7,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.repairs import evened_cases
-from tallyhouse.functions.measures import at_least_zero, total
+from tallyhouse.analytics.repairs import evened_cases, observed_cases
+from tallyhouse.functions.measures import at_least_zero, ratio, total
 from tallyhouse.operators.daily import daily_totals, with_missing_days
 from tallyhouse.operators.reports import current_reports
 from tallyhouse.schema import SERIES, SERIES_DAY
@@ -42,8 +42,9 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     """Per country and day: the estimate `r_mean` and its credible band, for the window that ends that day.
 
     Restated totals replace the loaded ones, backlogs go back to the days they built up on, and
-    corrections are left out. On a day for which only some provinces have reported, their cases are
-    scaled up by their usual share, the `coverage`, and the band rests on the cases really seen.
+    corrections are left out. A total that is filed unchanged for over a week means no cases. On a day
+    for which only some provinces have reported, their cases are scaled up by the share that they had
+    when the others last did, the `coverage`, and the band rests on the cases really seen.
     Days with too short a past, or too few cases in the window or before it, have no row.
     """
     by_date = Window.partitionBy("country_region").orderBy("report_date")
@@ -51,7 +52,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     weights = enumerate(assume.serial_weights(), start=1)
     pressure = sum(weight * F.lag("estimated_cases", back).over(by_date) for back, weight in weights)
     days = (
-        _country_days(evened_cases(_current_totals(raw, reports)).where("cases IS NOT NULL"))
+        _country_days(evened_cases(_current_totals(raw, reports)))
         .withColumn("pressure", pressure)
         .where(F.col("pressure").isNotNull())
         .withColumns(
@@ -97,17 +98,27 @@ def _country_days(series_days: DataFrame) -> DataFrame:
 
     A day on which nothing is known keeps the estimate of the day before, with a coverage of 0.
     """
-    series = Window.partitionBy(*SERIES)
-    weighed = series_days.withColumns(
-        {"weight": F.avg("cases").over(series), "is_first": F.col("report_date") == F.min("report_date").over(series)}
+    by_date, tomorrow = Window.partitionBy(*SERIES).orderBy("report_date"), F.date_add("report_date", 1)
+    known = series_days.where(observed_cases().isNotNull()).withColumns(
+        {"level": F.avg("cases").over(by_date.rowsBetween(-6, 0)), "back_on": F.lead("report_date").over(by_date)}
     )
-    days = weighed.groupBy("country_region", "report_date").agg(
-        F.sum("cases").alias("cases"),
-        F.sum("weight").alias("reporting"),
-        total(F.when(F.col("is_first"), F.col("weight"))).alias("joining"),
+    cohorts = known.groupBy("country_region", "report_date", "back_on").agg(
+        F.sum("cases").alias("cases"), F.sum("level").alias("level")
     )
-    started = F.sum("joining").over(Window.partitionBy("country_region").orderBy("report_date"))
-    covered = days.withColumn("coverage", F.least(F.col("reporting") / started, F.lit(1.0)))
+    # Series that drop out are `missing` until they are back, in the proportion that they had to those that stay.
+    stays = F.col("back_on").eqNullSafe(tomorrow)
+    staying = F.sum(F.when(stays, F.col("level"))).over(Window.partitionBy("country_region", "report_date"))
+    odds = F.when(~stays, ratio(F.col("level"), staying))
+    events = cohorts.repartition("country_region").withColumn("missing", odds).selectExpr(
+        "country_region",
+        "stack(3, report_date, cases, NULL, report_date + 1, NULL, missing, back_on, NULL, -missing)"
+        " AS (report_date, cases, change)",
+    )
+    days = events.groupBy("country_region", "report_date").agg(
+        F.sum("cases").alias("cases"), total("change").alias("change")
+    )
+    missing = F.sum("change").over(Window.partitionBy("country_region").orderBy(F.asc_nulls_last("report_date")))
+    covered = days.withColumn("coverage", 1 / (1 + F.round(missing, 9))).where("cases IS NOT NULL")
     return with_missing_days(covered, ["country_region"]).select(
         "country_region",
         "report_date",

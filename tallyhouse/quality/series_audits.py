@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window
-from tallyhouse.functions.measures import median_of_sorted, or_zero
+from tallyhouse.functions.measures import holds, median_of_sorted, or_zero
 from tallyhouse.operators.daily import by_day, confirmed_totals, daily_cases
 from tallyhouse.schema import SERIES
 
@@ -62,12 +62,18 @@ def spikes(
 def miscounted_days(raw: DataFrame) -> DataFrame:
     """Days whose stored new cases are not the change since the series' last known total, and the `excess`.
 
-    After a null total the load takes the next total as new in full. Such a day `is_recount`.
+    The increments of all rows count, as in the marts; on a day without a total, all of them are excess. After
+    a null total the load takes the next total as new in full. Such a day `is_recount`.
     """
-    known = raw.where("cumulative_confirmed IS NOT NULL")
+    by_date = Window.partitionBy(*SERIES).orderBy("report_date")
     held, stored = F.col("cumulative_confirmed"), or_zero("new_confirmed")
-    change = held - or_zero(F.lag(held).over(Window.partitionBy(*SERIES).orderBy("report_date")))
-    days = by_day(known, SERIES, cumulative_confirmed="max", new_confirmed="sum").withColumns(
-        {"new_confirmed": stored, "excess": stored - change, "is_recount": stored == held}
-    )
-    return days.where("excess != 0")
+    last_known = F.last(held, ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    follows_null = F.col("has_null") | F.lag("has_null").over(by_date)
+    figures = {
+        "new_confirmed": stored,
+        "excess": stored - or_zero(held - or_zero(last_known)),
+        "is_recount": holds(follows_null & (stored == held)),
+    }
+    marked = raw.withColumn("has_null", held.isNull())
+    days = by_day(marked, SERIES, cumulative_confirmed="max", new_confirmed="sum", has_null="max")
+    return days.withColumns(figures).drop("has_null").where("excess != 0")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import repairs
-from tallyhouse.operators.daily import confirmed_totals
+from tallyhouse.operators.daily import daily_totals
 from tallyhouse.plans import exports
 from tallyhouse.quality import series_audits, table_audits
 from tallyhouse.sources.scratch import fresh_folder
@@ -66,8 +66,8 @@ def monotone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evened_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily cases with every backlog spread back over the silent days on which it built up."""
-    return repairs.evened_cases(confirmed_totals(read_raw(spark, data_dir)))
+    """Cases on every day of a series, with backlogs spread back and passing dips and spikes taken out."""
+    return repairs.evened_cases(daily_totals(read_raw(spark, data_dir), ["cumulative_confirmed"]))
 
 
 def ordered_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:

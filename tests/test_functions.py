@@ -4,18 +4,17 @@ import csv
 import io
 from datetime import date, datetime
 from fractions import Fraction
+from itertools import accumulate
 from random import Random
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import text_values
 from tallyhouse.functions.csv_text import data_lines, header_line, split_fields
 from tallyhouse.functions.dates import hour_start, week_start
 from tallyhouse.functions.measures import median_of_sorted, rate_pct
-from tallyhouse.functions.sequences import isotonic_fit, places_of_last_half
+from tallyhouse.functions.sequences import isotonic_fit, places_of_last_half, places_of_slips
 from tests.builders import table
 
 # The broken texts are made up for the test.
@@ -39,8 +38,6 @@ PARSED = {
     },
 }
 
-totals = st.lists(st.integers(0, 30) | st.integers(0, 2**62), max_size=12)
-
 
 def evaluate(spark, function, kind: str, values) -> list:
     rows = table(spark, f"value {kind}", [(value,) for value in values])
@@ -102,20 +99,41 @@ def test_an_hour_that_local_clocks_skip_keeps_its_start(spark, setting):
     assert evaluate(spark, hour_start, "timestamp_ntz", [datetime(2024, 3, 10, 2, 30)]) == [datetime(2024, 3, 10, 2)]
 
 
-@given(totals)
-def test_isotonic_fit_equals_the_max_min_formula(values):
-    def mean(first: int, last: int) -> Fraction:
-        return Fraction(sum(values[first : last + 1]), last + 1 - first)
-
-    places = range(len(values))
-    best = [max(min(mean(first, last) for last in places[at:]) for first in places[: at + 1]) for at in places]
-    assert isotonic_fit(values) == [float(value) for value in best]
-
-
-@given(totals)
-def test_last_half_equals_a_backward_search(values):
-    expected = [
-        max((earlier for earlier in range(place) if 2 * values[earlier] <= value), default=None)
-        for place, value in enumerate(values)
-    ]
-    assert places_of_last_half(values) == expected
+def random_totals() -> list[list[int]]:
+    """Short series that fall often or hardly ever, with many ties, and one long one."""
+    random = Random(0)
+    erratic = [[random.randrange(top) for _ in range(random.randrange(13))] for top in (4, 50, 2**62) * 100]
+    steps = ([random.choices([0, 9, -20], [4, 9, 1])[0] for _ in range(size)] for size in [30] * 50 + [70])
+    return erratic + [[abs(value) for value in accumulate(some)] for some in steps]
+
+
+def test_isotonic_fit_equals_the_max_min_formula(spark):
+    for values, fitted in zip(random_totals(), evaluate(spark, isotonic_fit, "array<long>", random_totals())):
+        sums, places = [0, *accumulate(values)], range(len(values))
+        means = {(a, b): Fraction(sums[b + 1] - sums[a], b + 1 - a) for a in places for b in places[a:]}
+        best = [max(min(means[first, last] for last in places[at:]) for first in places[: at + 1]) for at in places]
+        assert fitted == pytest.approx([float(value) for value in best], rel=1e-15)
+
+
+def test_last_half_equals_a_backward_search(spark):
+    for values, found in zip(random_totals(), evaluate(spark, places_of_last_half, "array<long>", random_totals())):
+        expected = [
+            max((earlier for earlier in range(place) if 2 * values[earlier] <= value), default=None)
+            for place, value in enumerate(values)
+        ]
+        assert found == expected
+
+
+def test_slips_are_told_from_lasting_corrections(spark):
+    slips = {
+        (1000, 1010, 101, 1030, 1040): [2],
+        (1000, 1010, 0, 0, 1040, 1050): [2, 3],
+        (1000, 1010, 10200, 1030, 1040): [2],
+        (0, 0, 1000, 1010, 101, 1030): [4],
+        (100, 110, 0, 110, 110): [2],
+        (1000, 1100, 1200, 1190, 1290, 1390): [],
+        (1000, 1100, 1200, 700, 800, 900, 1000, 1100, 1200, 1300): [],
+        (5, 4): [],
+        (): [],
+    }
+    assert evaluate(spark, places_of_slips, "array<long>", [*map(list, slips)]) == [*slips.values()]

@@ -44,3 +44,9 @@ def test_audits_of_locations_read_no_date_columns(spark, small_dir):
 
 def test_a_large_country_is_cut_to_its_leaders_before_the_shuffle(spark, small_dir):
     assert "row_number(), 5, Partial" in plan_of(outbreaks.top_provinces(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", [outbreaks.doubling_time, audits.monotone_totals, audits.evened_daily_cases])
+def test_passes_over_a_series_need_no_python_and_no_further_shuffle(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "Python" not in plan and shuffles(plan) == 2

@@ -4,13 +4,16 @@ from datetime import datetime
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import mortality, periods, repairs, revisions, spread, value_history
 from tallyhouse.analytics.snapshot_changes import disputed_cells, latest_changes
-from tallyhouse.operators.daily import confirmed_totals
+from tallyhouse.functions.measures import closing_total
+from tallyhouse.operators.daily import confirmed_totals, daily_totals
 from tallyhouse.operators.marts import country_mart, staging
 from tallyhouse.quality import series_audits
 from tallyhouse.schema import CELL, CLEAN_TABLE, COUNT_REPORTS, POPULATIONS, SERIES, SNAPSHOT_FILES, SOURCE_HEADER
+from tallyhouse.sources.tables import read_raw
 from tests.builders import clean_row, day, raw_table, table
 from tests.compare import assert_same_rows
 
@@ -60,14 +63,51 @@ def test_a_total_that_is_counted_again_after_a_null_is_reported_with_its_excess(
     assert_same_rows(miscounted.drop(*SERIES), [(day(2), 9, 9.0, 5.0, True)])
 
 
+def test_increments_without_a_total_count_and_a_repeated_row_is_no_recount(spark):
+    figures = {"North": [(0, 5, 5), (1, None, 7), (2, 9, 4)], "South": [(0, 5, 5), (1, 10, 5), (1, 10, 5)]}
+    rows = [
+        clean_row(province_state=province, obs_date=day(number), cumulative_confirmed=count, new_confirmed=new)
+        for province, days in figures.items()
+        for number, count, new in days
+    ]
+    miscounted = series_audits.miscounted_days(table(spark, CLEAN_TABLE, rows)).drop("country_region")
+    assert_same_rows(miscounted, [("North", day(1), None, 7.0, 7.0, False), ("South", day(1), 10, 10.0, 5.0, False)])
+
+
 def test_a_fall_is_pooled_with_the_total_before_it(series):
     assert [row[-1] for row in sorted(repairs.never_falling(series(5, 10, None, 7, 12)).collect())] == [5, 8.5, 8.5, 12]
 
 
-def test_a_backlog_is_spread_over_its_silent_days_and_a_fall_is_unknown(series):
-    evened = repairs.evened_cases(confirmed_totals(series(0, 4, 4, None, 10, 8, 9, 9)))
-    expected = [(day(2), 2.0, 3), (day(3), 2.0, 3), (day(4), 2.0, 3), (day(5), None, 1), (day(6), 1.0, 1)]
-    assert_same_rows(evened.drop(*SERIES), expected)
+@pytest.mark.parametrize(
+    ("totals", "cases", "bases"),
+    [
+        (
+            (0, 4, 4, None, 10, 12, 14, 13, 15, 15),
+            [0, 4, 2, 2, 2, 2, 2, None, 2, 0],
+            "not_started opening spread spread spread counted counted correction counted pending",
+        ),
+        ((1000, 1010, 101, 1030, 1040), [1000, 10, 10, 10, 10], "opening counted spread spread counted"),
+        ((0, 0, 50, 50, 50), [0, 0, 50, 0, 0], "not_started not_started opening pending pending"),
+        ((50, *[60] * 9), [50, 10, *[0] * 8], "opening counted" + " held" * 8),
+        ((9, 9, None, 5), [9, 0, None, None], "opening held correction correction"),
+    ],
+)
+def test_every_day_of_a_series_gets_evened_cases_and_their_basis(series, totals, cases, bases):
+    evened = sorted(repairs.evened_cases(confirmed_totals(series(*totals))).collect())
+    assert [row.report_date for row in evened] == [day(number) for number in range(len(totals))]
+    assert ([row.cases for row in evened], [row.basis for row in evened]) == (cases, bases.split())
+
+
+def test_evened_cases_cover_each_span_and_add_up_to_its_last_total(spark, medium_dir):
+    totals = daily_totals(read_raw(spark, medium_dir), ["cumulative_confirmed"])
+    days = F.date_diff(F.max("report_date"), F.min("report_date")) + 1
+    last, falls = closing_total("cumulative_confirmed", "report_date"), F.count_if(F.col("basis") == "correction")
+    spans = totals.groupBy(*SERIES).agg(days.alias("days"), last.alias("last"))
+    evened = repairs.evened_cases(totals).groupBy(*SERIES)
+    sums = evened.agg(F.count("*").alias("rows"), F.sum("cases").alias("cases"), falls.alias("falls"))
+    for row in spans.join(sums, [*SERIES], "left").collect():
+        assert row.rows == row.days
+        assert row.falls or row.cases == pytest.approx(row.last)
 
 
 def test_doubling_looks_back_to_the_latest_total_of_at_most_half(series):
