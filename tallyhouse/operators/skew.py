@@ -1,6 +1,7 @@
 """Joins and windows for tables in which one group may hold a large share of all rows."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 _COPIES_PER_CHUNK = 10_000
+# A hot key is cut into portions that are smaller than a task, because hashing deals them out unevenly.
+_PORTIONS_PER_TASK = 8
+_MIN_PORTION_ROWS = 50
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,16 +27,52 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner", deal_by: Column | None = None
+) -> DataFrame:
+    """A null-safe `inner`, `left`, `semi` or `anti` join in which the keys that are hot in `rows` are split.
+
+    The keys are counted first. Each hot one gets salts in proportion to its rows, and only its rows in
+    `others` are copied. `deal_by` picks a row's salt. By default its input partition does, which parts
+    exact copies too.
+    """
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return null_safe_join(rows, others.hint("merge"), keys, how)
+    counts = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hot": [*hot], "_salts": [*hot.values()]})))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(counts, F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    dealt = salted(rows, F.pmod(F.spark_partition_id() if deal_by is None else deal_by, salts))
+    offered = salted(others, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(dealt, offered.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that holds more than a portion of the rows, with its number of portions.
+
+    There are a few portions per shuffle partition, and so at most that many hot keys, whatever the table's size.
+    """
+    portions = _PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.where(F.col("count") > _MIN_PORTION_ROWS).orderBy(F.desc("count")).take(portions + 1))
+    portion = max(largest.pop(None, 0) / portions, _MIN_PORTION_ROWS)
+    return {key: ceil(count / portion) for key, count in largest.items() if count > portion}
+
+
 class Lookup:
     """One row of plain values per group, to be joined to a far longer table in which a group may be huge.
 
     Spark's estimate of a filtered or aggregated table can be far off, so the facts are computed once
     and measured. If they take at most `max_broadcast_bytes` they are broadcast, and the long table is
-    not shuffled. Otherwise each group is shared among `salts` tasks, which adaptive execution can split further.
+    not shuffled. Otherwise both are shuffled, and the long table's hot groups are salted.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = 32 << 20, salts: int = 16):
-        self.facts, self._keys, self._salts = checkpoint(facts), keys, salts
+    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = 32 << 20):
+        self.facts, self._keys = checkpoint(facts), keys
         text_bytes = (or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
         (size,) = self.facts.agg(total(sum(text_bytes, start=F.lit(16 * len(facts.columns))))).first()
         self.is_empty = size == 0
@@ -42,10 +82,7 @@ class Lookup:
         """Join rows to their group's facts, with null equal to null: `inner`, `left`, `semi` or `anti`."""
         if self._is_small:
             return null_safe_join(rows, F.broadcast(self.facts), self._keys, how)
-        # A row's input partition parts exact copies too, and a retried task repeats it.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % self._salts)
-        offered = self.facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        return null_safe_join(salted, offered.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.facts, self._keys, how)
 
 
 def split_by_size(rows: DataFrame, group: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:

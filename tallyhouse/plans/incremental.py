@@ -29,14 +29,17 @@ from tallyhouse.schema import (
     WHOLE,
     layout,
 )
+from tallyhouse.sources.monthly import files_near
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import Ledger, SeriesTable, matching
+from tallyhouse.sources.versioned import KeyedTable, Ledger, matching
 
 _KEY = layout(country_region=TEXT, province_state=TEXT, obs_date=DAY)
 # A row is `at_edge` unless its series has rows on the day before and the day after.
 _FIGURES = layout(
     **dict.fromkeys(TOTALS, WHOLE), **dict.fromkeys(INCREMENTS, REAL), is_data_correction=FLAG, at_edge=FLAG
 )
+# A report can change its neighbours, whose figures depend on their own neighbours in turn.
+_REACH_DAYS = 2
 
 # Stored with each row that a merge writes: its totals as first loaded, the reports that have set
 # them since, and the figures of the row that it replaced.
@@ -51,7 +54,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = StructType([*_KEY, *_FIGURES, *layout(change_kind=TEXT), *_ORIGINS])
-        self._table = SeriesTable(spark, folder, columns, SERIES_DAY)
+        self._table = KeyedTable(spark, folder, columns, SERIES_DAY, by_month=True, set_apart="at_edge")
 
     def start(self, raw: DataFrame) -> None:
         """Store the starting table; of a day's repeated totals the greatest counts."""
@@ -62,13 +65,15 @@ class MergedTable:
     def merge(self, reports: DataFrame, number: int) -> None:
         """Update and insert the reported totals, and repair the increment that follows each.
 
-        Only the reports and the rows around them are shuffled, and only rows that can have changed are written.
+        Only the reports' months and the rows at edges are read, only the rows around the reports are shuffled,
+        and only rows that can have changed are written.
         """
         if self._table.has(number):
             return
         offered = materialize(_offers(reports), "offered-totals")
-        stored = self._table.read(lambda rows: _around(offered, rows))
-        rows = _settle(_origins(self._table.align(stored.unionByName(offered, allowMissingColumns=True))))
+        is_near = files_near(offered, margin_days=_REACH_DAYS)
+        stored = self._table.read(lambda rows: _around(offered, rows.where(is_near)))
+        rows = _settle(_origins(stored.unionByName(offered, allowMissingColumns=True).repartition(*SERIES)))
         is_enclosed_now = F.lead("reported").over(_by_date()) & F.col("replaced.at_edge") & ~F.col("at_edge")
         affected = holds(F.col("reported") | F.lag("reported").over(_by_date()) | is_enclosed_now)
         self._table.upsert(rows.withColumn("affected", affected).where("affected"), number)
@@ -107,7 +112,7 @@ class IncrementalMart:
         if self._countries.has(number):
             return
         self._locations.merge(reports, number)
-        moves = self._moves(number)
+        moves = materialize(_country_sums(self._moves(number)), "country-moves")
         touched = moves.select("country_region").distinct()
         stored = self._countries.read(matching(touched)).select(*moves.columns)
         self._countries.replace(touched, _mart(moves.unionByName(stored)), number)
@@ -120,6 +125,13 @@ class IncrementalMart:
         return self._locations.moves(number).drop("province_state").withColumnRenamed("obs_date", "report_date")
 
 
+def merged_rows(raw: DataFrame, reports: DataFrame) -> DataFrame:
+    """The totals, increments and flags that a `MergedTable` would hold after these reports. Nothing is stored."""
+    loaded = daily_totals(raw).withColumnRenamed("report_date", "obs_date")
+    days = loaded.join(_offers(reports), [*SERIES_DAY], "full").withColumn("loaded", F.struct(*TOTALS))
+    return _settle(days).select(*SERIES_DAY, *MEASURES, "is_data_correction")
+
+
 def _by_date() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("obs_date")
 
@@ -145,7 +157,7 @@ def _around(offered: DataFrame, stored: DataFrame) -> DataFrame:
     version of a row that has since left the edge may slip through, but such a row is nobody's neighbour.
     """
     same_series = (F.expr(f"stored.{name} = offered.{name}") for name in SERIES)
-    is_near = F.expr("at_edge OR abs(date_diff(stored.obs_date, offered.obs_date)) <= 2")
+    is_near = F.expr(f"at_edge OR abs(date_diff(stored.obs_date, offered.obs_date)) <= {_REACH_DAYS}")
     return stored.alias("stored").join(offered.alias("offered"), [*same_series, is_near], "semi")
 
 
@@ -171,8 +183,10 @@ def _settle(origins: DataFrame) -> DataFrame:
     return _with_figures(origins.withColumns(totals)).withColumn("change_kind", change_kind)
 
 
+def _country_sums(shares: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in (*MEASURES, "corrected_rows"))
+    return shares.groupBy("report_date", "country_region").agg(*sums)
+
+
 def _mart(shares: DataFrame) -> DataFrame:
-    sums = shares.groupBy("report_date", "country_region").agg(
-        *(total(name).alias(name) for name in (*MEASURES, "corrected_rows"))
-    )
-    return with_indicators(sums.withColumn("had_data_correction", F.col("corrected_rows") > 0))
+    return with_indicators(_country_sums(shares).withColumn("had_data_correction", F.col("corrected_rows") > 0))

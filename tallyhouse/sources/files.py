@@ -9,6 +9,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from tallyhouse.functions.columns import sql_text
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
@@ -28,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    store, path = _locate(spark, folder)
+    return store.getContentSummary(path).getLength()
+
+
 def put_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
     store, path = _locate(spark, file)
@@ -67,8 +75,7 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 def location_clause(spark: SparkSession, location: str) -> str:
     """The SQL `LOCATION` of a path."""
-    escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {sql_text(absolute(spark, location))}"
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

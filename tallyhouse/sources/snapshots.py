@@ -34,7 +34,7 @@ def newest_files(files: DataFrame, count: int = 1) -> DataFrame:
 
 def fetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The files with the chosen `file_id`s. Their texts stay where they are, unless there are very many ids."""
-    return Lookup(chosen, ["file_id"], salts=1).join(files)
+    return Lookup(chosen, ["file_id"]).join(files)
 
 
 def with_header(files: DataFrame) -> DataFrame:

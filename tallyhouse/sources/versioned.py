@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, and rewriting a table for every small batch would cost far more than
 the batch. So a version writes only its own rows, as a new partition, and a marker file then commits
-that partition. Reading leaves out what later versions have replaced. After `fold_after` versions the
-table is written out whole, which keeps reads short.
+that partition. Reading leaves out what later versions have replaced. Beyond `fold_after` partitions the
+newer ones are folded into one; an older one is rewritten only once they amount to half its size.
 
 Repeating a committed version does nothing, and a partition without a marker is never read. A job
 that numbers its changes can therefore be stopped anywhere and started again. A table has one writer.
@@ -12,8 +12,6 @@ that numbers its changes can therefore be stopped anywhere and started again. A
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import cached_property
-from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,12 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.schema import FLAG, SERIES, WHOLE, layout
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.files import list_names, location_clause, put_marker
-from tallyhouse.sources.scratch import fresh_folder
+from tallyhouse.schema import DAY, FLAG, SERIES, WHOLE, layout
+from tallyhouse.sources.files import list_names, put_marker, size_of
+from tallyhouse.sources.monthly import MONTH, write_by_month
 
-_CATALOG_SCHEMA = "series_tables"
+_MAX_BROADCAST_HASHES = 2_000_000
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -38,25 +35,30 @@ def matching(keys: DataFrame) -> Narrowing:
 
 
 class _Commit(NamedTuple):
-    """A committed partition. Its `kind` is `append`, `update` if it may replace rows, or `whole`."""
+    """A committed partition with the versions `first` to `last`. Its `kind` is `update` if it may replace rows."""
 
-    version: int
+    first: int
+    last: int
     kind: str
     name: str
 
 
 @dataclass(frozen=True)
 class _VersionedTable(ABC):
+    """With `by_month`, rows of series and days are laid out as in `sources.monthly`, those that are `set_apart` too."""
+
     spark: SparkSession
     folder: str
     schema: StructType
     key: Sequence[str]
     _: KW_ONLY
     fold_after: int = 32
+    by_month: bool = False
+    set_apart: str = "false"
 
     def last_version(self) -> int:
         """The greatest committed version; -1 if there is none."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return max((commit.last for commit in self._commits()), default=-1)
 
     def has(self, version: int) -> bool:
         """Whether this version, or a later one, is committed."""
@@ -64,62 +66,74 @@ class _VersionedTable(ABC):
 
     def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows. `narrow` picks among the rows of all versions, before any other work is done on them."""
-        live = self._live()
-        entries = narrow(self._scan(live)) if narrow else self._scan(live)
-        updates = [commit for commit in live[1:] if commit.kind == "update"]
-        return self._rows(self._without_replaced(entries, updates) if updates else entries)
+        return self._rows(self._resolved(self._live(), narrow))
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        commits = [commit for commit in self._commits() if commit.version == version and commit.kind != "whole"]
-        return self._rows(self._scan(commits))
+        return self._rows(self._scan([commit for commit in self._commits() if commit.first == commit.last == version]))
 
     @abstractmethod
-    def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
+    def _without_replaced(self, entries: DataFrame, updates: DataFrame, is_narrowed: bool) -> DataFrame:
         """The entries that none of the updates replaces."""
 
-    @property
-    def _entry_schema(self) -> StructType:
-        """An entry is a row, or just a key if it `_retracts` that key's earlier rows."""
-        return StructType([*self.schema, *layout(_retracts=FLAG, _version=WHOLE)])
-
     def _entries(self, rows: DataFrame) -> DataFrame:
+        """An entry is a row, or just a key if it `_retracts` that key's earlier rows."""
         return rows.selectExpr(*self.schema.names, "false AS _retracts")
 
     def _rows(self, entries: DataFrame) -> DataFrame:
         return entries.where("NOT _retracts").selectExpr(*self.schema.names)
 
+    def _resolved(self, commits: Sequence[_Commit], narrow: Narrowing | None = None) -> DataFrame:
+        entries = narrow(self._scan(commits)) if narrow else self._scan(commits)
+        updates = [commit for commit in commits[1:] if commit.kind == "update"]
+        return self._without_replaced(entries, self._scan(updates), narrow is not None) if updates else entries
+
     def _commit(self, entries: DataFrame, version: int, kind: str) -> None:
         if self.has(version):
             return
-        self._add_partition(entries, version, kind)
-        if sum(commit.kind != "whole" for commit in self._live()) >= self.fold_after:
-            self._add_partition(self._entries(self.read()), version, "whole")
-
-    def _add_partition(self, entries: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}-{uuid4().hex}"
-        self._write(entries.withColumn("_version", F.lit(version).cast(WHOLE)), name)
+        self._add_partition(entries.withColumn("_version", F.lit(version).cast(WHOLE)), version, version, kind)
+        if len(live := self._live()) > self.fold_after:
+            self._fold(live)
+
+    def _fold(self, live: Sequence[_Commit]) -> None:
+        sizes = [size_of(self.spark, self._path(commit.name)) for commit in live]
+        start = next((place for place in range(len(live) - 2) if sizes[place] <= 2 * sum(sizes[place + 1 :])), -2)
+        older, folded = live[:start], live[start:]
+        entries = self._resolved(folded).select(*self.schema.names, "_retracts", "_version")
+        if older and any(commit.kind == "update" for commit in folded):
+            self._add_partition(entries, folded[0].first, folded[-1].last, "update")
+        else:
+            self._add_partition(entries.where("NOT _retracts"), folded[0].first, folded[-1].last, "append")
+
+    def _add_partition(self, entries: DataFrame, first: int, last: int, kind: str) -> None:
+        name = f"{first:012d}-{last:012d}-{kind}-{uuid4().hex}"
+        if self.by_month:
+            write_by_month(entries, self._path(name), F.expr(self.set_apart))
+        else:
+            entries.write.parquet(self._path(name))
         put_marker(self.spark, f"{self.folder}/commits/{name}")
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in list_names(self.spark, f"{self.folder}/commits"):
-            version, kind, _ = name.split("-")
-            commits.append(_Commit(int(version), kind, name))
-        return commits
+        names = ((name, *name.split("-")) for name in list_names(self.spark, f"{self.folder}/commits"))
+        return [_Commit(int(first), int(last), kind, name) for name, first, last, kind, _ in names]
 
     def _live(self) -> list[_Commit]:
-        """The last whole copy and the versions since."""
-        commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
+        """The partitions that have not been folded into another, oldest first."""
+        live = []
+        for commit in sorted(self._commits(), key=lambda commit: (commit.first, -commit.last)):
+            if not live or commit.first > live[-1].last:
+                live.append(commit)
+        return live
 
-    def _write(self, entries: DataFrame, name: str) -> None:
-        entries.write.parquet(f"{self.folder}/data/part={name}")
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/data/part={name}"
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        partitions = (f"{self.folder}/data/part={commit.name}" for commit in commits)
-        entries = self.spark.read.schema(self._entry_schema).parquet(*partitions)
-        return entries if commits else entries.limit(0)
+        own = layout(_retracts=FLAG, _version=WHOLE, **({MONTH: DAY} if self.by_month else {}))
+        reader = self.spark.read.schema(StructType([*self.schema, *own]))
+        if not commits:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", f"{self.folder}/data").parquet(*(self._path(part.name) for part in commits))
 
 
 @dataclass(frozen=True)
@@ -132,51 +146,19 @@ class KeyedTable(_VersionedTable):
         """Insert or update rows, without reading what is stored. No key may occur twice among them."""
         self._commit(self._entries(rows), version, "update")
 
-    def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
+    def _without_replaced(self, entries: DataFrame, updates: DataFrame, is_narrowed: bool) -> DataFrame:
+        """While the updated keys are few enough to broadcast, the other rows of a whole table are not shuffled."""
+        if is_narrowed or updates.count() > _MAX_BROADCAST_HASHES:
+            return self._newest(entries)
+        updated = F.broadcast(updates.select(F.xxhash64(*self.key).alias("_updated")))
+        is_updated = F.xxhash64(*self.key) == F.col("_updated")
+        return entries.join(updated, is_updated, "anti").union(self._newest(entries.join(updated, is_updated, "semi")))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        # One shuffle by series also serves the windows that readers of such a table go on to use.
+        entries = entries.repartition(*SERIES) if self.by_month else entries
         versions = Window.partitionBy(*self.key).orderBy(*self.newest_by, "_version")
-        return entries.withColumn("_next", F.lead("_version").over(versions)).where("_next IS NULL")
-
-
-class SeriesTable(KeyedTable):
-    """A keyed table that is bucketed by series, so that no read, join or window by series shuffles it.
-
-    The key must include the series. With one row per key a series is no longer than the calendar,
-    so no bucket can be much larger than the others.
-    """
-
-    def align(self, rows: DataFrame) -> DataFrame:
-        """Partition other rows as the table's are."""
-        return rows.repartition(self._buckets, *SERIES)
-
-    @cached_property
-    def _buckets(self) -> int:
-        """The number of shuffle partitions when the table was first used, as for Spark's own streaming state."""
-        record = f"{self.folder}/buckets"
-        if not list_names(self.spark, record):
-            put_marker(self.spark, f"{record}/{shuffle_partitions(self.spark)}")
-        return int(list_names(self.spark, record)[0])
-
-    @cached_property
-    def _catalog_name(self) -> str:
-        """Only the catalog can tell Spark about buckets, so the folder is registered there as an external table."""
-        name = f"{_CATALOG_SCHEMA}.folder_{sha256(self.folder.encode()).hexdigest()[:24]}"
-        schema_location = location_clause(self.spark, fresh_folder(self.spark, _CATALOG_SCHEMA))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_CATALOG_SCHEMA} {schema_location}")
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self._entry_schema.toDDL()}, part STRING) USING parquet"
-                f" PARTITIONED BY (part) CLUSTERED BY ({', '.join(SERIES)}) INTO {self._buckets} BUCKETS"
-                f" {location_clause(self.spark, f'{self.folder}/data')}"
-            )
-            if self._commits():
-                self.spark.catalog.recoverPartitions(name)
-        return name
-
-    def _write(self, entries: DataFrame, name: str) -> None:
-        self.align(entries).withColumn("part", F.lit(name)).write.insertInto(self._catalog_name)
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self.spark.table(self._catalog_name).where(F.col("part").isin([commit.name for commit in commits]))
+        return entries.withColumn("_next", F.lead("_version").over(versions)).where("_next IS NULL").drop("_next")
 
 
 class Ledger(_VersionedTable):
@@ -194,6 +176,6 @@ class Ledger(_VersionedTable):
         retractions = keys.selectExpr(*self.key, "true AS _retracts")
         self._commit(self._entries(rows).unionByName(retractions, allowMissingColumns=True), version, "update")
 
-    def _without_replaced(self, entries: DataFrame, updates: Sequence[_Commit]) -> DataFrame:
-        retractions = self._scan(updates).where("_retracts").groupBy(*self.key).agg(F.max("_version").alias("_since"))
+    def _without_replaced(self, entries: DataFrame, updates: DataFrame, is_narrowed: bool) -> DataFrame:
+        retractions = updates.where("_retracts").groupBy(*self.key).agg(F.max("_version").alias("_since"))
         return Lookup(retractions, self.key).join(entries, "left").where("_since IS NULL OR _version >= _since")

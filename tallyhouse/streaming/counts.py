@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
 from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
-from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable, matching
+from tallyhouse.sources.monthly import MONTH, files_near
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import KeyedTable, Ledger, matching
 from tallyhouse.streaming.runner import StreamJob
 
 _CELL_TYPES = dict(zip(CELL, (TEXT, TEXT, TEXT, DAY)))
 _CURRENT = layout(**_CELL_TYPES, report_id=WHOLE, published_at=INSTANT, cumulative_count=WHOLE)
 _ALERTS = layout(**_CELL_TYPES, cumulative_count=WHOLE, previous_date=DAY, previous_count=WHOLE, new_count=REAL)
+_SERIES_MONTH = layout(dataset=TEXT, country_region=TEXT, province_state=TEXT, **{MONTH: DAY})
 _COUNTRY_TOTALS = layout(
     obs_date=DAY,
     country_region=TEXT,
@@ -58,12 +63,13 @@ class CountryTotals(StreamJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch.where(F.col("dataset").isin(*DATASETS))), number)
         touched = Lookup(self._cells.written_at(number).select(*self._totals.key).distinct(), self._totals.key)
+        is_near = files_near(touched.facts)
         sums = (
             total(F.when(F.col("dataset") == dataset, F.col("cumulative_count"))).alias(name)
             for dataset, name in zip(DATASETS, TOTALS)
         )
         country_days = (
-            self._cells.read(lambda cells: touched.join(cells, "semi"))
+            self._cells.read(lambda cells: touched.join(cells.where(is_near), "semi"))
             .groupBy(*self._totals.key)
             .agg(*sums, F.count_distinct("province_state").alias("provinces_reporting"))
         )
@@ -76,8 +82,9 @@ class CountryTotals(StreamJob):
 class CorrectionAlerts(StreamJob):
     """The cells whose total is below that of the series' previous cell.
 
-    A batch replaces all alerts of the series that it reports on, which also withdraws those that
-    a restatement or a late day has resolved.
+    A batch replaces a series' alerts in the months that it reports on, and in the series' next month. That
+    also withdraws those that a restatement or a late day has resolved. A short list of each series' months
+    tells which ones are neighbours, however long the gap, so no other cells are read.
     """
 
     input_schema = COUNT_REPORTS
@@ -85,24 +92,42 @@ class CorrectionAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._cells = _cell_table(spark, folder)
-        self._alerts = Ledger(spark, f"{folder}/alerts", _ALERTS, SERIES)
+        months = StructType([*_SERIES_MONTH, *layout(batch=WHOLE)])
+        alerts = StructType([*_ALERTS, _SERIES_MONTH[MONTH]])
+        self._months = KeyedTable(spark, f"{folder}/months", months, _SERIES_MONTH.names, fold_after=8)
+        self._alerts = Ledger(spark, f"{folder}/alerts", alerts, _SERIES_MONTH.names)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch), number)
-        touched = self._cells.written_at(number).select(*self._alerts.key).distinct()
+        months = materialize(self._months_around(number), "touched-months")
+        is_near, key = files_near(months, day=MONTH), _SERIES_MONTH.names
         by_date = Window.partitionBy("dataset", *SERIES).orderBy("obs_date")
         falls = (
-            self._cells.read(matching(touched))
+            _with_month(self._cells.read(lambda cells: cells.where(is_near).join(months, key, "semi")))
             .withColumn("previous_date", F.lag("obs_date").over(by_date))
             .withColumn("previous_count", F.lag("cumulative_count").over(by_date))
             .withColumn("new_count", increment(F.col("cumulative_count"), F.col("previous_count")))
             .where("new_count < 0")
         )
-        self._alerts.replace(touched, falls, number)
+        redone = months.where("is_redone")
+        self._alerts.replace(redone, falls.join(redone, key, "semi"), number)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop(MONTH)
 
+    def _months_around(self, number: int) -> DataFrame:
+        """Note the months of a stored batch, and return them with each one's neighbours in its series."""
+        reported = _with_month(self._cells.written_at(number)).select(*_SERIES_MONTH.names).distinct()
+        self._months.upsert(reported.withColumn("batch", F.lit(number).cast(WHOLE)), number)
+        months = self._months.read(matching(self._months.written_at(number).select("dataset", *SERIES)))
+        by_month, is_reported = Window.partitionBy("dataset", *SERIES).orderBy(MONTH), F.col("batch") == number
+        follows, leads = F.lag(is_reported).over(by_month), F.lead(is_reported).over(by_month)
+        return months.withColumns({"is_redone": is_reported | follows, "leads": leads}).where("is_redone OR leads")
 
-def _cell_table(spark: SparkSession, folder: str) -> SeriesTable:
-    return SeriesTable(spark, f"{folder}/cells", _CURRENT, CELL, newest_by=PUBLICATION_ORDER)
+
+def _with_month(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(MONTH, month_start("obs_date"))
+
+
+def _cell_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/cells", _CURRENT, CELL, newest_by=PUBLICATION_ORDER, by_month=True)

@@ -1,14 +1,15 @@
 """Pair the separately published reports of confirmed cases and deaths as they arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import hour_number
 from tallyhouse.functions.measures import holds
-from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, INSTANT, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.schema import COUNT_REPORTS, DATASETS, DAY, FLAG, SERIES_DAY, TEXT, WHOLE, layout
+from tallyhouse.sources.monthly import files_near
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import Ledger
 from tallyhouse.streaming.runner import StreamJob
 
@@ -25,8 +26,6 @@ _PAIRS = layout(
 )
 
 _PAIRING_HOURS = 1
-# Reports meet in periods of this length. Shorter ones copy more reports, longer ones compare more in vain.
-_PERIOD_HOURS = 4
 
 
 class MeasurePairs(StreamJob):
@@ -41,59 +40,61 @@ class MeasurePairs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        # Every report once, with the number of the batch of its `arrival`. Each version covers a short stretch of
-        # publication times, so a read of one stretch skips most files, and folding is seldom worth while.
+        # Every report once, with the number of the batch of its `arrival`.
         logged = StructType([*COUNT_REPORTS, *layout(arrival=WHOLE)])
-        self._log = Ledger(spark, f"{folder}/reports", logged, ["report_id"], fold_after=1024)
+        self._log = Ledger(spark, f"{folder}/reports", logged, ["report_id"], by_month=True)
         # `waited` names the dataset whose report came in an earlier batch than its partner, if one did.
         self._pairs = Ledger(spark, f"{folder}/pairs", StructType([*_PAIRS, *layout(waited=TEXT)]), _PAIR_KEY)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        is_in_reach = _published_around(batch)
-        reports = batch.where(F.col("dataset").isin(*DATASETS)).distinct()
-        unseen = reports.join(self._log.read().where(is_in_reach), "report_id", "anti")
+        reports = batch.where(F.col("dataset").isin(*DATASETS))
+        earlier = materialize(self.logged_near(reports).where(F.col("arrival") < number), "earlier-reports")
+        unseen = reports.distinct().join(earlier, "report_id", "anti")
         self._log.append(unseen.withColumn("arrival", F.lit(number).cast(WHOLE)), number)
-        self._pairs.append(_new_pairs(self._log.read().where(is_in_reach), number), 2 * number)
+        arrived = self._log.written_at(number)
+        self._pairs.append(_new_pairs(arrived.unionByName(earlier), number), 2 * number)
         pairs = self._pairs.written_at(2 * number)
         paired = pairs.select(F.explode(F.array(*_PAIR_KEY)).alias("report_id"))
         no_longer_alone = pairs.where("waited IS NOT NULL").select(
             *(F.when(F.col("waited") == dataset, F.col(name)).alias(name) for dataset, name in zip(DATASETS, _PAIR_KEY))
         )
-        lone = _lone_rows(self._log.written_at(number).join(paired, "report_id", "anti"))
+        lone = _lone_rows(arrived.join(paired, "report_id", "anti"))
         self._pairs.replace(no_longer_alone.distinct(), lone, 2 * number + 1)
 
+    def logged_near(self, reports: DataFrame) -> DataFrame:
+        """The logged reports that could be copies or partners of these: on their series-days, at about their hours."""
+        places = reports.select(*SERIES_DAY, _hours_in_reach().alias("hour")).distinct()
+        logged = self._log.read(lambda rows: rows.where(files_near(reports)))
+        return logged.withColumn("hour", hour_number("published_at")).join(places, places.columns, "semi").drop("hour")
+
     def read(self) -> DataFrame:
         return self._pairs.read().select(*_PAIRS.names)
 
 
-def _published_around(batch: DataFrame) -> Column:
-    """Whether a report was published close enough to a batch's to be a copy or a partner of one of them."""
-    ends = batch.agg(*(end("published_at").cast(TEXT) for end in (F.min, F.max))).first()
-    first, last = (F.lit(text).cast(INSTANT) for text in ends)
-    margin = F.lit(timedelta(hours=_PAIRING_HOURS))
-    return F.col("published_at").between(first - margin, last + margin)
+def _hours_in_reach() -> Column:
+    hour = hour_number("published_at")
+    return F.explode(F.sequence(hour - _PAIRING_HOURS, hour + _PAIRING_HOURS))
 
 
 def _new_pairs(reports: DataFrame, arrival: int) -> DataFrame:
     """The pairs among logged reports of which at least one has this `arrival`.
 
-    The period of publication is part of the join key, so an often restated cell is split over time.
+    The join key says whether the confirmed report is new, and only new deaths reports are offered to old
+    ones, so two old reports never meet. It also has the hour, and a cell's crowded hour is salted.
     """
 
-    def period(hours_later: int) -> Column:
-        return F.floor((hour_number("published_at") + hours_later) / _PERIOD_HOURS)
-
-    within_reach = F.explode(F.sequence(period(-_PAIRING_HOURS), period(_PAIRING_HOURS)))
-    confirmed = reports.where("dataset = 'confirmed'").withColumn("period", period(0)).alias("confirmed")
-    deaths = reports.where("dataset = 'deaths'").withColumn("period", within_reach).alias("deaths")
-    conditions = [
-        *(F.expr(f"confirmed.{name} = deaths.{name}") for name in (*SERIES_DAY, "period")),
-        F.expr(f"abs(confirmed.published_at - deaths.published_at) <= INTERVAL {_PAIRING_HOURS} HOUR"),
-        F.greatest("confirmed.arrival", "deaths.arrival") == arrival,
-    ]
-    return confirmed.join(deaths.hint("merge"), conditions).select(
+    def side(dataset: str, hour: Column, confirmed_is_new: Column) -> DataFrame:
+        report = F.struct("report_id", "published_at", "cumulative_count", "arrival").alias(dataset)
+        own = reports.where(F.col("dataset") == dataset).withColumn("hour", hour)
+        return own.select(*SERIES_DAY, "hour", confirmed_is_new.alias("confirmed_is_new"), report)
+
+    is_new = F.col("arrival") == arrival
+    confirmed = side("confirmed", hour_number("published_at"), is_new)
+    deaths = side("deaths", _hours_in_reach(), F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
+    met = salted_join(confirmed, deaths, confirmed.columns[:-1], deal_by=F.xxhash64("confirmed.report_id"))
+    return met.where(f"abs(confirmed.published_at - deaths.published_at) <= INTERVAL {_PAIRING_HOURS} HOUR").select(
         *(F.col(f"{dataset}.report_id").alias(f"{dataset}_report_id") for dataset in DATASETS),
-        *(f"confirmed.{name}" for name in SERIES_DAY),
+        *SERIES_DAY,
         *(F.col(f"{dataset}.cumulative_count").alias(f"cumulative_{dataset}") for dataset in DATASETS),
         holds(F.expr("deaths.cumulative_count > confirmed.cumulative_count")).alias("deaths_exceed"),
         F.coalesce(*(F.when(F.col(f"{dataset}.arrival") < arrival, dataset) for dataset in DATASETS)).alias("waited"),

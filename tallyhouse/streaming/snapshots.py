@@ -7,7 +7,7 @@ from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardiz
 from tallyhouse.operators.skew import Lookup, spread
 from tallyhouse.schema import DATASETS, DAY, INSTANT, SNAPSHOT_FILES, TEXT, WHOLE, layout
 from tallyhouse.sources.snapshots import FEED_DATASET, newest_files, read_cells, with_header
-from tallyhouse.sources.versioned import Ledger
+from tallyhouse.sources.versioned import Ledger, matching
 from tallyhouse.streaming.runner import StreamJob
 
 _FILE = {"feed_id": WHOLE, "dataset": TEXT, "file_id": WHOLE}
@@ -34,9 +34,10 @@ class SnapshotRefresh(StreamJob):
         refusal = F.when(F.col("dataset").isin(*DATASETS), F.col("problem")).otherwise("unknown_dataset")
         listing = with_header(batch).withColumn("refusal", refusal).select(*_ARRIVALS.names).distinct()
         self._arrivals.append(listing.join(self._arrivals.read(), "file_id", "anti"), number)
-        current = newest_files(self._arrivals.read().where("refusal IS NULL"))
         arrived = self._arrivals.written_at(number).select(*_FILE)
-        replacing = Lookup(arrived.join(current, "file_id", "semi"), ["file_id"], salts=1)
+        rivals = self._arrivals.read(matching(arrived.select(*FEED_DATASET).distinct()))
+        current = newest_files(rivals.where("refusal IS NULL"))
+        replacing = Lookup(arrived.join(current, "file_id", "semi"), ["file_id"])
         files = spread(replacing.join(batch, "semi"), "file_id").dropDuplicates(["file_id"])
         self._rows.replace(replacing.facts, standardize_names(read_cells(files), self._aliases), number)
 

@@ -44,6 +44,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build(seed=1))
@@ -71,6 +76,23 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.for_job(spark, f"test_{uuid4().hex[:8]}")
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch) -> list:
+    """Every DataFrame that is written or checkpointed during the test."""
+    steps, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *arguments):
+            steps.append(rows)
+            return action(rows, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return steps
+
+
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""

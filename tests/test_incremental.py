@@ -1,5 +1,6 @@
 """However the reports are split and repeated, the stored tables end as a full rebuild would."""
 
+import re
 from datetime import datetime
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ from tallyhouse.schema import COUNT_REPORTS
 from tallyhouse.sources.tables import read_raw, read_reports
 from tallyhouse.sources.versioned import Ledger
 from tests.builders import day, raw_table, table
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 
 def scrambled_parts(spark, data_dir: str, count: int) -> list:
@@ -41,6 +42,17 @@ def test_a_merge_writes_only_the_reported_days_and_the_row_after_each(spark, fol
     assert_same_rows(moves, [(day(1), 5, 5.0), (day(2), 0, -5.0), (day(5), 70, 30.0), (day(7), 0, -30.0)])
 
 
+def test_merging_one_report_reads_only_its_month_and_series(spark, folder, stored_steps, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    merged = MergedTable(spark, folder)
+    merged.start(raw_table(spark, {("Aria", "North"): range(150), ("Borea", "South"): range(150)}))
+    merged.merge(table(spark, COUNT_REPORTS, [report(70, 0)]), 1)
+    plan = plan_of(stored_steps[-1])
+    assert re.search(r"PartitionFilters: \[\(\(month#\d+ = 2024-03-01\) OR isnull\(month#\d+\)\)\]", plan)
+    assert "LessThanOrEqual(country_region,Aria)" in plan
+    assert_same_rows(merged.moves(1).select("obs_date", "new_confirmed"), [(day(70), -70.0), (day(71), 70.0)])
+
+
 def test_appending_day_by_day_never_brings_back_an_outdated_row(spark, folder):
     merged = MergedTable(spark, folder)
     merged.start(raw_table(spark, {("Aria", "North"): [1, 2]}))

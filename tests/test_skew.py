@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.value_history import versions
 from tallyhouse.operators.daily import by_day
 from tallyhouse.operators.ordering import slice_number, with_rank_of_count, with_row_index
-from tallyhouse.operators.skew import Lookup, null_safe_join, repeat_rows, split_by_size, thin_copies, with_previous
+from tallyhouse.operators.skew import (
+    Lookup,
+    hot_keys,
+    null_safe_join,
+    repeat_rows,
+    split_by_size,
+    thin_copies,
+    with_previous,
+)
 from tallyhouse.queries.statements import expected_sql
 from tallyhouse.sources.tables import read_reports
 from tests.builders import table
@@ -50,6 +58,16 @@ def test_a_lookup_equals_a_plain_join_and_is_broadcast_only_within_its_limit(ske
     assert largest_share(joined) < 0.25
 
 
+def test_only_hot_keys_are_salted_and_in_proportion(skewed):
+    (hot_hash,) = skewed.select(F.xxhash64(F.lit("hot"))).first()
+    assert hot_keys(skewed, ["key"]) == {hot_hash: 20}
+    assert hot_keys(skewed, ["id"]) == hot_keys(skewed.limit(0), ["key"]) == {}
+    assert "Generate" not in plan_of(Lookup(skewed.select("id"), ["id"], max_broadcast_bytes=0).join(skewed))
+    joined = Lookup(skewed.select("key").distinct(), ["key"], max_broadcast_bytes=0).join(skewed)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert [row.key for row in tasks.where("count > 1").collect()] == ["hot"]
+
+
 def test_previous_values_equal_a_lag_over_the_whole_group(skewed):
     found = with_previous(skewed, ["key"], "day", [F.col("id")], {"before": "value"})
     expected = skewed.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("day", "id")))

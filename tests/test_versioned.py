@@ -1,22 +1,24 @@
 """Tables that change by numbered versions."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from tallyhouse.schema import SERIES, TEXT, WHOLE, layout
 from tallyhouse.sources import versioned
-from tallyhouse.sources.versioned import KeyedTable, Ledger, SeriesTable
+from tallyhouse.sources.versioned import KeyedTable, Ledger
 from tests.builders import table
 from tests.compare import assert_same_rows, plan_of
 
 COLUMNS = layout(country_region=TEXT, province_state=TEXT, value=WHOLE)
 
 
-@pytest.mark.parametrize("kind", [KeyedTable, SeriesTable])
-def test_upserts_equal_those_of_a_dictionary_before_and_after_folding(spark, folder, kind):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_upserts_equal_those_of_a_dictionary_before_and_after_folding(spark, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(versioned, "_MAX_BROADCAST_HASHES", broadcast_limit)
     random, expected = Random(0), {}
-    stored = kind(spark, folder, COLUMNS, SERIES, fold_after=3)
+    stored = KeyedTable(spark, folder, COLUMNS, SERIES, fold_after=3)
     assert stored.read().collect() == []
     for version, size in enumerate([4, 0, 4, 4, 4]):
         changes = {(random.choice(["Aria", None]), random.choice("abc")): random.randrange(99) for _ in range(size)}
@@ -34,9 +36,8 @@ def test_an_older_row_that_arrives_later_does_not_win(spark, folder):
     assert_same_rows(stored.read(), [("Aria", "a", 9)])
 
 
-@pytest.mark.parametrize("kind", [KeyedTable, SeriesTable])
-def test_a_version_counts_once_and_only_if_it_was_committed(spark, folder, monkeypatch, kind):
-    stored = kind(spark, folder, COLUMNS, SERIES)
+def test_a_version_counts_once_and_only_if_it_was_committed(spark, folder, monkeypatch):
+    stored = KeyedTable(spark, folder, COLUMNS, SERIES)
     stored.upsert(table(spark, COLUMNS, [("Aria", "first", 1)]), 0)
     with monkeypatch.context() as stopped:
         stopped.setattr(versioned, "put_marker", lambda *_: None)
@@ -46,18 +47,33 @@ def test_a_version_counts_once_and_only_if_it_was_committed(spark, folder, monke
     assert_same_rows(stored.read(), [("Aria", "first", 1), ("Aria", "resumed", 3)])
 
 
-def test_a_series_table_keeps_its_buckets_in_a_new_catalog_and_is_read_without_a_shuffle(spark, folder, setting):
-    def upsert(value: int) -> SeriesTable:
-        stored = SeriesTable(spark, folder, COLUMNS, SERIES)
-        stored.upsert(table(spark, COLUMNS, [("Aria", str(number), value) for number in range(40)]), value)
-        return stored
+def many_rows(spark, count: int):
+    names = "'Aria' AS country_region", "sha2(string(id), 256) AS province_state"
+    return spark.range(count).selectExpr(*names, "id AS value", "DATE '2024-01-01' AS obs_date")
 
-    upsert(0)
-    spark.sql("DROP SCHEMA series_tables CASCADE")
-    setting("spark.sql.shuffle.partitions", "5")
-    rows = upsert(1).read()
-    assert_same_rows(rows, [("Aria", str(number), 1) for number in range(40)])
-    assert "Exchange" not in plan_of(rows)
+
+def test_a_table_that_has_grown_is_read_in_more_tasks(spark, folder, setting):
+    setting("spark.sql.files.maxPartitionBytes", "200k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100k")
+    stored = KeyedTable(spark, folder, many_rows(spark, 0).schema, SERIES, by_month=True, fold_after=1)
+    tasks = []
+    for version, count in enumerate([3, 40_000]):
+        stored.upsert(many_rows(spark, count), version)
+        tasks.append(stored.read().selectExpr("spark_partition_id()").distinct().count())
+    assert tasks[0] == 1 and tasks[1] >= 8
+    assert stored.read().count() == 40_000 and "Exchange" not in plan_of(stored.read())
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, folder):
+    stored = Ledger(spark, folder, COLUMNS, ["value"], fold_after=2)
+    stored.append(many_rows(spark, 20_000), 0)
+    for version in range(1, 5):
+        keys = table(spark, "value long", [(version,), (0,)])
+        stored.replace(keys, table(spark, COLUMNS, [("Aria", str(version), 0)]), version)
+    assert len(list(Path(folder, "commits").glob(f"{0:012d}-*"))) == 1
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+    assert_same_rows(stored.read().where("value < 5"), [("Aria", "4", 0)])
 
 
 @pytest.mark.parametrize("fold_after", [1, 32])
