@@ -16,11 +16,12 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def pivot_codes(units: np.ndarray, levels: Sequence[np.ndarray]) -> np.ndarray:
-    """One number per row, whose digits name its most similar pivot at each level, the first level leading."""
-    codes = np.zeros(len(units), dtype=np.int64)
-    for pivots in levels:
-        codes = codes * len(pivots) + (units @ pivots.T).argmax(axis=1)
+def pivot_codes(units: np.ndarray, levels: Sequence[int], seed: int) -> np.ndarray:
+    """One number per row, whose digits name the most similar of each level's random pivots, the first level leading."""
+    random, codes = np.random.default_rng(seed), np.zeros(len(units), dtype=np.int64)
+    for count in levels:
+        pivots = random.standard_normal((units.shape[1], count))
+        codes = codes * count + (units @ (pivots / np.linalg.norm(pivots, axis=0))).argmax(axis=1)
     return codes
 
 

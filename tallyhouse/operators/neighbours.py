@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine similarity, at a cost that is linear in the number of rows.
 
 All rows are sorted by the pivots that they are closest to, coarse to fine, which lines up similar
-vectors. The line is cut into blocks of equal size, and each block is searched with one matrix
-product. Several lines with different pivots make up for the cuts. Since blocks are cut by row
-number, no cluster of similar or equal vectors can make one of them large.
+vectors. The pivots are seeded random directions, so nothing is sampled or fitted. The line is cut into
+blocks of equal size, and each block is searched with one matrix product. Several lines with different
+pivots make up for the cuts. Since blocks are cut by row number, no cluster of similar or equal vectors
+can make one of them large.
 """
 
 import math
@@ -19,8 +20,7 @@ from tallyhouse.operators.ordering import first_rows, with_row_index
 from tallyhouse.schema import REAL, layout
 from tallyhouse.sources.scratch import checkpoint
 
-_PIVOTS_PER_LEVEL = (4, 16, 64, 256, 1024)
-_PIVOT_POOL = 2048
+_PIVOTS_PER_LEVEL = (4, 16, 64, 256, 256, 256, 256)
 
 
 def nearest_neighbours(
@@ -34,8 +34,7 @@ def nearest_neighbours(
         raise ValueError("a block must hold more than twice the number of matches")
     points = checkpoint(rows.select(F.struct(*key).alias("own"), F.col(unit).alias("unit")))
     size = max(points.count(), 1)
-    lines = 1 if size <= block_rows else lines
-    coded = points.select("*", F.posexplode(_codes(_pivot_pool(points, size), lines)).alias("line", "code"))
+    coded = points.select("*", F.posexplode(_codes(lines)).alias("line", "code"))
     numbered = with_row_index(coded, ["line", "code", F.xxhash64("own"), "own"], "place")
     blocks_per_line = math.ceil(size / block_rows)
     blocks = numbered.withColumn("block", F.expr(f"CAST(place AS DECIMAL(19)) * {blocks_per_line} div {size}"))
@@ -53,23 +52,12 @@ def nearest_neighbours(
     return best.select("own.*", "rank_no", "match", "similarity")
 
 
-def _pivot_pool(points: DataFrame, size: int) -> np.ndarray:
-    """A fixed number of the rows themselves, so that dense regions get more pivots.
-
-    They are picked in the tasks, because a plain top-k would fetch that many rows from every partition.
-    """
-    picked = points.where(F.pmod(F.xxhash64("own"), size) < _PIVOT_POOL).orderBy(F.xxhash64("own"))
-    return np.array([row.unit for row in picked.select("unit").take(_PIVOT_POOL)] or [[0.0]])
-
-
-def _codes(pool: np.ndarray, lines: int) -> Column:
+def _codes(lines: int) -> Column:
     """A row's sort code in each line."""
-    random = np.random.default_rng(0)
-    picks = [[random.permutation(len(pool))[:size] for size in _PIVOTS_PER_LEVEL] for _ in range(lines)]
 
     def encode(vectors: pa.Array) -> pa.Array:
         units = as_matrix(vectors)
-        codes = np.column_stack([pivot_codes(units, [pool[level] for level in line]) for line in picks])
+        codes = np.column_stack([pivot_codes(units, _PIVOTS_PER_LEVEL, seed=line) for line in range(lines)])
         return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, lines, dtype=np.int32), codes.ravel())
 
     return F.arrow_udf(encode, "array<bigint>")("unit")
