@@ -9,8 +9,9 @@ from enum import IntEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import dashboard
+from tallyhouse.functions.text_values import MISSING_WORDS
 from tallyhouse.operators.locations import STANDARD_ALIASES
-from tallyhouse.plans import models
+from tallyhouse.plans import models, publication
 from tallyhouse.plans.daily_refresh import DailyRefresh, StageError
 from tallyhouse.plans.ingest import Downloads, Rules
 from tallyhouse.quality.gate import DataQualityError
@@ -20,6 +21,7 @@ from tallyhouse.schema import DATASETS, LayoutError
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.wide_csv import Dialect
 from tallyhouse.streaming.counts import CorrectionAlerts, CountryTotals, LatestCounts
 from tallyhouse.streaming.hourly import HourlyQuality
 from tallyhouse.streaming.pairs import MeasurePairs
@@ -71,10 +73,10 @@ def _refresh(options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     rules = Rules({**STANDARD_ALIASES, **dict(options.alias)}, options.flag_by)
     log.info("starting the run %s", options.run)
-    snapshots = Downloads(spark, options.downloads)
-    DailyRefresh(snapshots, warehouse, f"{warehouse.root}/runs/{options.run}", rules).run()
-    if options.publish:
-        models.publish(models.read(warehouse), Database.locate(spark))
+    snapshots = Downloads(spark, options.downloads, Dialect(options.missing_words, options.any_column_order))
+    database = Database.locate(spark) if options.publish or options.publish_raw else None
+    folder = f"{warehouse.root}/runs/{options.run}"
+    DailyRefresh(snapshots, warehouse, folder, rules, database=database, publish_raw=options.publish_raw).run()
 
 
 def _dashboard(options: Namespace) -> None:
@@ -82,9 +84,9 @@ def _dashboard(options: Namespace) -> None:
     if options.warehouse:
         warehouse = Warehouse(spark, options.warehouse)
         models.reopen(warehouse)
-        stored = models.read(warehouse)
+        stored = models.read_marts(warehouse)
     else:
-        stored = models.read_published(Database.locate(spark))
+        stored = {mart: publication.read_published(Database.locate(spark), mart) for mart in models.MARTS}
     _emit(dashboard.page(stored["country_daily"], stored["global_daily"], options.countries), options)
 
 
@@ -134,7 +136,10 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--run", default=f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", help="a run to start or resume")
     refresh.add_argument("--alias", metavar="RAW=NAME", help="an addition to the country dictionary", **repeated)
     refresh.add_argument("--flag-by", nargs="+", choices=DATASETS, default=DATASETS, help="whose falls are flagged")
+    refresh.add_argument("--missing-words", nargs="*", default=MISSING_WORDS, help="what stands for no value")
+    refresh.add_argument("--any-column-order", action="store_true", help="find the location columns by name")
     refresh.add_argument("--publish", action="store_true", help="also replace the marts at WAREHOUSE_URL")
+    refresh.add_argument("--publish-raw", action="store_true", help="publish the raw table as well as the marts")
     refresh.set_defaults(command=_refresh)
 
     page = commands.add_parser("dashboard", parents=[output], help="answer the dashboard from the stored marts")

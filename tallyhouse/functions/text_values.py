@@ -5,6 +5,8 @@ parser first matches the whole text against its form. Text of another form gives
 mode on or off. Spaces around a value are ignored, except around a date label.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ _ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?
 _DATE_LABEL = r"\A(\d\d?)/(\d\d?)/(\d\d)\z"
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
     """Null for the empty string and the missing-value words, else the text itself."""
-    return F.when(~text.isin("", *MISSING_WORDS), text)
+    return F.when(~text.isin("", *words), text)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -9,6 +9,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.schema import REAL
+from tallyhouse.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
 
@@ -19,9 +22,12 @@ class Backtest:
     predictions: DataFrame
     scores: Mapping[str, float | None]
 
-    def reported(self, job: str) -> DataFrame:
-        """Log the scores and return the predictions."""
-        log.info("%s on its held-out period: %s", job, dict(self.scores))
+    def reported(self, warehouse: Warehouse) -> DataFrame:
+        """Replace the mart `backtest_scores` with each `score_name` and `score`, and return the predictions."""
+        entries = (F.struct(F.lit(name), F.lit(value).cast(REAL)) for name, value in self.scores.items())
+        rows = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+        warehouse.replace_table(f"{warehouse.marts}.backtest_scores", rows.toDF("score_name", "score"))
+        log.info("%s.backtest_scores now holds %s", warehouse.marts, dict(self.scores))
         return self.predictions
 
 

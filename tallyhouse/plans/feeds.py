@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.measures import holds, total
 from tallyhouse.operators.clean_table import clean_table
+from tallyhouse.operators.increments import with_increments
 from tallyhouse.operators.locations import STANDARD_ALIASES, Aliases, standardize_names
 from tallyhouse.operators.skew import Lookup, fill_cores
 from tallyhouse.quality.gate import verdicts
-from tallyhouse.schema import DATASETS, INCREMENTS, require_dataset
+from tallyhouse.schema import DATASETS, INCREMENTS, MEASURES, SERIES, SERIES_DAY, TOTALS, require_dataset
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshots import (
     FEED_DATASET,
@@ -87,6 +88,26 @@ def refresh_feeds(files: DataFrame, warehouse: Warehouse, aliases: Aliases = STA
     return warehouse.replace_table(f"{warehouse.raw}.feed_status", statuses)
 
 
+def consolidate(files: DataFrame, warehouse: Warehouse, aliases: Aliases = STANDARD_ALIASES) -> DataFrame:
+    """Refresh the feeds, and replace the table `consolidated_daily` with one row per series and day of the good ones.
+
+    Each total comes from the freshest feed that has one, on a tie from that with the greater id; of a feed's
+    repeated totals the greatest counts. Increments are taken anew, because the feed can change along a series.
+    """
+    refresh_feeds(files, warehouse, aliases)
+    times = files.where(F.col("dataset").isin(*DATASETS)).groupBy("feed_id").agg(F.max("landed_at").alias("landed_at"))
+    rows = Lookup(times, ["feed_id"]).join(warehouse.spark.table(f"{warehouse.raw}.feed_daily"))
+    picks, columns = {"feed_count": F.count_distinct("feed_id")}, {}
+    for dataset, name in zip(DATASETS, TOTALS):
+        picks[dataset] = F.max(F.when(F.col(name).isNotNull(), F.struct("landed_at", "feed_id", name)))
+        columns[name], columns[f"{dataset}_feed_id"] = F.col(dataset)[name], F.col(dataset)["feed_id"]
+        columns[f"previous_{dataset}"] = F.lag(columns[name]).over(Window.partitionBy(*SERIES).orderBy("obs_date"))
+    merged = with_increments(rows.groupBy(*SERIES_DAY).agg(*named(picks)).withColumns(columns)).select(
+        *SERIES_DAY, *MEASURES, "is_data_correction", *(f"{dataset}_feed_id" for dataset in DATASETS), "feed_count"
+    )
+    return warehouse.replace_table(f"{warehouse.raw}.consolidated_daily", merged)
+
+
 def _current_files(files: DataFrame) -> DataFrame:
     return fetch(fill_cores(files), newest_files(files.where(F.col("dataset").isin(*DATASETS))).select("file_id"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.snapshot_changes import disputed_cells, latest_changes
 from tallyhouse.operators.skew import fill_cores
-from tallyhouse.plans.feeds import record_unreadable_files, refresh_feeds, store_current_files
+from tallyhouse.plans.feeds import consolidate, record_unreadable_files, refresh_feeds, store_current_files
 from tallyhouse.sources import snapshots
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -48,5 +48,11 @@ def multi_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_feeds(_files(spark, data_dir), Warehouse.for_job(spark, "feed_refresh"), aliases)
 
 
+def consolidate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the good feeds into one stored row per series and day, so that no location is counted twice."""
+    aliases = read_table(spark, data_dir, "country_aliases")
+    return consolidate(_files(spark, data_dir), Warehouse.for_job(spark, "consolidation"), aliases)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")

@@ -1,29 +1,32 @@
-"""Queries that fit models. Those with a held-out period log their scores."""
+"""Queries that fit models. Those with a held-out period store their scores in `<query>_marts.backtest_scores`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import change_points, corrections, curves, forecasts, reproduction
 from tallyhouse.sources.tables import read_raw, read_reports
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' cases in the final week, as forecast a week ahead and as reported."""
-    return forecasts.forecast_cases(read_raw(spark, data_dir)).reported("the case forecast")
+    return forecasts.forecast_cases(read_raw(spark, data_dir)).reported(Warehouse.for_job(spark, "case_forecast"))
 
 
 def deaths_from_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's deaths in the last four weeks, as predicted from earlier cases and as reported."""
-    return forecasts.predict_deaths(read_raw(spark, data_dir)).reported("the prediction of deaths")
+    return forecasts.predict_deaths(read_raw(spark, data_dir)).reported(Warehouse.for_job(spark, "deaths_from_cases"))
 
 
 def correction_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' risk of a correction in the last four weeks, and whether one came."""
-    return corrections.score_correction_risk(read_raw(spark, data_dir)).reported("the correction risk")
+    backtest = corrections.score_correction_risk(read_raw(spark, data_dir))
+    return backtest.reported(Warehouse.for_job(spark, "correction_risk"))
 
 
 def revision_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest first figures were expected to become, and what they became."""
-    return corrections.nowcast_revisions(read_reports(spark, data_dir)).reported("the nowcast")
+    backtest = corrections.nowcast_revisions(read_reports(spark, data_dir))
+    return backtest.reported(Warehouse.for_job(spark, "revision_nowcast"))
 
 
 def similar_curves(spark: SparkSession, data_dir: str) -> DataFrame:

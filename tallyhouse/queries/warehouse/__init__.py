@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.dashboard import headline
 from tallyhouse.operators import marts
 from tallyhouse.operators.ordering import slice_number
-from tallyhouse.plans import models
-from tallyhouse.plans.incremental import IncrementalMart, MergedTable
+from tallyhouse.plans import models, publication
+from tallyhouse.plans.impact import mart_changes
+from tallyhouse.plans.incremental import IncrementalMart, MergedTable, merged_rows
 from tallyhouse.quality.conform import convert
 from tallyhouse.quality.model_tests import run_model_tests
 from tallyhouse.schema import CLEAN_TABLE, TOTALS
@@ -70,10 +71,24 @@ def model_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace both marts in a relational database. Returns the country mart as a query reads it back."""
     database = Database.locate(spark, url)
-    models.publish(models.build(models.warehouse_over(spark, data_dir, "publish")), database)
-    published = models.read_published(database)
-    log.info("the database now shows %s", headline(published["global_daily"]).first())
-    return published["country_daily"]
+    built = models.build(models.warehouse_over(spark, data_dir, "publish"))
+    publication.publish({mart: built[mart] for mart in models.MARTS}, database)
+    log.info("the database now shows %s", headline(publication.read_published(database, "global_daily")).first())
+    return publication.read_published(database, "country_daily")
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the raw table and the models, with its stored description and a profile of its values."""
+    warehouse = models.warehouse_over(spark, data_dir, "dictionary")
+    models.build(warehouse)
+    return models.dictionary(warehouse)
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published country-days that taking in all reports would add or change, and by how much."""
+    published = models.build(models.warehouse_over(spark, data_dir, "impact"))["country_daily"]
+    merged = merged_rows(read_raw(spark, data_dir), read_reports(spark, data_dir))
+    return mart_changes(published, marts.country_mart(merged.withColumnRenamed("obs_date", "report_date")))
 
 
 def upsert_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,26 @@
 """Catalog tables and views in the raw, staging and marts layers."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.columns import sql_text
 from tallyhouse.sources.files import absolute, exists, list_names, location_clause, put_text, read_text
 from tallyhouse.sources.scratch import fresh_folder
 
 
+class Description(NamedTuple):
+    """What a table or view holds, and what its columns mean."""
+
+    summary: str
+    columns: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Three catalog schemas whose tables keep their files under `root`.
@@ -29,7 +39,7 @@ class Warehouse:
         """A warehouse in the shared working space, with schemas named after the job that owns them."""
         return cls(spark, fresh_folder(spark, job), f"{job}_raw", f"{job}_staging", f"{job}_marts")
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame, description: Description | None = None) -> DataFrame:
         """Replace a table's whole contents, and return it as read back by name.
 
         The rows go to a new folder, and the catalog is switched to it only when the write has
@@ -38,23 +48,33 @@ class Warehouse:
         """
         folder = f"{self._folder_of(name)}/{_stamp()}"
         rows.write.parquet(folder)
-        return self.attach_table(name, folder, rows.schema)
+        return self.attach_table(name, folder, rows.schema, description)
 
-    def attach_table(self, name: str, location: str, columns: StructType) -> DataFrame:
+    def attach_table(
+        self, name: str, location: str, columns: StructType, description: Description | None = None
+    ) -> DataFrame:
         """Let existing Parquet files be a table's whole contents, without copying them, and return the table."""
         if not exists(self.spark, location):
             raise FileNotFoundError(f"there is nothing at {location} for the table {name}")
-        self._register(name, location, columns)
+        self._register(name, location, columns, description)
         put_text(self.spark, f"{self._folder_of(name)}/locations/{_stamp()}", absolute(self.spark, location))
         return self.spark.table(name)
 
-    def replace_view(self, name: str, select: str) -> DataFrame:
+    def replace_view(self, name: str, select: str, description: Description | None = None) -> DataFrame:
         """Create or replace a view, which stores no rows, and return it."""
         self._create_schema_of(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+        summary, meanings = description or (None, {})
+        columns = ", ".join(f"`{column}` {_comment(meanings.get(column))}" for column in self.spark.sql(select).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {_comment(summary)} AS {select}")
         return self.spark.table(name)
 
-    def recover_tables(self) -> None:
+    def description_of(self, name: str) -> Description:
+        """The description that the catalog holds for a table or view."""
+        fields = self.spark.table(name).schema
+        meanings = {field.name: field.metadata["comment"] for field in fields if "comment" in field.metadata}
+        return Description(self.spark.catalog.getTable(name).description, meanings)
+
+    def recover_tables(self, descriptions: Mapping[str, Description] | None = None) -> None:
         """Register the tables that the catalog does not know, each at the last location noted under `root`.
 
         Without a metastore, Spark forgets all tables when the application ends.
@@ -64,19 +84,30 @@ class Warehouse:
                 notes = list_names(self.spark, f"{self._folder_of(name)}/locations")
                 if notes and not self.spark.catalog.tableExists(name):
                     location = read_text(self.spark, f"{self._folder_of(name)}/locations/{notes[-1]}")
-                    self._register(name, location, self.spark.read.parquet(location).schema)
+                    columns = self.spark.read.parquet(location).schema
+                    self._register(name, location, columns, (descriptions or {}).get(name))
 
-    def _register(self, name: str, location: str, columns: StructType) -> None:
+    def _register(self, name: str, location: str, columns: StructType, description: Description | None) -> None:
         catalog, clause = self.spark.catalog, location_clause(self.spark, location)
         self._create_schema_of(name)
         if catalog.tableExists(name):
             if self.spark.table(name).schema.simpleString() == columns.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET {clause}")
+                if description and description != self.description_of(name):
+                    self._redescribe(name, description)
                 return
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} has other columns, and dropping it would delete its files")
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {clause}")
+        summary, meanings = description or (None, {})
+        notes = {column: {"comment": meaning} for column, meaning in meanings.items()}
+        fields = [StructField(field.name, field.dataType, metadata=notes.get(field.name)) for field in columns]
+        self.spark.sql(f"CREATE TABLE {name} ({StructType(fields).toDDL()}) USING parquet {clause} {_comment(summary)}")
+
+    def _redescribe(self, name: str, description: Description) -> None:
+        self.spark.sql(f"COMMENT ON TABLE {name} IS {sql_text(description.summary)}")
+        for column in description.columns.keys() & self.spark.table(name).columns:
+            self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column}` {_comment(description.columns[column])}")
 
     def _folder_of(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -86,6 +117,10 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {location_clause(self.spark, self._folder_of(schema))}")
 
 
+def _comment(text: str | None) -> str:
+    return f"COMMENT {sql_text(text)}" if text else ""
+
+
 def _stamp() -> str:
     """A unique name that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

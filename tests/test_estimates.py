@@ -6,11 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tallyhouse.queries import audits, outbreaks, predictions
+from tallyhouse.queries import audits, outbreaks, predictions, warehouse
 from tallyhouse.queries.statements import expected_sql
 from tests.compare import assert_same_rows, run_sql
 
-pytestmark = pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 def weekly_curves(data_dir: str) -> dict[tuple, np.ndarray]:
@@ -78,6 +81,32 @@ def test_similar_curves_equal_those_of_a_full_search(spark, data_dir):
         assert row.similarity == pytest.approx(np.sort(own)[-row.rank_no], abs=1e-9)
 
 
+def test_similar_curves_are_close_to_the_best_when_the_series_fill_several_blocks(spark, large_dir):
+    curves = weekly_curves(large_dir)
+    places = {key: place for place, key in enumerate(curves)}
+    units = np.array([curve / np.linalg.norm(curve) for curve in curves.values()])
+    best = np.sort(units @ units.T - 2 * np.eye(len(units)), axis=1)
+    rows = predictions.similar_curves(spark, large_dir).collect()
+    assert len(rows) == 5 * len(curves) > 5 * 2048
+    assert np.mean([best[places[row[:2]], -row.rank_no] - row.similarity <= 0.02 for row in rows]) >= 0.97
+
+
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir", "empty_dir"], indirect=True)
+def test_the_dictionary_describes_and_profiles_every_column(spark, data_dir):
+    statements = {"raw": "FROM location_daily", "staging": expected_sql("staging_view")}
+    statements |= {mart: expected_sql(mart) for mart in ("country_daily", "global_daily")}
+    entries = {(row.model, row.column_name): row for row in warehouse.data_dictionary(spark, data_dir).collect()}
+    assert len({row.model_description for row in entries.values() if row.model_description}) == 4
+    assert len({(row.model, row.column_description) for row in entries.values() if row.column_description}) == 35
+    for model, statement in statements.items():
+        columns, rows = run_sql(statement, data_dir)
+        for place, (name, kind) in enumerate(columns):
+            entry, values = entries.pop((model, name)), [row[place] for row in rows]
+            assert (entry.data_type, entry.row_count, entry.null_count) == (kind, len(rows), values.count(None))
+            assert entry.distinct_count == pytest.approx(len(set(values) - {None}), rel=0.05, abs=2)
+    assert not entries
+
+
 def test_shape_groups_are_tight_and_series_are_nearest_to_their_own_centre(spark, data_dir):
     curves = weekly_curves(data_dir)
     rows = predictions.curve_shape_clusters(spark, data_dir).collect()

@@ -12,6 +12,7 @@ from tallyhouse.learning.corrections import nowcast_revisions, score_correction_
 from tallyhouse.learning.curves import shape_groups
 from tallyhouse.learning.forecasts import forecast_cases, predict_deaths
 from tallyhouse.learning.reproduction import Assumptions, reproduction_numbers
+from tallyhouse.queries import predictions
 from tallyhouse.schema import CELL, COUNT_REPORTS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_raw, read_reports
@@ -151,3 +152,34 @@ def test_the_start_of_reporting_is_not_taken_for_an_explosion(spark):
     days = reproduction_numbers(raw, table(spark, COUNT_REPORTS, [])).collect()
     assert days and all(row.r_lower < 1 < row.r_upper for row in days)
     assert growth_changes(raw).collect() == []
+
+
+@pytest.mark.parametrize("factor", [0.8, 1.2])
+def test_one_wrong_total_changes_neither_the_trend_nor_the_reproduction_number(spark, factor):
+    totals = [100 * (number + 1) for number in range(120)]
+    totals[60] = round(factor * totals[60])
+    raw = raw_table(spark, {("Aria", "North"): totals})
+    days = reproduction_numbers(raw, table(spark, COUNT_REPORTS, [])).collect()
+    assert len(days) > 90 and all(row.r_lower < 1 < row.r_upper for row in days)
+    assert growth_changes(raw).collect() == []
+
+
+def test_an_outbreak_that_ends_is_one_change_point(spark):
+    raw = raw_table(spark, {("Aria", "North"): [500 * min(number + 1, 60) for number in range(120)]})
+    assert [(row.change_date, row.change_kind) for row in growth_changes(raw).collect()] == [(day(60), "drop")]
+
+
+@pytest.mark.parametrize("last_change", [0, 1, -1])
+def test_a_province_that_falls_quiet_lowers_the_reproduction_number(spark, last_change):
+    north, south = [100 * (number + 1) for number in range(80)], [900 * min(number + 1, 50) for number in range(80)]
+    south[-1] += last_change
+    raw = raw_table(spark, {("Aria", "North"): north, ("Aria", "South"): south})
+    days = {row.report_date: row for row in reproduction_numbers(raw, table(spark, COUNT_REPORTS, [])).collect()}
+    assert days[day(56)].r_upper < 0.25
+    assert [days[day(number)].estimated_cases for number in (56, 60, 79)] == pytest.approx([100] * 3, abs=0.1)
+
+
+def test_the_scores_of_a_backtest_are_stored(spark, medium_dir):
+    rows = predictions.case_forecast(spark, medium_dir).toPandas()
+    errors = [log_error(rows[name], rows.actual_cases) for name in ("predicted_cases", "previous_cases")]
+    assert [row.score for row in spark.table("case_forecast_marts.backtest_scores").collect()] == pytest.approx(errors)

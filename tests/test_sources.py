@@ -18,7 +18,7 @@ from tallyhouse.session import default_settings
 from tallyhouse.sources.jdbc import EMBEDDED_URL, Database
 from tallyhouse.sources.scratch import checkpoint, materialize, shared_root
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.wide_csv import download_path, land_wide_table, read_download, read_landed_table
+from tallyhouse.sources.wide_csv import Dialect, download_path, land_wide_table, read_download, read_landed_table
 from tests.awkward_tables import BROKEN_LINES, PROVINCES
 from tests.builders import day, table, wide_table, write_downloads
 from tests.compare import assert_same_rows
@@ -52,6 +52,28 @@ def test_a_download_has_quotes_missing_words_and_short_lines(spark, tmp_path):
     assert_same_rows(histories.where("NOT malformed").select(*LOCATION, "counts"), expected)
 
 
+def test_a_repeated_header_is_a_malformed_line(spark, tmp_path):
+    header = "Province/State,Country/Region,Lat,Long,1/1/24,1/2/24,1/3/24"
+    histories = read_download(spark, write_downloads(tmp_path, deaths=["North,Aria,1,2,3", header]), "deaths")
+    assert_same_rows(histories.select("country_region", "malformed"), [("Aria", False), ("Country/Region", True)])
+
+
+def test_a_dialect_finds_the_location_by_name_and_has_its_own_missing_words(spark, folder):
+    text = "1/1/24,Long,Country/Region,1/2/24,Lat,Province/State\n5,2,NA,?,?,?"
+    Path(download_path(folder, "deaths")).write_text(text)
+    with pytest.raises(LayoutError, match="does not start with"):
+        read_download(spark, folder, "deaths")
+    histories = read_download(spark, folder, "deaths", Dialect(missing_words=["?"], any_column_order=True))
+    assert_same_rows(histories.select(*LOCATION, "counts", "malformed"), [(None, "NA", None, 2.0, [5, None], False)])
+
+
+def test_a_landed_table_is_read_in_any_order_of_columns_and_with_missing_words(spark, folder):
+    wide = wide_table(spark, ("NA", "", 1.5, None, 2**62, -1))
+    land_wide_table(wide.select(*reversed(wide.columns)), folder, "deaths")
+    landed = read_landed_table(spark, folder, "deaths", missing_words=["NA", "-1"])
+    assert_same_rows(landed.select(*LOCATION, "1/1/24", "1/2/24"), [(None, "", 1.5, None, 2**62, None)])
+
+
 def test_a_long_download_with_a_byte_order_mark_and_falling_dates_is_read_in_splits(spark, folder, setting):
     setting("spark.sql.files.maxPartitionBytes", "20000")
     numbers = range(3000, 0, -1)
