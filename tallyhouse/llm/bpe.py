@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranked byte strings.
 
-A text is split into pieces by a pattern. The distinct pieces of a batch are bucketed by length and laid
+A text is split into pieces (see `pieces`). The distinct pieces of a batch are bucketed by length and laid
 out as padded matrices of byte ids. In each pass every row merges its leftmost pair of lowest rank, and
 rows with nothing left to merge leave the matrix. No step needs a shuffle.
 
@@ -10,29 +10,27 @@ Token ids travel as one binary value per text: little-endian unsigned 32-bit int
 import heapq
 import os
 from base64 import b64decode
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import once
 from tallyhouse.llm.batches import binary_array, offsets_and_bytes, portions
-from tallyhouse.llm.frames import utf8
+from tallyhouse.llm.frames import text_or_empty, with_fields
+from tallyhouse.llm.pieces import split_into_pieces
 
 ID_TYPE = np.dtype("<u4")
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The split pattern that the public byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Stands for padding among ids, and for a pair that is no token among ranks.
 _NONE = np.iinfo(np.int32).max
 _MAX_MATRIX_WIDTH = 256
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 
 
 class Vocabulary:
@@ -54,9 +52,15 @@ class Vocabulary:
         return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each value of a binary array."""
-        ids = _map_distinct(_split_before_spaces(texts), self._encode_words)
-        return binary_array(ids.offsets.to_numpy(), ids.values.to_numpy().astype(ID_TYPE))
+        """The token ids of each value of a binary array of well-formed UTF-8. Each distinct piece is merged once."""
+        pieces = split_into_pieces(texts)
+        distinct = pieces.values.dictionary_encode()
+        ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return binary_array(ids.offsets.take(pieces.offsets).to_numpy(), ids.values.to_numpy().astype(ID_TYPE))
+
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """`encode` for batches of any size, a bounded portion at a time."""
+        return map(self.encode, portions(batches, _PORTION_BYTES))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for, or null if one of them is no token."""
@@ -65,11 +69,6 @@ class Vocabulary:
         tokens = self._tokens.take(pa.array(ids, mask=ids >= self.size))
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets // ID_TYPE.itemsize, tokens), b"")
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
-        pieces = [split(word.decode(errors="replace")) for word in words.to_numpy(zero_copy_only=False)]
-        return _map_distinct(pa.array(pieces, pa.list_(pa.binary())), self._encode_pieces)
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece's ids overwrite its bytes from the front; the gaps that remain are closed at the end."""
         offsets, data = offsets_and_bytes(pieces)
@@ -102,10 +101,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def token_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(vocabulary.encode, portions(texts, _PORTION_BYTES))
+        return vocabulary.encode_batches(texts)
 
-    encoded = docs.withColumn("token_ids", once(token_ids(utf8())))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
+    return _counted(docs.withColumn("token_ids", once(token_ids(well_formed_text()))))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -118,6 +116,26 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", token_bytes(F.coalesce("token_ids", F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` after `encode`, in one Python worker per task instead of two."""
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def there_and_back(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in vocabulary.encode_batches(texts):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    return _counted(with_fields(docs, there_and_back(well_formed_text())))
+
+
+def well_formed_text() -> Column:
+    """The bytes of `text` as `Vocabulary.encode` takes them: none for null, and U+FFFD for malformed ones."""
+    return F.make_valid_utf8(text_or_empty()).cast("binary")
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
+
+
 class _PairTable:
     """A hash table with linear probing, from two neighbouring ids to the rank of their joined bytes."""
 
@@ -197,20 +215,3 @@ def _merge_long_piece(byte_ids: np.ndarray, pairs: _PairTable) -> list[int]:
             offer(previous[place])
             offer(place)
     return [token for token in ids if token != _NONE]
-
-
-def _split_before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Cut texts wherever a space follows a visible ASCII character. No match of the split pattern spans such a cut."""
-    offsets, data = offsets_and_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), binary_array(cuts, data))
-
-
-def _map_distinct(lists: pa.ListArray, to_ids: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Replace every element of the lists by its ids, working out each distinct element once."""
-    elements = lists.values.dictionary_encode()
-    ids = to_ids(elements.dictionary).take(elements.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)

@@ -3,24 +3,27 @@
 Only a document that is longer than a sequence is split, into full segments and one remainder, so no
 token is lost and no document is cut without need. Each task packs a bounded pool of segments at a
 time: longest first, each into the open sequence with the least room that still holds it. Pools of a
-few thousand sequences leave almost no padding, so the tokens are never shuffled.
+thousand sequences leave almost no padding, so the tokens are never shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.batches import binary_array, offsets_and_bytes, tuples
-from tallyhouse.llm.bpe import ID_TYPE
+from tallyhouse.llm.batches import binary_array, offsets_and_bytes
+from tallyhouse.llm.bpe import ID_TYPE, Vocabulary, well_formed_text
 
+_Tokenizer = Callable[[Iterable[pa.Array]], Iterator[pa.Array]]
+
+_POOL_TOKENS = 1 << 21
 _SEQUENCES = pa.schema(
     {
         "input_ids": pa.binary(),
@@ -50,7 +53,7 @@ class Layout:
         return offsets_and_bytes(column)[1].view(self.item_type).reshape(-1, self.length)
 
 
-def pack(encoded: DataFrame, layout: Layout, pool_tokens: int = 1 << 22) -> DataFrame:
+def pack(encoded: DataFrame, layout: Layout, pool_tokens: int = _POOL_TOKENS) -> DataFrame:
     """One row per sequence, from the `doc_id` and `token_ids` of encoded documents.
 
     - `input_ids`, `position_ids`: one row of each matrix. Positions restart at 0 with every segment, and
@@ -61,14 +64,12 @@ def pack(encoded: DataFrame, layout: Layout, pool_tokens: int = 1 << 22) -> Data
     Documents with null or no ids are in no sequence. Repeated rows and null `doc_id`s are packed like any
     others, and segments of equal length keep their input order. Other columns are ignored.
     """
+    return _pack(encoded, F.col("token_ids"), iter, layout, pool_tokens)
 
-    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(_segments(batches, layout.length), pool_tokens):
-            bins = best_fit_decreasing([len(segment.ids) for segment in pool], layout.length)
-            yield _as_batch([[pool[item] for item in items] for items in bins], layout)
 
-    documents = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-    return documents.mapInArrow(pack_pools, from_arrow_schema(_SEQUENCES))
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary, layout: Layout, pool_tokens: int = _POOL_TOKENS) -> DataFrame:
+    """`pack` after `bpe.encode`, in one Python worker per task instead of two."""
+    return _pack(docs, well_formed_text(), vocabulary.encode_batches, layout, pool_tokens)
 
 
 def write_packed(sequences: DataFrame, folder: str) -> DataFrame:
@@ -128,11 +129,22 @@ class _Segment(NamedTuple):
     ids: np.ndarray
 
 
-def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[_Segment]:
-    for doc_id, token_ids in tuples(batches):
-        ids = np.frombuffer(token_ids or b"", ID_TYPE)
-        for offset in range(0, len(ids), length):
-            yield _Segment(doc_id, offset, ids[offset : offset + length])
+def _pack(docs: DataFrame, content: Column, to_ids: _Tokenizer, layout: Layout, pool_tokens: int) -> DataFrame:
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _pools(_segments(batches, to_ids, layout.length), pool_tokens):
+            bins = best_fit_decreasing([len(segment.ids) for segment in pool], layout.length)
+            yield _as_batch([[pool[item] for item in items] for items in bins], layout)
+
+    documents = docs.select(F.col("doc_id").cast("long"), content.alias("content"))
+    return documents.mapInArrow(pack_pools, from_arrow_schema(_SEQUENCES))
+
+
+def _segments(batches: Iterable[pa.RecordBatch], to_ids: _Tokenizer, length: int) -> Iterator[_Segment]:
+    for batch in batches:
+        for doc_id, token_ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(to_ids([batch["content"]]))):
+            ids = np.frombuffer(token_ids.as_py() or b"", ID_TYPE)
+            for offset in range(0, len(ids), length):
+                yield _Segment(doc_id, offset, ids[offset : offset + length])
 
 
 def _pools(segments: Iterable[_Segment], pool_tokens: int) -> Iterator[list[_Segment]]:

@@ -36,14 +36,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize all documents, pack them into sequences of 2,048 16-bit ids, and write those to the shared folder."""
     vocabulary = bpe.Vocabulary.load()
     layout = packing.Layout(SEQUENCE_LENGTH, pad_id=vocabulary.size, item_type="<u2")
-    sequences = packing.pack(bpe.encode(_documents(spark, data_dir), vocabulary), layout)
+    sequences = packing.pack_texts(_documents(spark, data_dir), vocabulary, layout)
     return packing.write_packed(sequences, fresh_folder(spark, "packed-sequences"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests by which a copy of either can be verified."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(_documents(spark, data_dir), bpe.Vocabulary.load())
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.select("doc_id", "n_tokens", *named(digests))
 
@@ -87,7 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = mixing.document_sizes(_documents(spark, data_dir))
     targets = standard_targets(sizes)
     taken = mixing.words_taken(sizes, mixing.mix(sizes, targets, MAX_EPOCHS))
-    return null_safe_join(taken, targets, ["source"]).select("doc_id", "size", "source_size", "target", "taken", "source")
+    beside_targets = null_safe_join(taken, targets, ["source"])
+    return beside_targets.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with dictionaries that are learned without a held-out quarter."""
     docs, held_out = _documents(spark, data_dir), _is_in_fold(2, of=4)
     identified = language.identify_language(docs, language.learn_dictionaries(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("margin").alias("score"), "accepted")
+    scored = identified.withColumns({"held_out": held_out, "score": F.col("margin")})
+    return scored.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
 def standard_targets(sizes: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from tallyhouse.llm.bpe import MULTILINGUAL_RANKS, SPLIT_PATTERN, Vocabulary
+from tallyhouse.llm.bpe import MULTILINGUAL_RANKS, Vocabulary
+from tallyhouse.llm.pieces import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")

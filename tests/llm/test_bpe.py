@@ -1,3 +1,4 @@
+import unicodedata
 from hashlib import sha256
 
 import numpy as np
@@ -6,13 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.bpe import ID_TYPE, Vocabulary, decode, encode
+from tallyhouse.llm.bpe import ID_TYPE, Vocabulary, decode, encode, round_trip
 from tallyhouse.llm.queries import token_round_trip
 from tallyhouse.sources.tables import read_table
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
-AWKWARD_PARTS = ["the", " ", "  ", "\n", "\t", "'s", "'ll", "'", "42", "é", "漢", "🙂", "\u00a0", "\x1c", "\x85", "!?", "aa"]
+AWKWARD_PARTS = [*"  \n\t''srelvdé漢🙂½\u00a0\x1c\x85", "the", "'s", "'ll", "'re", "'T", "42", "!?", "aa"]
 
 
 def ids_of(encoded: bytes) -> list[int]:
@@ -23,12 +24,18 @@ def encode_all(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
     return [ids_of(ids) for ids in vocabulary.encode(pa.array(texts, pa.binary())).to_pylist()]
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=25).map("".join), min_size=1, max_size=8))
 def test_ids_equal_those_of_the_public_library(vocabulary, expected_ids, texts):
     assert encode_all(vocabulary, texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_character_is_split_as_the_public_library_does(vocabulary, expected_ids):
+    characters = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")]
+    text = "".join(f"a{character}'s 1{character}  {character}." for character in characters)
+    assert encode_all(vocabulary, [text]) == [expected_ids(text)]
+
+
 @pytest.mark.parametrize("length", [2, 255, 256, 257, 20_000])
 def test_pieces_of_any_length_merge_leftmost_first(vocabulary, expected_ids, length):
     letters = "".join(filter(str.isalpha, prose(1, length)))[:length]
@@ -56,9 +63,11 @@ def test_odd_rows_survive_a_round_trip(spark, vocabulary, expected_ids):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_unknown_ids_decode_to_null_and_malformed_text_to_replacements(vocabulary):
+def test_unknown_ids_decode_to_null_and_malformed_text_to_replacements(spark, vocabulary):
     assert vocabulary.decode(pa.array([np.array([0, vocabulary.size], ID_TYPE).tobytes()])).to_pylist() == [None]
-    assert vocabulary.decode(vocabulary.encode(pa.array([b"a\xff b"]))).to_pylist() == ["a\ufffd b".encode()]
+    # The broken text is made up for the test.
+    broken = spark.sql("SELECT CAST(X'61FF2062' AS STRING) AS text")
+    assert round_trip(broken, vocabulary).select("decoded").first()[0] == "a\ufffd b".encode()
 
 
 def test_the_query_digests_ids_and_decoded_bytes(spark, small_dir, expected_ids):
