@@ -58,8 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text counts as empty."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs.select(COLUMNS), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select(COLUMNS), bpe.Vocabulary.load())
     is_lossless = F.expr("decoded = CAST(coalesce(text, '') AS BINARY)").alias("is_lossless")
     return decoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", is_lossless)
 
