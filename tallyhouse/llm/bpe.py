@@ -9,6 +9,7 @@ Token ids travel as one binary value per text: little-endian unsigned 32-bit int
 
 import heapq
 import os
+from array import array
 from base64 import b64decode
 from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
@@ -182,7 +183,7 @@ def _merge_rows(ids: np.ndarray, pairs: _PairTable) -> Iterator[tuple[np.ndarray
         yield numbers[~active], ids[~active, 1:-1]
         if not active.any():
             return
-        numbers, ids, ranks, best, lowest = (array[active] for array in (numbers, ids, ranks, best, lowest))
+        numbers, ids, ranks, best, lowest = (part[active] for part in (numbers, ids, ranks, best, lowest))
         rows, before = np.arange(len(ids)), np.arange(ranks.shape[1]) < best[:, None]
         ids = np.where(before, ids[:, :-1], ids[:, 1:])
         ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
@@ -193,22 +194,25 @@ def _merge_rows(ids: np.ndarray, pairs: _PairTable) -> Iterator[tuple[np.ndarray
 
 def _merge_long_piece(byte_ids: np.ndarray, pairs: _PairTable) -> list[int]:
     """The same merges in the same order, from a heap: a matrix takes time quadratic in a piece's length."""
-    ids = [_NONE, *byte_ids.tolist(), _NONE]
-    previous, following = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+    ids = array("i", [_NONE, *byte_ids.tolist(), _NONE])
+    previous, following = array("i", range(-1, len(ids))), array("i", range(1, len(ids) + 1))
     heap, known = [], {}
 
-    def offer(place: int) -> None:
+    def rank_at(place: int) -> int:
         pair = ids[place], ids[following[place]]
         if pair not in known:
             known[pair] = pairs.ranks(np.array(pair[:1]), np.array(pair[1:])).item()
-        if known[pair] != _NONE:
-            heapq.heappush(heap, (known[pair], place, *pair))
+        return known[pair]
+
+    def offer(place: int) -> None:
+        if (rank := rank_at(place)) != _NONE:
+            heapq.heappush(heap, rank * len(ids) + place)
 
     for place in range(1, len(byte_ids)):
         offer(place)
     while heap:
-        rank, place, left, right = heapq.heappop(heap)
-        if ids[place] == left and ids[following[place]] == right:
+        rank, place = divmod(heapq.heappop(heap), len(ids))
+        if rank == rank_at(place):
             ids[place], ids[following[place]] = rank, _NONE
             following[place] = following[following[place]]
             previous[following[place]] = place
