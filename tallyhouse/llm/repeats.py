@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import holds
 from tallyhouse.llm import bwt
 from tallyhouse.llm.batches import offsets_and_bytes, run_hashes, run_starts, tuples
 from tallyhouse.llm.frames import per_group, unused_name, utf8, with_fields
@@ -60,9 +61,8 @@ def remove_repeats(
     anchor_lengths = [max(1, round(share * length)) for share in _ANCHOR_SHARES]
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     with interim_steps(docs.sparkSession, "repeats") as store:
-        found = _repeated_spans(texts, length, anchor_lengths, max_anchor_segments, store)
-        by_row = found.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("start", "stop")).alias(spans))
-        by_row = stored(by_row, "repeated-spans")
+        found = _repeated_runs(texts, length, anchor_lengths, max_anchor_segments, store)
+        by_row = stored(found, "repeated-spans").toDF(key, spans)
 
     @F.arrow_udf("kept binary, removed array<struct<start: long, stop: long>>")
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -75,10 +75,10 @@ def remove_repeats(
     return with_fields(marked, cut_out(utf8(), spans)).drop(key, spans)
 
 
-def _repeated_spans(
+def _repeated_runs(
     texts: DataFrame, length: int, anchor_lengths: Sequence[int], max_anchor_segments: int, store: Store
 ) -> DataFrame:
-    """Overlapping spans (key, start, stop) that cover the repeated windows of texts (key, data, copies)."""
+    """For each text (key, data, copies) that has repeated windows, the maximal `runs` (start, stop) that they cover."""
     anchor_length, *longer_anchors = anchor_lengths
     cuts = store(_cuts(texts, length, anchor_length))
     recurring = per_group(cuts, ["anchor"], F.sum("hits").alias("hits")).where("hits > 1")
@@ -90,12 +90,23 @@ def _repeated_spans(
     crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_anchor_segments))
     if longer_anchors and not crowded.isEmpty():
         recut = segments.join(crowded, "anchor", "semi").select(F.col("segment").alias("key"), "data", "copies")
-        spans = _repeated_spans(store(recut), length, longer_anchors, max_anchor_segments, store)
-        spans = spans.union(_merged_spans(segments.join(crowded, "anchor", "anti"), length))
+        deeper = store(_repeated_runs(store(recut), length, longer_anchors, max_anchor_segments, store))
+        spans = store(_merged_spans(segments.join(crowded, "anchor", "anti"), length))
+        spans = spans.union(deeper.select("key", F.inline("runs")))
     else:
-        spans = _merged_spans(segments, length)
-    placed = occurrences.join(store(spans).withColumnRenamed("key", "segment"), "segment")
-    return placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop")
+        spans = store(_merged_spans(segments, length))
+    placed = occurrences.join(spans.withColumnRenamed("key", "segment"), "segment")
+    return _joined_up(placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop"))
+
+
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """Each key's spans as maximal `runs`. Sorted apart, a start passes the stop before it only at a gap."""
+    distinct = F.collect_set(F.struct("start", "stop"))
+    ends = spans.groupBy("key").agg(*(F.sort_array(distinct[end]).alias(f"{end}s") for end in ("start", "stop")))
+    opening = F.filter("starts", lambda start, place: ~holds(start <= F.get("stops", place - 1)))
+    closing = F.filter("stops", lambda stop, place: ~holds(F.get("starts", place + 1) <= stop))
+    runs = F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+    return ends.select("key", runs.alias("runs"))
 
 
 def _cuts(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -187,10 +198,10 @@ def _whole_anchors(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield gathered
 
 
-def _cut(data: bytes, spans: list[list[int]], whole_characters: bool) -> tuple[bytes, list[tuple[int, int]]]:
-    """The bytes outside the spans, and the spans joined into maximal runs."""
+def _cut(data: bytes, spans: list[dict], whole_characters: bool) -> tuple[bytes, list[tuple[int, int]]]:
+    """The bytes outside sorted spans, and the spans as they are cut. Widening can join two of them."""
     runs = []
-    for start, stop in sorted(spans):
+    for start, stop in map(dict.values, spans):
         while whole_characters and start > 0 and data[start] & 0xC0 == 0x80:
             start -= 1
         while whole_characters and stop < len(data) and data[stop] & 0xC0 == 0x80:
