@@ -11,7 +11,7 @@ from tallyhouse.operators.skew import null_safe_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_OVERSAMPLING = 2
+_OVERSAMPLING, _SPARE_ROWS = 2, 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -67,10 +67,13 @@ def hash_sample(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
     """At most `size` distinct rows of each group: those with the smallest hashes, however they are partitioned.
 
     The rows come with `group_rows`, an estimate of their group's distinct rows, and their `place` from 1.
-    Only about twice as many rows as are wanted enter a shuffle.
+    Only about twice as many rows as are wanted meet in a task. Rows of a null group are left out.
     """
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(1 << 53))
-    drawn = drawn.withColumn("_group", F.xxhash64(F.lit(0), *group))
-    sizes = per_group(drawn, ["_group"], F.approx_count_distinct("_draw").alias("group_rows"))
-    likely = drawn.join(sizes, "_group").where(F.col("_draw") * F.col("group_rows") <= _OVERSAMPLING * size + 20)
-    return first_rows(likely.distinct(), ["_group"], ["_draw", *rows.columns], size, "place").drop("_draw", "_group")
+    distinct_rows = F.approx_count_distinct("_draw").alias("group_rows")
+    if group:
+        sized = drawn.join(per_group(drawn, group, distinct_rows), [*group])
+    else:
+        sized = drawn.withColumn("group_rows", drawn.agg(distinct_rows).scalar())
+    likely = sized.where(F.col("_draw") * F.col("group_rows") <= _OVERSAMPLING * size + _SPARE_ROWS)
+    return first_rows(likely.distinct(), group, ["_draw", *rows.columns], size, "place").drop("_draw")
