@@ -7,7 +7,7 @@ from tallyhouse.functions.columns import named, once
 from tallyhouse.llm import bpe, language, minhash, mixing, packing, quality, repeats, search, urls
 from tallyhouse.llm.frames import utf8
 from tallyhouse.llm.steps import stored
-from tallyhouse.operators.skew import null_safe_join
+from tallyhouse.operators.skew import fill_cores, null_safe_join
 from tallyhouse.sources.scratch import fresh_folder
 from tallyhouse.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests by which a copy of either can be verified."""
-    decoded = bpe.round_trip(_documents(spark, data_dir), bpe.Vocabulary.load())
+    decoded = bpe.round_trip(_texts(spark, data_dir), bpe.Vocabulary.load())
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.select("doc_id", "n_tokens", *named(digests))
 
@@ -62,7 +62,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with rules that are learned without the labels of a held-out fifth."""
     held_out = _is_in_fold(0, of=5)
-    measured = quality.with_statistics(_documents(spark, data_dir)).select("doc_id", *quality.STATISTICS)
+    measured = quality.with_statistics(_texts(spark, data_dir)).select("doc_id", *quality.STATISTICS)
     measured = stored(measured, "text-statistics")
     rules = quality.fit_quality_rules(measured, read_table(spark, data_dir, "labels").where(~held_out))
     scored = quality.score_quality(measured, rules, threshold=0.3)
@@ -92,13 +92,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 3-word shingles are at least 85% alike, and keep the first of each group."""
-    return minhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, percent=85)
+    return minhash.near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, percent=85)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with dictionaries that are learned without a held-out quarter."""
-    docs, held_out = _documents(spark, data_dir), _is_in_fold(2, of=4)
-    identified = language.identify_language(docs, language.learn_dictionaries(docs.where(~held_out)))
+    held_out = _is_in_fold(2, of=4)
+    dictionaries = language.learn_dictionaries(_documents(spark, data_dir).where(~held_out))
+    identified = language.identify_language(_texts(spark, data_dir), dictionaries)
     scored = identified.withColumns({"held_out": held_out, "score": F.col("margin")})
     return scored.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
@@ -112,6 +113,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and texts, for work that is heavy enough to be worth dealing a single file out to all cores."""
+    return fill_cores(_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """A split by id that stays the same as the corpus grows. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
