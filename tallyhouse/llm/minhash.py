@@ -61,8 +61,8 @@ def near_duplicate_groups(
     A link at exactly that similarity is missed with the chance `miss`, and closer ones far less often.
 
     A text that is null or has no words, and a row without a `doc_id`, is linked with nothing and is kept.
-    Repeated rows get the same result, and rows with one id but different texts share their links. Other
-    columns are ignored. `block_rows` decides only how the work is divided.
+    Repeated rows get the same result. Rows with one id but different texts are each compared, and the
+    groups that they lead become one. Other columns are ignored. `block_rows` only divides the work.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle holds at least one word, and the similarity is above 0 and at most 100 percent")
@@ -82,10 +82,11 @@ def near_duplicate_groups(
         candidates = _with_sets(texts.join(store(clusters.join(centralities, "doc_id")), "doc_id"), shingle_words)
         links = spanning_links(candidates, partial(_set_comparer, percent), block_rows, store)
 
-        copies = sketches.join(originals.select("digest", F.col("doc_id").alias("root")), "digest")
-        components = connected_components(links.union(copies.select("doc_id", "root")), store)
-        grouped = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
-        grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        components = connected_components(links, store)
+        roots = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
+        grouped = sketches.join(roots, "digest", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")
+        )
         return stored(grouped.withColumn("kept", F.expr("doc_id <=> component_id")), "near-duplicates")
 
 

@@ -37,32 +37,44 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int, stor
     groups = members.groupBy("group").agg(_blocks().alias("blocks"), F.max_by("doc_id", "centrality").alias("pivot"))
     large = store(groups.where("blocks > 1"))
 
-    is_pivot = F.col("doc_id").eqNullSafe(F.col("pivot"))
-    own_tiles = F.when(is_pivot, _each_of("blocks")).otherwise(F.array(F.coalesce(_one_of("blocks"), F.lit(0))))
+    own_tiles = F.when(_is_pivot(), _each_of("blocks")).otherwise(F.array(F.coalesce(_one_of("blocks"), F.lit(0))))
     dealt = members.join(large, "group", "left").withColumn("tile", F.explode(own_tiles))
-    near = store(_forests(dealt, comparer, is_probe=F.lit(True), is_target=F.lit(True), is_first=is_pivot))
+    near = store(_forests(dealt, comparer, is_probe=F.lit(True), is_target=F.lit(True)))
     links = near.select("doc_id", "root")
-    if large.isEmpty():
-        return links
-
-    reached = near.select("group", "doc_id", F.col("root").alias("pivot"))
-    loose = store(members.join(large, "group").where(~is_pivot).join(reached, reached.columns, "anti"))
-    if loose.isEmpty():
-        return links
-    sizes = store(loose.groupBy("group", "blocks").agg(_blocks().alias("loose_blocks")))
-    probes = loose.join(sizes, ["group", "blocks"]).withColumn("block", F.explode(_each_of("blocks")))
-    probes = probes.withColumns({"loose_block": _one_of("loose_blocks"), "is_probe": F.lit(True)})
-    targets = members.join(sizes, "group").withColumn("loose_block", F.explode(_each_of("loose_blocks")))
-    targets = targets.withColumns({"block": _one_of("blocks"), "is_probe": F.lit(False)})
-    crossed = probes.drop("pivot").unionByName(targets).withColumn("tile", F.expr("loose_block * blocks + block"))
-    far = _forests(crossed, comparer, is_probe=F.col("is_probe"), is_target=~F.col("is_probe"), is_first=F.lit(False))
-    return links.union(far.select("doc_id", "root"))
+    return links if large.isEmpty() else links.union(_loose_links(members.join(large, "group"), near, comparer, store))
+
+
+def _loose_links(members: DataFrame, near: DataFrame, comparer: Comparer, store: Store) -> DataFrame:
+    """Hold the members of large groups that have not reached their pivot against all blocks.
+
+    The other members take part under the pivot's id, so that a tile links a loose member to them only once.
+    """
+    reached = near.select("group", "doc_id", F.col("root").alias("pivot"), F.col("root").alias("stands_for"))
+    node = F.coalesce("stands_for", "doc_id")
+    marked = members.join(reached, ["group", "doc_id", "pivot"], "left").withColumn("block", _one_of("blocks"))
+    members = store(marked.withColumns({"doc_id": node, "is_loose": node != F.col("pivot")}))
+    sizes = store(members.where("is_loose").groupBy("group").agg(_blocks().alias("loose_blocks")))
+
+    def tiles(numbers: Column, is_probe: bool) -> Column:
+        return F.transform(numbers, lambda tile: F.struct(tile.alias("tile"), F.lit(is_probe).alias("is_probe")))
+
+    row, column = _one_of("loose_blocks") * F.col("blocks"), F.col("block")
+    as_probe = tiles(F.transform(_each_of("blocks"), lambda block: row + block), True)
+    as_target = tiles(F.transform(_each_of("loose_blocks"), lambda other: other * F.col("blocks") + column), False)
+    places = F.when(F.col("is_loose"), F.concat(as_probe, as_target)).otherwise(as_target)
+    crossed = members.join(sizes, "group").select("*", F.inline(places))
+    far = _forests(crossed, comparer, is_probe=F.col("is_probe"), is_target=~F.col("is_probe"))
+    return store(far.select("doc_id", "root"))
 
 
 def _blocks() -> Column:
     return F.ceil(F.sum("load"))
 
 
+def _is_pivot() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("pivot"))
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(count))
 
@@ -71,8 +83,8 @@ def _each_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _forests(rows: DataFrame, comparer: Comparer, is_probe: Column, is_target: Column, is_first: Column) -> DataFrame:
-    """Compare each tile's probes with its targets. A row's `root` is the first row that it is connected with."""
+def _forests(rows: DataFrame, comparer: Comparer, is_probe: Column, is_target: Column) -> DataFrame:
+    """Compare each tile's probes with its targets. A row's `root` is the pivot, or the least id, that it reaches."""
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = groupby(tuples(batches), itemgetter(0, 1))
@@ -80,7 +92,7 @@ def _forests(rows: DataFrame, comparer: Comparer, is_probe: Column, is_target: C
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["group", "doc_id", "root"])
 
-    roles = is_probe.alias("is_probe"), is_target.alias("is_target"), is_first.alias("is_first")
+    roles = is_probe.alias("is_probe"), is_target.alias("is_target"), _is_pivot().alias("is_first")
     tiles = rows.select("group", "tile", "doc_id", "payload", *roles).repartition("group", "tile")
     ordered = tiles.sortWithinPartitions("group", "tile", F.desc("is_first"), "doc_id").drop("is_first")
     return ordered.mapInArrow(compare_tiles, "group long, doc_id long, root long")
