@@ -63,17 +63,19 @@ def with_offset(
     return null_safe_join(rows, starts, keys).withColumn(name, offset).drop("_stretch", "_start")
 
 
-def hash_sample(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """At most `size` distinct rows of each group: those with the smallest hashes, however they are partitioned.
+def hash_sample(rows: DataFrame, size: int, group: str | None = None, max_groups: int = 1) -> DataFrame:
+    """At most `size` distinct rows, or that many of each `group`: those with the smallest hashes.
 
     The rows come with `group_rows`, an estimate of their group's distinct rows, and their `place` from 1.
-    Only about twice as many rows as are wanted meet in a task. Rows of a null group are left out.
+    The estimates become a filter, so only about twice as many rows as are wanted are shuffled. `group` is a
+    text column without nulls; more than `max_groups` values raise `ValueError`.
     """
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(1 << 53))
-    distinct_rows = F.approx_count_distinct("_draw").alias("group_rows")
-    if group:
-        sized = drawn.join(per_group(drawn, group, distinct_rows), [*group])
-    else:
-        sized = drawn.withColumn("group_rows", drawn.agg(distinct_rows).scalar())
+    drawn = drawn.withColumn("_group", F.col(group) if group else F.lit(""))
+    counts = dict(drawn.groupBy("_group").agg(F.approx_count_distinct("_draw")).take(max_groups + 1))
+    if len(counts) > max_groups:
+        raise ValueError(f"{group} has more than {max_groups} values")
+    sizes = F.map_from_arrays(F.lit([*counts]).cast("array<string>"), F.lit([*counts.values()]).cast("array<long>"))
+    sized = drawn.withColumn("group_rows", sizes[F.col("_group")])
     likely = sized.where(F.col("_draw") * F.col("group_rows") <= _OVERSAMPLING * size + _SPARE_ROWS)
-    return first_rows(likely.distinct(), group, ["_draw", *rows.columns], size, "place").drop("_draw")
+    return first_rows(likely.distinct(), ["_group"], ["_draw", *rows.columns], size, "place").drop("_draw", "_group")

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import once
 from tallyhouse.llm.batches import portions
 from tallyhouse.llm.frames import hash_sample, utf8, with_fields
 
@@ -32,16 +33,16 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = 1000, max_languages:
     """A dictionary for each `lang`, the most common language first.
 
     It holds at most `excerpts` distinct excerpts of `text`, chosen by their hashes, so copies count once
-    and reruns agree. Rows without a language or without a letter teach nothing.
+    and reruns agree. Rows without a language or without a letter teach nothing. More than
+    `max_languages` raise `ValueError`, because every task holds all dictionaries.
     """
     room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))
     excerpt = F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, _EXCERPT_CHARS)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = hash_sample(usable.select("lang", excerpt.cast("binary").alias("excerpt")), ["lang"], excerpts)
+    offered = usable.select("lang", once(excerpt.cast("binary")).alias("excerpt"))
+    sample = hash_sample(offered, excerpts, "lang", max_languages)
     languages = sample.groupBy("lang", "group_rows").agg(F.sort_array(F.collect_list(F.struct("place", "excerpt"))))
-    rows = languages.orderBy(F.desc("group_rows"), "lang").limit(max_languages + 1).collect()
-    if len(rows) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
+    rows = sorted(languages.collect(), key=lambda row: (-row.group_rows, row.lang))
     joined = {lang: b" ".join(row.excerpt for row in sampled) for lang, _, sampled in rows}
     return {lang: _letters(text.decode(errors="replace")) for lang, text in joined.items()}
 

@@ -64,7 +64,7 @@ def fit_quality_rules(measured: DataFrame, labels: DataFrame, max_examples: int
     null or match no document are ignored. Repeated rows count once, and conflicting labels by their mean.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    examples = hash_sample(measured.select("doc_id", *STATISTICS).join(known, "doc_id"), [], max_examples)
+    examples = hash_sample(measured.select("doc_id", *STATISTICS).join(known, "doc_id"), max_examples)
     sample = examples.toArrow().sort_by("place")
     statistics = {name: np.asarray(sample[name], float) for name in STATISTICS}
     return fit_rule_ensemble(statistics, np.asarray(sample["quality"], float))
