@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.repairs import evened_cases, observed_cases
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window
+from tallyhouse.functions.measures import holds
 from tallyhouse.operators.daily import confirmed_totals
 from tallyhouse.schema import SERIES
 
@@ -37,7 +38,10 @@ def growth_changes(raw: DataFrame, min_score: float = 3.5, min_change: float = 0
     step = F.log(weeks[2] / weeks[1])
     beyond_trend = step - F.least(F.greatest(step, apart * F.least(before, after)), apart * F.greatest(before, after))
     error = F.sqrt(sum(1 / cases + F.col("noise") / 7 for cases in weeks))
-    days = _surroundings(evened_cases(confirmed_totals(raw)).withColumn("cases", observed_cases()))
+    # A backlog of more than a week is spread flat, which says nothing about the trend inside it.
+    is_flattened = holds(F.col("days_spanned") > 7) & (F.col("cases") >= 1)
+    cases = F.when(~is_flattened, observed_cases())
+    days = _surroundings(evened_cases(confirmed_totals(raw)).withColumn("cases", cases))
     measured = days.dropna(subset=[*_WEEK_ENDS]).select(
         *SERIES,
         F.col("report_date").alias("change_date"),

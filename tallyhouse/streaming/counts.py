@@ -10,9 +10,21 @@ from tallyhouse.operators.increments import increment
 from tallyhouse.operators.marts import with_fatality_rate
 from tallyhouse.operators.reports import PUBLICATION_ORDER, current_reports
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.schema import CELL, COUNT_REPORTS, DATASETS, DAY, INSTANT, REAL, SERIES, TEXT, TOTALS, WHOLE, layout
+from tallyhouse.schema import (
+    CELL,
+    COUNT_REPORTS,
+    DATASETS,
+    DAY,
+    FLAG,
+    INSTANT,
+    REAL,
+    SERIES,
+    TEXT,
+    TOTALS,
+    WHOLE,
+    layout,
+)
 from tallyhouse.sources.monthly import MONTH, files_near
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import KeyedTable, Ledger, matching
 from tallyhouse.streaming.runner import StreamJob
 
@@ -92,14 +104,15 @@ class CorrectionAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._cells = _cell_table(spark, folder)
-        months = StructType([*_SERIES_MONTH, *layout(batch=WHOLE)])
+        months = StructType([*_SERIES_MONTH, *layout(is_redone=FLAG)])
         alerts = StructType([*_ALERTS, _SERIES_MONTH[MONTH]])
         self._months = KeyedTable(spark, f"{folder}/months", months, _SERIES_MONTH.names, fold_after=8)
         self._alerts = Ledger(spark, f"{folder}/alerts", alerts, _SERIES_MONTH.names)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self._cells.upsert(current_reports(batch), number)
-        months = materialize(self._months_around(number), "touched-months")
+        self._months.upsert(self._months_around(self._cells.written_at(number)), number)
+        months = self._months.written_at(number)
         is_near, key = files_near(months, day=MONTH), _SERIES_MONTH.names
         by_date = Window.partitionBy("dataset", *SERIES).orderBy("obs_date")
         falls = (
@@ -115,12 +128,13 @@ class CorrectionAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self._alerts.read().drop(MONTH)
 
-    def _months_around(self, number: int) -> DataFrame:
-        """Note the months of a stored batch, and return them with each one's neighbours in its series."""
-        reported = _with_month(self._cells.written_at(number)).select(*_SERIES_MONTH.names).distinct()
-        self._months.upsert(reported.withColumn("batch", F.lit(number).cast(WHOLE)), number)
-        months = self._months.read(matching(self._months.written_at(number).select("dataset", *SERIES)))
-        by_month, is_reported = Window.partitionBy("dataset", *SERIES).orderBy(MONTH), F.col("batch") == number
+    def _months_around(self, cells: DataFrame) -> DataFrame:
+        """The months of some cells, and each one's neighbours among the known months of its series."""
+        key = _SERIES_MONTH.names
+        reported = _with_month(cells).select(*key, F.lit(True).alias("is_reported"))
+        known = self._months.read(matching(cells.select("dataset", *SERIES))).select(*key, F.lit(False))
+        months = reported.union(known).groupBy(*key).agg(F.bool_or("is_reported").alias("is_reported"))
+        by_month, is_reported = Window.partitionBy("dataset", *SERIES).orderBy(MONTH), F.col("is_reported")
         follows, leads = F.lag(is_reported).over(by_month), F.lead(is_reported).over(by_month)
         return months.withColumns({"is_redone": is_reported | follows, "leads": leads}).where("is_redone OR leads")
 
