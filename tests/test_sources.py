@@ -175,7 +175,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert root in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_gets_no_temporary_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_temporary_folder(monkeypatch, master):
+    monkeypatch.setattr(CLUSTER.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(CLUSTER)
 
