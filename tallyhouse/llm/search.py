@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 _TILE_CELLS = 1 << 20
 _LONG_MAX = np.iinfo(np.int64).max
 _HIT = pa.struct({"cost": pa.int64(), "vec_id": pa.int64()})
@@ -47,12 +49,14 @@ def top_k(
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, ceil(queries.count() / block_rows))
     shards = max(ceil(cores / blocks), ceil(candidates.count() / shard_rows))
+    # The pairs of a block and a shard grow with the square of the data, so a task takes many of them in turn.
+    tasks = 2 * min(blocks * shards, max(cores, shuffle_partitions(candidates.sparkSession)))
 
     def search_shard(key: tuple[pa.Scalar, ...], block: pa.Table, shard: pa.Table) -> pa.Table:
         return _top_lists(block, shard, key[1].as_py(), k)
 
-    in_blocks = _dealt(queries, "block", blocks, "shard", shards)
-    in_shards = _dealt(candidates, "shard", shards, "block", blocks)
+    in_blocks = _dealt(queries, "block", blocks, "shard", shards, tasks)
+    in_shards = _dealt(candidates, "shard", shards, "block", blocks, tasks)
     schema = "query_id long, shard int, hits array<struct<cost: long, vec_id: long>>"
     lists = in_blocks.cogroup(in_shards).applyInArrow(search_shard, schema)
 
@@ -64,13 +68,13 @@ def top_k(
     return hits.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "-col.cost AS score")
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int, tasks: int) -> GroupedData:
     """Give every usable vector to one part of its `own` kind, and copy it to each part of the `other` kind."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     usable = vectors.where("vec_id IS NOT NULL AND forall(vector, value -> value IS NOT NULL)").distinct()
     placed = usable.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
     copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    return copied.repartition(2 * own_count * other_count, "block", "shard").groupBy("block", "shard")
+    return copied.repartition(tasks, "block", "shard").groupBy("block", "shard")
 
 
 def _top_lists(block: pa.Table, shard: pa.Table, shard_number: int, k: int) -> pa.Table:

@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 from tallyhouse.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from tallyhouse.llm.search import quantized, top_k
+from tallyhouse.session import shuffle_partitions
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.corpus import with_clashes
 
@@ -34,6 +36,13 @@ def test_ties_go_to_the_smaller_id_however_the_work_is_divided(spark, division):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_the_number_of_tasks_follows_the_session_and_not_the_pairs_of_blocks_and_shards(spark):
+    table = spark.range(200).selectExpr("id AS vec_id", "array(id, 1) AS vector")
+    plan = plan_of(top_k(table, table, 1, shard_rows=2, block_rows=2))
+    tasks = {int(count) for count in re.findall(r"hashpartitioning\(block#\d+, shard#\d+, (\d+)\)", plan)}
+    assert tasks == {2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))}
+
+
 def test_odd_vectors(spark):
     usable = {1: [2**27 + 1, 1], 2: [2**27 + 1, 0], 3: [], 4: [-1], 5: [0, 1, 9], 6: [2**62, 2**62], 7: [-(2**62)]}
     rows = [*usable.items(), (1, usable[1]), (8, None), (9, [1, None]), (None, [1, 1])]
