@@ -120,11 +120,41 @@ def mixed_documents(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """
     key, length = unused_name(docs, "document"), unused_name(docs, "length")
     copies = runs.groupBy(F.struct(*_DOCUMENT).alias(key), "epoch").agg(F.sum("length").alias(length)).drop("epoch")
-    keyed = docs.withColumn(key, once(F.struct("doc_id", "source", _size().alias("size")))).dropDuplicates([key])
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), 0)
-    shortened = F.array_join(F.slice(words, 1, F.col(length).cast("int")), "")
+    shortened = F.array_join(F.slice(_spaced_words(), 1, F.col(length).cast("int")), "")
     text = F.when(F.col(length) < F.col(key)["size"], shortened).otherwise(F.col("text"))
-    return keyed.join(copies, key).withColumn("text", text).drop(key, length)
+    return _keyed(docs, key).join(copies, key).withColumn("text", text).drop(key, length)
+
+
+def mixed_blocks(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The training stream as text: each used `slot` with its `source`, `n_words` and `passages` (doc_id, epoch, text).
+
+    A loader that reads the rows by `slot` sees the sources in their target shares at every point. A word keeps
+    the white space before it, so a document's passages of one epoch join up to its text as far as it is taken.
+    Repeated rows are one document, and other columns are ignored.
+    """
+    run = F.struct("slot", "position", "epoch", "start", "length")
+    by_document = runs.groupBy(F.struct(*_DOCUMENT).alias("document")).agg(F.collect_list(run).alias("runs"))
+    texts = _keyed(docs.select("doc_id", "source", "text"), "document").join(by_document, "document")
+
+    def with_text(run: Column) -> Column:
+        words = F.slice("words", run["start"].cast("int") + 1, run["length"].cast("int"))
+        return run.withField("text", F.array_join(words, ""))
+
+    split = texts.withColumn("words", once(_spaced_words()))
+    passages = split.select("doc_id", "source", F.inline(F.transform("runs", with_text)))
+    placed = F.collect_list(F.struct("position", F.struct("doc_id", "epoch", "text").alias("passage")))
+    contents = {"n_words": F.sum("length"), "passages": F.sort_array(placed)["passage"]}
+    return passages.groupBy("slot", "source").agg(*named(contents))
+
+
+def _keyed(docs: DataFrame, key: str) -> DataFrame:
+    """One row per document, with what identifies it in the column `key`."""
+    return docs.withColumn(key, once(F.struct("doc_id", "source", _size().alias("size")))).dropDuplicates([key])
+
+
+def _spaced_words() -> Column:
+    """The words of `text`, each with the white space before it. Each match starts where the last one ended."""
+    return F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
 
 
 def _size() -> Column:
