@@ -4,8 +4,8 @@ Every paragraph is hashed to a vector of signed 16-bit numbers. A fingerprint is
 modulo 2 to the 32: a homomorphic hash of the multiset of paragraphs. Inserting a paragraph adds its vector
 and deleting one subtracts it. The sums have room to spare, so they also measure how much two multisets overlap.
 
-Everything here is a built-in column expression over one row. So repeated rows get equal values, an empty
-table stays empty, and no other column is touched.
+Everything here is a built-in column expression, and all but `combined` read one row. So repeated rows get
+equal values, an empty table stays empty, and no other column is touched.
 """
 
 from pyspark.sql import Column
@@ -38,6 +38,16 @@ def deleted(sums: Column, paragraphs: Column) -> Column:
     return _reduced(F.zip_with(sums, fingerprint(paragraphs), lambda old, change: old - change))
 
 
+def combined(sums: Column) -> Column:
+    """An aggregate: the fingerprint of all paragraphs in a group's documents, such as a source or a whole corpus.
+
+    Two tables get the same value however their paragraphs are dealt among documents and files. Each task adds
+    up its own rows first, so a group may be of any size. Null fingerprints add nothing, and no rows give all 0.
+    """
+    lanes = (F.sum(sums[lane].cast("decimal(20)")) % _MODULUS for lane in range(LANES))
+    return F.array(*(F.coalesce(total.cast("long"), F.lit(0)) for total in lanes))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """An estimate, from 0 to 1, of the share of their paragraphs that two documents have in common.
 

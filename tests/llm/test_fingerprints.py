@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fingerprints import LANES, deleted, fingerprint, from_hex, inserted, likeness, to_hex
+from tallyhouse.llm.fingerprints import LANES, combined, deleted, fingerprint, from_hex, inserted, likeness, to_hex
 from tests.compare import plan_of
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -40,6 +40,16 @@ def test_updates_equal_a_fresh_fingerprint(spark):
     assert all(spark.range(1).select(laws).first())
 
 
+def test_a_groups_fingerprint_is_that_of_all_its_paragraphs_however_they_are_dealt(spark):
+    texts, sources = ["a\nb", "b", "b", None, "b\nb\nb\na", "a\nb"], ["x", "x", "x", "x", None, "y"]
+    printed = documents(spark, texts, source=sources).withColumn("sums", fingerprint(F.col("text")))
+    whole = combined(F.col("sums"))
+    is_same = printed.groupBy("source").agg(whole == of("a\nb\nb\nb"))
+    assert dict(is_same.collect()) == {"x": True, None: True, "y": False}
+    assert "partial_sum" in plan_of(is_same)
+    assert printed.limit(0).agg(whole).first()[0] == [0] * LANES
+
+
 def test_likeness_follows_the_shared_paragraphs(spark):
     def paragraphs(first: int) -> str:
         return "\n".join(f"paragraph {number}" for number in range(first, first + 100))
