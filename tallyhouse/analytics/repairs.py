@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import let, named
+from tallyhouse.functions.columns import let, named, once
 from tallyhouse.functions.dates import last_date
-from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.measures import holds, or_zero
 from tallyhouse.functions.sequences import isotonic_fit, places_of_slips
 from tallyhouse.operators.daily import confirmed_histories, daily_totals, with_missing_days
 from tallyhouse.schema import SERIES, TOTALS
@@ -40,23 +40,7 @@ def evened_cases(totals: DataFrame, max_pending_days: int = 7) -> DataFrame:
     - `not_started`, `opening`: no cases before the first positive total, and all of that total on its day.
     - `correction`, `unreported`: the total fell for good, or none follows. The cases are unknown, and null.
     """
-    series, day, filed = Window.partitionBy(*SERIES), F.col("report_date"), F.col("filed")
-    before = series.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    onward = series.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    moved_on, filed_on = F.when(F.col("rise") != 0, day), F.when(filed.isNotNull(), day)
-    ahead = {
-        "moves_on": F.min(moved_on).over(onward),
-        "next_move": F.last(F.nullif("rise", F.lit(0)), ignorenulls=True).over(onward),
-        "next_rise": F.last("rise", ignorenulls=True).over(onward),
-        "last_filed_on": F.max(filed_on).over(onward),
-    }
-    days = (
-        with_missing_days(_without_slips(totals), SERIES)
-        .withColumn("filed", F.when(~F.col("is_added"), filed))
-        .withColumn("rise", filed - or_zero(F.last(filed, ignorenulls=True).over(before)))
-        .withColumn("moved_on", F.max(moved_on).over(before))
-        .withColumns(ahead)
-    )
+    days = _days_between_moves(_without_slips(totals))
     is_new, rises, span = F.col("moved_on").isNull(), F.col("next_move") > 0, F.date_diff("moves_on", "moved_on")
     basis = (
         F.when(F.col("next_rise").isNull(), "unreported")
@@ -77,16 +61,53 @@ def observed_cases() -> Column:
 
 
 def _without_slips(totals: DataFrame) -> DataFrame:
-    """The days with their totals as `filed`, which is null where the series took the total back."""
-    reports = F.sort_array(F.collect_list(F.struct("report_date", F.col("cumulative_confirmed").alias("filed"))))
+    """Per series, its `first_date` and `last_date`, and the `dates` and `counts` that it did not take back."""
+    count = F.col("cumulative_confirmed")
+    report = F.when(count.isNotNull(), F.struct("report_date", count))
+    series = totals.groupBy(*SERIES).agg(
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+        F.sort_array(F.collect_list(report)).alias("reports"),
+    )
+
+    def apart_from(slips: Column) -> Column:
+        return F.filter("reports", lambda _, place: ~F.array_contains(slips, place))
+
+    counts = F.col("reports.cumulative_confirmed")
+    cleaned = let(let(counts, places_of_slips), apart_from)
+    kept = series.withColumn("kept", once(F.when(F.sort_array(counts) != counts, cleaned).otherwise(F.col("reports"))))
+    arrays = {"dates": F.col("kept.report_date"), "counts": F.col("kept.cumulative_confirmed")}
+    return kept.select(*SERIES, "first_date", "last_date", F.inline(F.array(F.struct(*named(arrays)))))
 
-    def cleaned(known: Column) -> Column:
-        def blank(slips: Column, report: Column, place: Column) -> Column:
-            return report.withField("filed", F.when(~F.array_contains(slips, place), report["filed"]))
 
-        slips = let(known["filed"], places_of_slips)
-        return let(slips, lambda places: F.transform(known, lambda report, place: blank(places, report, place)))
+def _days_between_moves(series: DataFrame) -> DataFrame:
+    """Every day of a series, with the moves of the total before and after it and the rise at its next report.
 
-    known = let(F.filter("reports", lambda report: report["filed"].isNotNull()), cleaned)
-    unknown = F.filter("reports", lambda report: report["filed"].isNull())
-    return totals.groupBy(*SERIES).agg(reports.alias("reports")).select(*SERIES, F.inline(F.concat(known, unknown)))
+    A series unfolds into moves, a move into the reports since the one before, and a report into the days that
+    it covers. Neighbours are looked up by place, so no day is sorted. The place after the last report stands
+    for the days that none covers.
+    """
+
+    def rise_at(place: Column) -> Column:
+        return F.get("counts", place) - or_zero(F.get("counts", place - 1))
+
+    move, last_move, place = F.col("move"), F.get("moves", F.col("number") - 1), F.col("place")
+    moves = F.filter(F.sequence(F.lit(0), F.size("counts")), lambda other: ~holds(rise_at(other) == 0))
+    since = F.unix_date(F.coalesce(F.date_add(F.get("dates", place - 1), 1), "first_date"))
+    until = F.unix_date(F.coalesce(F.get("dates", place), "last_date"))
+    days = (
+        series.withColumn("moves", once(moves))
+        .select("*", F.posexplode("moves").alias("number", "move"))
+        .withColumn("place", F.explode(F.sequence(or_zero(last_move + 1), move)))
+        .withColumn("day", F.explode(F.when(since <= until, F.sequence(since, until))))
+    )
+    around = {
+        "report_date": F.date_from_unix_date("day"),
+        "rise": F.when(F.col("day") == until, rise_at(place)),
+        "next_rise": rise_at(place),
+        "next_move": rise_at(move),
+        "moved_on": F.get("dates", last_move),
+        "moves_on": F.get("dates", move),
+        "last_filed_on": F.try_element_at("dates", F.lit(-1)),
+    }
+    return days.select(*SERIES, *named(around))

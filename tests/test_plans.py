@@ -50,3 +50,7 @@ def test_a_large_country_is_cut_to_its_leaders_before_the_shuffle(spark, small_d
 def test_passes_over_a_series_need_no_python_and_no_further_shuffle(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
     assert "Python" not in plan and shuffles(plan) == 2
+
+
+def test_evening_out_cases_needs_no_window(spark, small_dir):
+    assert "Window" not in plan_of(audits.evened_daily_cases(spark, small_dir))
