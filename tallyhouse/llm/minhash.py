@@ -2,7 +2,8 @@
 
 1. Each document's set of word shingles gets a signature: its minimum under many universal hash
    functions. Documents with equal sets go on as one.
-2. The signature is cut into bands, and documents that agree on a band share a bucket.
+2. The signature is cut into bands, and documents that agree on a band share a bucket. Crowded buckets
+   are rid of the members that cannot be linked there (`crowds`).
 3. Within buckets, whole signatures are compared. What they connect is a cluster of candidates.
 4. Within clusters, full sets are compared. What they connect is a group of near duplicates.
 
@@ -24,8 +25,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyhouse.llm.batches import portions, run_hashes, run_starts
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.crowds import thinned_buckets
 from tallyhouse.llm.frames import per_group, utf8, with_fields
-from tallyhouse.llm.steps import interim_steps, stored
+from tallyhouse.llm.steps import Store, interim_steps, stored
 from tallyhouse.llm.tiles import spanning_links
 
 # Linked documents share this many bands, but for the accepted chance of a miss.
@@ -73,7 +75,8 @@ def near_duplicate_groups(
         originals = sketches.where("digest IS NOT NULL").groupBy("digest", "buckets", "signature")
         originals = store(originals.agg(F.min("doc_id").alias("doc_id")))
 
-        bucketed = store(_shared_buckets(originals, block_rows))
+        bucketed = store(_shared_bands(originals, block_rows))
+        bucketed = _with_thinned_crowds(bucketed, texts, shingle_words, percent, block_rows, store)
         signed = bucketed.join(originals.select("doc_id", F.col("signature").alias("payload")), "doc_id")
         likely = spanning_links(signed, partial(_signature_comparer, banding.min_agreement), block_rows, store)
         clusters = connected_components(likely, store).toDF("doc_id", "group")
@@ -135,20 +138,45 @@ def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFra
     return sketches.withColumn("digest", F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)"))
 
 
-def _shared_buckets(originals: DataFrame, block_rows: int) -> DataFrame:
-    """The members of all buckets with more than one. Buckets with the same members become one `group`.
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of all buckets whose `size` is above one. Buckets with the same members become one `group`."""
+    buckets = per_group(members, ["bucket"], F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
+    return members.join(buckets.where("size > 1"), "bucket")
+
+
+def _shared_bands(originals: DataFrame, block_rows: int) -> DataFrame:
+    """The groups of documents that agree on a band. A document is `in_crowd` if several of them exceed a block.
 
     A common passage crowds a bucket or two with documents that have little else in common. A document
     with so few crowded buckets leaves them: its links also show in one of its other buckets.
     """
-    members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = per_group(members, ["bucket"], F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("group"))
     document, is_crowded = Window.partitionBy("doc_id"), F.col("size") > block_rows
-    shared = members.join(buckets.where("size > 1"), "bucket").withColumns(
-        {"centrality": F.sum("size").over(document), "crowded": F.count_if(is_crowded).over(document)}
+    shared = _shared_buckets(originals.select("doc_id", F.explode("buckets").alias("bucket"))).withColumns(
+        {"centrality": F.sum("size").over(document), "in_crowd": F.count_if(is_crowded).over(document) >= _SHARED_BANDS}
     )
-    needed = shared.where(~is_crowded | (F.col("crowded") >= _SHARED_BANDS))
-    return needed.select("doc_id", "group", "centrality").distinct()
+    return shared.where(~is_crowded | F.col("in_crowd")).select("doc_id", "group", "centrality", "in_crowd").distinct()
+
+
+def _with_thinned_crowds(
+    bucketed: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_rows: int, store: Store
+) -> DataFrame:
+    """Thin out the groups whose members are all in a crowd. Only those documents' shingles are counted."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in portions(batches, _PORTION_BYTES):
+            sets = [shingle_set(text, shingle_words).view(np.int64) for text in portion.to_pylist()]
+            yield pa.array(sets, pa.list_(pa.int64()))
+
+    insiders, mixed_groups = bucketed.where("in_crowd"), bucketed.where("NOT in_crowd").select("group")
+    if insiders.isEmpty():
+        return bucketed
+    crowd = store(insiders.select("doc_id", "centrality").distinct())
+    sets = texts.join(crowd, "doc_id", "semi").distinct().select("doc_id", shingles(utf8()).alias("shingles"))
+    members = insiders.join(mixed_groups, "group", "anti").selectExpr("doc_id", "group AS bucket")
+    regrouped = _shared_buckets(thinned_buckets(members, sets, percent, block_rows, store))
+    thinned = store(regrouped.select("doc_id", "group").join(crowd, "doc_id").distinct())
+    return bucketed.join(mixed_groups, "group", "semi").select(thinned.columns).union(thinned)
 
 
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
