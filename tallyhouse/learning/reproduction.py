@@ -11,6 +11,7 @@ from tallyhouse.analytics.repairs import evened_cases, observed_cases
 from tallyhouse.functions.measures import at_least_zero, ratio, total
 from tallyhouse.operators.daily import daily_totals, with_missing_days
 from tallyhouse.operators.reports import current_reports
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.schema import SERIES, SERIES_DAY
 
 
@@ -51,8 +52,9 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     window = by_date.rowsBetween(1 - assume.window, 0)
     weights = enumerate(assume.serial_weights(), start=1)
     pressure = sum(weight * F.lag("estimated_cases", back).over(by_date) for back, weight in weights)
+    tasks = tasks_for(raw, reports)
     days = (
-        _country_days(evened_cases(_current_totals(raw, reports)))
+        _country_days(evened_cases(_current_totals(raw, reports, tasks)), tasks)
         .withColumn("pressure", pressure)
         .where(F.col("pressure").isNotNull())
         .withColumns(
@@ -80,7 +82,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     )
 
 
-def _current_totals(raw: DataFrame, reports: DataFrame) -> DataFrame:
+def _current_totals(raw: DataFrame, reports: DataFrame, tasks: int) -> DataFrame:
     """Confirmed totals per series and day, where a report replaces the loaded one.
 
     A report that withdraws its total counts like a negative one: the day is left out.
@@ -88,12 +90,13 @@ def _current_totals(raw: DataFrame, reports: DataFrame) -> DataFrame:
     reported = current_reports(reports.where(F.col("dataset") == "confirmed")).select(
         *SERIES_DAY, F.coalesce("cumulative_count", F.lit(-1)).alias("reported")
     )
-    days = daily_totals(raw.unionByName(reported, allowMissingColumns=True), ["cumulative_confirmed", "reported"])
+    both = raw.unionByName(reported, allowMissingColumns=True)
+    days = daily_totals(both, ["cumulative_confirmed", "reported"], tasks)
     current = F.coalesce("reported", "cumulative_confirmed")
     return days.select(*SERIES, "report_date", current.alias("cumulative_confirmed")).where("cumulative_confirmed >= 0")
 
 
-def _country_days(series_days: DataFrame) -> DataFrame:
+def _country_days(series_days: DataFrame, tasks: int) -> DataFrame:
     """Every day of a country, with the share of it that has reported and its cases scaled to the whole.
 
     A day on which nothing is known keeps the estimate of the day before, with a coverage of 0.
@@ -109,7 +112,7 @@ def _country_days(series_days: DataFrame) -> DataFrame:
     stays = F.col("back_on").eqNullSafe(tomorrow)
     staying = F.sum(F.when(stays, F.col("level"))).over(Window.partitionBy("country_region", "report_date"))
     odds = F.when(~stays, ratio(F.col("level"), staying))
-    events = cohorts.repartition("country_region").withColumn("missing", odds).selectExpr(
+    events = cohorts.repartition(tasks, "country_region").withColumn("missing", odds).selectExpr(
         "country_region",
         "stack(3, report_date, cases, NULL, report_date + 1, NULL, missing, back_on, NULL, -missing)"
         " AS (report_date, cases, change)",

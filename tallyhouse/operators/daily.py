@@ -16,19 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.schema import SERIES, TOTALS
 
 # Longer blocks shuffle fewer rows, but cost every raw row one more comparison per day and measure.
 BLOCK_DAYS = 16
 
 
-def by_day(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataFrame:
+def by_day(raw: DataFrame, group: Sequence[str], tasks: int | None = None, /, **aggregates: str) -> DataFrame:
     """One row per group and `report_date`; each keyword names a column and its SQL aggregate function.
 
     The result is partitioned by group, so that windows over a group need no further shuffle. Sorting
     the blocks first leaves the days in order, which makes the windows' own sort a single pass.
+    The groups are shared among `tasks`, by default as many as the rows of `raw` call for.
     """
-    blocks = day_blocks(raw, group, **aggregates).repartition(*group).sortWithinPartitions(*group, "block_start")
+    dealt = day_blocks(raw, group, **aggregates).repartition(tasks or tasks_for(raw), *group)
+    blocks = dealt.sortWithinPartitions(*group, "block_start")
     slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
     return slots.where("getbit(seen, slot) = 1").selectExpr(
         *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in aggregates)
@@ -40,9 +43,9 @@ def daily_cases(raw: DataFrame, group: Sequence[str] = SERIES) -> DataFrame:
     return by_day(raw, group, new_confirmed="sum").fillna(0)
 
 
-def daily_totals(raw: DataFrame, totals: Sequence[str] = TOTALS) -> DataFrame:
+def daily_totals(raw: DataFrame, totals: Sequence[str] = TOTALS, tasks: int | None = None) -> DataFrame:
     """The greatest non-null value of each running total per series and `report_date`, else null."""
-    return by_day(raw, SERIES, **dict.fromkeys(totals, "max"))
+    return by_day(raw, SERIES, tasks, **dict.fromkeys(totals, "max"))
 
 
 def confirmed_totals(raw: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def confirmed_histories(raw: DataFrame) -> DataFrame:
     counts = F.col("cumulative_confirmed")
     dates = F.transform(counts, lambda count, slot: F.when(count.isNotNull(), F.date_add("block_start", slot)))
     block = F.struct("block_start", F.array_compact(dates).alias("dates"), F.array_compact(counts).alias("counts"))
-    series = blocks.repartition(*SERIES).groupBy(*SERIES).agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    dealt = blocks.repartition(tasks_for(raw), *SERIES)
+    series = dealt.groupBy(*SERIES).agg(F.sort_array(F.collect_list(block)).alias("blocks"))
     return series.select(*SERIES, *(F.flatten(f"blocks.{name}").alias(name) for name in ("dates", "counts")))
 
 
