@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning.reproduction import reproduction_numbers
 from tallyhouse.operators.daily import confirmed_histories, daily_totals
+from tallyhouse.quality import series_audits
 from tallyhouse.schema import COUNT_REPORTS
 from tallyhouse.session import default_settings
 from tests.builders import raw_table, table
@@ -45,3 +46,7 @@ def test_the_days_in_a_task_do_not_grow_with_the_table(spark, tasks):
 
 def test_reproduction_numbers_size_the_sorts_of_both_series_and_countries(spark):
     assert sized_shuffles(reproduction_numbers(raw_for(spark, 24), table(spark, COUNT_REPORTS, []))) == [24, 24]
+
+
+def test_miscounted_days_are_sought_in_more_tasks_as_the_table_grows(spark):
+    assert [sized_shuffles(series_audits.miscounted_days(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
