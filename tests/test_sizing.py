@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.change_points import growth_changes
 from tallyhouse.learning.reproduction import reproduction_numbers
 from tallyhouse.operators.daily import confirmed_histories, daily_totals
 from tallyhouse.quality import series_audits
@@ -50,3 +51,7 @@ def test_reproduction_numbers_size_the_sorts_of_both_series_and_countries(spark)
 
 def test_miscounted_days_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(series_audits.miscounted_days(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
+
+
+def test_growth_changes_are_sought_in_more_tasks_as_the_table_grows(spark):
+    assert [sized_shuffles(growth_changes(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
