@@ -55,3 +55,7 @@ def test_miscounted_days_are_sought_in_more_tasks_as_the_table_grows(spark):
 
 def test_growth_changes_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(growth_changes(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
+
+
+def test_stalls_are_sought_in_more_tasks_as_the_table_grows(spark):
+    assert [sized_shuffles(series_audits.stalls(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
