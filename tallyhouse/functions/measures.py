@@ -1,10 +1,15 @@
 """Sums, picks and rates with the null rules that all reports share."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Holds any sum of bigints, and leaves room in Spark's 38 digits to scale it up.
 _EXACT = "decimal(29,0)"
+# More than any two bigints differ by.
+_BIGINT_SPAN = Decimal(1 << 64)
+_BEFORE_ALL_DAYS = -(1 << 31)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -28,8 +33,12 @@ def total(value: Column | str) -> Column:
 
 
 def closing_total(column: str, day: str = "obs_date") -> Column:
-    """Aggregate: the non-null value with the latest date, the greatest if that date has several."""
-    return F.max(F.when(F.col(column).isNotNull(), F.struct(day, column)))[column]
+    """Aggregate: the non-null value with the latest date, the greatest if that date has several.
+
+    Date and whole value are compared as one exact number. To compare structs, Spark would sort all input rows.
+    """
+    recency = F.coalesce(F.unix_date(day), F.lit(_BEFORE_ALL_DAYS)) * F.lit(_BIGINT_SPAN) + F.col(column)
+    return F.max_by(column, recency)
 
 
 def ratio(part: Column, whole: Column) -> Column:
