@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.repairs import carry_forward
 from tallyhouse.learning.change_points import growth_changes
 from tallyhouse.learning.reproduction import reproduction_numbers
 from tallyhouse.operators.daily import confirmed_histories, daily_totals
@@ -59,3 +60,7 @@ def test_growth_changes_are_sought_in_more_tasks_as_the_table_grows(spark):
 
 def test_stalls_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(series_audits.stalls(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
+
+
+def test_totals_are_carried_forward_in_tasks_of_bounded_size(spark):
+    assert largest_task(carry_forward(raw_for(spark, 24))) <= 2 * ROWS_PER_TASK
