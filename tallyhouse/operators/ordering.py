@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps the partition above these bits and the row's place in them.
@@ -15,13 +16,14 @@ _PLACE_BITS = 33
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 without gaps. The result's partitions, in turn, hold them in that order.
 
-    The rows are sorted in ranges, and the sizes of the earlier ranges give each one its offset.
+    The rows are sorted in ranges of bounded length, and the sizes of the earlier ranges give each one its offset.
     The checkpoint pins the sampled range bounds, so that sizes and rows stay in step when tasks
     are retried. Equal rows are told apart by their input partition, and so may span ranges.
     """
     ranges = checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
+        .repartitionByRange(tasks_for(rows), *order, "_source")
+        .sortWithinPartitions(*order, "_source")
         .drop("_source")
         .withColumn(name, F.monotonically_increasing_id())
     )

@@ -10,6 +10,7 @@ from tallyhouse.analytics.repairs import carry_forward
 from tallyhouse.learning.change_points import growth_changes
 from tallyhouse.learning.reproduction import reproduction_numbers
 from tallyhouse.operators.daily import confirmed_histories, daily_totals
+from tallyhouse.plans.exports import export_ordered
 from tallyhouse.quality import series_audits
 from tallyhouse.schema import COUNT_REPORTS
 from tallyhouse.session import default_settings
@@ -64,3 +65,11 @@ def test_stalls_are_sought_in_more_tasks_as_the_table_grows(spark):
 
 def test_totals_are_carried_forward_in_tasks_of_bounded_size(spark):
     assert largest_task(carry_forward(raw_for(spark, 24))) <= 2 * ROWS_PER_TASK
+
+
+def test_the_ordered_export_sorts_ranges_of_bounded_size(spark, folder):
+    raw_for(spark, 24).write.parquet(f"{folder}/raw")
+    exported = export_ordered(spark.read.parquet(f"{folder}/raw"), folder)
+    files = sorted(exported.groupBy("_metadata.file_name").agg(F.collect_list("row_index")).collect())
+    assert max(len(indexes) for _, indexes in files) <= 2 * ROWS_PER_TASK
+    assert [index for _, indexes in files for index in indexes] == [*range(24 * ROWS_PER_TASK)]
