@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Holds any sum of bigints, and leaves room in Spark's 38 digits to scale it up.
 _EXACT = "decimal(29,0)"
+# Up to here, every step of a rate is exact in bigints and doubles, which are far quicker than decimals.
+_SMALL = 1 << 34
 # More than any two bigints differ by.
 _BIGINT_SPAN = Decimal(1 << 64)
 _BEFORE_ALL_DAYS = -(1 << 31)
@@ -52,10 +54,14 @@ def rate_pct(part: Column, whole: Column) -> Column:
     Halves go away from zero. The division is done on integers, because a quotient of doubles can
     land just beside an exact half and then go the wrong way.
     """
-    divisor = F.when(whole > 0, whole.cast(_EXACT))
-    dividend = F.abs(part.cast(_EXACT)) * 200_000 + divisor
-    thousandths = (dividend - dividend % (divisor * 2)) / (divisor * 2)
-    return F.when(part < 0, -thousandths).otherwise(thousandths).cast("double") / 1000
+
+    def thousandths(kind: str) -> Column:
+        divisor = F.when(whole > 0, whole.cast(kind))
+        dividend = part.cast(kind) * 200_000 + F.when(part < 0, -divisor).otherwise(divisor)
+        return ((dividend - dividend % (divisor * 2)) / (divisor * 2)).cast("double")
+
+    is_small = part.between(-_SMALL, _SMALL) & (whole <= _SMALL)
+    return F.when(is_small, thousandths("bigint")).otherwise(thousandths(_EXACT)) / 1000
 
 
 def median_of_sorted(values: Column) -> Column:

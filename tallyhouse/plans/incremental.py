@@ -4,7 +4,7 @@ Callers number their increments from 1. An increment whose number is recorded al
 so a stopped run is resumed by running it again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,10 @@ _FIGURES = layout(
 )
 # A report can change its neighbours, whose figures depend on their own neighbours in turn.
 _REACH_DAYS = 2
+# Days near reports are marked as bits, in a word per bucket of series and period of 64 days. Periods come round
+# again, so there are at most a million words to broadcast however many series and days there are.
+_SERIES_BUCKETS = 1 << 17
+_PERIODS = 8
 
 # Stored with each row that a merge writes: its totals as first loaded, the reports that have set
 # them since, and the figures of the row that it replaced.
@@ -59,20 +63,19 @@ class MergedTable:
     def start(self, raw: DataFrame) -> None:
         """Store the starting table; of a day's repeated totals the greatest counts."""
         rows = _with_figures(daily_totals(raw).withColumnRenamed("report_date", "obs_date"))
-        untouched = {field.name: F.lit(None).cast(field.dataType) for field in _ORIGINS}
-        self._table.upsert(rows.withColumns({"change_kind": F.lit("unchanged"), **untouched}), version=0)
+        self._table.start(rows.withColumn("change_kind", F.lit("unchanged")))
 
     def merge(self, reports: DataFrame, number: int) -> None:
         """Update and insert the reported totals, and repair the increment that follows each.
 
-        Only the reports' months and the rows at edges are read, only the rows around the reports are shuffled,
+        Only the reports' months and the rows at edges are read, they are sifted before they are shuffled,
         and only rows that can have changed are written.
         """
         if self._table.has(number):
             return
         offered = materialize(_offers(reports), "offered-totals")
         is_near = files_near(offered, margin_days=_REACH_DAYS)
-        stored = self._table.read(lambda rows: _around(offered, rows.where(is_near)))
+        stored = self._table.read(lambda rows: _around(offered, _sifted(offered, rows.where(is_near))))
         rows = _settle(_origins(stored.unionByName(offered, allowMissingColumns=True).repartition(*SERIES)))
         is_enclosed_now = F.lead("reported").over(_by_date()) & F.col("replaced.at_edge") & ~F.col("at_edge")
         affected = holds(F.col("reported") | F.lag("reported").over(_by_date()) | is_enclosed_now)
@@ -150,6 +153,22 @@ def _offers(reports: DataFrame) -> DataFrame:
     return known.groupBy(*SERIES_DAY).agg(*last_reports).withColumn("reported", F.lit(True))
 
 
+def _sifted(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored rows at an edge or near an offered day, and those that share a mark with one. None is shuffled."""
+
+    def word(day: Column) -> Column:
+        return F.pmod(F.xxhash64(*SERIES), _SERIES_BUCKETS) * _PERIODS + F.pmod(F.shiftright(day, 6), _PERIODS)
+
+    def bit(day: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast(WHOLE), F.pmod(day, 64))
+
+    own, near = F.unix_date("obs_date"), F.col("near")
+    days = offered.withColumn("near", F.explode(F.sequence(own - _REACH_DAYS, own + _REACH_DAYS)))
+    marks = days.groupBy(word(near).alias("word")).agg(F.bit_or(bit(near)).alias("marks"))
+    marked = stored.join(F.broadcast(marks), word(own) == F.col("word"), "left")
+    return marked.where(F.col("at_edge") | (F.col("marks").bitwiseAND(bit(own)) != 0)).drop(*marks.columns)
+
+
 def _around(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored rows that include each offered day's own, its neighbours, and the days next to those.
 

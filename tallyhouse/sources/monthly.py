@@ -16,12 +16,14 @@ from tallyhouse.schema import SERIES
 MONTH = "month"
 
 
-def write_by_month(rows: DataFrame, folder: str, is_set_apart: Column) -> None:
+def write_by_month(rows: DataFrame, folder: str, is_set_apart: Column, rebalance: bool = True) -> None:
     """Write rows to a new folder. Adaptive execution shares a large month among tasks.
 
     The few rows that a reader needs whatever their date can be set apart; their month is null.
+    Without `rebalance` nothing is shuffled, and each task writes a file for each of its months.
     """
-    months = rows.withColumn(MONTH, F.when(~is_set_apart, month_start("obs_date"))).hint("rebalance", MONTH)
+    months = rows.withColumn(MONTH, F.when(~is_set_apart, month_start("obs_date")))
+    months = months.hint("rebalance", MONTH) if rebalance else months
     months.sortWithinPartitions(MONTH, *SERIES).write.partitionBy(MONTH).parquet(folder)
 
 

@@ -88,10 +88,11 @@ class _VersionedTable(ABC):
         updates = [commit for commit in commits[1:] if commit.kind == "update"]
         return self._without_replaced(entries, self._scan(updates), narrow is not None) if updates else entries
 
-    def _commit(self, entries: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, entries: DataFrame, version: int, kind: str, rebalance: bool = True) -> None:
         if self.has(version):
             return
-        self._add_partition(entries.withColumn("_version", F.lit(version).cast(WHOLE)), version, version, kind)
+        stamped = entries.withColumn("_version", F.lit(version).cast(WHOLE))
+        self._add_partition(stamped, version, version, kind, rebalance)
         if len(live := self._live()) > self.fold_after:
             self._fold(live)
 
@@ -105,10 +106,10 @@ class _VersionedTable(ABC):
         else:
             self._add_partition(entries.where("NOT _retracts"), folded[0].first, folded[-1].last, "append")
 
-    def _add_partition(self, entries: DataFrame, first: int, last: int, kind: str) -> None:
+    def _add_partition(self, entries: DataFrame, first: int, last: int, kind: str, rebalance: bool = True) -> None:
         name = f"{first:012d}-{last:012d}-{kind}-{uuid4().hex}"
         if self.by_month:
-            write_by_month(entries, self._path(name), F.expr(self.set_apart))
+            write_by_month(entries, self._path(name), F.expr(self.set_apart), rebalance)
         else:
             entries.write.parquet(self._path(name))
         put_marker(self.spark, f"{self.folder}/commits/{name}")
@@ -142,6 +143,11 @@ class KeyedTable(_VersionedTable):
 
     newest_by: Sequence[str] = ()
 
+    def start(self, rows: DataFrame) -> None:
+        """Store version 0 from the tasks that hold its rows. Columns that they lack take no room, and read as null."""
+        present = (name for name in self.schema.names if name in rows.columns)
+        self._commit(rows.selectExpr(*present, "false AS _retracts"), 0, "update", rebalance=False)
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update rows, without reading what is stored. No key may occur twice among them."""
         self._commit(self._entries(rows), version, "update")

@@ -81,6 +81,15 @@ def test_rates_take_exact_halves_away_from_zero(spark):
         assert rate == (thousandths if part >= 0 else -thousandths) / 1000
 
 
+def test_rates_are_exact_for_totals_of_every_size_and_never_a_negative_zero(spark):
+    sizes = [1, 3, *(2**power + step for power in (20, 34, 36, 53, 62) for step in (-1, 0, 1))]
+    pairs = [(sign * part, whole) for part in sizes for whole in sizes for sign in (1, -1)]
+    rates = table(spark, "part long, whole long", pairs).withColumn("rate", rate_pct(F.col("part"), F.col("whole")))
+    for part, whole, rate in rates.collect():
+        thousandths = int(Fraction(100_000 * abs(part), whole) + Fraction(1, 2))
+        assert repr(rate) == repr(float(thousandths if part >= 0 else -thousandths) / 1000)
+
+
 def test_rates_need_a_positive_whole(spark):
     assert evaluate(spark, lambda whole: rate_pct(F.lit(1), whole), "long", [0, -1, None]) == [None] * 3
 

@@ -53,6 +53,36 @@ def test_merging_one_report_reads_only_its_month_and_series(spark, folder, store
     assert_same_rows(merged.moves(1).select("obs_date", "new_confirmed"), [(day(70), -70.0), (day(71), 70.0)])
 
 
+def test_the_starting_table_is_written_by_the_tasks_that_derive_it(spark, folder, stored_steps):
+    merged = MergedTable(spark, folder)
+    merged.start(raw_table(spark, {("Aria", "North"): [1, 3]}))
+    assert "REBALANCE" not in plan_of(stored_steps[-1])
+    assert_same_rows(merged.moves(0).select("obs_date", "new_confirmed"), [(day(0), 1.0), (day(1), 2.0)])
+
+
+def test_stored_rows_are_sifted_in_place_even_if_the_reports_are_too_many_to_broadcast(
+    spark, folder, stored_steps, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merged = MergedTable(spark, folder)
+    merged.start(raw_table(spark, {("Aria", "North"): range(150)}))
+    merged.merge(table(spark, COUNT_REPORTS, [report(70, 0)]), 1)
+    assert "BroadcastHashJoin LeftOuter" in plan_of(stored_steps[-1])
+
+
+def test_series_and_days_that_share_a_mark_do_not_change_a_merge(spark, folder, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.incremental._SERIES_BUCKETS", 1)
+    merged = MergedTable(spark, folder)
+    merged.start(raw_table(spark, {("Aria", province): range(700) for province in ("North", "Shore", "South")}))
+    # Every seventh day falls on each of a word's 64 bits in turn.
+    numbers = range(1, 7 * 64, 7)
+    elsewhere = (0, datetime(2024, 6, 1), "confirmed", "South", "Aria", day(650), 0)
+    merged.merge(table(spark, COUNT_REPORTS, [elsewhere, *(report(number, 0) for number in numbers)]), 1)
+    cells = [("South", 650), *(("North", number) for number in numbers)]
+    expected = [(name, day(n + after), float(n if after else -n)) for name, n in cells for after in (0, 1)]
+    assert_same_rows(merged.moves(1).select("province_state", "obs_date", "new_confirmed"), expected)
+
+
 def test_appending_day_by_day_never_brings_back_an_outdated_row(spark, folder):
     merged = MergedTable(spark, folder)
     merged.start(raw_table(spark, {("Aria", "North"): [1, 2]}))
