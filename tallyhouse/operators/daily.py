@@ -1,12 +1,13 @@
 """Reduce the raw table to one row per group and day.
 
-The raw table may repeat a key any number of times, so its rows are combined before any shuffle.
+The raw table may repeat a key any number of times, so its rows are combined before they meet their group.
 Afterwards a group is no longer than the calendar, and every window or array over a series starts
 from there.
 
 Grouping by day would hardly shrink a table with few repeats: each row would carry its names
 through one shuffle to be combined and through another to meet its group. Here the days are pivoted
 into *blocks*, only the blocks are shuffled, and they are unpacked where their group has arrived.
+Only if a task would have to hold too many blocks are the rows first dealt out by block.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.operators.sizing import tasks_for
+from tallyhouse.operators.sizing import bounded_aggregate, tasks_for
 from tallyhouse.schema import SERIES, TOTALS
 
 # Longer blocks shuffle fewer rows, but cost every raw row one more comparison per day and measure.
@@ -89,7 +90,7 @@ def day_blocks(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataF
     for name, function in aggregates.items():
         days = ", ".join(f"{function}({name}) FILTER (WHERE slot = {slot})" for slot in range(BLOCK_DAYS))
         figures[name] = F.expr(f"array({days})")
-    return with_block(raw).groupBy(*group, "block_start").agg(*named(figures))
+    return bounded_aggregate(with_block(raw), [*group, "block_start"], named(figures))
 
 
 def with_block(raw: DataFrame) -> DataFrame:
