@@ -16,7 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import let, named
 from tallyhouse.operators.sizing import bounded_aggregate, tasks_for
 from tallyhouse.schema import SERIES, TOTALS
 
@@ -31,12 +31,8 @@ def by_day(raw: DataFrame, group: Sequence[str], tasks: int | None = None, /, **
     the blocks first leaves the days in order, which makes the windows' own sort a single pass.
     The groups are shared among `tasks`, by default as many as the rows of `raw` call for.
     """
-    dealt = day_blocks(raw, group, **aggregates).repartition(tasks or tasks_for(raw), *group)
-    blocks = dealt.sortWithinPartitions(*group, "block_start")
-    slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
-    return slots.where("getbit(seen, slot) = 1").selectExpr(
-        *group, "date_add(block_start, slot) AS report_date", *(f"{name}[slot] AS {name}" for name in aggregates)
-    )
+    days = unpacked(ordered_blocks(raw, group, tasks, **aggregates))
+    return days.selectExpr(*group, "report_date", *(f"{name}[slot] AS {name}" for name in aggregates))
 
 
 def daily_cases(raw: DataFrame, group: Sequence[str] = SERIES) -> DataFrame:
@@ -93,6 +89,33 @@ def day_blocks(raw: DataFrame, group: Sequence[str], **aggregates: str) -> DataF
     return bounded_aggregate(with_block(raw), [*group, "block_start"], named(figures))
 
 
+def ordered_blocks(raw: DataFrame, group: Sequence[str], tasks: int | None = None, /, **aggregates: str) -> DataFrame:
+    """The `day_blocks`, shared among `tasks` by group and in date order within each group."""
+    dealt = day_blocks(raw, group, **aggregates).repartition(tasks or tasks_for(raw), *group)
+    return dealt.sortWithinPartitions(*group, "block_start")
+
+
+def unpacked(blocks: DataFrame) -> DataFrame:
+    """Repeat each block for those of its days that have rows, with their `slot` and `report_date`."""
+    slots = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))
+    return slots.where("getbit(seen, slot) = 1").withColumn("report_date", F.date_add("block_start", "slot"))
+
+
+def known_before(name: str, group: Sequence[str]) -> Column:
+    """For a block, an array of its group's last non-null `name` before each slot, and at the block's end.
+
+    The window runs over blocks, so looking back this way sorts no days.
+    """
+
+    def latest(values: Column, place: Column) -> Column:
+        return F.coalesce(*(F.get(values, place - back) for back in range(BLOCK_DAYS + 1)))
+
+    earlier = Window.partitionBy(*group).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(latest(F.col(name), F.lit(BLOCK_DAYS)), ignorenulls=True).over(earlier)
+    known = F.concat(F.array(carried), name)
+    return let(known, lambda values: F.transform(values, lambda _, place: latest(values, place)))
+
+
 def with_block(raw: DataFrame) -> DataFrame:
     """Add the first day of each row's block as `block_start`, and the row's `slot` in it."""
     slotted = raw.withColumn("slot", F.pmod(F.unix_date("obs_date"), BLOCK_DAYS))

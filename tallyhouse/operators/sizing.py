@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import once
 from tallyhouse.session import shuffle_partitions
 
 _SETTING = "spark.tallyhouse.rowsPerTask"
@@ -41,22 +42,25 @@ def bounded_aggregate(rows: DataFrame, keys: Sequence[str], figures: Sequence[Co
         return part.groupBy(*keys).agg(*figures)
 
     spark, key = rows.sparkSession, F.xxhash64(*keys)
-    count, groups_per_task = _measure(rows, key)
-    if groups_per_task <= _GROUPS_PER_ROW * _rows_per_task(spark):
+    groups, most_in_split = _measure(rows, key)
+    after_shuffle = groups / min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    if max(most_in_split, after_shuffle) <= _GROUPS_PER_ROW * _rows_per_task(spark):
         return combined(rows)
+    # With no shuffle between the partial and the final aggregation, a task holds each of its groups twice.
+    # No more tasks are used than that calls for, since a shuffle to over 200 buffers each split's rows.
+    tasks = _tasks(spark, 2 * groups / _GROUPS_PER_ROW)
     is_hot = key.isin(_hot_values(rows, key))
-    dealt = rows.where(~is_hot).repartition(_tasks(spark, count), *keys)
+    dealt = rows.where(~is_hot).repartition(tasks, *keys)
     return combined(dealt).unionByName(combined(rows.where(is_hot)))
 
 
-def _measure(rows: DataFrame, key: Column) -> tuple[int, float]:
-    """The number of rows, and about how many groups a plain grouping puts in a task before or after its shuffle."""
-    spark = rows.sparkSession
-    splits = rows.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("size"), F.approx_count_distinct(key).alias("groups")
-    )
-    count, most, groups = splits.agg(F.sum("size"), F.max("groups"), F.sum("groups")).fillna(0).first()
-    return count, max(most, groups / min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def _measure(rows: DataFrame, key: Column) -> tuple[int, int]:
+    """About how many keys the rows have in all, and in the split with the most."""
+    # Directly over a table in memory, the optimizer would take every row's split to be the first.
+    by_split = rows.select(once(key).alias("key")).groupBy(F.spark_partition_id())
+    splits = by_split.agg(F.hll_sketch_agg("key").alias("keys"))
+    in_all, in_split = F.hll_sketch_estimate(F.hll_union_agg("keys")), F.hll_sketch_estimate("keys")
+    return splits.agg(in_all, F.max(in_split)).fillna(0).first()
 
 
 def _hot_values(rows: DataFrame, key: Column) -> list[int]:
@@ -65,7 +69,7 @@ def _hot_values(rows: DataFrame, key: Column) -> list[int]:
     return [value for value, _ in probes.groupBy(key).count().where(F.col("count") >= _HOT_PROBES).collect()]
 
 
-def _tasks(spark: SparkSession, count: int) -> int:
+def _tasks(spark: SparkSession, count: float) -> int:
     cores = spark.sparkContext.defaultParallelism
     return cores * max(1, ceil(count / (cores * _rows_per_task(spark))))
 

@@ -1,11 +1,12 @@
 """Audits of how each series was reported: gaps, held totals, backlogs and miscounted increments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.functions.measures import holds, median_of_sorted, or_zero
-from tallyhouse.operators.daily import by_day, confirmed_totals, daily_cases
+from tallyhouse.operators.daily import confirmed_totals, daily_cases, known_before, ordered_blocks, unpacked
 from tallyhouse.schema import SERIES
 
 
@@ -65,15 +66,19 @@ def miscounted_days(raw: DataFrame) -> DataFrame:
     The increments of all rows count, as in the marts; on a day without a total, all of them are excess. After
     a null total the load takes the next total as new in full. Such a day `is_recount`.
     """
-    by_date = Window.partitionBy(*SERIES).orderBy("report_date")
-    held, stored = F.col("cumulative_confirmed"), or_zero("new_confirmed")
-    last_known = F.last(held, ignorenulls=True).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-    follows_null = F.col("has_null") | F.lag("has_null").over(by_date)
+
+    def on_day(name: str) -> Column:
+        return F.get(name, "slot")
+
+    held, stored = on_day("cumulative_confirmed"), or_zero(on_day("new_confirmed"))
+    follows_null = on_day("has_null") | on_day("had_null")
     figures = {
+        "cumulative_confirmed": held,
         "new_confirmed": stored,
-        "excess": stored - or_zero(held - or_zero(last_known)),
+        "excess": stored - or_zero(held - or_zero(on_day("last_known"))),
         "is_recount": holds(follows_null & (stored == held)),
     }
-    marked = raw.withColumn("has_null", held.isNull())
-    days = by_day(marked, SERIES, cumulative_confirmed="max", new_confirmed="sum", has_null="max")
-    return days.withColumns(figures).drop("has_null").where("excess != 0")
+    marked = raw.withColumn("has_null", F.isnull("cumulative_confirmed"))
+    blocks = ordered_blocks(marked, SERIES, cumulative_confirmed="max", new_confirmed="sum", has_null="max")
+    before = {"last_known": known_before("cumulative_confirmed", SERIES), "had_null": known_before("has_null", SERIES)}
+    return unpacked(blocks.withColumns(before)).select(*SERIES, "report_date", *named(figures)).where("excess != 0")

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.repairs import carry_forward
 from tallyhouse.learning.change_points import growth_changes
 from tallyhouse.learning.reproduction import reproduction_numbers
-from tallyhouse.operators.daily import confirmed_histories, daily_totals
+from tallyhouse.operators.daily import BLOCK_DAYS, confirmed_histories, daily_totals, day_blocks
+from tallyhouse.operators.sizing import bounded_aggregate
 from tallyhouse.plans.exports import export_ordered
 from tallyhouse.quality import series_audits
-from tallyhouse.schema import COUNT_REPORTS
+from tallyhouse.schema import CLEAN_TABLE, COUNT_REPORTS, SERIES
 from tallyhouse.session import default_settings
-from tests.builders import raw_table, table
-from tests.compare import plan_of
+from tests.builders import clean_row, day, raw_table, table
+from tests.compare import assert_same_rows, plan_of
 
 DAYS = 40
 ROWS_PER_TASK = 500
@@ -40,6 +41,10 @@ def sized_shuffles(rows: DataFrame) -> list[int]:
     return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))]
 
 
+def sorts_days(rows: DataFrame) -> bool:
+    return re.search(r"report_date#\d+ ASC", plan_of(rows)) is not None
+
+
 @pytest.mark.parametrize("tasks", [8, 24])
 def test_the_days_in_a_task_do_not_grow_with_the_table(spark, tasks):
     raw = raw_for(spark, tasks)
@@ -47,6 +52,28 @@ def test_the_days_in_a_task_do_not_grow_with_the_table(spark, tasks):
     assert largest_task(confirmed_histories(raw).select(F.explode("dates"))) <= 2 * ROWS_PER_TASK
 
 
+def test_a_task_holds_few_blocks_even_if_every_row_has_its_own(spark):
+    rows = [clean_row(province_state=str(row // 10), obs_date=day(row % 10 * BLOCK_DAYS)) for row in range(4000)]
+    blocks = day_blocks(table(spark, CLEAN_TABLE, rows), SERIES, cumulative_confirmed="max")
+    assert max(blocks.rdd.glom().map(len).collect()) <= ROWS_PER_TASK / 2
+
+
+def test_rows_that_are_dealt_out_by_key_give_the_plain_groups_with_hot_and_null_keys(spark):
+    rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 1, id % 3001), 5) key", "nullif(id % 2, 0) odd")
+    keys, figures = ["key", "odd"], [F.count("*").alias("size"), F.sum("id").alias("total")]
+    groups = bounded_aggregate(rows, keys, figures)
+    assert sized_shuffles(groups)
+    assert_same_rows(groups, rows.groupBy(*keys).agg(*figures).collect())
+
+
+def test_rows_are_dealt_out_to_no_more_tasks_than_their_groups_call_for(spark):
+    def shuffles(repeats: int) -> list[int]:
+        rows = spark.range(2500 * repeats).selectExpr("id % 2500 AS key")
+        return sized_shuffles(bounded_aggregate(rows, ["key"], [F.count("*").alias("size")]))
+
+    assert shuffles(1) == shuffles(20) == [24]
+
+
 def test_reproduction_numbers_size_the_sorts_of_both_series_and_countries(spark):
     assert sized_shuffles(reproduction_numbers(raw_for(spark, 24), table(spark, COUNT_REPORTS, []))) == [24, 24]
 
@@ -55,6 +82,15 @@ def test_miscounted_days_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(series_audits.miscounted_days(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
 
 
+def test_miscounted_days_look_back_across_blocks_without_sorting_days(spark):
+    filed = [(0, 10, 10.0), (1, 12, 2.0), (40, None, None), (90, 20, 20.0), (91, 25, 5.0), (140, 30, 30.0)]
+    rows = [clean_row(obs_date=day(when), cumulative_confirmed=held, new_confirmed=new) for when, held, new in filed]
+    miscounted = series_audits.miscounted_days(table(spark, CLEAN_TABLE, rows))
+    expected = [(day(90), 20, 20.0, 12.0, True), (day(140), 30, 30.0, 25.0, False)]
+    assert_same_rows(miscounted.drop(*SERIES), expected)
+    assert not sorts_days(miscounted)
+
+
 def test_growth_changes_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(growth_changes(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
 
