@@ -9,7 +9,7 @@ from tallyhouse.analytics.repairs import evened_cases, observed_cases
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.functions.measures import holds
-from tallyhouse.operators.daily import confirmed_totals
+from tallyhouse.operators.daily import confirmed_totals, tasks_for_filled_days
 from tallyhouse.schema import SERIES
 
 # Growth is measured between two whole weeks this many days apart, on each side of a day.
@@ -41,7 +41,8 @@ def growth_changes(raw: DataFrame, min_score: float = 3.5, min_change: float = 0
     # A backlog of more than a week is spread flat, which says nothing about the trend inside it.
     is_flattened = holds(F.col("days_spanned") > 7) & (F.col("cases") >= 1)
     cases = F.when(~is_flattened, observed_cases())
-    days = _surroundings(evened_cases(confirmed_totals(raw)).withColumn("cases", cases))
+    totals = confirmed_totals(raw, tasks_for_filled_days(raw))
+    days = _surroundings(evened_cases(totals).withColumn("cases", cases))
     measured = days.dropna(subset=[*_WEEK_ENDS]).select(
         *SERIES,
         F.col("report_date").alias("change_date"),

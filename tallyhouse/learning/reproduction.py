@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.repairs import evened_cases, observed_cases
 from tallyhouse.functions.measures import at_least_zero, ratio, total
-from tallyhouse.operators.daily import daily_totals, with_missing_days
+from tallyhouse.operators.daily import daily_totals, tasks_for_filled_days, with_missing_days
 from tallyhouse.operators.reports import current_reports
-from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.schema import SERIES, SERIES_DAY
 
 
@@ -52,7 +51,7 @@ def reproduction_numbers(raw: DataFrame, reports: DataFrame, assume: Assumptions
     window = by_date.rowsBetween(1 - assume.window, 0)
     weights = enumerate(assume.serial_weights(), start=1)
     pressure = sum(weight * F.lag("estimated_cases", back).over(by_date) for back, weight in weights)
-    tasks = tasks_for(raw, reports)
+    tasks = tasks_for_filled_days(raw, reports)
     days = (
         _country_days(evened_cases(_current_totals(raw, reports, tasks)), tasks)
         .withColumn("pressure", pressure)

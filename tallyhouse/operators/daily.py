@@ -12,13 +12,14 @@ Only if a task would have to hold too many blocks are the rows first dealt out b
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let, named
-from tallyhouse.operators.sizing import bounded_aggregate, tasks_for
-from tallyhouse.schema import SERIES, TOTALS
+from tallyhouse.operators.sizing import bounded_aggregate, tasks_for, tasks_for_rows
+from tallyhouse.schema import SERIES, SERIES_DAY, TOTALS
 
 # Longer blocks shuffle fewer rows, but cost every raw row one more comparison per day and measure.
 BLOCK_DAYS = 16
@@ -45,9 +46,16 @@ def daily_totals(raw: DataFrame, totals: Sequence[str] = TOTALS, tasks: int | No
     return by_day(raw, SERIES, tasks, **dict.fromkeys(totals, "max"))
 
 
-def confirmed_totals(raw: DataFrame) -> DataFrame:
+def confirmed_totals(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """`cumulative_confirmed` per series and `report_date`, for the dates that have one."""
-    return daily_totals(raw.where("cumulative_confirmed IS NOT NULL"), ["cumulative_confirmed"])
+    return daily_totals(raw.where("cumulative_confirmed IS NOT NULL"), ["cumulative_confirmed"], tasks)
+
+
+def tasks_for_filled_days(*tables: DataFrame) -> int:
+    """The tasks that the tables' series call for once they have every day from their first to their last."""
+    days = reduce(DataFrame.unionByName, (table.select(*SERIES_DAY) for table in tables))
+    spans = days.groupBy(*SERIES).agg((F.date_diff(F.max("obs_date"), F.min("obs_date")) + 1).alias("days"))
+    return tasks_for_rows(days.sparkSession, spans.agg(F.sum("days")).first()[0] or 0)
 
 
 def confirmed_histories(raw: DataFrame) -> DataFrame:

@@ -27,7 +27,13 @@ def tasks_for(*tables: DataFrame) -> int:
 
     The tables are counted at once, which costs little if they are stored.
     """
-    return _tasks(tables[0].sparkSession, sum(table.count() for table in tables))
+    return tasks_for_rows(tables[0].sparkSession, sum(table.count() for table in tables))
+
+
+def tasks_for_rows(spark: SparkSession, count: float) -> int:
+    """Like `tasks_for`, for a number of rows that is known."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(count / (cores * _rows_per_task(spark))))
 
 
 def bounded_aggregate(rows: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
@@ -48,7 +54,7 @@ def bounded_aggregate(rows: DataFrame, keys: Sequence[str], figures: Sequence[Co
         return combined(rows)
     # With no shuffle between the partial and the final aggregation, a task holds each of its groups twice.
     # No more tasks are used than that calls for, since a shuffle to over 200 buffers each split's rows.
-    tasks = _tasks(spark, 2 * groups / _GROUPS_PER_ROW)
+    tasks = tasks_for_rows(spark, 2 * groups / _GROUPS_PER_ROW)
     is_hot = key.isin(_hot_values(rows, key))
     dealt = rows.where(~is_hot).repartition(tasks, *keys)
     return combined(dealt).unionByName(combined(rows.where(is_hot)))
@@ -69,10 +75,5 @@ def _hot_values(rows: DataFrame, key: Column) -> list[int]:
     return [value for value, _ in probes.groupBy(key).count().where(F.col("count") >= _HOT_PROBES).collect()]
 
 
-def _tasks(spark: SparkSession, count: float) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, ceil(count / (cores * _rows_per_task(spark))))
-
-
 def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(_SETTING, str(_ROWS_PER_TASK)))

@@ -95,6 +95,13 @@ def test_growth_changes_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(growth_changes(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
 
 
+def test_weekly_series_get_tasks_for_the_days_that_are_filled_in(spark):
+    weekly = [None if number % 7 else number for number in range(50)]
+    raw = raw_table(spark, {("Aria", str(number)): weekly for number in range(24 * ROWS_PER_TASK // len(weekly))})
+    assert sized_shuffles(growth_changes(raw)) == [24]
+    assert sized_shuffles(reproduction_numbers(raw, table(spark, COUNT_REPORTS, []))) == [24, 24]
+
+
 def test_stalls_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(series_audits.stalls(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
 
