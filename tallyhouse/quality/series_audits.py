@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, once
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.functions.measures import holds, median_of_sorted, or_zero
-from tallyhouse.operators.daily import confirmed_totals, daily_cases, known_before, ordered_blocks, unpacked
+from tallyhouse.operators.daily import (
+    confirmed_histories,
+    confirmed_totals,
+    daily_cases,
+    known_before,
+    ordered_blocks,
+    unpacked,
+)
 from tallyhouse.schema import SERIES
 
 
@@ -24,25 +31,23 @@ def gaps(raw: DataFrame) -> DataFrame:
 
 def stalls(raw: DataFrame, min_dates: int = 7) -> DataFrame:
     """Runs of dates on which a series repeated one positive total, and the change that ended each."""
-    by_date = Window.partitionBy(*SERIES).orderBy("report_date")
-    held = F.col("cumulative_confirmed")
-    days = confirmed_totals(raw).withColumns(
-        {
-            "place": F.row_number().over(by_date),
-            "opens": ~held.eqNullSafe(F.lag(held).over(by_date)),
-            "next_change": F.lead(held).over(by_date) - held,
-        }
-    )
-    runs = days.select(
+
+    def held_at(place: Column) -> Column:
+        return F.get("counts", place)
+
+    places = F.sequence(F.lit(0), F.size("counts") - 1)
+    ends = F.filter(places, lambda place: ~held_at(place).eqNullSafe(held_at(place + 1)))
+    first, last = or_zero(F.get("ends", F.col("number") - 1) + 1), F.col("last")
+    series = confirmed_histories(raw).withColumn("ends", once(ends))
+    runs = series.select("*", F.posexplode("ends").alias("number", "last")).select(
         *SERIES,
-        F.max(F.when(F.col("opens"), F.col("report_date"))).over(by_date).alias("start_date"),
-        F.col("report_date").alias("end_date"),
-        (F.col("place") - F.max(F.when(F.col("opens"), F.col("place"))).over(by_date) + 1).alias("dates_held"),
-        held.alias("held_total"),
-        "next_change",
+        F.get("dates", first).alias("start_date"),
+        F.get("dates", last).alias("end_date"),
+        (last - first + 1).alias("dates_held"),
+        held_at(last).alias("held_total"),
+        (held_at(last + 1) - held_at(last)).alias("next_change"),
     )
-    closes = ~F.col("next_change").eqNullSafe(0)
-    return runs.where(closes & (F.col("dates_held") >= min_dates) & (F.col("held_total") > 0))
+    return runs.where((F.col("dates_held") >= min_dates) & (F.col("held_total") > 0))
 
 
 def spikes(

@@ -106,6 +106,13 @@ def test_stalls_are_sought_in_more_tasks_as_the_table_grows(spark):
     assert [sized_shuffles(series_audits.stalls(raw_for(spark, tasks))) for tasks in (8, 24)] == [[8], [24]]
 
 
+def test_stalls_are_found_across_gaps_without_sorting_days(spark):
+    totals = [0] * 7 + [5] * 4 + [None] * 40 + [5] * 3 + [4] * 6 + [9] * 8
+    stalls = series_audits.stalls(raw_table(spark, {("Aria", "North"): totals}))
+    assert_same_rows(stalls.drop(*SERIES), [(day(7), day(53), 7, 5, -1), (day(60), day(67), 8, 9, None)])
+    assert not sorts_days(stalls)
+
+
 def test_totals_are_carried_forward_in_tasks_of_bounded_size(spark):
     assert largest_task(carry_forward(raw_for(spark, 24))) <= 2 * ROWS_PER_TASK
 
