@@ -7,15 +7,30 @@ from tallyhouse.functions.columns import let, named, once
 from tallyhouse.functions.dates import last_date
 from tallyhouse.functions.measures import holds, or_zero
 from tallyhouse.functions.sequences import isotonic_fit, places_of_slips
-from tallyhouse.operators.daily import confirmed_histories, daily_totals, with_missing_days
+from tallyhouse.operators.daily import BLOCK_DAYS, confirmed_histories, known_before, ordered_blocks
 from tallyhouse.schema import SERIES, TOTALS
 
 
 def carry_forward(raw: DataFrame) -> DataFrame:
-    """Every series on every day from its first to the table's last, with its last known totals."""
-    so_far = Window.partitionBy(*SERIES).orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
-    known = daily_totals(raw).withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in TOTALS})
-    return with_missing_days(known, SERIES, through=last_date(raw))
+    """Every series on every day from its first to the table's last, with its last known totals.
+
+    Each block unfolds into the days from its first row up to the next block's, so no day is sorted.
+    """
+    opens = F.unix_date("block_start") + F.expr("bit_count((seen & -seen) - 1)")
+    following = F.lead(opens).over(Window.partitionBy(*SERIES).orderBy("block_start"))
+    blocks = ordered_blocks(raw, SERIES, **dict.fromkeys(TOTALS, "max"))
+    days = (
+        blocks.withColumns({"following": following, **{name: known_before(name, SERIES) for name in TOTALS}})
+        .withColumn("until", F.coalesce(F.col("following") - 1, F.unix_date(last_date(raw))))
+        .withColumn("day", F.explode(F.sequence(opens, "until")))
+    )
+    slot = F.least(F.col("day") - F.unix_date("block_start"), F.lit(BLOCK_DAYS))
+    return days.select(
+        *SERIES,
+        F.date_from_unix_date("day").alias("report_date"),
+        *(F.get(name, F.least(slot + 1, F.lit(BLOCK_DAYS))).alias(name) for name in TOTALS),
+        holds(F.getbit("seen", slot) == 0).alias("is_added"),
+    )
 
 
 def never_falling(raw: DataFrame) -> DataFrame:

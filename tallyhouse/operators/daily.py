@@ -69,13 +69,10 @@ def confirmed_histories(raw: DataFrame) -> DataFrame:
     return series.select(*SERIES, *(F.flatten(f"blocks.{name}").alias(name) for name in ("dates", "counts")))
 
 
-def with_missing_days(days: DataFrame, group: Sequence[str], through: Column | None = None) -> DataFrame:
-    """Repeat each row for the days up to its group's next one, marking the repeats with `is_added`.
-
-    A group's last row is repeated up to the date `through`, if there is one.
-    """
+def with_missing_days(days: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Repeat each row for the days up to its group's next one, marking the repeats with `is_added`."""
     following = F.lead("report_date").over(Window.partitionBy(*group).orderBy("report_date"))
-    until = F.coalesce(F.date_sub(following, 1), F.col("report_date") if through is None else through)
+    until = F.coalesce(F.date_sub(following, 1), "report_date")
     return (
         days.withColumn("_until", until)
         .withColumn("_day", F.explode(F.sequence(F.unix_date("report_date"), F.unix_date("_until"))))

@@ -117,6 +117,16 @@ def test_totals_are_carried_forward_in_tasks_of_bounded_size(spark):
     assert largest_task(carry_forward(raw_for(spark, 24))) <= 2 * ROWS_PER_TASK
 
 
+def test_each_total_is_carried_across_blocks_without_sorting_days(spark):
+    filed = [(0, None, 1), (3, 8, None), (50, None, 2), (70, 6, None)]
+    rows = [clean_row(obs_date=day(at), cumulative_confirmed=ill, cumulative_deaths=dead) for at, ill, dead in filed]
+    filled = carry_forward(table(spark, CLEAN_TABLE, [*rows, clean_row(province_state="South", obs_date=day(99))]))
+    totals = enumerate(zip([None] * 3 + [8] * 67 + [6] * 30, [1] * 50 + [2] * 50))
+    expected = [("North", day(when), *known, when not in (0, 3, 50, 70)) for when, known in totals]
+    assert_same_rows(filled.drop("country_region"), [*expected, ("South", day(99), 10, 1, False)])
+    assert not sorts_days(filled)
+
+
 def test_the_ordered_export_sorts_ranges_of_bounded_size(spark, folder):
     raw_for(spark, 24).write.parquet(f"{folder}/raw")
     exported = export_ordered(spark.read.parquet(f"{folder}/raw"), folder)
